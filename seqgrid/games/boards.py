@@ -9,12 +9,13 @@ in the spare column instead of wrapping into the next row.
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seqgrid.functions.arrays import empty_array
 from seqgrid.functions.scalars import quotient
-from seqgrid.operators.grids import NEIGHBOR_STEPS
 
 GRAVITY = "gravity"
 TICTACTOE = "tictactoe"
@@ -29,11 +30,13 @@ RIGHT = "right"
 BOARD_KEY = ("board_id",)
 
 
+@cache
 def is_game(*games: str) -> Column:
     """Whether the row's game is one of ``games``."""
     return F.col("game").isin(*games)
 
 
+@cache
 def n_cells() -> Column:
     """The number of cells on the board."""
     return F.col("height") * F.col("width")
@@ -44,6 +47,7 @@ def on_board(r: Column, c: Column) -> Column:
     return (r >= 0) & (r < F.col("height")) & (c >= 0) & (c < F.col("width"))
 
 
+@cache
 def first_label() -> Column:
     """The label of the seat that moves first: 1 in gravity, 0 in tictactoe. The other seat has the next number."""
     return is_game(GRAVITY).cast("long")
@@ -54,6 +58,7 @@ def label_at(step: Column) -> Column:
     return first_label() + (step - 1) % 2
 
 
+@cache
 def row_stride() -> Column:
     """The difference between a spot and the one below it."""
     return F.col("width") + 1
@@ -84,6 +89,7 @@ def is_real(spot: Column) -> Column:
     return (spot >= 0) & (row_of(spot) < F.col("height")) & (column_of(spot) < F.col("width"))
 
 
+@cache
 def all_spots() -> Column:
     """The spots of the whole board, row by row."""
     return F.transform(F.sequence(F.lit(0), n_cells() - 1), lambda offset: spot_of_offset(offset))
@@ -91,7 +97,8 @@ def all_spots() -> Column:
 
 def spots_around(spot: Column) -> list[Column]:
     """The eight numbers next to a spot, of which those off the board are not real."""
-    return [spot + row_stride() * dr + dc for dr, dc in NEIGHBOR_STEPS]
+    above, below = spot - row_stride(), spot + row_stride()
+    return [above - 1, above, above + 1, spot - 1, spot + 1, below - 1, below, below + 1]
 
 
 def count_around(spot: Column, spots: Column) -> Column:

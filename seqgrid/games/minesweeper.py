@@ -7,6 +7,9 @@ cell ignores left clicks. Boards carry their hidden mines as an array of spots n
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -84,10 +87,10 @@ def first_left_clicks(clicks: DataFrame, boards: DataFrame, how: str = "inner")
     return joined.select(*boards.columns, spot_at(r, c).alias("spot"), "seq")
 
 
-def button_presses(clicks: DataFrame, keys: tuple[str, ...] = BOARD_KEY) -> DataFrame:
-    """The left and right clicks, with the fields that ``sweeping`` reads."""
+def button_presses(clicks: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The left and right clicks, with the given columns and the fields that ``sweeping`` reads."""
     button = F.col("button")
-    return clicks.where(button.isin(LEFT, RIGHT)).select(*keys, "seq", "r", "c", (button == LEFT).alias("is_left"), "ts")
+    return clicks.where(button.isin(LEFT, RIGHT)).select(*columns, "seq", "r", "c", (button == LEFT).alias("is_left"))
 
 
 def flag_requests(clicks: DataFrame, boards: DataFrame) -> DataFrame:
@@ -103,47 +106,43 @@ def flag_quotas(boards: DataFrame) -> DataFrame:
 
 
 def play_minesweeper(clicks: DataFrame, boards: DataFrame, cuts: Cuts | None = None) -> DataFrame:
-    """Add to each minesweeper board the fields of ``conclusion``. A board without clicks is open."""
-    presses = button_presses(clicks)
+    """Add to each minesweeper board the fields of ``conclusion``. A board without clicks is open.
+
+    ``seconds`` is added too. It runs from the first left click to the last click that counted.
+    """
+    presses = button_presses(clicks, [*BOARD_KEY, "ts"])
     cuts = cuts or find_cuts(presses, BOARD_KEY, "seq")
-    swept = final_states(presses, boards, BOARD_KEY, sweeping(), cuts)
-    return swept.withColumn("state", conclusion(F.col("state"))).select(*boards.columns, "state.*")
+    swept = final_states(presses, boards, BOARD_KEY, _timed_sweeping(), cuts)
+    seconds = F.greatest(whole_units(F.col("state.started_at"), F.col("state.stopped_at"), "second"), F.lit(0))
+    return swept.withColumn("result", conclusion("state.field")).select(*boards.columns, "result.*", seconds.alias("seconds"))
 
 
+@cache
 def sweeping() -> Fold:
-    """The fold from button presses to the ``field`` of revealed cells and flags, and the two ends of the clock."""
+    """The fold from button presses to the ``revealed`` spots, the ``flags`` and the press that was the ``end``."""
 
-    def state_of(field: Column, started_at: Column, stopped_at: Column) -> Column:
-        return F.struct(field.alias("field"), started_at.alias("started_at"), stopped_at.alias("stopped_at"))
+    def locate(press: Column) -> Column:
+        return F.struct(press.seq.alias("seq"), spot_at(press.r, press.c).alias("spot"), press.is_left.alias("is_left"))
 
-    def advance(state: Column, presses: Column) -> Column:
-        def with_clock(located: Column, field: Column) -> Column:
-            counted = F.filter(located, lambda press: ~holds(press.seq > field.end.seq))
-            first_left = F.get(F.filter(counted, lambda press: press.is_left), 0)
-            last = F.try_element_at(counted, F.lit(-1))
-            return state_of(field, F.coalesce(state.started_at, first_left.ts), F.coalesce(last.ts, state.stopped_at))
-
-        return let(
-            F.transform(_on_board(presses), lambda press: press.withField("spot", spot_at(press.r, press.c))),
-            lambda located: F.aggregate(located, state.field, _press, lambda field: with_clock(located, field)),
-        )
-
-    nothing, never = empty_array("bigint"), F.lit(None).cast("timestamp_ntz")
-    initial = state_of(_field(nothing, nothing, F.lit(None).cast("struct<seq: bigint, spot: bigint>")), never, never)
-    return Fold(initial, advance, _presses_that_matter, is_final=lambda state: state.field.end.isNotNull())
+    nothing = empty_array("bigint")
+    return Fold(
+        initial=_field(nothing, nothing, F.lit(None).cast("struct<seq: bigint, spot: bigint>")),
+        advance=lambda field, presses: F.aggregate(F.transform(_on_board(presses), locate), field, _press),
+        thin=_presses_that_matter,
+        is_final=lambda field: field.end.isNotNull(),
+    )
 
 
-def conclusion(state: Column) -> Column:
-    """From the state of ``sweeping``, a struct with the result of the game.
+@cache
+def conclusion(state: str) -> Column:
+    """From the column with the state of ``sweeping``, a struct with the result of the game.
 
     ``revealed_spots`` is in the order of play, ``flag_spots`` holds the standing flags and
-    ``fatal_spot`` the mine that was hit.
-    ``outcome`` is ``win``, ``loss`` or ``open``, and ``end_seq`` the deciding click. ``seconds`` runs
-    from the first left click to the last click that counted.
+    ``fatal_spot`` the mine that was hit. ``outcome`` is ``win``, ``loss`` or ``open``, and
+    ``end_seq`` is the deciding click. ``revealed`` and ``mines_left`` are counts.
     """
-    field = state.field
+    field = F.col(state)
     is_cleared = _is_cleared(F.size(field.revealed))
-    elapsed = whole_units(state.started_at, state.stopped_at, "second")
     return F.struct(
         field.revealed.alias("revealed_spots"),
         field.flags.alias("flag_spots"),
@@ -152,7 +151,6 @@ def conclusion(state: Column) -> Column:
         F.size(field.revealed).cast("long").alias("revealed"),
         (F.col("mine_count") - F.size(field.flags)).alias("mines_left"),
         field.end.seq.alias("end_seq"),
-        F.greatest(elapsed, F.lit(0)).alias("seconds"),
     )
 
 
@@ -202,6 +200,30 @@ def layout_difficulty(boards: DataFrame) -> DataFrame:
     )
 
 
+@cache
+def _timed_sweeping() -> Fold:
+    """``sweeping`` as the state's ``field``, together with the two ends of the clock."""
+    untimed = sweeping()
+
+    def timed(field: Column, started_at: Column, stopped_at: Column) -> Column:
+        return F.struct(field.alias("field"), started_at.alias("started_at"), stopped_at.alias("stopped_at"))
+
+    def advance(state: Column, presses: Column) -> Column:
+        def with_clock(field: Column, counted: Column) -> Column:
+            first_left = F.get(F.filter(counted, lambda press: press.is_left), 0)
+            last = F.try_element_at(counted, F.lit(-1))
+            return timed(field, F.coalesce(state.started_at, first_left.ts), F.coalesce(last.ts, state.stopped_at))
+
+        def up_to_end(field: Column) -> Column:
+            counted = _on_board(F.filter(presses, lambda press: ~holds(press.seq > field.end.seq)))
+            return let(counted, lambda counted: with_clock(field, counted))
+
+        return let(untimed.advance(state.field, presses), up_to_end)
+
+    never = F.lit(None).cast("timestamp_ntz")
+    return Fold(timed(untimed.initial, never, never), advance, untimed.thin, lambda state: untimed.is_final(state.field))
+
+
 def _field(revealed: Column, flags: Column, end: Column) -> Column:
     return F.struct(revealed.alias("revealed"), flags.alias("flags"), end.alias("end"))
 

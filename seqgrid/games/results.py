@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,8 +26,8 @@ def play_any(
     states = final_states(presses, boards, keys, _by_game(), cuts)
     concluded = with_costly_columns(
         states,
-        _marks=F.when(~is_game(MINESWEEPER), two_seat.conclusion(F.col("state.placed"))),
-        _sweep=minesweeper.conclusion(F.col("state.swept")),
+        _marks=F.when(~is_game(MINESWEEPER), two_seat.conclusion("state.placed")),
+        _sweep=minesweeper.conclusion("state.swept"),
     )
     return concluded.select(
         *boards.columns,
@@ -45,6 +47,7 @@ def _choose(in_minesweeper: Column, otherwise: Column) -> Column:
     return F.when(is_game(MINESWEEPER), in_minesweeper).otherwise(otherwise)
 
 
+@cache
 def _by_game() -> Fold:
     """A fold that holds the state of both kinds of game and advances the one that the board belongs to."""
     placing, sweeping = two_seat.placing(), minesweeper.sweeping()

@@ -6,6 +6,8 @@ finds the placements, and a search for the earliest complete line then cuts them
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,8 +26,9 @@ from seqgrid.games.boards import (
     row_stride,
     spot_at,
 )
+from seqgrid.operators.sequences import drop_repeats
 from seqgrid.plans.folds import Fold, final_states
-from seqgrid.plans.shapes import attach, with_costly_columns
+from seqgrid.plans.shapes import with_costly_columns
 from seqgrid.plans.slices import Cuts, find_cuts
 
 
@@ -34,9 +37,10 @@ def play_two_seat(clicks: DataFrame, boards: DataFrame, cuts: Cuts | None = None
     attempts = clicks.where(F.col("button") == LEFT).select(*BOARD_KEY, "seq", "r", "c")
     cuts = cuts or find_cuts(attempts, BOARD_KEY, "seq")
     placed = final_states(attempts, boards, BOARD_KEY, placing(), cuts)
-    return with_costly_columns(placed, state=conclusion(F.col("state"))).select(*boards.columns, "state.*")
+    return with_costly_columns(placed, state=conclusion("state")).select(*boards.columns, "state.*")
 
 
+@cache
 def placing() -> Fold:
     """The fold from left clicks to the ``spots`` and ``seqs`` of those that find a free, supported cell."""
 
@@ -54,13 +58,15 @@ def placing() -> Fold:
     return Fold(_moves(empty_array("bigint"), empty_array("bigint")), advance, _possible_placements)
 
 
-def conclusion(placed: Column) -> Column:
-    """From the state of ``placing``, a struct with the course and result of the game.
+@cache
+def conclusion(state: str) -> Column:
+    """From the column with the state of ``placing``, a struct with the course and result of the game.
 
     ``spots`` and ``seqs`` list the moves up to the winning one and ``steps`` counts them.
     ``outcome`` is ``win`` (also on the last cell), ``draw`` or ``open``. ``winner`` is the winning
     label and ``end_seq`` the deciding click, each null if there is none.
     """
+    placed = F.col(state)
 
     def conclude(won_at: Column) -> Column:
         steps = F.coalesce(won_at, F.size(placed.spots))
@@ -93,13 +99,16 @@ def outcome_counts() -> list[Column]:
     ]
 
 
-def click_verdicts(clicks: DataFrame, games: DataFrame) -> DataFrame:
-    """Say of each distinct click on a judged board whether it was a move, and if not, why."""
+def click_verdicts(clicks: DataFrame, boards: DataFrame) -> DataFrame:
+    """Say of each distinct click on a two-seat board whether it was a move, and if not, why."""
+    cuts = find_cuts(clicks, BOARD_KEY, "seq")
+    games = play_two_seat(clicks, boards, cuts)
     r, c, seq = F.col("r"), F.col("c"), F.col("seq")
     course = games.select(*BOARD_KEY, "game", "height", "width", "spots", "seqs", "end_seq")
     is_valid = holds((F.col("button") == LEFT) & on_board(r, c))
     located = (
-        attach(clicks.select(*BOARD_KEY, "seq", "button", "r", "c").distinct(), course, BOARD_KEY, "inner")
+        drop_repeats(clicks.select(*BOARD_KEY, "seq", "button", "r", "c"), BOARD_KEY, "seq", cuts=cuts)
+        .join(course.hint("merge"), "board_id")
         .withColumn("_step", F.when(is_valid, F.array_position("spots", spot_at(r, c))))
         .withColumn("_taken_at", F.get("seqs", F.col("_step") - 1))
     )
@@ -201,13 +210,12 @@ def _possible_placements(clicks: Column) -> Column:
     That leaves at most ``width * height * (height + 1) / 2`` clicks, however many there were.
     """
 
-    def sift(kept: Column, tried: Column) -> Column:
-        return F.struct(kept.alias("kept"), tried.alias("tried"))
-
     def consider(state: Column, click: Column) -> Column:
         spot = spot_at(click.r, click.c)
-        tried = F.array_append(F.array_remove(state.tried, spot - row_stride()), spot)
-        return F.when(F.array_contains(state.tried, spot), state).otherwise(sift(F.array_append(state.kept, click), tried))
+        tried = F.array_append(F.array_remove(state.spots, spot - row_stride()), spot)
+        return F.when(F.array_contains(state.spots, spot), state).otherwise(_moves(tried, F.array_append(state.seqs, click.seq)))
+
+    def kept(state: Column) -> Column:
+        return F.filter(clicks, lambda click: F.array_contains(state.seqs, click.seq))
 
-    start = sift(F.slice(clicks, 1, 0), empty_array("bigint"))
-    return F.aggregate(_on_board(clicks), start, consider, lambda state: state.kept)
+    return F.aggregate(_on_board(clicks), _moves(empty_array("bigint"), empty_array("bigint")), consider, kept)

@@ -9,6 +9,7 @@ from seqgrid.functions.scalars import holds
 from seqgrid.games.boards import GAMES, GRAVITY, LEFT, MINESWEEPER, RIGHT, TICTACTOE, is_game, spots_of_offsets
 from seqgrid.games.results import play_any
 from seqgrid.plans.running import count_so_far, in_order, latest_before
+from seqgrid.plans.scratch import materialize
 from seqgrid.plans.shapes import with_costly_columns
 from seqgrid.plans.slices import Cuts, find_cuts
 
@@ -58,10 +59,18 @@ def play_rounds(actions: DataFrame) -> DataFrame:
     The mines come from the row that opened the round. A minesweeper round without any is
     ``unknown`` and has no ``steps``.
     """
+    actions = actions.select(*VISIT_KEY, "seq", "kind", "tab", "r", "c", "mine_offsets")
     cuts = find_cuts(actions, VISIT_KEY, "seq")
-    numbered = number_rounds(actions, cuts)
+    numbered = number_rounds(actions.drop("mine_offsets"), cuts)
+
+    # The list of rounds needs only the few rows that may open one, and the first other row of each visit.
+    may_open = holds(F.col("kind").isin("restart", "tab"))
+    first_others = actions.where(~may_open).groupBy(*VISIT_KEY).agg(F.min("seq").alias("seq"))
+    outline = actions.where(may_open).drop("r", "c").unionByName(first_others, allowMissingColumns=True)
     dealt = F.first(F.when(F.col("opens_round"), F.col("mine_offsets")), ignorenulls=True)
-    rounds = numbered.groupBy(*ROUND_KEY, "game").agg(dealt.alias("mines"))
+    rounds = number_rounds(outline, cuts).groupBy(*ROUND_KEY, "game").agg(dealt.alias("mines"))
+    if cuts.needed:
+        numbered, rounds = materialize(numbered), materialize(rounds)
     sized = rounds.withColumns({name: _page_setting(name) for name in PAGE_BOARDS[FIRST_GAME]})
     boards = with_costly_columns(sized, mines=spots_of_offsets(F.col("mines")))
 

@@ -11,7 +11,7 @@ from seqgrid.functions.scalars import holds
 from seqgrid.functions.times import midnight, seconds_between, whole_units
 from seqgrid.games.boards import BOARD_KEY, LEFT, n_cells, on_board
 from seqgrid.operators import grids, masks, sessions
-from seqgrid.operators.sequences import tally_distinct
+from seqgrid.operators.sequences import drop_repeats, tally_distinct
 from seqgrid.plans.running import in_order, latest, previous_row
 from seqgrid.plans.shapes import attach
 from seqgrid.plans.slices import find_cuts
@@ -52,8 +52,8 @@ def pivot_grid(spark: SparkSession, data_dir: str) -> DataFrame:
 def densify_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the clicks on every cell of every board, with 0 for cells that nobody clicked."""
     cell = [*BOARD_KEY, "r", "c"]
-    tallies = tally_distinct(read_table(spark, data_dir, "cell_events"), cell, "seq")
-    clicked = tallies.groupBy(*cell).agg(F.sum("n").alias("n_clicks"))
+    clicks = drop_repeats(read_table(spark, data_dir, "cell_events").select(*cell, "seq"), BOARD_KEY, "seq")
+    clicked = clicks.groupBy(*cell).agg(F.count("*").alias("n_clicks"))
     boards = read_boards(spark, data_dir).select(*BOARD_KEY, "height", "width")
     dense = grids.densify_grid(clicked, BOARD_KEY, F.col("height"), F.col("width"), "n_clicks", 0, boards)
     return dense.select(*cell, "n_clicks")
@@ -78,10 +78,10 @@ def click_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
 def sample_exact(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
     """Draw a repeatable sample of ten different clicks per player."""
     click = [*BOARD_KEY, "seq"]
-    clicks = read_table(spark, data_dir, "cell_events").select("player_id", *click).distinct()
-    sizes = clicks.groupBy("player_id").agg(F.count("*").alias("group_size"))
-    drawn = masks.sample_exact(clicks, ["player_id"], click, SAMPLE_SIZE, seed)
-    return attach(drawn, sizes, ["player_id"], "inner").select("player_id", "draw_no", "group_size", *click)
+    clicks = read_table(spark, data_dir, "cell_events").select("player_id", *click)
+    sizes = tally_distinct(clicks, ["player_id", *BOARD_KEY], "seq").groupBy("player_id").agg(F.sum("n").alias("group_size"))
+    drawn = masks.sample_exact(drop_repeats(clicks, BOARD_KEY, "seq"), ["player_id"], click, SAMPLE_SIZE, seed)
+    return attach(drawn, sizes, ["player_id"]).select("player_id", "draw_no", "group_size", *click)
 
 
 def sessionize_on_change(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,13 +104,14 @@ def repeat_click_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     press = ["button", "r", "c"]
     clicks = read_table(spark, data_dir, "cell_events").select(*BOARD_KEY, "seq", "ts", *press)
     before = F.col("before")
-    continues = seconds_between(before.ts, F.col("ts")).between(0, BURST_GAP_SECONDS)
-    for name in press:
-        continues &= before[name] == F.col(name)
-    ordered = in_order(clicks, BOARD_KEY, "seq").with_running(before=previous_row("ts", *press))
-    chained = ordered.with_running(start_seq=latest(F.when(~holds(continues), F.col("seq")))).rows
+    is_same = (before.r == F.col("r")) & (before.c == F.col("c")) & (before.button == F.col("button"))
+    continues = is_same & seconds_between(before.ts, F.col("ts")).between(0, BURST_GAP_SECONDS)
     return (
-        chained.where(continues)
+        in_order(clicks, BOARD_KEY, "seq")
+        .with_running(before=previous_row("ts", *press))
+        .with_columns(continues=holds(continues))
+        .with_running(start_seq=latest(F.when(~F.col("continues"), F.col("seq"))))
+        .rows.where("continues")
         .groupBy(*BOARD_KEY, "start_seq", *press)
         .agg(F.max("seq").alias("end_seq"), (F.count("*") + 1).alias("n_clicks"))
         .where(F.col("n_clicks") >= BURST_MIN_CLICKS)

@@ -45,16 +45,20 @@ def event_validation(spark: SparkSession, data_dir: str, output_dir: str | None
 
 def delivery_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report each board's lost, repeated and late clicks, and how often its clock stepped back."""
-    raw = read_table(spark, data_dir, "cell_events")
-    clicks = raw.groupBy(*BOARD_KEY, "seq", "ts", "received_at").agg((F.count("*") - 1).alias("n_repeats"))
-    ordered = in_order(clicks, BOARD_KEY, "seq", cuts=find_cuts(raw, BOARD_KEY, "seq"), drop_repeats=False)
-    compared = ordered.with_running(before=previous_row("seq", "ts"), next_arrival=least_after(F.col("received_at"))).rows
+    clicks = read_table(spark, data_dir, "cell_events").select(*BOARD_KEY, "seq", "ts", "received_at")
+    neighbors = {"before": previous_row("seq", "ts"), "next_arrival": least_after(F.col("received_at"))}
     skipped = F.greatest(F.col("seq") - F.greatest("before.seq", F.lit(0)) - 1, F.lit(0))
-    return compared.groupBy(*BOARD_KEY).agg(
-        F.count("*").alias("n_events"),
-        F.sum("n_repeats").alias("n_repeats"),
-        F.sum(skipped).alias("n_missing"),
-        F.max(skipped).alias("longest_gap"),
-        F.count_if(F.col("received_at") > F.col("next_arrival")).alias("n_late"),
-        F.count_if(F.col("ts") < F.col("before.ts")).alias("n_clock_back"),
+    faults = {
+        "n_missing": F.sum(skipped),
+        "longest_gap": F.max(skipped),
+        "n_late": F.count_if(F.col("received_at") > F.col("next_arrival")),
+        "n_clock_back": F.count_if(F.col("ts") < F.col("before.ts")),
+    }
+    return (
+        in_order(clicks, BOARD_KEY, "seq")
+        .with_running(**neighbors)
+        .rows.groupBy(*BOARD_KEY)
+        .agg(F.count("*").alias("n_events"), *(fault.alias(name) for name, fault in faults.items()))
+        .join(clicks.groupBy(*BOARD_KEY).count(), "board_id")
+        .select(*BOARD_KEY, "n_events", (F.col("count") - F.col("n_events")).alias("n_repeats"), *faults)
     )

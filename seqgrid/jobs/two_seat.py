@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from seqgrid.games import positions, two_seat
 from seqgrid.games.boards import GRAVITY, TICTACTOE, TWO_SEAT_GAMES, label_at
-from seqgrid.sources.boards import read_two_seat_games
+from seqgrid.sources.boards import read_boards, read_two_seat_games
 from seqgrid.sources.tables import publish, read_table
 
 RESULT_COLUMNS = ("board_id", "outcome", "winner", "steps", "end_seq")
@@ -31,8 +31,8 @@ def move_verdicts(spark: SparkSession, data_dir: str, output_dir: str | None = N
 
     The folders ``lane=moves`` and ``lane=refused`` are written in one pass and are each a table.
     """
-    games = read_two_seat_games(spark, data_dir, TWO_SEAT_GAMES)
-    verdicts = two_seat.click_verdicts(read_table(spark, data_dir, "cell_events"), games)
+    boards = read_boards(spark, data_dir, TWO_SEAT_GAMES)
+    verdicts = two_seat.click_verdicts(read_table(spark, data_dir, "cell_events"), boards)
     lane = F.when(F.col("verdict") == "accepted", "moves").otherwise("refused")
     return publish(verdicts.withColumn("lane", lane), output_dir, "move_verdicts", ["lane"]).drop("lane")
 

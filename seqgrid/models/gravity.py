@@ -10,7 +10,7 @@ from seqgrid.games import lines
 from seqgrid.games.boards import BOARD_KEY, column_of, n_cells
 from seqgrid.games.two_seat import first_seat_won, with_winning_spots
 from seqgrid.models.logistic import fit_probability
-from seqgrid.plans.scratch import materialize
+from seqgrid.plans.scratch import checkpointed, materialize
 from seqgrid.plans.shapes import attach, with_costly_columns
 
 # An account's record is pulled towards even, as if it also held this many balanced games.
@@ -48,48 +48,55 @@ def first_seat_chances(games: DataFrame, is_training: Column, n_moves: int) -> D
 def next_columns(games: DataFrame, is_training: Column) -> DataFrame:
     """Guess the column of every move from the moves before it.
 
-    Each column that is not full is scored by whether it wins or blocks a win, how central it is and
-    how near the last two moves. The best one is guessed, the leftmost on a tie.
+    Each column that is not full is scored by whether it wins or blocks a win, how central and how
+    full it is, how near the last two moves and how long it has been left alone. The best one is
+    guessed, the leftmost on a tie.
     """
-    course = [*BOARD_KEY, "game", "height", "width", "run_length", "spots", "steps", "outcome"]
-    games = materialize(games.select(*course, is_training.alias("is_training")))
     step, c = F.col("step"), F.col("c")
 
-    def situations(boards: DataFrame) -> DataFrame:
-        columns = F.sequence(F.lit(0), F.col("width") - 1)
-        return with_costly_columns(
-            with_winning_spots(boards),
-            actual_c=column_of(F.col("spot")),
-            wins=F.transform("wins", lambda spot: column_of(spot)),
-            threats=F.transform("threats", lambda spot: column_of(spot)),
-            their_last=column_of(F.get("spots", step - 2)),
-            own_last=column_of(F.get("spots", step - 3)),
-            # A column's number is also the spot of its top cell.
-            free_columns=F.array_except(columns, F.slice("spots", 1, step - 1)),
+    def columns_of(spots: str) -> Column:
+        return F.transform(spots, lambda spot: column_of(spot))
+
+    moves = materialize(
+        with_winning_spots(with_costly_columns(games, played=columns_of("spots"))).select(
+            *BOARD_KEY,
+            step,
+            "height",
+            "width",
+            is_training.alias("is_training"),
+            column_of(F.col("spot")).alias("actual_c"),
+            columns_of("wins").alias("wins"),
+            columns_of("threats").alias("threats"),
+            F.reverse(F.slice("played", 1, step - 1)).alias("latest_first"),
         )
+    )
+    their_last, own_last = F.get("latest_first", 0), F.get("latest_first", 1)
+    idle_moves = F.when(F.col("stack") > 0, F.array_position("latest_first", c) - 1).otherwise(step - 1)
+    features = {
+        "is_win": F.array_contains("wins", c),
+        "is_block": F.array_contains("threats", c),
+        "off_center": _off_center(c),
+        "off_center_squared": _off_center(c) ** 2,
+        "on_their_last": holds(c == their_last),
+        "beside_their_last": holds(F.abs(c - their_last) == 1),
+        "on_own_last": holds(c == own_last),
+        "beside_own_last": holds(F.abs(c - own_last) == 1),
+        "is_empty": F.col("stack") == 0,
+        "neglect": F.least(F.floor(2 * idle_moves / F.col("width")), F.lit(6)),
+        "narrowness": 1 / F.col("width"),
+    }
+    options = (
+        moves.withColumn("c", F.explode(F.sequence(F.lit(0), F.col("width") - 1)))
+        .withColumn("stack", step - 1 - F.size(F.array_remove("latest_first", c)))
+        .where(F.col("stack") < F.col("height"))
+        .withColumns(features)
+    )
 
-    def features(column: Column) -> dict[str, Column]:
-        return {
-            "is_win": F.array_contains("wins", column),
-            "is_block": F.array_contains("threats", column),
-            "off_center": _off_center(column),
-            "off_center_squared": _off_center(column) ** 2,
-            "on_their_last": holds(column == F.col("their_last")),
-            "beside_their_last": holds(F.abs(column - F.col("their_last")) == 1),
-            "on_own_last": holds(column == F.col("own_last")),
-            "beside_own_last": holds(F.abs(column - F.col("own_last")) == 1),
-            "narrowness": 1 / F.col("width"),
-        }
-
-    # The features take few distinct values, so the model is fitted to their counts instead of to every choice.
-    names = list(features(c))
-    choices = situations(games.where("is_training")).withColumn("c", F.explode("free_columns"))
-    patterns = choices.withColumns(features(c)).groupBy(*names, (c == F.col("actual_c")).alias("is_played")).count()
-    appeal = fit_probability(materialize(patterns), names, "is_played", F.col("count"), penalty=1e-4)
-
-    options = situations(games.where(~F.col("is_training"))).withColumn("c", F.explode("free_columns"))
-    preference = F.floor(appeal * 1e9) * F.col("width") - c
-    return options.withColumns(features(c)).groupBy(*BOARD_KEY, "step", "actual_c").agg(F.max_by(c, preference).alias("predicted_c"))
+    # The features take few distinct values, so the model is fitted to their counts instead of to every option.
+    patterns = options.where("is_training").groupBy(*features, (c == F.col("actual_c")).alias("is_played")).count()
+    appeal = fit_probability(checkpointed(patterns), list(features), "is_played", F.col("count"), penalty=1e-4)
+    best = F.max_by(c, F.floor(appeal * 1e9) * F.col("width") - c).alias("predicted_c")
+    return options.where(~F.col("is_training")).groupBy(*BOARD_KEY, "step", "actual_c").agg(best)
 
 
 def _off_center(column: Column) -> Column:

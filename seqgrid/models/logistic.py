@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.ml.classification import LogisticRegression
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 
 # Partial sums reach the optimizer in no fixed order. Rounding removes that noise, so reruns agree.
 _COEFFICIENT_DECIMALS = 4
+_EXAMPLES_PER_TASK = 250_000
 
 
 def fit_probability(
@@ -26,10 +28,11 @@ def fit_probability(
         F.col(label).cast("double").alias("label"),
         F.lit(1 if weight is None else weight).cast("double").alias("weight"),
     )
-    lowest, highest = training.agg(F.min("label"), F.max("label")).first()
+    n_rows, lowest, highest = training.agg(F.count("*"), F.min("label"), F.max("label")).first()
     if lowest == highest:
         return F.lit(0.5)
 
-    model = LogisticRegression(weightCol="weight", regParam=penalty, tol=1e-5).fit(training)
+    training = training.coalesce(math.ceil(n_rows / _EXAMPLES_PER_TASK))
+    model = LogisticRegression(weightCol="weight", regParam=penalty, tol=1e-4).fit(training)
     intercept, *slopes = (round(float(x), _COEFFICIENT_DECIMALS) for x in (model.intercept, *model.coefficients.toArray()))
     return 1 / (1 + F.exp(-sum((slope * value for slope, value in zip(slopes, values)), F.lit(intercept))))

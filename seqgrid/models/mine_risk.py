@@ -9,7 +9,7 @@ from seqgrid.functions.arrays import empty_array, flat_map, let
 from seqgrid.games.boards import BOARD_KEY, column_of, count_around, is_real, n_cells, row_of, spots_around
 from seqgrid.games.minesweeper import first_left_clicks
 from seqgrid.models.logistic import fit_probability
-from seqgrid.plans.scratch import materialize
+from seqgrid.plans.scratch import checkpointed, materialize
 from seqgrid.plans.shapes import with_costly_columns
 
 _DEDUCTION_PASSES = 3
@@ -39,7 +39,8 @@ def edge_risks(clicks: DataFrame, boards: DataFrame, is_training: Column, n_visi
         known = _deduce(known)
 
     examples = materialize(known.select(*BOARD_KEY, "is_training", F.inline(F.transform("edge", _example))))
-    risk = fit_probability(examples.where("is_training"), _FEATURES, "is_mine", penalty=1e-4)
+    patterns = checkpointed(examples.where("is_training").groupBy(*_FEATURES, "is_mine").count())
+    risk = fit_probability(patterns, _FEATURES, "is_mine", F.col("count"))
     return examples.where(~F.col("is_training")).select(*BOARD_KEY, "r", "c", "is_mine", risk.alias("p_mine"))
 
 

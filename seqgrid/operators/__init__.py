@@ -16,6 +16,7 @@ from seqgrid.operators.ratings import fit_strengths
 from seqgrid.operators.regions import distance_to_sources, label_regions
 from seqgrid.operators.runs import complete_lines, first_run, grid_runs, open_threats, streaks
 from seqgrid.operators.sequences import (
+    drop_repeats,
     exclude_blocked,
     first_write_wins,
     ordered_funnel,
@@ -41,6 +42,7 @@ __all__ = [
     "coverage_completion",
     "densify_grid",
     "distance_to_sources",
+    "drop_repeats",
     "exclude_blocked",
     "explode_cells",
     "first_run",

@@ -15,6 +15,7 @@ from seqgrid.operators.arguments import require_at_least
 from seqgrid.plans.shapes import attach, spread
 
 NEIGHBOR_STEPS = tuple((dr, dc) for dr in (-1, 0, 1) for dc in (-1, 0, 1) if dr or dc)
+_BLOCK_SIDE = 16
 
 
 def bin_to_grid(df: DataFrame, keys: Sequence[str], offset: Column, width: int, aggs: Sequence[Column]) -> DataFrame:
@@ -37,17 +38,22 @@ def densify_grid(
 
     Cells must be unique; those outside the bounds are dropped. ``grids`` has one row per grid to
     fill and defaults to the grids that have cells. Its columns are kept, and the sizes may refer
-    to them. The join is made per grid row, so the filled cells are never shuffled.
+    to them. The join is made per block of cells, so the filled cells are never shuffled.
     """
     grids = cells.select(*keys).distinct() if grids is None else grids
-    by_row = (
-        cells.dropna(subset=["r", "c"])
-        .groupBy(*keys, "r")
-        .agg(F.map_from_entries(F.collect_list(F.struct(F.col("c").cast("long"), value))).alias("_values"))
+    r, c = F.col("r").cast("long"), F.col("c").cast("long")
+    place = r % _BLOCK_SIDE * _BLOCK_SIDE + c % _BLOCK_SIDE
+    filled = (
+        cells.where((r >= 0) & (c >= 0))
+        .groupBy(*keys, (r - r % _BLOCK_SIDE).alias("_top"), (c - c % _BLOCK_SIDE).alias("_left"))
+        .agg(F.map_from_entries(F.collect_list(F.struct(place, value))).alias("_values"))
     )
-    grid_rows = spread(grids, keys).withColumn("r", F.explode(_indexes(height)))
-    dense = attach(grid_rows, by_row, [*keys, "r"]).withColumn("c", F.explode(_indexes(width)))
-    return dense.withColumn(value, F.coalesce(F.try_element_at("_values", "c"), F.lit(fill))).drop("_values")
+    blocks = spread(grids, keys).withColumn("_top", _count_up(0, height, _BLOCK_SIDE))
+    blocks = blocks.withColumn("_left", _count_up(0, width, _BLOCK_SIDE))
+    dense = attach(blocks, filled.hint("merge"), [*keys, "_top", "_left"])
+    for name, first, size in (("r", F.col("_top"), height), ("c", F.col("_left"), width)):
+        dense = dense.withColumn(name, _count_up(first, F.least(first + _BLOCK_SIDE, F.lit(size))))
+    return dense.select(*grids.columns, "r", "c", F.coalesce(F.col("_values")[place], F.lit(fill)).alias(value))
 
 
 def explode_cells(df: DataFrame, keys: Sequence[str], matrix: str, value: str = "value") -> DataFrame:
@@ -107,6 +113,7 @@ def neighbor_count(cells: DataFrame, keys: Sequence[str], is_marked: Column, nam
     return gathered.where("_exists").select(*cells.columns, name)
 
 
-def _indexes(size: Column | int) -> Column:
-    size = F.lit(size).cast("long")
-    return F.when(size > 0, F.sequence(F.lit(0), size - 1))
+def _count_up(first: Column | int, end: Column | int, step: int = 1) -> Column:
+    """A generator of one row per number from ``first`` up to, but not including, ``end``."""
+    first, end = F.lit(first).cast("long"), F.lit(end)
+    return F.explode(F.when(first < end, F.sequence(first, end - 1, F.lit(step))))

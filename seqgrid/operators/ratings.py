@@ -7,18 +7,18 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from seqgrid.plans.scratch import materialize
+from seqgrid.plans.scratch import checkpointed, materialize
 from seqgrid.plans.shapes import attach
 from seqgrid.plans.slices import slice_rows
 
 _MAX_STAGES = 500
 _MAX_RELAXATION = 1.95
-_SWEEPS_PER_STAGE = 10
+_SWEEPS_PER_STAGE = 6
 # A sweep by join names its input twice, so the plan doubles with each one.
 _JOINED_SWEEPS_PER_STAGE = 2
 
 
-def fit_strengths(games: DataFrame, player: str, opponent: str, score: Column, tolerance: float = 1e-9) -> DataFrame:
+def fit_strengths(games: DataFrame, player: str, opponent: str, score: Column, tolerance: float = 1e-8) -> DataFrame:
     """Rate both sides of the games so that every player's points equal the points that the ratings expect.
 
     ``score`` is what ``player`` won of a game, from 0 to 1. A player of strength ``a`` is expected to
@@ -40,14 +40,12 @@ def fit_strengths(games: DataFrame, player: str, opponent: str, score: Column, t
     )
     most_opponents = pairings.groupBy("player").count().agg(F.max("count")).first()[0] or 0
     by_join = most_opponents > slice_rows(games.sparkSession)
-    n_sweeps = _JOINED_SWEEPS_PER_STAGE if by_join else _SWEEPS_PER_STAGE
+    n_sweeps, store = (_JOINED_SWEEPS_PER_STAGE, materialize) if by_join else (_SWEEPS_PER_STAGE, checkpointed)
 
     state = pairings.withColumns({"rating": F.lit(0.0), "opponent_rating": F.lit(0.0)})
-    relaxation, last_change = 1.2, None
+    relaxation, last_change = 1.27, None
     for _ in range(_MAX_STAGES):
-        for _ in range(n_sweeps):
-            state = _sweep(state, relaxation, by_join)
-        state = materialize(state)
+        state = store(_sweeps(state, n_sweeps, relaxation, by_join))
         change = state.agg(F.max(F.abs("change"))).first()[0] or 0.0
         if change < tolerance:
             return state.groupBy(F.col("player").alias(player)).agg(
@@ -59,8 +57,8 @@ def fit_strengths(games: DataFrame, player: str, opponent: str, score: Column, t
     raise RuntimeError(f"the strengths still change by {change} after {_MAX_STAGES * n_sweeps} sweeps")
 
 
-def _sweep(state: DataFrame, relaxation: float, by_join: bool) -> DataFrame:
-    """Update each row's player, then turn the row around so that it takes the new rating to the opponent.
+def _sweeps(state: DataFrame, n_sweeps: int, relaxation: float, by_join: bool) -> DataFrame:
+    """Each sweep updates a row's player, then turns the row around so that it takes the rating to the opponent.
 
     The totals per player come from a window, which needs one shuffle. If a player has too many
     opponents for one task, they are aggregated and joined back instead.
@@ -68,12 +66,9 @@ def _sweep(state: DataFrame, relaxation: float, by_join: bool) -> DataFrame:
     rating, points, n_games = F.col("rating"), F.col("points"), F.col("n_games")
     expected = _logistic(rating - F.col("opponent_rating"))
     totals = {"gains": F.sum(points * (1 - expected)), "losses": F.sum((n_games - points) * expected)}
-    if by_join:
-        state = attach(state, state.groupBy("player").agg(*(t.alias(name) for name, t in totals.items())), ["player"])
-    else:
-        state = state.withColumns({name: total.over(Window.partitionBy("player")) for name, total in totals.items()})
-    change = F.log((F.col("gains") + _logistic(-rating)) / (F.col("losses") + _logistic(rating)))
-    return state.select(
+    gains, losses = (F.col(name) if by_join else total.over(Window.partitionBy("player")) for name, total in totals.items())
+    change = F.log((gains + _logistic(-rating)) / (losses + _logistic(rating)))
+    turned = [
         F.col("opponent").alias("player"),
         F.col("player").alias("opponent"),
         n_games,
@@ -81,14 +76,20 @@ def _sweep(state: DataFrame, relaxation: float, by_join: bool) -> DataFrame:
         F.col("opponent_rating").alias("rating"),
         (rating + relaxation * change).alias("opponent_rating"),
         change.alias("change"),
-    )
+    ]
+    for _ in range(n_sweeps):
+        if by_join:
+            summed = state.groupBy("player").agg(*(total.alias(name) for name, total in totals.items()))
+            state = attach(state, summed, ["player"])
+        state = state.select(*turned)
+    return state
 
 
 def _tuned_relaxation(relaxation: float, decay: float) -> float:
     """The best factor by Young's formula, given by how much two sweeps shrank the change; less if it grew."""
     if decay >= 1:
         return (1 + relaxation) / 2
-    if decay <= (relaxation - 1) ** 0.75:
+    if decay <= (relaxation - 1) ** 0.6:
         return relaxation
     radius_squared = (decay + relaxation - 1) ** 2 / (decay * relaxation**2)
     return min(_MAX_RELAXATION, 2 / (1 + math.sqrt(max(0.0, 1 - radius_squared))))

@@ -15,6 +15,15 @@ from seqgrid.plans.shapes import attach
 from seqgrid.plans.slices import Cuts, Names, as_names
 
 
+def drop_repeats(df: DataFrame, keys: Sequence[str], seq: Names, *, cuts: Cuts | None = None) -> DataFrame:
+    """Keep one copy of each row of a log that is delivered at least once.
+
+    Unlike ``distinct`` this needs no hash table of all rows, and it leaves the log partitioned and
+    sorted by key for whatever comes next.
+    """
+    return in_order(df, keys, seq, cuts=cuts).rows
+
+
 def first_write_wins(df: DataFrame, keys: Sequence[str], seq: Names) -> DataFrame:
     """Keep the earliest whole row of each key. It also works on a stream in update mode."""
     position = _position(seq)

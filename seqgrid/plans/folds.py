@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import count
 
 from pyspark.sql import Column, DataFrame, Window
@@ -37,53 +38,51 @@ class Fold:
     thin: Callable[[Column], Column] = lambda events: events
     is_final: Callable[[Column], Column] = lambda _: F.lit(False)
 
+    @cached_property
+    def from_start(self) -> Column:
+        """The state after the row's ``events``, starting from the initial one."""
+        return self.advance(self.initial, F.col("events"))
+
 
 def final_states(events: DataFrame, groups: DataFrame, keys: Sequence[str], fold: Fold, cuts: Cuts) -> DataFrame:
     """Add ``state`` to each row of ``groups``: the result of the fold over its distinct events.
 
     ``groups`` has one row per non-null key. The other columns of ``events`` are the fields of an
-    event and must start with the order columns.
+    event, among them a non-null ``seq`` that gives the order.
     """
-    keys = list(keys)
-    groups = spread(groups, keys)
-    folded = F.when(F.col("events").isNull(), fold.initial).otherwise(fold.advance(fold.initial, F.col("events")))
-    if not cuts.needed:
-        packed = groups.join(_pack(spread(events, keys), keys), keys, "left")
-        return with_costly_columns(packed, state=folded).drop("events")
-
-    whole, slices = _pack_slices(events, keys, cuts)
-    relayed = _relay(slices, groups, keys, fold).groupBy(*keys).agg(F.max_by("state", SLICE).alias("_relayed"))
-    packed = groups.join(whole, keys, "left").join(relayed, keys, "left")
-    return with_costly_columns(packed, state=F.coalesce("_relayed", folded)).drop("events", "_relayed")
+    short, long = cuts.split(events)
+    packed, start = _pack(spread(short, keys), keys), fold.initial
+    if long is not None:
+        relayed = _relay(_pack(long, [*keys, SLICE]), groups, keys, fold)
+        last = relayed.groupBy(*keys).agg(F.max_by("state", SLICE).alias("state"))
+        packed, start = packed.unionByName(last, allowMissingColumns=True), F.coalesce("state", fold.initial)
+    # Spark takes a row with an array for small and would otherwise broadcast the events.
+    joined = spread(groups, keys).join(packed.hint("merge"), list(keys), "left")
+    state = F.when(F.col("events").isNull(), start).otherwise(fold.from_start)
+    return with_costly_columns(joined, state=state).drop("events")
 
 
 def entry_states(events: DataFrame, groups: DataFrame, keys: Sequence[str], fold: Fold, cuts: Cuts) -> DataFrame:
     """One row per slice, with the group's columns, the slice's ``events`` and the ``state`` before them.
 
-    From these rows every slice can give per-event output on its own. The fold must have no final
-    states and must not thin a slice to nothing.
+    From these rows every slice can give per-event output on its own. The fold must have no final states.
     """
-    if not cuts.needed:
-        return attach(_pack(spread(events, keys), keys), groups, keys, "inner").withColumn("state", fold.initial)
-
-    whole, slices = _pack_slices(events, keys, cuts)
-    before = F.lag("state").over(Window.partitionBy(*keys).orderBy(SLICE))
-    entries = _relay(slices, groups, keys, fold).withColumn("state", before)
-    packed = attach(slices, entries, [*keys, SLICE]).drop(SLICE).unionByName(whole, allowMissingColumns=True)
-    return attach(packed, groups, keys, "inner").withColumn("state", F.coalesce("state", fold.initial))
+    short, long = cuts.split(events)
+    packed, state = _pack(spread(short, keys), keys), fold.initial
+    if long is not None:
+        slices = materialize(_pack(long, [*keys, SLICE]))
+        before = F.lag("state").over(Window.partitionBy(*keys).orderBy(SLICE))
+        entered = attach(slices, _relay(slices, groups, keys, fold).withColumn("state", before), [*keys, SLICE])
+        packed = packed.unionByName(spread(entered, [*keys, SLICE]).drop(SLICE), allowMissingColumns=True)
+        state = F.coalesce("state", fold.initial)
+    return attach(packed, groups, keys, "inner").withColumn("state", state)
 
 
 def _pack(events: DataFrame, by: Sequence[str]) -> DataFrame:
-    event = F.struct(*(name for name in events.columns if name not in by))
+    event = F.struct("seq", *(name for name in events.columns if name not in (*by, "seq")))
     return events.groupBy(*by).agg(F.sort_array(F.collect_set(event)).alias("events"))
 
 
-def _pack_slices(events: DataFrame, keys: Sequence[str], cuts: Cuts) -> tuple[DataFrame, DataFrame]:
-    """The packed events of the groups that are not cut, and of the slices of those that are."""
-    packed = _pack(cuts.assign(events), [*keys, SLICE])
-    return packed.where(F.col(SLICE).isNull()).drop(SLICE), packed.where(F.col(SLICE).isNotNull())
-
-
 def _relay(slices: DataFrame, groups: DataFrame, keys: Sequence[str], fold: Fold) -> DataFrame:
     """The state after each slice, up to the leg in which a group's state becomes final."""
     spark = slices.sparkSession
@@ -113,7 +112,7 @@ def _relay(slices: DataFrame, groups: DataFrame, keys: Sequence[str], fold: Fold
 
 def _thinned_legs(slices: DataFrame, group_columns: Sequence[str], keys: Sequence[str], fold: Fold) -> DataFrame:
     """Thin every slice, then bundle consecutive slices into legs of a bounded number of events."""
-    thinned = with_costly_columns(slices, events=fold.thin(F.col("events")))
+    thinned = with_costly_columns(spread(slices, [*keys, SLICE]), events=fold.thin(F.col("events")))
     thinned = materialize(thinned.withColumn("_size", F.size("events") + 1))
 
     along = Window.partitionBy(*keys).orderBy(SLICE)

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from seqgrid.functions.scalars import holds
+from seqgrid.plans.scratch import checkpointed
 from seqgrid.plans.shapes import attach
 from seqgrid.plans.slices import SLICE, Cuts, Names, as_names, find_cuts
 
@@ -28,11 +29,13 @@ class Running:
     merge: Callable[[Column, Column], Column]
     includes_row: bool = True
     looks_ahead: bool = False
+    is_lag: bool = False
 
     def over(self, partition: Sequence[str], order: Sequence[str]) -> Column:
         """This aggregate as a window function."""
-        direction = F.desc if self.looks_ahead else F.asc
-        window = Window.partitionBy(*partition).orderBy(*map(direction, order))
+        window = Window.partitionBy(*partition).orderBy(*map(F.desc if self.looks_ahead else F.asc, order))
+        if self.is_lag:
+            return F.lag(self.value).over(window)
         frame = window.rowsBetween(Window.unboundedPreceding, 0 if self.includes_row else -1)
         return self.over_frame(self.value).over(frame)
 
@@ -64,7 +67,7 @@ def latest_before(value: Column) -> Running:
 
 def previous_row(*columns: str | Column) -> Running:
     """A struct of the preceding row's columns, null on the first row of a group."""
-    return latest_before(F.struct(*columns))
+    return replace(latest_before(F.struct(*columns)), is_lag=True)
 
 
 def least_after(value: Column) -> Running:
@@ -76,45 +79,37 @@ def least_after(value: Column) -> Running:
 class Sequences:
     """The rows of a table as one ordered sequence per key. Build it with ``in_order``."""
 
-    _df: DataFrame
+    _short: DataFrame
+    _long: DataFrame | None
     _keys: Sequence[str]
     _order: Sequence[str]
-    _sliced: bool
 
     @property
     def rows(self) -> DataFrame:
         """The rows with every column added so far."""
-        return self._df.drop(SLICE)
+        return self._short if self._long is None else self._short.unionByName(self._long.drop(SLICE))
+
+    def with_columns(self, **columns: Column) -> Sequences:
+        """Add columns that depend on their own row only."""
+        long = None if self._long is None else self._long.withColumns(columns)
+        return replace(self, _short=self._short.withColumns(columns), _long=long)
 
     def with_running(self, **columns: Running) -> Sequences:
         """Add running columns. Later calls may refer to them and reuse the same shuffle."""
-        if not self._sliced:
-            added = {name: running.over(self._keys, self._order) for name, running in columns.items()}
-            return replace(self, _df=self._df.withColumns(added))
-
-        partition = [*self._keys, SLICE]
-        carried = {f"_carried_{name}": running for name, running in columns.items()}
-        added = {
-            name: running.merge(running.over(partition, self._order), F.col(f"_carried_{name}"))
-            for name, running in columns.items()
-        }
-        # There is one summary per slice, so at most twice MAX_CUTS rows are broadcast.
-        joined = attach(self._df, F.broadcast(self._carried_in(carried)), partition)
-        return replace(self, _df=joined.withColumns(added).drop(*carried))
-
-    def _carried_in(self, columns: dict[str, Running]) -> DataFrame:
-        position = F.struct(*self._order)
-        summaries = (
-            self._df.where(F.col(SLICE).isNotNull())
-            .groupBy(*self._keys, SLICE)
-            .agg(*(running.over_slice(running.value, position).alias(name) for name, running in columns.items()))
-        )
-        return summaries.withColumns(
-            {
-                name: replace(running, value=F.col(name), includes_row=False).over(self._keys, [SLICE])
-                for name, running in columns.items()
-            }
-        )
+        short = self._short.withColumns({name: running.over(self._keys, self._order) for name, running in columns.items()})
+        return replace(self, _short=short, _long=None if self._long is None else self._across_slices(columns))
+
+    def _across_slices(self, columns: dict[str, Running]) -> DataFrame:
+        partition, position = [*self._keys, SLICE], F.struct(*self._order)
+        summary, carried, merged = [], {}, {}
+        for name, running in columns.items():
+            inflow = f"_carried_{name}"
+            summary.append(running.over_slice(running.value, position).alias(inflow))
+            carried[inflow] = replace(running, value=F.col(inflow), includes_row=False).over(self._keys, [SLICE])
+            merged[name] = running.merge(running.over(partition, self._order), F.col(inflow))
+        # One row per slice is broadcast, and MAX_CUTS bounds the number of slices.
+        inflows = F.broadcast(checkpointed(self._long.groupBy(*partition).agg(*summary).withColumns(carried)))
+        return attach(self._long, inflows, partition).withColumns(merged).drop(*carried)
 
 
 def in_order(
@@ -122,20 +117,21 @@ def in_order(
 ) -> Sequences:
     """Arrange ``df`` as one sequence per key, ascending by ``order`` with nulls first.
 
-    Rows that agree on keys and order are repeats, of which one is kept unless ``drop_repeats`` is
-    off. Without ``cuts``, a Spark job runs to look for long groups.
+    Rows that agree on keys and order must be copies of each other. One of them is kept, unless
+    ``drop_repeats`` is off. Without ``cuts``, a Spark job runs to look for long groups.
     """
     keys, order = as_names(keys), as_names(order)
     cuts = cuts or find_cuts(df, keys, order)
-    if not cuts.needed:
-        if drop_repeats:
-            position = F.struct(*order)
-            is_repeat = F.lag(position).over(Window.partitionBy(*keys).orderBy(*order)).eqNullSafe(position)
-            df = df.withColumn("_is_repeat", is_repeat).where(~F.col("_is_repeat")).drop("_is_repeat")
-        return Sequences(df, keys, order, False)
-
-    if (cuts.keys, cuts.order) != (keys, order):
+    if cuts.needed and (cuts.keys, cuts.order) != (keys, order):
         raise ValueError(f"the cuts are for {cuts.keys} ordered by {cuts.order}, not {keys} ordered by {order}")
-    df = cuts.assign(df)
-    # Copies of one row cannot be cut apart, so they are combined before they are shuffled.
-    return Sequences(df.dropDuplicates([*keys, SLICE, *order]) if drop_repeats else df, keys, order, True)
+    short, long = cuts.split(df)
+    if drop_repeats:
+        along = Window.partitionBy(*keys).orderBy(*order)
+        is_new = F.row_number().over(along) == 1
+        for name in order:
+            is_new |= ~F.lag(name).over(along).eqNullSafe(F.col(name))
+        short = short.withColumn("_is_new", is_new).where("_is_new").drop("_is_new")
+        if long is not None:
+            # No cut can part the copies of one row, so they are combined before they are shuffled.
+            long = long.groupBy(*long.columns).agg(F.count("*").alias("_copies")).drop("_copies")
+    return Sequences(short, long, keys, order)

@@ -29,6 +29,19 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into a reliable checkpoint, which is quicker to write than a table.
+
+    A checkpoint keeps the size that Spark guessed for ``df``. In a loop with joins those guesses
+    multiply without end, so such a loop needs ``materialize``.
+    """
+    context = df.sparkSession.sparkContext
+    root = _checkpoint_root(df.sparkSession)
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(root)
+    return df.checkpoint()
+
+
 def _checkpoint_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     configured = spark.conf.get(CHECKPOINT_DIR_SETTING, None) or context.getCheckpointDir()

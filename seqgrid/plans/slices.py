@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from seqgrid.plans.scratch import materialize
-from seqgrid.plans.shapes import attach
+from seqgrid.plans.shapes import attach, with_costly_columns
 
 SLICE = "_slice"
 SLICE_ROWS_SETTING = "spark.seqgrid.sliceRows"
@@ -57,17 +57,22 @@ class Cuts:
         """Whether any group is long."""
         return self.points is not None
 
-    def assign(self, df: DataFrame) -> DataFrame:
-        """Add ``SLICE``: a number that rises along the order of a cut group, and is null in other groups."""
-        position = F.struct(*self.order)
-        df = attach(df, F.broadcast(self.points), self.keys)
-        df = df.withColumn(SLICE, F.when(F.col("_points").isNotNull(), 0))
+    def split(self, df: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+        """The rows of the short groups, and those of the long groups if there are any.
+
+        The latter get the column ``SLICE``, a number that rises along the order of their group.
+        """
+        if self.points is None:
+            return df, None
+        long_keys = F.broadcast(self.points.select(*self.keys))
+        short, long = (attach(df, long_keys, self.keys, how) for how in ("left_anti", "left_semi"))
+        long = attach(long, F.broadcast(self.points), self.keys).withColumn(SLICE, F.lit(0))
         # A binary search as a chain of projections stays in generated code and never copies the array.
         for bit in reversed(range(self.most_per_group.bit_length())):
-            further = F.col(SLICE) + (1 << bit)
-            is_past = F.try_element_at("_points", further) <= position
-            df = df.withColumn(SLICE, F.when(is_past, further).otherwise(F.col(SLICE)))
-        return df.drop("_points")
+            is_past = F.get("_points", F.col(SLICE) + ((1 << bit) - 1)) <= F.struct(*self.order)
+            long = long.withColumn(SLICE, F.col(SLICE) + F.when(is_past, 1 << bit).otherwise(0))
+        # The keys are issued anew, or Spark would take an earlier shuffle by key for one by slice.
+        return short, with_costly_columns(long.drop("_points"), **{name: F.col(name) for name in (*self.keys, SLICE)})
 
 
 NO_CUTS = Cuts()
@@ -78,20 +83,24 @@ def find_cuts(df: DataFrame, keys: Names, order: Names) -> Cuts:
     keys, order = as_names(keys), as_names(order)
     if not keys or not order:
         raise ValueError("at least one key column and one order column are needed")
-    limit = slice_rows(df.sparkSession)
-    long_rows = df.groupBy(*keys).agg(F.count("*").alias("_rows")).where(F.col("_rows") > limit).agg(F.sum("_rows"))
-    n_long_rows = long_rows.first()[0]
-    if not n_long_rows:
+    limit, size = slice_rows(df.sparkSession), F.col("_rows")
+    long_groups = df.groupBy(*keys).agg(F.count("*").alias("_rows")).where(size > limit)
+    if long_groups.isEmpty():
         return NO_CUTS
 
-    target_rows = max(limit, math.ceil(2 * n_long_rows / MAX_CUTS))
-    sample = df.select(*keys, F.struct(*order).alias("_point")).sample(min(1.0, _SAMPLES_PER_SLICE / target_rows), 0)
-    points = materialize(
-        sample.distinct()
+    long_groups = materialize(long_groups)
+    limit = max(limit, math.ceil(2 * long_groups.agg(F.sum(size)).first()[0] / MAX_CUTS))
+    long_keys = long_groups.where(size > limit).select(*keys)
+    sample = df.select(*keys, F.struct(*order).alias("_point")).sample(min(1.0, _SAMPLES_PER_SLICE / limit), seed=0)
+    chosen = (
+        attach(sample, F.broadcast(long_keys), keys, "left_semi")
         .withColumn("_rank", F.row_number().over(Window.partitionBy(*keys).orderBy("_point")))
         .where(F.col("_rank") % _SAMPLES_PER_SLICE == 0)
-        .limit(MAX_CUTS)
         .groupBy(*keys)
-        .agg(F.sort_array(F.collect_list("_point")).alias("_points"))
+        .agg(F.sort_array(F.collect_set("_point")).alias("_points"))
     )
-    return Cuts(keys, order, points, points.agg(F.max(F.size("_points"))).first()[0] or 0)
+    points = materialize(attach(long_keys, chosen, keys))
+    n_cuts, most_per_group = points.agg(F.sum(F.array_size("_points")), F.max(F.array_size("_points"))).first()
+    if (n_cuts or 0) > MAX_CUTS:
+        raise RuntimeError(f"{n_cuts} cuts are too many to broadcast; the input seems to change while it is read")
+    return Cuts(keys, order, points, most_per_group or 0)

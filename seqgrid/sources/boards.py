@@ -6,10 +6,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from seqgrid.games.boards import GAMES, MINESWEEPER, is_game
+from seqgrid.games.boards import BOARD_KEY, GAMES, MINESWEEPER, is_game
 from seqgrid.games.minesweeper import play_minesweeper, with_mines
 from seqgrid.games.results import play_any
 from seqgrid.games.two_seat import play_two_seat
+from seqgrid.plans.slices import Cuts, find_cuts
 from seqgrid.sources.tables import read_table
 
 
@@ -25,14 +26,23 @@ def read_mined_boards(spark: SparkSession, data_dir: str, games: Sequence[str] =
     return with_mines(read_boards(spark, data_dir, games), draws, configs)
 
 
+def read_clicks(spark: SparkSession, data_dir: str, games: Sequence[str]) -> tuple[DataFrame, Cuts]:
+    """The clicks on boards of the given games, and the cuts for boards with very many clicks."""
+    clicks = read_table(spark, data_dir, "cell_events")
+    of_games = clicks.join(read_boards(spark, data_dir, games), list(BOARD_KEY), "left_semi")
+    return of_games, find_cuts(clicks, BOARD_KEY, "seq")
+
+
 def read_two_seat_games(spark: SparkSession, data_dir: str, games: Sequence[str]) -> DataFrame:
     """The boards of the given two-seat games, judged from the click log."""
-    return play_two_seat(read_table(spark, data_dir, "cell_events"), read_boards(spark, data_dir, games))
+    clicks, cuts = read_clicks(spark, data_dir, games)
+    return play_two_seat(clicks, read_boards(spark, data_dir, games), cuts)
 
 
 def read_minesweeper_games(spark: SparkSession, data_dir: str) -> DataFrame:
     """The minesweeper boards, judged from the click log and their hidden mines."""
-    return play_minesweeper(read_table(spark, data_dir, "cell_events"), read_mined_boards(spark, data_dir))
+    clicks, cuts = read_clicks(spark, data_dir, [MINESWEEPER])
+    return play_minesweeper(clicks, read_mined_boards(spark, data_dir), cuts)
 
 
 def read_all_games(spark: SparkSession, data_dir: str) -> DataFrame:
