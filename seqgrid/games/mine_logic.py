@@ -53,12 +53,13 @@ def classify_reveals(games: DataFrame) -> DataFrame:
         return F.when(F.array_contains("mines", spot), F.least(never, *around("_surrounded", spot)))
 
     def reveal(spot: Column, index: Column) -> Column:
+        is_hit = index == F.col("revealed")
         return F.struct(
             row_of(spot).alias("r"),
             column_of(spot).alias("c"),
-            (F.least(never, *around("_explained", spot)) > index).alias("is_guess"),
+            (is_hit | (F.least(never, *around("_explained", spot)) > index)).alias("is_guess"),
             F.size(F.filter(F.array(*around("_shown", spot)), lambda step: step <= index)).alias("n_hints"),
-            (index == F.col("revealed")).alias("is_hit"),
+            is_hit.alias("is_hit"),
         )
 
     # Each array is indexed by spot and tells after how many reveals a fact about that spot held.

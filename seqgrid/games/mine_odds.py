@@ -3,7 +3,8 @@
 Covered cells that touch the same hints are interchangeable, so Spark first groups them into
 *classes*. The layouts are then counted by a forward and a backward pass over a board's classes.
 A state of those passes is the number of mines that each hint still lacks, and its weight is a vector
-over the number of mines placed so far.
+over the number of mines placed so far. The result is exact. Its cost grows with the number of hints
+that must be kept in mind at once, which is a handful in real play.
 """
 
 from __future__ import annotations
@@ -13,28 +14,27 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from seqgrid.games.boards import BOARD_KEY, count_around, spots_around, with_every_cell
+from seqgrid.games.boards import BOARD_KEY, column_of, count_around, spots_around, with_every_cell
 from seqgrid.plans.shapes import ship_with_tasks, with_costly_columns
 
 ship_with_tasks(__name__)
 
-# Counting is exact while a pass holds no more states than this. Beyond it, a weighted sample of the
-# states stands in for all of them without bias.
-MAX_STATES = 20_000
-
 _BITS_PER_HINT = 4
 _HINT_MASK = (1 << _BITS_PER_HINT) - 1
 
-Weights = dict[int, np.ndarray]
-
 
 def mine_probabilities(games: DataFrame) -> DataFrame:
     """Give ``p_mine`` for each covered cell of judged boards that hold exactly ``mine_count`` mines."""
+    # Hints are numbered along the longer side of the board, so that the passes cross it where it is narrow.
+    def along_long_side(spot: Column) -> Column:
+        return F.struct(F.when(F.col("width") > F.col("height"), column_of(spot)).alias("column"), spot.alias("spot"))
+
+    ordered = with_costly_columns(games, revealed_spots=F.sort_array(F.transform("revealed_spots", along_long_side)).spot)
     shown = F.transform("revealed_spots", lambda spot: count_around(spot, F.col("mines")))
-    visible = with_costly_columns(games, _shown=shown).select(*BOARD_KEY, "height", "width", "mine_count", "revealed_spots", "_shown")
+    visible = with_costly_columns(ordered, _shown=shown).drop("mines")
     hints_around = F.array(*(F.array_position("revealed_spots", spot) - 1 for spot in spots_around(F.col("spot"))))
     board = [*BOARD_KEY, "mine_count", "_shown"]
     classes = (
@@ -59,9 +59,7 @@ def _weigh_boards(hints: pd.Series, sizes: pd.Series, shown: pd.Series, mine_cou
     return pd.Series(chances, dtype=object)
 
 
-def class_chances(
-    hints: list[list[int]], sizes: list[int], shown: list[int], n_mines: int, max_states: int = MAX_STATES
-) -> list[float]:
+def class_chances(hints: list[list[int]], sizes: list[int], shown: list[int], n_mines: int) -> list[float]:
     """The chance of a mine on a cell of each class. ``hints`` holds each class's indexes into ``shown``."""
     density = (n_mines + 0.5) / (sum(sizes) + 1)
     room = Counter(hint for touched, size in zip(hints, sizes) for hint in touched * size)
@@ -78,19 +76,17 @@ def class_chances(
             for placed in range(fewest, min(size, n_mines, *lacking.values()) + 1):
                 moves.append((state, placed, state - placed * one_mine))
                 reached[moves[-1][2]][placed:] += odds[placed] * weight[: n_mines + 1 - placed]
-        if not any(weight.any() for weight in reached.values()):
-            return class_chances(hints, sizes, shown, n_mines, 2 * max_states)
-        factors = _survival_factors(reached, max_states)
-        layers.append((index, weights, odds, moves, factors))
-        weights = {state: reached[state] * factor for state, factor in factors.items()}
+        scale = sum(weight.sum() for weight in reached.values())
+        layers.append((index, weights, odds / scale, moves))
+        weights = {state: weight / scale for state, weight in reached.items()}
 
     chances = [0.0] * len(sizes)
     ahead = {0: np.eye(1, n_mines + 1, n_mines)[0]}
-    for index, weights, odds, moves, factors in reversed(layers):
+    for index, weights, odds, moves in reversed(layers):
         behind, mass = defaultdict(lambda: np.zeros(n_mines + 1)), np.zeros(len(odds))
         for state, placed, following in moves:
             if following in ahead:
-                rest = odds[placed] * factors[following] * ahead[following][placed:]
+                rest = odds[placed] * ahead[following][placed:]
                 behind[state][: len(rest)] += rest
                 mass[placed] += weights[state][: len(rest)] @ rest
         chances[index] = min(1.0, float(mass @ np.arange(len(mass)) / mass.sum() / sizes[index]))
@@ -117,16 +113,7 @@ def _narrow_order(hints: list[list[int]]) -> list[int]:
     return order
 
 
-def _binomial(size: int, density: float) -> list[float]:
+def _binomial(size: int, density: float) -> np.ndarray:
     """Binomial chances. With the total fixed they weigh layouts like plain counts, but cannot overflow."""
     log_ways = (math.lgamma(size + 1) - math.lgamma(k + 1) - math.lgamma(size - k + 1) for k in range(size + 1))
-    return [math.exp(ways + k * math.log(density) + (size - k) * math.log1p(-density)) for k, ways in enumerate(log_ways)]
-
-
-def _survival_factors(weights: Weights, max_states: int) -> dict[int, float]:
-    """The states to go on with, each with a factor that normalises the layer and makes up for those sampled away."""
-    totals = np.array([weight.sum() for weight in weights.values()])
-    kept = np.ones(len(totals)) if len(totals) <= max_states else np.minimum(1, totals * max_states / totals.sum())
-    is_kept = np.diff(np.floor(np.cumsum(kept) + 0.5), prepend=0) > 0
-    scale = totals.sum()
-    return {state: 1 / (chance * scale) for state, chance, keep in zip(weights, kept, is_kept) if keep}
+    return np.exp([ways + k * math.log(density) + (size - k) * math.log1p(-density) for k, ways in enumerate(log_ways)])

@@ -116,7 +116,7 @@ def test_probabilities_of_large_boards_add_up_and_never_deny_the_truth(spark, sa
     assert totals and dict(totals) == pytest.approx({board_id: boards[board_id].mine_count for board_id in totals})
 
 
-def test_sampling_the_states_stays_close_to_exact_counting():
+def test_chances_on_a_lattice_of_interlocking_hints_explain_every_hint():
     rng, board = Random(0), Board("minesweeper", 11, 11, 0, 35)
     shown = [(r, c) for r, c in board.cells if r % 2 and c % 2]
     covered = [cell for cell in board.cells if cell not in shown]
@@ -124,6 +124,7 @@ def test_sampling_the_states_stays_close_to_exact_counting():
     classes = Counter(tuple(n for n, hint in enumerate(shown) if hint in board.neighbors(cell)) for cell in covered)
     problem = (list(map(list, classes)), list(classes.values()), list(map(board.hint, shown)), board.mine_count)
 
-    exact, sampled = class_chances(*problem, max_states=10**9), class_chances(*problem, max_states=2000)
-    assert sampled != exact
-    assert sampled == pytest.approx(exact, abs=0.02)
+    mines_per_class = {hints: chance * classes[hints] for hints, chance in zip(classes, class_chances(*problem))}
+    assert sum(mines_per_class.values()) == pytest.approx(board.mine_count)
+    for n, cell in enumerate(shown):
+        assert sum(mines for hints, mines in mines_per_class.items() if n in hints) == pytest.approx(board.hint(cell))
