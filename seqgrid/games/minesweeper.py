@@ -87,10 +87,11 @@ def first_left_clicks(clicks: DataFrame, boards: DataFrame, how: str = "inner")
     return joined.select(*boards.columns, spot_at(r, c).alias("spot"), "seq")
 
 
-def button_presses(clicks: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The left and right clicks, with the given columns and the fields that ``sweeping`` reads."""
+def button_presses(clicks: DataFrame, keys: Sequence[str], *more: str) -> DataFrame:
+    """The left and right clicks, with their keys, the fields that ``sweeping`` reads and any more columns."""
     button = F.col("button")
-    return clicks.where(button.isin(LEFT, RIGHT)).select(*columns, "seq", "r", "c", (button == LEFT).alias("is_left"))
+    fields = ["seq", "r", "c", (button == LEFT).alias("is_left")]
+    return clicks.where(button.isin(LEFT, RIGHT)).select(*keys, *fields, *more)
 
 
 def flag_requests(clicks: DataFrame, boards: DataFrame) -> DataFrame:
@@ -110,7 +111,7 @@ def play_minesweeper(clicks: DataFrame, boards: DataFrame, cuts: Cuts | None = N
 
     ``seconds`` is added too. It runs from the first left click to the last click that counted.
     """
-    presses = button_presses(clicks, [*BOARD_KEY, "ts"])
+    presses = button_presses(clicks, BOARD_KEY, "ts")
     cuts = cuts or find_cuts(presses, BOARD_KEY, "seq")
     swept = final_states(presses, boards, BOARD_KEY, _timed_sweeping(), cuts)
     seconds = F.greatest(whole_units(F.col("state.started_at"), F.col("state.stopped_at"), "second"), F.lit(0))

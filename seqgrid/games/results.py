@@ -65,5 +65,5 @@ def _by_game() -> Fold:
             both(placing.advance(state.placed, left_clicks(presses)), state.swept),
         ),
         thin=lambda presses: _choose(sweeping.thin(presses), placing.thin(left_clicks(presses))),
-        is_final=lambda state: sweeping.is_final(state.swept),
+        is_final=lambda state: _choose(sweeping.is_final(state.swept), placing.is_final(state.placed)),
     )

@@ -55,7 +55,10 @@ def placing() -> Fold:
         )
         return F.aggregate(located, state, place)
 
-    return Fold(_moves(empty_array("bigint"), empty_array("bigint")), advance, _possible_placements)
+    def is_over(state: Column) -> Column:
+        return (F.size(state.spots) == n_cells()) | lines.winning_step(state.spots).isNotNull()
+
+    return Fold(_moves(empty_array("bigint"), empty_array("bigint")), advance, _possible_placements, is_over)
 
 
 @cache

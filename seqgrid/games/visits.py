@@ -71,6 +71,7 @@ def play_rounds(actions: DataFrame) -> DataFrame:
     rounds = number_rounds(outline, cuts).groupBy(*ROUND_KEY, "game").agg(dealt.alias("mines"))
     if cuts.needed:
         numbered, rounds = materialize(numbered), materialize(rounds)
+        cuts = find_cuts(numbered, ROUND_KEY, "seq")
     sized = rounds.withColumns({name: _page_setting(name) for name in PAGE_BOARDS[FIRST_GAME]})
     boards = with_costly_columns(sized, mines=spots_of_offsets(F.col("mines")))
 

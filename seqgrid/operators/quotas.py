@@ -34,14 +34,14 @@ def capped_toggle(
         require_at_least(0, cap=cap)
         quotas = df.select(*keys).distinct().withColumn("cap", F.lit(cap))
 
-    requests = df.select(*keys, F.col(seq).alias("seq"), F.struct(*items).alias("item"))
+    requests = df.select(*keys, seq, F.struct(*items).alias("item"))
     nothing = empty_array(requests.schema["item"].dataType.simpleString())
     fold = Fold(
         initial=F.coalesce("held", nothing) if "held" in quotas.columns else nothing,
         advance=lambda held, events: F.aggregate(events, held, _toggle),
         thin=lambda events: shorten_repeats(events, lambda event: event.item),
     )
-    cuts = cuts or find_cuts(requests, keys, "seq")
+    cuts = cuts or find_cuts(requests, keys, seq)
     slices = with_costly_columns(
         entry_states(requests, quotas, keys, fold, cuts),
         _sizes=scan(F.col("events"), F.col("state"), _toggle, emit=F.size),
@@ -50,7 +50,7 @@ def capped_toggle(
     def decision(event: Column, index: Column) -> Column:
         before, after = F.col("_sizes")[index], F.col("_sizes")[index + 1].cast("long")
         return F.struct(
-            event.seq.alias(seq),
+            event[seq].alias(seq),
             *(event.item[name].alias(name) for name in items),
             F.when(after > before, "on").when(after < before, "off").otherwise("rejected").alias("action"),
             after.alias("active"),

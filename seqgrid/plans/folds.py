@@ -1,8 +1,9 @@
 """Ordered folds, for rules in which the effect of an event depends on all the events before it.
 
 A short group is collected into one sorted array and folded by an array expression inside the JVM.
-A long group is never collected. Its slices are packed and thinned in parallel, and the state is
-then relayed through what is left in legs of bounded size, each stored before the next one starts.
+A long group is never collected. Often its first slice settles it. Otherwise its slices are packed
+and thinned in parallel, and the state is relayed through what is left in legs of bounded size, each
+stored before the next one starts.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from seqgrid.plans.scratch import materialize, scratch_folder
 from seqgrid.plans.shapes import attach, spread, with_costly_columns
 from seqgrid.plans.slices import SLICE, Cuts, slice_rows
 
-_SLICES_PER_LEG = 16
+_SLICES_PER_LEG = 8
 
 
 @dataclass(frozen=True)
@@ -29,8 +30,8 @@ class Fold:
     """A rule that turns sorted events into a state. Its expressions may use the columns of the group.
 
     ``advance`` takes a state and an array of events to the next state. ``thin`` shortens an array
-    of events without changing its effect on any state. ``is_final`` tells a state that no event
-    can change any more.
+    of events without changing its effect on any state. ``is_final`` tells a state whose result no
+    event can change any more.
     """
 
     initial: Column
@@ -40,26 +41,34 @@ class Fold:
 
     @cached_property
     def from_start(self) -> Column:
-        """The state after the row's ``events``, starting from the initial one."""
-        return self.advance(self.initial, F.col("events"))
+        """The state after the row's ``events``, which may be null, starting from the initial one."""
+        events = F.col("events")
+        return F.when(events.isNull(), self.initial).otherwise(self.advance(self.initial, events))
 
 
 def final_states(events: DataFrame, groups: DataFrame, keys: Sequence[str], fold: Fold, cuts: Cuts) -> DataFrame:
     """Add ``state`` to each row of ``groups``: the result of the fold over its distinct events.
 
     ``groups`` has one row per non-null key. The other columns of ``events`` are the fields of an
-    event, among them a non-null ``seq`` that gives the order.
+    event, and the first of them gives the order.
     """
-    short, long = cuts.split(events)
-    packed, start = _pack(spread(short, keys), keys), fold.initial
-    if long is not None:
-        relayed = _relay(_pack(long, [*keys, SLICE]), groups, keys, fold)
-        last = relayed.groupBy(*keys).agg(F.max_by("state", SLICE).alias("state"))
-        packed, start = packed.unionByName(last, allowMissingColumns=True), F.coalesce("state", fold.initial)
-    # Spark takes a row with an array for small and would otherwise broadcast the events.
-    joined = spread(groups, keys).join(packed.hint("merge"), list(keys), "left")
-    state = F.when(F.col("events").isNull(), start).otherwise(fold.from_start)
-    return with_costly_columns(joined, state=state).drop("events")
+    short, long = _split(events, keys, cuts)
+    if long is None:
+        return _fold_at_once(events, groups, keys, fold)
+
+    states = _fold_at_once(short, groups.where(~cuts.is_long), keys, fold)
+    begun = _fold_at_once(long.where(F.col(SLICE) == 0).drop(SLICE), groups.where(cuts.is_long), keys, fold)
+    begun = materialize(begun.withColumn("_is_final", fold.is_final(F.col("state"))))
+    states = states.unionByName(begun.where("_is_final").drop("_is_final"))
+    unsettled = begun.where(~F.col("_is_final")).drop("_is_final")
+    if unsettled.isEmpty():
+        return states
+
+    rest = attach(long.where(F.col(SLICE) > 0), F.broadcast(unsettled.select(*keys)), keys, "left_semi")
+    relayed = _relay(_pack(rest, [*keys, SLICE]), unsettled, keys, fold)
+    last = relayed.groupBy(*keys).agg(F.max_by("state", SLICE).alias("_last"))
+    ended = attach(unsettled, last, keys).withColumn("state", F.coalesce("_last", "state"))
+    return states.unionByName(ended.drop("_last"))
 
 
 def entry_states(events: DataFrame, groups: DataFrame, keys: Sequence[str], fold: Fold, cuts: Cuts) -> DataFrame:
@@ -67,42 +76,55 @@ def entry_states(events: DataFrame, groups: DataFrame, keys: Sequence[str], fold
 
     From these rows every slice can give per-event output on its own. The fold must have no final states.
     """
-    short, long = cuts.split(events)
-    packed, state = _pack(spread(short, keys), keys), fold.initial
-    if long is not None:
-        slices = materialize(_pack(long, [*keys, SLICE]))
-        before = F.lag("state").over(Window.partitionBy(*keys).orderBy(SLICE))
-        entered = attach(slices, _relay(slices, groups, keys, fold).withColumn("state", before), [*keys, SLICE])
-        packed = packed.unionByName(spread(entered, [*keys, SLICE]).drop(SLICE), allowMissingColumns=True)
-        state = F.coalesce("state", fold.initial)
-    return attach(packed, groups, keys, "inner").withColumn("state", state)
+    short, long = _split(events, keys, cuts)
+    starts = groups.withColumn("state", fold.initial)
+    whole = attach(_pack(spread(short, keys), keys), starts, keys, "inner")
+    if long is None:
+        return whole
+
+    starts, slices = materialize(starts.where(cuts.is_long)), materialize(_pack(long, [*keys, SLICE]))
+    before = F.lag("state").over(Window.partitionBy(*keys).orderBy(SLICE))
+    entries = _relay(slices, starts, keys, fold).select(*keys, SLICE, before.alias("_entry"))
+    entries = attach(entries, starts, keys).withColumn("state", F.coalesce("_entry", "state")).drop("_entry")
+    entered = spread(attach(slices, entries, [*keys, SLICE], "inner"), [*keys, SLICE])
+    return whole.unionByName(entered.drop(SLICE))
+
+
+def _split(events: DataFrame, keys: Sequence[str], cuts: Cuts) -> tuple[DataFrame, DataFrame | None]:
+    cuts.require(keys, events.drop(*keys).columns[0])
+    return cuts.split(events)
 
 
 def _pack(events: DataFrame, by: Sequence[str]) -> DataFrame:
-    event = F.struct("seq", *(name for name in events.columns if name not in (*by, "seq")))
+    event = F.struct(*(name for name in events.columns if name not in by))
     return events.groupBy(*by).agg(F.sort_array(F.collect_set(event)).alias("events"))
 
 
-def _relay(slices: DataFrame, groups: DataFrame, keys: Sequence[str], fold: Fold) -> DataFrame:
-    """The state after each slice, up to the leg in which a group's state becomes final."""
+def _fold_at_once(events: DataFrame, groups: DataFrame, keys: Sequence[str], fold: Fold) -> DataFrame:
+    # Spark takes a row with an array for small and would otherwise broadcast the events.
+    packed = _pack(spread(events, keys), keys).hint("merge")
+    joined = spread(groups, keys).join(packed, list(keys), "left")
+    return with_costly_columns(joined, state=fold.from_start).drop("events")
+
+
+def _relay(slices: DataFrame, starts: DataFrame, keys: Sequence[str], fold: Fold) -> DataFrame:
+    """From each group's ``state`` in ``starts``, the state after each slice, up to the leg in which it is final."""
     spark = slices.sparkSession
     folder = scratch_folder(spark, "relay")
+    groups = starts.drop("state")
     legs = _thinned_legs(attach(slices, groups, keys, "inner"), groups.columns, keys, fold)
     legs.write.partitionBy("leg").parquet(f"{folder}/legs")
     legs = spark.read.schema(legs.schema).parquet(f"{folder}/legs")
 
     states = scan(F.col("_slices"), F.col("state"), lambda state, piece: fold.advance(state, piece.events))
-    current = legs.where(F.col("leg") == 0).withColumn("state", fold.initial)
+    is_final = fold.is_final(F.col("state")).alias("_is_final")
+    current = attach(legs.where(F.col("leg") == 0), starts.select(*keys, "state"), keys, "inner")
     for leg in count():
-        ran = with_costly_columns(current, _states=states).select(*keys, f"_slices.{SLICE}", "_states")
+        ran = with_costly_columns(current, _states=states).withColumn("state", F.element_at("_states", -1))
+        ran = ran.select(*keys, f"_slices.{SLICE}", "_states", "state", is_final)
         ran.write.parquet(f"{folder}/states/leg={leg}")
-        handed_on = (
-            spark.read.schema(ran.schema)
-            .parquet(f"{folder}/states/leg={leg}")
-            .select(*keys, F.element_at("_states", -1).alias("state"))
-            .where(~fold.is_final(F.col("state")))
-        )
-        current = attach(legs.where(F.col("leg") == leg + 1), handed_on, keys, "inner")
+        handed_on = spark.read.schema(ran.schema).parquet(f"{folder}/states/leg={leg}").where(~F.col("_is_final"))
+        current = attach(legs.where(F.col("leg") == leg + 1), handed_on.select(*keys, "state"), keys, "inner")
         if current.isEmpty():
             break
 

@@ -122,16 +122,21 @@ def in_order(
     """
     keys, order = as_names(keys), as_names(order)
     cuts = cuts or find_cuts(df, keys, order)
-    if cuts.needed and (cuts.keys, cuts.order) != (keys, order):
-        raise ValueError(f"the cuts are for {cuts.keys} ordered by {cuts.order}, not {keys} ordered by {order}")
+    cuts.require(keys, order)
     short, long = cuts.split(df)
     if drop_repeats:
-        along = Window.partitionBy(*keys).orderBy(*order)
-        is_new = F.row_number().over(along) == 1
-        for name in order:
-            is_new |= ~F.lag(name).over(along).eqNullSafe(F.col(name))
-        short = short.withColumn("_is_new", is_new).where("_is_new").drop("_is_new")
-        if long is not None:
+        short = _first_copies(short, keys, order)
+        if cuts.has_floods:
             # No cut can part the copies of one row, so they are combined before they are shuffled.
-            long = long.groupBy(*long.columns).agg(F.count("*").alias("_copies")).drop("_copies")
+            long = long.dropDuplicates([*keys, SLICE, *order])
+        elif long is not None:
+            long = _first_copies(long, [*keys, SLICE], order)
     return Sequences(short, long, keys, order)
+
+
+def _first_copies(df: DataFrame, partition: Sequence[str], order: Sequence[str]) -> DataFrame:
+    along = Window.partitionBy(*partition).orderBy(*order)
+    is_new = F.row_number().over(along) == 1
+    for name in order:
+        is_new |= ~F.lag(name).over(along).eqNullSafe(F.col(name))
+    return df.withColumn("_is_new", is_new).where("_is_new").drop("_is_new")

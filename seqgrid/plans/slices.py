@@ -1,28 +1,29 @@
 """Cutting very long ordered groups into slices that separate tasks can work on.
 
 A window or a collected list puts a whole group into one task. ``find_cuts`` counts the groups
-first. If none is long, operators keep their plain plan with one shuffle. Otherwise the long groups
-are cut at sampled positions of their order. Cuts only decide which task handles a row: any choice
-of them gives the same result.
+first. Short groups keep their plain plan with one shuffle; long groups are cut at sampled positions
+of their order. Cuts only decide which task handles a row: any choice of them gives the same result.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from seqgrid.plans.scratch import materialize
-from seqgrid.plans.shapes import attach, with_costly_columns
+from seqgrid.plans.scratch import checkpointed
+from seqgrid.plans.shapes import with_costly_columns
 
 SLICE = "_slice"
 SLICE_ROWS_SETTING = "spark.seqgrid.sliceRows"
-DEFAULT_SLICE_ROWS = 50_000
+DEFAULT_SLICE_ROWS = 100_000
 
-# The cuts are broadcast. Beyond this many, slices grow instead, which holds the table to tens of megabytes.
+# These bound what is broadcast to tens of megabytes. Beyond them only the longest groups are cut,
+# and slices grow.
+MAX_LONG_GROUPS = 100_000
 MAX_CUTS = 1_000_000
 _SAMPLES_PER_SLICE = 8
 
@@ -41,38 +42,54 @@ def slice_rows(spark: SparkSession) -> int:
 
 @dataclass(frozen=True)
 class Cuts:
-    """Where the long groups of a table are cut.
+    """Which groups of a table are long, and where they are cut.
 
     Cuts found on one table also serve every table whose rows are a subset of it. Operators accept
     them as an argument, so that the count can run on a raw log instead of a costly derived table.
+
+    Groups are known by a hash of their keys; a short group that shares it is merely cut as well.
+    ``has_floods`` tells that the copies of some single row would fill a slice.
     """
 
     keys: Sequence[str] = ()
     order: Sequence[str] = ()
+    long_groups: Sequence[int] = ()
     points: DataFrame | None = None
-    most_per_group: int = 0
+    search_depth: int = 0
+    has_floods: bool = False
 
     @property
     def needed(self) -> bool:
         """Whether any group is long."""
-        return self.points is not None
+        return bool(self.long_groups)
+
+    @property
+    def is_long(self) -> Column:
+        """Whether a row belongs to a long group. As a plain filter it moves below joins, down to the scan."""
+        keys = ", ".join(f"`{key}`" for key in self.keys)
+        return F.expr(f"xxhash64({keys}) IN ({', '.join(map(str, self.long_groups))})")
+
+    def require(self, keys: Names, order: Names) -> None:
+        """Raise ``ValueError`` if these cuts were found for other keys or another order."""
+        if self.needed and (self.keys, self.order) != (as_names(keys), as_names(order)):
+            raise ValueError(f"the cuts are for {self.keys} ordered by {self.order}, not {keys} ordered by {order}")
 
     def split(self, df: DataFrame) -> tuple[DataFrame, DataFrame | None]:
         """The rows of the short groups, and those of the long groups if there are any.
 
-        The latter get the column ``SLICE``, a number that rises along the order of their group.
+        The latter get the column ``SLICE``, a number that rises from 0 along the order of their group.
         """
-        if self.points is None:
+        if not self.needed:
             return df, None
-        long_keys = F.broadcast(self.points.select(*self.keys))
-        short, long = (attach(df, long_keys, self.keys, how) for how in ("left_anti", "left_semi"))
-        long = attach(long, F.broadcast(self.points), self.keys).withColumn(SLICE, F.lit(0))
+        is_own_group = F.xxhash64(*self.keys) == F.col("_group")
+        long = df.where(self.is_long).join(F.broadcast(self.points), is_own_group, "left").withColumn(SLICE, F.lit(0))
         # A binary search as a chain of projections stays in generated code and never copies the array.
-        for bit in reversed(range(self.most_per_group.bit_length())):
+        for bit in reversed(range(self.search_depth)):
             is_past = F.get("_points", F.col(SLICE) + ((1 << bit) - 1)) <= F.struct(*self.order)
             long = long.withColumn(SLICE, F.col(SLICE) + F.when(is_past, 1 << bit).otherwise(0))
         # The keys are issued anew, or Spark would take an earlier shuffle by key for one by slice.
-        return short, with_costly_columns(long.drop("_points"), **{name: F.col(name) for name in (*self.keys, SLICE)})
+        reissued = {name: F.col(name) for name in (*self.keys, SLICE)}
+        return df.where(~self.is_long), with_costly_columns(long.drop("_group", "_points"), **reissued)
 
 
 NO_CUTS = Cuts()
@@ -83,24 +100,28 @@ def find_cuts(df: DataFrame, keys: Names, order: Names) -> Cuts:
     keys, order = as_names(keys), as_names(order)
     if not keys or not order:
         raise ValueError("at least one key column and one order column are needed")
-    limit, size = slice_rows(df.sparkSession), F.col("_rows")
-    long_groups = df.groupBy(*keys).agg(F.count("*").alias("_rows")).where(size > limit)
-    if long_groups.isEmpty():
+    limit = slice_rows(df.sparkSession)
+    group = F.xxhash64(*keys).alias("_group")
+    longest = df.groupBy(group).count().where(F.col("count") > limit).orderBy(F.desc("count"))
+    sizes = dict(longest.limit(MAX_LONG_GROUPS).collect())
+    if not sizes:
         return NO_CUTS
 
-    long_groups = materialize(long_groups)
-    limit = max(limit, math.ceil(2 * long_groups.agg(F.sum(size)).first()[0] / MAX_CUTS))
-    long_keys = long_groups.where(size > limit).select(*keys)
-    sample = df.select(*keys, F.struct(*order).alias("_point")).sample(min(1.0, _SAMPLES_PER_SLICE / limit), seed=0)
-    chosen = (
-        attach(sample, F.broadcast(long_keys), keys, "left_semi")
-        .withColumn("_rank", F.row_number().over(Window.partitionBy(*keys).orderBy("_point")))
+    cuts = Cuts(keys, order, sorted(sizes))
+    target = max(limit, math.ceil(2 * sum(sizes.values()) / MAX_CUTS))
+    points = checkpointed(
+        df.where(cuts.is_long)
+        .select(group, F.struct(*order).alias("_point"))
+        .sample(min(1.0, _SAMPLES_PER_SLICE / target), seed=0)
+        .withColumn("_rank", F.row_number().over(Window.partitionBy("_group").orderBy("_point")))
         .where(F.col("_rank") % _SAMPLES_PER_SLICE == 0)
-        .groupBy(*keys)
-        .agg(F.sort_array(F.collect_set("_point")).alias("_points"))
+        .limit(MAX_CUTS)
+        .groupBy("_group")
+        .agg(F.sort_array(F.collect_set("_point")).alias("_points"), F.count("*").alias("_drawn"))
+    )
+    return replace(
+        cuts,
+        points=points.drop("_drawn"),
+        search_depth=(2 * max(sizes.values()) // target).bit_length(),
+        has_floods=not points.where(F.size("_points") < F.col("_drawn")).isEmpty(),
     )
-    points = materialize(attach(long_keys, chosen, keys))
-    n_cuts, most_per_group = points.agg(F.sum(F.array_size("_points")), F.max(F.array_size("_points"))).first()
-    if (n_cuts or 0) > MAX_CUTS:
-        raise RuntimeError(f"{n_cuts} cuts are too many to broadcast; the input seems to change while it is read")
-    return Cuts(keys, order, points, most_per_group or 0)
