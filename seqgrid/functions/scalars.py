@@ -1,4 +1,4 @@
-"""Small expressions for logic and whole-number arithmetic."""
+"""Small expressions for logic, whole-number arithmetic and counting."""
 
 from __future__ import annotations
 
@@ -19,3 +19,8 @@ def quotient(dividend: Column, divisor: Column | int) -> Column:
 def share(predicate: Column) -> Column:
     """Aggregate: the share of a group's rows for which the predicate is true."""
     return F.count_if(predicate) / F.count("*")
+
+
+def distinct_sketch(column: str) -> Column:
+    """Aggregate: a mergeable HyperLogLog sketch of about 8 kB, with a standard error of 0.8%."""
+    return F.hll_sketch_agg(column, lgConfigK=14)

@@ -37,6 +37,17 @@ def arm_length(pieces: Column, spot: Column, stride: Column) -> Column:
     return F.array_min(stops) - 1
 
 
+def has_line(pieces: Column) -> Column:
+    """Whether some ``run_length`` of the given spots lie in a line."""
+
+    def starts_line(start: Column, stride: Column) -> Column:
+        line = F.sequence(start + (F.col("run_length") - 1) * stride, start, -stride)
+        return F.forall(line, lambda spot: F.array_contains(pieces, spot))
+
+    strides = F.array(*line_strides().values())
+    return F.exists(pieces, lambda start: F.exists(strides, lambda stride: starts_line(start, stride)))
+
+
 def winning_step(spots: Column) -> Column:
     """The first step at which a seat holds ``run_length`` spots in a line, or null."""
 
@@ -84,7 +95,9 @@ def winning_chances(spots: Column) -> Column:
 
 def winning_spots(chances: Column, seat: Column, step: Column) -> Column:
     """The distinct spots on which ``seat`` would win just before the move with number ``step``."""
-    standing = F.filter(chances, lambda chance: (chance.seat == seat) & step.between(chance.first_step, chance.last_step))
+    standing = F.filter(
+        chances, lambda chance: (chance.seat == seat) & step.between(chance.first_step, chance.last_step)
+    )
     return F.array_distinct(standing.spot)
 
 

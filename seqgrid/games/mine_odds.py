@@ -32,7 +32,9 @@ def mine_probabilities(games: DataFrame) -> DataFrame:
     def along_long_side(spot: Column) -> Column:
         return F.struct(F.when(F.col("width") > F.col("height"), column_of(spot)).alias("column"), spot.alias("spot"))
 
-    ordered = with_costly_columns(games, revealed_spots=F.sort_array(F.transform("revealed_spots", along_long_side)).spot)
+    ordered = with_costly_columns(
+        games, revealed_spots=F.sort_array(F.transform("revealed_spots", along_long_side)).spot
+    )
     shown = F.transform("revealed_spots", lambda spot: count_around(spot, F.col("mines")))
     visible = with_costly_columns(ordered, _shown=shown).drop("mines")
     hints_around = F.array(*(F.array_position("revealed_spots", spot) - 1 for spot in spots_around(F.col("spot"))))
@@ -102,7 +104,9 @@ def _narrow_order(hints: list[list[int]]) -> list[int]:
             unvisited[hint].add(index)
     waiting, adjacent, begun, order = set(range(len(hints))), set(), set(), []
     while waiting:
-        best = min(adjacent or waiting, key=lambda i: (sum((h not in begun) - 1 / len(unvisited[h]) for h in hints[i]), i))
+        best = min(
+            adjacent or waiting, key=lambda i: (sum((h not in begun) - 1 / len(unvisited[h]) for h in hints[i]), i)
+        )
         for hint in hints[best]:
             unvisited[hint].remove(best)
             adjacent |= unvisited[hint]

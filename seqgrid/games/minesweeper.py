@@ -69,7 +69,8 @@ def with_mines(boards: DataFrame, draws: DataFrame, configs: DataFrame) -> DataF
     # Offsets beyond the largest board are dropped first, which bounds the set that one board collects.
     largest = configs.select(F.max(n_cells())).scalar()
     offset = F.col("cell_offset")
-    drawn = draws.where((offset >= 0) & (offset < largest)).groupBy(*BOARD_KEY).agg(F.collect_set(offset).alias("mines"))
+    plausible = draws.where((offset >= 0) & (offset < largest))
+    drawn = plausible.groupBy(*BOARD_KEY).agg(F.collect_set(offset).alias("mines"))
     joined = spread(boards, BOARD_KEY).join(drawn, list(BOARD_KEY), "left")
     return with_costly_columns(joined, mines=spots_of_offsets(F.col("mines")))
 
@@ -82,7 +83,8 @@ def is_fully_dealt() -> Column:
 def first_left_clicks(clicks: DataFrame, boards: DataFrame, how: str = "inner") -> DataFrame:
     """Join to the boards each cell that was left-clicked, as its ``spot`` and the ``seq`` of the first such click."""
     r, c = F.col("r"), F.col("c")
-    firsts = clicks.where(F.col("button") == LEFT).groupBy(F.col("board_id").alias("_board"), r, c).agg(F.min("seq").alias("seq"))
+    left_clicks = clicks.where(F.col("button") == LEFT)
+    firsts = left_clicks.groupBy(F.col("board_id").alias("_board"), r, c).agg(F.min("seq").alias("seq"))
     joined = boards.join(firsts, (F.col("board_id") == F.col("_board")) & on_board(r, c), how)
     return joined.select(*boards.columns, spot_at(r, c).alias("spot"), "seq")
 
@@ -115,7 +117,9 @@ def play_minesweeper(clicks: DataFrame, boards: DataFrame, cuts: Cuts | None = N
     cuts = cuts or find_cuts(presses, BOARD_KEY, "seq")
     swept = final_states(presses, boards, BOARD_KEY, _timed_sweeping(), cuts)
     seconds = F.greatest(whole_units(F.col("state.started_at"), F.col("state.stopped_at"), "second"), F.lit(0))
-    return swept.withColumn("result", conclusion("state.field")).select(*boards.columns, "result.*", seconds.alias("seconds"))
+    return swept.withColumn("result", conclusion("state.field")).select(
+        *boards.columns, "result.*", seconds.alias("seconds")
+    )
 
 
 @cache
@@ -159,14 +163,20 @@ def hint_grid(boards: DataFrame) -> DataFrame:
     """One row per cell with ``is_mine`` and the number of mines around it."""
     spot, mines = F.col("spot"), F.col("mines")
     return with_every_cell(boards).select(
-        *BOARD_KEY, "r", "c", F.array_contains(mines, spot).alias("is_mine"), count_around(spot, mines).alias("n_neighbors")
+        *BOARD_KEY,
+        "r",
+        "c",
+        F.array_contains(mines, spot).alias("is_mine"),
+        count_around(spot, mines).alias("n_neighbors"),
     )
 
 
 def final_display(games: DataFrame) -> DataFrame:
     """One row per cell of a judged board with what it shows. A win flags every mine; a loss exposes them."""
     spot, is_lost = F.col("spot"), F.col("outcome") == "loss"
-    is_revealed, is_flagged, is_mine = (F.array_contains(name, spot) for name in ("revealed_spots", "flag_spots", "mines"))
+    is_revealed, is_flagged, is_mine = (
+        F.array_contains(name, spot) for name in ("revealed_spots", "flag_spots", "mines")
+    )
     status = (
         F.when(is_revealed, "revealed")
         .when(is_flagged, F.when(is_lost & ~is_mine, "wrong_flag").otherwise("flag"))
@@ -174,7 +184,9 @@ def final_display(games: DataFrame) -> DataFrame:
         .otherwise("covered")
     )
     hint = F.when(F.col("status") == "revealed", count_around(spot, F.col("mines")))
-    return with_every_cell(games).withColumn("status", status).select(*BOARD_KEY, "r", "c", "status", hint.alias("n_neighbors"))
+    return with_every_cell(games).withColumn("status", status).select(
+        *BOARD_KEY, "r", "c", "status", hint.alias("n_neighbors")
+    )
 
 
 def layout_difficulty(boards: DataFrame) -> DataFrame:
@@ -222,7 +234,9 @@ def _timed_sweeping() -> Fold:
         return let(untimed.advance(state.field, presses), up_to_end)
 
     never = F.lit(None).cast("timestamp_ntz")
-    return Fold(timed(untimed.initial, never, never), advance, untimed.thin, lambda state: untimed.is_final(state.field))
+    return Fold(
+        timed(untimed.initial, never, never), advance, untimed.thin, lambda state: untimed.is_final(state.field)
+    )
 
 
 def _field(revealed: Column, flags: Column, end: Column) -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seqgrid.functions.arrays import let, scan
-from seqgrid.functions.scalars import quotient
+from seqgrid.functions.scalars import distinct_sketch, quotient
 from seqgrid.games.boards import BOARD_KEY, column_of, n_cells, row_of, spot_at
 from seqgrid.games.two_seat import outcome_counts
 from seqgrid.plans.scratch import materialize
@@ -14,8 +14,6 @@ from seqgrid.plans.shapes import attach, spread, with_costly_columns
 
 EMPTY_CELL = "."
 
-# 2^14 registers give a standard error of 0.8% in 8 kB.
-_SKETCH_BITS = 14
 _JOINS_PER_STAGE = 6
 _OUTCOME_COUNTS = ("n_boards", "n_first", "n_second", "n_draw", "n_open")
 
@@ -41,7 +39,8 @@ def duplicates(games: DataFrame) -> DataFrame:
         )
     )
     groups = finished.groupBy("config_id", "_course").agg(
-        F.min_by("board_id", F.struct("opened_at", "board_id")).alias("first_board_id"), F.count("*").alias("group_size")
+        F.min_by("board_id", F.struct("opened_at", "board_id")).alias("first_board_id"),
+        F.count("*").alias("group_size"),
     )
     members = attach(finished, groups.where(F.col("group_size") > 1), ["config_id", "_course"], "inner")
     return members.select(*BOARD_KEY, "first_board_id", "group_size", "steps")
@@ -55,13 +54,14 @@ def distinct_positions(games: DataFrame) -> DataFrame:
     """
     pieces = F.transform("spots", lambda spot, index: F.xxhash64(spot, index % 2))
     fingerprints = let(pieces, lambda hashes: scan(hashes, F.lit(0).cast("long"), lambda a, b: a.bitwiseXOR(b)))
+    estimate = F.hll_sketch_estimate(distinct_sketch("_fingerprint"))
     return (
         games.select("config_id", F.posexplode(fingerprints).alias("step", "_fingerprint"))
         .where(F.col("step") > 0)
         .groupBy("config_id", F.col("step").cast("long").alias("step"))
         .agg(
             F.count("*").alias("n_boards"),
-            F.least(F.hll_sketch_estimate(F.hll_sketch_agg("_fingerprint", _SKETCH_BITS)), F.count("*")).alias("n_positions"),
+            F.least(estimate, F.count("*")).alias("n_positions"),
         )
     )
 
@@ -94,7 +94,11 @@ def position_values(games: DataFrame) -> DataFrame:
     courses = with_costly_columns(spread(courses, ["spots"]), _texts=_position_texts())
     visits = materialize(
         courses.select("*", F.posexplode("_texts").alias("pieces", "position")).select(
-            *node, "pieces", "result", F.col("spots").alias("course"), F.get("_texts", F.col("pieces") + 1).alias("successor")
+            *node,
+            "pieces",
+            "result",
+            F.col("spots").alias("course"),
+            F.get("_texts", F.col("pieces") + 1).alias("successor"),
         )
     )
     positions = materialize(
@@ -114,7 +118,9 @@ def position_values(games: DataFrame) -> DataFrame:
     # Up to the next fork all games through a position agree, so any one of them shows the way there.
     ahead = F.filter("forks", lambda fork: fork.pieces >= F.col("pieces"))
     guided = positions.select("*", "example.*").join(forks_by_course.drop("result"), ["config_id", "course"], "left")
-    scored = attach(guided.withColumn("deciding_fork", F.get(ahead, 0).position), scores, ["config_id", "deciding_fork"])
+    scored = attach(
+        guided.withColumn("deciding_fork", F.get(ahead, 0).position), scores, ["config_id", "deciding_fork"]
+    )
     return scored.select(*node, "n_successors", F.coalesce("score", "result").alias("score"))
 
 
@@ -123,7 +129,12 @@ def _score_forks(forks_by_course: DataFrame) -> DataFrame:
     following = F.get("forks", F.col("_index") + 1).position
     links = materialize(
         forks_by_course.select("*", F.posexplode("forks").alias("_index", "fork"))
-        .select("config_id", "fork.*", following.alias("following"), F.when(following.isNull(), F.col("result")).alias("result"))
+        .select(
+            "config_id",
+            "fork.*",
+            following.alias("following"),
+            F.when(following.isNull(), F.col("result")).alias("result"),
+        )
         .distinct()
     )
     reachable = F.coalesce("result", "score")
@@ -166,7 +177,9 @@ def _smallest_image(cells: Column) -> Column:
 
     def image(reading: Column) -> Column:
         return F.array_join(
-            F.transform(cells, lambda _, n: cells[reading[0] + n % size * reading[1] + quotient(n, size) * reading[2]]), ""
+            F.transform(
+                cells, lambda _, n: cells[reading[0] + n % size * reading[1] + quotient(n, size) * reading[2]]
+            ), ""
         )
 
     return F.array_min(F.transform(F.array(*readings), image))

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from seqgrid.functions.arrays import empty_array, flat_map
+from seqgrid.functions.arrays import empty_array, flat_map, let
 from seqgrid.functions.scalars import holds
-from seqgrid.games.boards import GRAVITY, TWO_SEAT_GAMES, first_label, is_game, label_at
+from seqgrid.games.boards import GRAVITY, TWO_SEAT_GAMES, first_label, is_game, label_at, n_cells, spot_of_offset
+from seqgrid.games.lines import has_line
 from seqgrid.plans.shapes import with_costly_columns
 
 
@@ -36,6 +37,27 @@ def audit_saves(saves: DataFrame, configs: DataFrame) -> DataFrame:
     return sized.select(*saves.columns, status.alias("status"), pieces.alias("pieces"))
 
 
+def judge_saves(saves: DataFrame) -> DataFrame:
+    """Add ``outcome`` and ``winner`` to well-formed saves that carry the columns of their configuration.
+
+    A position is ``impossible`` if the seat whose turn it is has a line, since play stops at a win.
+    """
+
+    def spots_of(label: Column) -> Column:
+        spots = F.transform(F.flatten("matrix"), lambda value, offset: F.when(value == label, spot_of_offset(offset)))
+        return F.array_compact(spots)
+
+    last_mover, next_mover = label_at(F.col("pieces") + 2), label_at(F.col("pieces") + 1)
+    outcome = (
+        F.when(let(spots_of(next_mover), has_line), "impossible")
+        .when(let(spots_of(last_mover), has_line), "win")
+        .when(F.col("pieces") == n_cells(), "draw")
+        .otherwise("open")
+    )
+    judged = with_costly_columns(saves, outcome=outcome)
+    return judged.withColumn("winner", F.when(F.col("outcome") == "win", last_mover))
+
+
 def piece_names(matrix: Column) -> Column:
     """The non-null values of a matrix, well-formed or not, as texts ``r:c:label`` in reading order."""
 

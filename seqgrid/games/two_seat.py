@@ -6,6 +6,7 @@ finds the placements, and a search for the earliest complete line then cuts them
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import cache
 
 from pyspark.sql import Column, DataFrame
@@ -14,30 +15,24 @@ from pyspark.sql import functions as F
 from seqgrid.functions.arrays import empty_array, let
 from seqgrid.functions.scalars import holds
 from seqgrid.games import lines
-from seqgrid.games.boards import (
-    BOARD_KEY,
-    LEFT,
-    column_of,
-    first_label,
-    label_at,
-    n_cells,
-    on_board,
-    row_of,
-    row_stride,
-    spot_at,
-)
+from seqgrid.games.boards import BOARD_KEY, LEFT, first_label, label_at, n_cells, on_board, row_stride, spot_at
 from seqgrid.operators.sequences import drop_repeats
 from seqgrid.plans.folds import Fold, final_states
 from seqgrid.plans.shapes import with_costly_columns
 from seqgrid.plans.slices import Cuts, find_cuts
 
+# From the spots of all placements in order to the step that wins, or null.
+WinRule = Callable[[Column], Column]
 
-def play_two_seat(clicks: DataFrame, boards: DataFrame, cuts: Cuts | None = None) -> DataFrame:
+
+def play_two_seat(
+    clicks: DataFrame, boards: DataFrame, cuts: Cuts | None = None, win_rule: WinRule = lines.winning_step
+) -> DataFrame:
     """Add to each two-seat board the fields of ``conclusion``. A board without clicks is open."""
     attempts = clicks.where(F.col("button") == LEFT).select(*BOARD_KEY, "seq", "r", "c")
     cuts = cuts or find_cuts(attempts, BOARD_KEY, "seq")
     placed = final_states(attempts, boards, BOARD_KEY, placing(), cuts)
-    return with_costly_columns(placed, state=conclusion("state")).select(*boards.columns, "state.*")
+    return with_costly_columns(placed, state=conclusion("state", win_rule)).select(*boards.columns, "state.*")
 
 
 @cache
@@ -62,7 +57,7 @@ def placing() -> Fold:
 
 
 @cache
-def conclusion(state: str) -> Column:
+def conclusion(state: str, win_rule: WinRule = lines.winning_step) -> Column:
     """From the column with the state of ``placing``, a struct with the course and result of the game.
 
     ``spots`` and ``seqs`` list the moves up to the winning one and ``steps`` counts them.
@@ -83,7 +78,7 @@ def conclusion(state: str) -> Column:
             F.when(is_won | is_full, F.get(placed.seqs, steps - 1)).alias("end_seq"),
         )
 
-    return let(lines.winning_step(placed.spots), conclude)
+    return let(win_rule(placed.spots), conclude)
 
 
 def first_seat_won() -> Column:
@@ -107,7 +102,7 @@ def click_verdicts(clicks: DataFrame, boards: DataFrame) -> DataFrame:
     cuts = find_cuts(clicks, BOARD_KEY, "seq")
     games = play_two_seat(clicks, boards, cuts)
     r, c, seq = F.col("r"), F.col("c"), F.col("seq")
-    course = games.select(*BOARD_KEY, "game", "height", "width", "spots", "seqs", "end_seq")
+    course = games.select(*BOARD_KEY, "config_id", "game", "height", "width", "spots", "seqs", "end_seq")
     is_valid = holds((F.col("button") == LEFT) & on_board(r, c))
     located = (
         drop_repeats(clicks.select(*BOARD_KEY, "seq", "button", "r", "c"), BOARD_KEY, "seq", cuts=cuts)
@@ -124,7 +119,9 @@ def click_verdicts(clicks: DataFrame, boards: DataFrame) -> DataFrame:
         .otherwise("unsupported")
     )
     step = F.when(is_move, F.col("_step"))
-    return located.select(*BOARD_KEY, seq, r, c, verdict.alias("verdict"), step.alias("step"), label_at(step).alias("label"))
+    return located.select(
+        *BOARD_KEY, "config_id", seq, r, c, verdict.alias("verdict"), step.alias("step"), label_at(step).alias("label")
+    )
 
 
 def position_matrix() -> Column:
@@ -137,67 +134,6 @@ def position_matrix() -> Column:
     return F.transform(rows, lambda r: F.transform(columns, lambda c: label_on(r, c)))
 
 
-def with_winning_spots(games: DataFrame) -> DataFrame:
-    """One row per move of a judged board, with its ``step`` and ``spot`` and the choices before it.
-
-    ``wins`` lists the spots on which the mover would have won, and ``threats`` those on which the
-    other seat would.
-    """
-    undecided = F.slice("spots", 1, F.col("steps") - (F.col("outcome") == "win").cast("int"))
-    moves = with_costly_columns(games, _chances=let(undecided, lines.winning_chances)).select(
-        "*", F.posexplode("spots").alias("_index", "spot")
-    )
-    step, seat, chances = F.col("_index").cast("long") + 1, F.col("_index") % 2, F.col("_chances")
-    return moves.withColumns(
-        {
-            "step": step,
-            "wins": lines.winning_spots(chances, seat, step),
-            "threats": lines.winning_spots(chances, 1 - seat, step),
-        }
-    ).drop("_index", "_chances")
-
-
-def mistakes(games: DataFrame) -> DataFrame:
-    """The moves that passed up an immediate win, or else left an immediate threat unblocked."""
-    could_win, spot = F.size("wins") > 0, F.col("spot")
-    chances = F.when(could_win, F.col("wins")).otherwise(F.col("threats"))
-    return (
-        with_winning_spots(games)
-        .where((F.size(chances) > 0) & ~F.array_contains(chances, spot))
-        .select(
-            *BOARD_KEY,
-            "step",
-            label_at(F.col("step")).alias("label"),
-            F.when(could_win, "missed_win").otherwise("missed_block").alias("mistake"),
-            F.size(chances).cast("long").alias("n_cells"),
-        )
-    )
-
-
-def overlooked_wins(games: DataFrame) -> DataFrame:
-    """The wins that the page does not announce, with the winning move and its ``left_arm`` and ``right_arm``.
-
-    The page accepts a row only if the right arm is complete by itself or both arms add up to exactly
-    ``run_length - 1``. A move that closes a gap in a longer row, and wins on no other axis, is lost on it.
-    """
-    last, full_arm = F.col("_last"), F.col("run_length") - 1
-    won = with_costly_columns(
-        games.where(F.col("outcome") == "win"),
-        _last=F.element_at("spots", -1),
-        _pieces=lines.pieces_of(F.col("spots"), (F.col("steps") - 1) % 2),
-    )
-
-    def arms(stride: Column) -> tuple[Column, Column]:
-        return lines.arm_length(F.col("_pieces"), last, -stride), lines.arm_length(F.col("_pieces"), last, stride)
-
-    strides = lines.line_strides()
-    left, right = arms(strides.pop("row"))
-    wins_elsewhere = F.exists(F.array(*strides.values()), lambda stride: sum(arms(stride)) >= full_arm)
-    is_seen = (F.col("right_arm") == full_arm) | (F.col("left_arm") + F.col("right_arm") == full_arm) | wins_elsewhere
-    measured = won.withColumns({"r": row_of(last), "c": column_of(last), "left_arm": left, "right_arm": right})
-    return measured.where(~is_seen).select(*BOARD_KEY, "winner", "steps", "r", "c", "left_arm", "right_arm")
-
-
 def _moves(spots: Column, seqs: Column) -> Column:
     return F.struct(spots.alias("spots"), seqs.alias("seqs"))
 
@@ -216,7 +152,8 @@ def _possible_placements(clicks: Column) -> Column:
     def consider(state: Column, click: Column) -> Column:
         spot = spot_at(click.r, click.c)
         tried = F.array_append(F.array_remove(state.spots, spot - row_stride()), spot)
-        return F.when(F.array_contains(state.spots, spot), state).otherwise(_moves(tried, F.array_append(state.seqs, click.seq)))
+        after = _moves(tried, F.array_append(state.seqs, click.seq))
+        return F.when(F.array_contains(state.spots, spot), state).otherwise(after)
 
     def kept(state: Column) -> Column:
         return F.filter(clicks, lambda click: F.array_contains(state.seqs, click.seq))

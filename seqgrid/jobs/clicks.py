@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from seqgrid.functions.scalars import holds
+from seqgrid.functions.scalars import distinct_sketch, holds
 from seqgrid.functions.times import midnight, seconds_between, whole_units
 from seqgrid.games.boards import BOARD_KEY, LEFT, n_cells, on_board
 from seqgrid.operators import grids, masks, sessions
@@ -26,8 +26,6 @@ BURST_MIN_CLICKS = 3
 FREQUENT_PATH_ONE_IN = 200
 WEEK_DAYS = 7
 
-# 2^14 registers give a standard error of 0.8% in 8 kB.
-_SKETCH_BITS = 14
 # Quantiles are exact to a rank error of one part in this number.
 _QUANTILE_ACCURACY = 2_000
 
@@ -36,7 +34,9 @@ def bin_to_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build a day by hour heat map of clicks and boards for each button."""
     start = midnight(LOG_START)
     clicks = read_table(spark, data_dir, "cell_events").where(F.col("ts") >= start)
-    tallies = tally_distinct(clicks, ["button", whole_units(start, F.col("ts"), "hour").alias("hour"), "board_id"], "seq")
+    tallies = tally_distinct(
+        clicks, ["button", whole_units(start, F.col("ts"), "hour").alias("hour"), "board_id"], "seq"
+    )
     counts = [F.sum("n").alias("n_events"), F.count_distinct("board_id").alias("n_boards")]
     return grids.bin_to_grid(tallies, ["button"], F.col("hour"), HOURS_PER_DAY, counts)
 
@@ -79,7 +79,8 @@ def sample_exact(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFram
     """Draw a repeatable sample of ten different clicks per player."""
     click = [*BOARD_KEY, "seq"]
     clicks = read_table(spark, data_dir, "cell_events").select("player_id", *click)
-    sizes = tally_distinct(clicks, ["player_id", *BOARD_KEY], "seq").groupBy("player_id").agg(F.sum("n").alias("group_size"))
+    tallies = tally_distinct(clicks, ["player_id", *BOARD_KEY], "seq")
+    sizes = tallies.groupBy("player_id").agg(F.sum("n").alias("group_size"))
     drawn = masks.sample_exact(drop_repeats(clicks, BOARD_KEY, "seq"), ["player_id"], click, SAMPLE_SIZE, seed)
     return attach(drawn, sizes, ["player_id"]).select("player_id", "draw_no", "group_size", *click)
 
@@ -169,7 +170,7 @@ def approx_active_players(spark: SparkSession, data_dir: str, output_dir: str |
     daily = (
         sightings.join(read_boards(spark, data_dir).select("board_id", "game"), "board_id")
         .groupBy("game", "day")
-        .agg(F.hll_sketch_agg("player_id", _SKETCH_BITS).alias("players"))
+        .agg(distinct_sketch("player_id").alias("players"))
     )
     stored = publish(daily, output_dir, "daily_player_sketches")
 

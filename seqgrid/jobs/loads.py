@@ -9,6 +9,7 @@ from seqgrid.functions.scalars import holds
 from seqgrid.games.boards import BOARD_KEY, GAMES
 from seqgrid.games.results import play_any
 from seqgrid.jobs.claims import CELL, valid_claims
+from seqgrid.plans.scratch import materialize
 from seqgrid.plans.shapes import attach
 from seqgrid.plans.slices import find_cuts
 from seqgrid.sources.boards import read_mined_boards
@@ -33,7 +34,9 @@ def claims_merge(spark: SparkSession, data_dir: str, output_dir: str | None = No
             load.rows.select(*CELL, "seq", "label")
             .distinct()
             .groupBy(*CELL)
-            .agg(F.min("seq").alias("new_seq"), F.min_by("label", "seq").alias("new_label"), F.count("*").alias("n_new"))
+            .agg(
+                F.min("seq").alias("new_seq"), F.min_by("label", "seq").alias("new_label"), F.count("*").alias("n_new")
+            )
         )
         merged = claimed.join(load.stored, CELL, "left").fillna(0, ["n_claims", "n_replaced"])
         replaces = holds(F.col("new_seq") < F.col("seq"))
@@ -74,7 +77,7 @@ def saved_board_upsert(spark: SparkSession, data_dir: str, output_dir: str | Non
 def results_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep the results of all games current, judging again only the boards that a load of clicks touches."""
     clicks = read_table(spark, data_dir, "cell_events")
-    boards = read_mined_boards(spark, data_dir, GAMES)
+    boards = materialize(read_mined_boards(spark, data_dir, GAMES).drop("player_id", "opponent_id", "opened_at"))
     cuts = find_cuts(clicks, BOARD_KEY, "seq")
 
     def changed_results(load: Load) -> DataFrame:

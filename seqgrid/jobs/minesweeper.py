@@ -7,16 +7,7 @@ from pyspark.sql import functions as F
 
 from seqgrid.functions.scalars import quotient
 from seqgrid.games import mine_logic, mine_odds, minesweeper
-from seqgrid.games.boards import (
-    BOARD_KEY,
-    LEFT,
-    MINESWEEPER,
-    RIGHT,
-    n_cells,
-    on_board,
-    spot_at,
-    with_every_cell,
-)
+from seqgrid.games.boards import BOARD_KEY, MINESWEEPER, RIGHT, n_cells, with_every_cell
 from seqgrid.operators import grids, masks, quotas, sessions
 from seqgrid.plans.slices import NO_CUTS, find_cuts
 from seqgrid.sources.boards import read_boards, read_mined_boards, read_minesweeper_games
@@ -98,7 +89,8 @@ def coverage_completion(spark: SparkSession, data_dir: str) -> DataFrame:
     boards = read_mined_boards(spark, data_dir)
     target = (n_cells() - F.col("mine_count")).alias("target")
     tried = minesweeper.first_left_clicks(read_table(spark, data_dir, "cell_events"), boards, "left")
-    safe = tried.withColumn("spot", F.when(~F.array_contains("mines", F.col("spot")), F.col("spot"))).select("*", target)
+    safe_spot = F.when(~F.array_contains("mines", F.col("spot")), F.col("spot")).alias("spot")
+    safe = tried.select(*BOARD_KEY, target, safe_spot, "seq")
     # A board has no more items than cells, so no group is long.
     return sessions.coverage_completion(safe, [*BOARD_KEY, "target"], "spot", "seq", F.col("target"), cuts=NO_CUTS)
 

@@ -5,14 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from seqgrid.games.boards import BOARD_KEY, TWO_SEAT_GAMES
+from seqgrid.games.boards import BOARD_KEY, MINESWEEPER, TWO_SEAT_GAMES
 from seqgrid.games.minesweeper import play_minesweeper
 from seqgrid.games.results import owner_won
 from seqgrid.games.two_seat import first_seat_won
 from seqgrid.operators.ratings import fit_strengths
 from seqgrid.plans.running import count_so_far, in_order, previous_row
 from seqgrid.plans.slices import find_cuts
-from seqgrid.sources.boards import read_all_games, read_boards, read_mined_boards, read_two_seat_games
+from seqgrid.sources.boards import read_all_games, read_boards, read_clicks, read_mined_boards, read_two_seat_games
 from seqgrid.sources.tables import read_table
 
 OUTCOMES = ("win", "draw", "loss", "open")
@@ -22,14 +22,15 @@ LEADERBOARD_PLACES = 10
 def outcome_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise outcomes, game length and the first seat's share of wins per configuration, per game and overall."""
     outcome = F.col("outcome")
-    summary = read_all_games(spark, data_dir).withColumn("first_won", first_seat_won()).rollup("game", "config_id").agg(
-        F.lit(["config", "game", None, "all"])[F.grouping_id()].alias("scope"),
+    games = read_all_games(spark, data_dir).withColumn("first_won", first_seat_won())
+    summary = games.rollup("game", "config_id").agg(
         F.count("*").alias("n_boards"),
         *(F.count_if(outcome == name).alias(f"n_{name}") for name in OUTCOMES),
         F.avg(F.when(outcome != "open", F.col("steps"))).alias("avg_steps"),
         F.try_divide(F.count_if("first_won"), F.count("winner")).alias("first_seat_share"),
     )
-    return summary.select("scope", *summary.drop("scope").columns)
+    scope = F.when(F.col("game").isNull(), "all").when(F.col("config_id").isNull(), "game").otherwise("config")
+    return summary.select(scope.alias("scope"), "*")
 
 
 def win_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,7 +39,9 @@ def win_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     is_signed_in = F.col("player_id").isNotNull()
     decided = read_all_games(spark, data_dir).where(is_signed_in & (F.col("outcome") != "open"))
     cuts = find_cuts(read_boards(spark, data_dir).where(is_signed_in), keys, order)
-    ordered = in_order(decided.select(*keys, *order, owner_won().alias("won")), keys, order, cuts=cuts, drop_repeats=False)
+    ordered = in_order(
+        decided.select(*keys, *order, owner_won().alias("won")), keys, order, cuts=cuts, drop_repeats=False
+    )
     stretches = (
         ordered.with_running(setbacks=count_so_far(~F.col("won")))
         .rows.groupBy(*keys, "setbacks")
@@ -54,21 +57,24 @@ def win_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def best_time_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the ten fastest minesweeper winners per configuration. A board whose clock stepped back does not count."""
-    clicks = read_table(spark, data_dir, "cell_events")
-    cuts = find_cuts(clicks, BOARD_KEY, "seq")
-    timed = in_order(clicks.select(*BOARD_KEY, "seq", "ts"), BOARD_KEY, "seq", cuts=cuts).with_running(before=previous_row("ts"))
+    clicks, cuts = read_clicks(spark, data_dir, [MINESWEEPER])
+    ordered = in_order(clicks.select(*BOARD_KEY, "seq", "ts"), BOARD_KEY, "seq", cuts=cuts)
+    timed = ordered.with_running(before=previous_row("ts"))
     untrusted = timed.rows.where(F.col("ts") < F.col("before.ts")).select(*BOARD_KEY).distinct()
     boards = read_mined_boards(spark, data_dir).where(F.col("player_id").isNotNull())
-    wins = play_minesweeper(clicks, boards, cuts).where(F.col("outcome") == "win").join(untrusted, "board_id", "left_anti")
+    wins = play_minesweeper(clicks, boards, cuts).where(F.col("outcome") == "win")
 
     ranked = (
-        wins.groupBy("config_id", "player_id")
+        wins.join(untrusted, "board_id", "left_anti")
+        .groupBy("config_id", "player_id")
         .agg(F.min(F.struct("seconds", "opened_at", "board_id")).alias("best"))
         .withColumn("place", F.row_number().over(Window.partitionBy("config_id").orderBy("best")))
         .where(F.col("place") <= LEADERBOARD_PLACES)
     )
     named = ranked.join(read_table(spark, data_dir, "players"), "player_id", "left")
-    return named.select("config_id", F.col("place").cast("long"), "player_id", "handle", "best.board_id", "best.seconds")
+    return named.select(
+        "config_id", F.col("place").cast("long"), "player_id", "handle", "best.board_id", "best.seconds"
+    )
 
 
 def player_strength(spark: SparkSession, data_dir: str) -> DataFrame:

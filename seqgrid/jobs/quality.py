@@ -1,4 +1,4 @@
-"""Jobs that tell how far the click log can be trusted."""
+"""Jobs that tell how far the logs can be trusted."""
 
 from __future__ import annotations
 
@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seqgrid.functions.scalars import holds
-from seqgrid.games.boards import BOARD_KEY, LEFT, RIGHT, on_board
+from seqgrid.games.boards import BOARD_KEY, LEFT, MINESWEEPER, RIGHT, n_cells, on_board
 from seqgrid.plans.running import in_order, least_after, previous_row
-from seqgrid.plans.slices import find_cuts
+from seqgrid.plans.shapes import attach
+from seqgrid.sources.boards import read_boards
 from seqgrid.sources.tables import publish, read_table
 
 
@@ -39,7 +40,9 @@ def event_validation(spark: SparkSession, data_dir: str, output_dir: str | None
     )
     stored = publish(checked, output_dir, "validated_clicks", ["lane", "day"])
     return stored.groupBy("day", "status").agg(
-        F.count("*").alias("n_events"), F.sum("n_repeats").alias("n_repeats"), F.count_distinct("board_id").alias("n_boards")
+        F.count("*").alias("n_events"),
+        F.sum("n_repeats").alias("n_repeats"),
+        F.count_distinct("board_id").alias("n_boards"),
     )
 
 
@@ -62,3 +65,24 @@ def delivery_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
         .join(clicks.groupBy(*BOARD_KEY).count(), "board_id")
         .select(*BOARD_KEY, "n_events", (F.col("count") - F.col("n_events")).alias("n_repeats"), *faults)
     )
+
+
+def mine_layout_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check each minesweeper board's drawn mines. With too many it cannot be won, with too few it is won early."""
+    boards = read_boards(spark, data_dir, [MINESWEEPER]).select(*BOARD_KEY, "mine_count", n_cells().alias("n_cells"))
+    draws = read_table(spark, data_dir, "mine_draws").groupBy(*BOARD_KEY, "cell_offset").count()
+    is_usable = holds(F.col("cell_offset").between(0, F.col("n_cells") - 1))
+    counts = {
+        "n_mines": F.count_if(is_usable),
+        "n_unusable": F.count_if(~is_usable),
+        "n_repeats": F.sum(F.col("count") - 1),
+    }
+    counted = (
+        attach(draws, boards, BOARD_KEY, "inner")
+        .groupBy(*BOARD_KEY)
+        .agg(*(count.alias(name) for name, count in counts.items()))
+    )
+    surplus = F.col("n_mines") - F.col("mine_count")
+    status = F.when(surplus < 0, "too_few").when(surplus > 0, "too_many").otherwise("ok").alias("status")
+    audited = boards.join(counted, "board_id", "left").fillna(0, list(counts))
+    return audited.select(*BOARD_KEY, status, "mine_count", *counts)

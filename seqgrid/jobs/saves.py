@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seqgrid.games.boards import TICTACTOE, is_game
-from seqgrid.games.saves import audit_saves, piece_names
+from seqgrid.games.saves import audit_saves, judge_saves, piece_names
 from seqgrid.operators import grids, runs
 from seqgrid.operators.similarity import similar_sets
 from seqgrid.sources.tables import publish, read_table
@@ -26,6 +26,14 @@ def saved_board_audit(spark: SparkSession, data_dir: str, output_dir: str | None
     return stored.select("save_id", "status", "pieces")
 
 
+def saved_board_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell which sound saves can be resumed, and which are already won, drawn or could not arise in play."""
+    configs = read_table(spark, data_dir, "board_configs")
+    audited = audit_saves(read_table(spark, data_dir, "saved_boards").distinct(), configs)
+    sound = audited.where(F.col("status") == "ok").join(configs, "config_id")
+    return judge_saves(sound).select("save_id", "game", "outcome", "winner")
+
+
 def explode_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn each stored position into one row per cell, empty cells included."""
     saves = read_table(spark, data_dir, "saved_boards").select("save_id", "matrix").distinct()
@@ -36,7 +44,9 @@ def complete_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find every row, column or main diagonal that one label fills in a stored tictactoe position."""
     configs = read_table(spark, data_dir, "board_configs").where(is_game(TICTACTOE))
     saves = read_table(spark, data_dir, "saved_boards").join(configs, "config_id")
-    cells = grids.explode_cells(saves.select("save_id", "height", "matrix").distinct(), ["save_id", "height"], "matrix", "label")
+    cells = grids.explode_cells(
+        saves.select("save_id", "height", "matrix").distinct(), ["save_id", "height"], "matrix", "label"
+    )
     return runs.complete_lines(cells, ["save_id"], "label", F.col("height"))
 
 

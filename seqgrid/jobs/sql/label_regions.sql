@@ -8,6 +8,7 @@ WITH RECURSIVE touching AS (
     UNION
     SELECT t.grid_id, b, origin FROM reached JOIN touching t ON t.grid_id = reached.grid_id AND a = seq WHERE origin < b
 )
-SELECT grid_id, first_seq, label, count(*) AS n_cells, min(r) AS min_r, max(r) AS max_r, min(c) AS min_c, max(c) AS max_c
+SELECT grid_id, first_seq, label, count(*) AS n_cells,
+    min(r) AS min_r, max(r) AS max_r, min(c) AS min_c, max(c) AS max_c
 FROM owned_cells JOIN (SELECT grid_id, seq, min(origin) AS first_seq FROM reached GROUP BY ALL) USING (grid_id, seq)
 GROUP BY ALL

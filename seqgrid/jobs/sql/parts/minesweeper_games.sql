@@ -11,9 +11,11 @@ WITH logs AS (
         coalesce(presses, []),
         lambda s, p: CASE
             WHEN s.outcome <> 'open' THEN s
-            WHEN p.button = 'right' AND p.cell IN s.flags THEN struct_update(s, flags := list_filter(s.flags, lambda f: f <> p.cell))
+            WHEN p.button = 'right' AND p.cell IN s.flags
+                THEN struct_update(s, flags := list_filter(s.flags, lambda f: f <> p.cell))
             WHEN p.cell IN s.flags OR p.cell IN s.shown THEN s
-            WHEN p.button = 'right' THEN if(len(s.flags) < mine_count, struct_update(s, flags := s.flags || [p.cell]), s)
+            WHEN p.button = 'right'
+                THEN if(len(s.flags) < mine_count, struct_update(s, flags := s.flags || [p.cell]), s)
             WHEN p.cell IN offsets THEN struct_update(s, outcome := 'loss', end_seq := p.seq)
             WHEN len(s.shown) + 1 < height * width - mine_count THEN struct_update(s, shown := s.shown || [p.cell])
             ELSE struct_update(s, shown := s.shown || [p.cell], outcome := 'win', end_seq := p.seq)
@@ -26,5 +28,6 @@ WITH logs AS (
     SELECT *, list_filter(presses, lambda p: end_seq IS NULL OR p.seq <= end_seq) AS kept FROM played
 )
 SELECT *, len(shown) AS revealed, mine_count - len(flags) AS mines_left,
-    greatest((epoch_us(kept[-1].ts) - epoch_us(list_filter(kept, lambda p: p.button = 'left')[1].ts)) // 1000000, 0) AS seconds
+    greatest((epoch_us(kept[-1].ts) - epoch_us(list_filter(kept, lambda p: p.button = 'left')[1].ts))
+        // 1000000, 0) AS seconds
 FROM counted

@@ -10,7 +10,8 @@ WITH numbered AS (
 )
 SELECT user_id, session_no,
     CASE arg_min(event_type, step) FILTER (event_type IN ('purchase', 'error'))
-        WHEN 'purchase' THEN 'success' WHEN 'error' THEN 'failure' ELSE if(max(step) = 3, 'exhausted', 'open') END AS outcome,
+        WHEN 'purchase' THEN 'success' WHEN 'error' THEN 'failure'
+            ELSE if(max(step) = 3, 'exhausted', 'open') END AS outcome,
     coalesce(min(step) FILTER (event_type IN ('purchase', 'error')), max(step)) AS steps
 FROM stepped WHERE step <= 3
 GROUP BY user_id, session_no

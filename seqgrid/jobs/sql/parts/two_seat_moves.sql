@@ -11,7 +11,8 @@ WITH RECURSIVE placed AS (
     WHERE button = 'left' AND game = 'gravity' AND k.seq > below.seq
     GROUP BY k.board_id, k.r, k.c
 ), numbered AS (
-    SELECT placed.*, run_length, row_number() OVER turns AS step, first_label + (row_number() OVER turns - 1) % 2 AS label
+    SELECT placed.*, run_length, row_number() OVER turns AS step,
+        first_label + (row_number() OVER turns - 1) % 2 AS label
     FROM placed JOIN sized_boards USING (board_id)
     WINDOW turns AS (PARTITION BY board_id ORDER BY seq)
 ), full_lines AS (

@@ -6,6 +6,7 @@ WITH marked AS (
     WINDOW along AS (PARTITION BY board_id ORDER BY seq)
 )
 SELECT board_id, min(seq) AS start_seq, max(seq) AS end_seq, button, r, c, count(*) AS n_clicks
-FROM (SELECT *, count(*) FILTER (continues IS NOT TRUE) OVER (PARTITION BY board_id ORDER BY seq) AS chain_no FROM marked)
+FROM (SELECT *, count(*) FILTER (continues IS NOT TRUE)
+    OVER (PARTITION BY board_id ORDER BY seq) AS chain_no FROM marked)
 GROUP BY board_id, chain_no, button, r, c
 HAVING count(*) >= 3

@@ -8,9 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seqgrid.functions.scalars import holds
-from seqgrid.functions.times import hour_start
-from seqgrid.games.boards import BOARD_KEY, MINESWEEPER, RIGHT, TWO_SEAT_GAMES, on_board
+from seqgrid.games.boards import BOARD_KEY, MINESWEEPER, TWO_SEAT_GAMES
 from seqgrid.games.minesweeper import flag_quotas, flag_requests
 from seqgrid.jobs.claims import CELL, GRID, WINNING_RUN, valid_claims
 from seqgrid.jobs.user_events import STEP_BUDGET, USER, is_type
@@ -18,7 +16,6 @@ from seqgrid.sources.boards import read_boards, read_mined_boards
 from seqgrid.sources.streams import read_stream
 from seqgrid.sources.tables import output_path
 from seqgrid.streaming import games, operators
-from seqgrid.streaming.live import live_aggregate
 
 IDLE_TIME = "30 minutes"
 
@@ -26,7 +23,8 @@ IDLE_TIME = "30 minutes"
 def stream_first_write_wins(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish the first claim of each cell."""
     folder = output_path(spark, output_dir, "stream_first_write_wins")
-    claims = valid_claims(read_stream(spark, data_dir, "grid_claims", folder)).select(*CELL, "seq", "label", "player_id")
+    claims = valid_claims(read_stream(spark, data_dir, "grid_claims", folder))
+    claims = claims.select(*CELL, "seq", "label", "player_id")
     return operators.stream_first_write_wins(claims, CELL, "seq", folder).catch_up()
 
 
@@ -58,7 +56,8 @@ def stream_capped_toggle(spark: SparkSession, data_dir: str, output_dir: str | N
     folder = output_path(spark, output_dir, "stream_capped_toggle")
     boards = read_boards(spark, data_dir, [MINESWEEPER])
     requests = flag_requests(read_stream(spark, data_dir, "cell_events", folder), boards)
-    return operators.stream_capped_toggle(requests, BOARD_KEY, "seq", ["r", "c"], flag_quotas(boards), folder).catch_up()
+    decisions = operators.stream_capped_toggle(requests, BOARD_KEY, "seq", ["r", "c"], flag_quotas(boards), folder)
+    return decisions.catch_up()
 
 
 def stream_mark_game_results(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -84,19 +83,8 @@ def stream_visit_rounds(spark: SparkSession, data_dir: str, output_dir: str | No
 def stream_click_activity(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep hourly counts of clicks, flag clicks and clicks beside the board current for each game."""
     folder = output_path(spark, output_dir, "stream_click_activity")
-    r, c = F.col("r"), F.col("c")
     clicks = _without_repeats(read_stream(spark, data_dir, "cell_events", folder), "ts", "button", "r", "c")
-    boards = read_boards(spark, data_dir).select(*BOARD_KEY, "game", "height", "width")
-    counts = (
-        clicks.join(boards, "board_id", "left")
-        .groupBy(F.coalesce("game", F.lit("unknown")).alias("game"), hour_start(F.col("ts")).alias("hour_start"))
-        .agg(
-            F.count("*").alias("n_events"),
-            F.count_if(F.col("button") == RIGHT).alias("n_flags"),
-            F.count_if(r.isNull() | c.isNull() | (F.col("game").isNotNull() & ~holds(on_board(r, c)))).alias("n_off_board"),
-        )
-    )
-    return live_aggregate(counts, ["game", "hour_start"], folder).catch_up()
+    return games.stream_hourly_activity(clicks, read_boards(spark, data_dir), folder).catch_up()
 
 
 def stream_idle_sessions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from seqgrid.games import positions, two_seat
+from seqgrid.games import mistakes, page_rule, positions, two_seat
 from seqgrid.games.boards import GRAVITY, TICTACTOE, TWO_SEAT_GAMES, label_at
-from seqgrid.sources.boards import read_boards, read_two_seat_games
+from seqgrid.sources.boards import read_boards, read_clicks, read_two_seat_games
 from seqgrid.sources.tables import publish, read_table
 
 RESULT_COLUMNS = ("board_id", "outcome", "winner", "steps", "end_seq")
@@ -32,27 +32,49 @@ def move_verdicts(spark: SparkSession, data_dir: str, output_dir: str | None = N
     The folders ``lane=moves`` and ``lane=refused`` are written in one pass and are each a table.
     """
     boards = read_boards(spark, data_dir, TWO_SEAT_GAMES)
-    verdicts = two_seat.click_verdicts(read_table(spark, data_dir, "cell_events"), boards)
+    verdicts = two_seat.click_verdicts(read_table(spark, data_dir, "cell_events"), boards).drop("config_id")
     lane = F.when(F.col("verdict") == "accepted", "moves").otherwise("refused")
     return publish(verdicts.withColumn("lane", lane), output_dir, "move_verdicts", ["lane"]).drop("lane")
 
 
+def click_verdict_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show per configuration what share of the clicks the page silently ignores, and for which reasons."""
+    boards = read_boards(spark, data_dir, TWO_SEAT_GAMES)
+    counts = (
+        two_seat.click_verdicts(read_table(spark, data_dir, "cell_events"), boards)
+        .groupBy("config_id", "verdict")
+        .agg(F.count_distinct("board_id").alias("n_boards"), F.count("*").alias("n_clicks"))
+    )
+    return counts.withColumn("share", F.col("n_clicks") / F.sum("n_clicks").over(Window.partitionBy("config_id")))
+
+
 def mark_game_final_boards(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the last position of every board as a nested array, with the label that would move next."""
     boards = read_two_seat_games(spark, data_dir, TWO_SEAT_GAMES).select(
-        "board_id", "game", two_seat.position_matrix().alias("matrix"), "steps", label_at(F.col("steps") + 1).alias("turn")
+        "board_id",
+        "game",
+        two_seat.position_matrix().alias("matrix"),
+        "steps",
+        label_at(F.col("steps") + 1).alias("turn"),
     )
     return publish(boards, output_dir, "mark_game_final_boards", ["game"])
 
 
 def missed_wins(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the moves that passed up an immediate win or failed to block one."""
-    return two_seat.mistakes(read_two_seat_games(spark, data_dir, TWO_SEAT_GAMES))
+    return mistakes.find_mistakes(read_two_seat_games(spark, data_dir, TWO_SEAT_GAMES))
 
 
 def overlong_run_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the gravity wins that the page overlooks because the winning move made too long a row."""
-    return two_seat.overlooked_wins(read_two_seat_games(spark, data_dir, [GRAVITY]))
+    return page_rule.overlooked_wins(read_two_seat_games(spark, data_dir, [GRAVITY]))
+
+
+def gravity_page_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the gravity results that players were shown: the page plays on after a win that it overlooks."""
+    clicks, cuts = read_clicks(spark, data_dir, [GRAVITY])
+    games = two_seat.play_two_seat(clicks, read_boards(spark, data_dir, [GRAVITY]), cuts, page_rule.announced_step)
+    return games.select(*RESULT_COLUMNS)
 
 
 def opening_book(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,7 +25,9 @@ def is_type(*event_types: str) -> Column:
 
 def streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find users who did the same kind of thing on four or more days in a row."""
-    days = read_table(spark, data_dir, "events").withColumn("day", F.date_diff(F.col("ts").cast("date"), F.lit(FIRST_DAY)))
+    days = read_table(spark, data_dir, "events").withColumn(
+        "day", F.date_diff(F.col("ts").cast("date"), F.lit(FIRST_DAY))
+    )
     return runs.streaks(days, USER, "day", "event_type", min_length=4)
 
 
@@ -33,7 +35,9 @@ def ordered_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow each user from signup over view and click to purchase within each calendar week."""
     events = read_table(spark, data_dir, "events").where(F.col("ts").isNotNull())
     stages = {f"{stage}_seq": is_type(stage) for stage in FUNNEL}
-    return sequences.ordered_funnel(events.withColumn("week", week_start(F.col("ts"))), [*USER, "week"], "event_id", stages)
+    return sequences.ordered_funnel(
+        events.withColumn("week", week_start(F.col("ts"))), [*USER, "week"], "event_id", stages
+    )
 
 
 def exclude_blocked(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,9 @@ from seqgrid.sources.tables import publish, read_table
 
 def visit_rounds(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Cut each visit into rounds of play at restarts and game switches, and store them."""
-    numbered = visits.number_rounds(read_table(spark, data_dir, "page_actions").select(*VISIT_KEY, "seq", "kind", "tab"))
+    numbered = visits.number_rounds(
+        read_table(spark, data_dir, "page_actions").select(*VISIT_KEY, "seq", "kind", "tab")
+    )
     return publish(visits.summarize_rounds(numbered), output_dir, "visit_rounds")
 
 

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from seqgrid.functions.scalars import holds
 from seqgrid.games import lines
 from seqgrid.games.boards import BOARD_KEY, column_of, n_cells
-from seqgrid.games.two_seat import first_seat_won, with_winning_spots
+from seqgrid.games.mistakes import with_winning_spots
+from seqgrid.games.two_seat import first_seat_won
 from seqgrid.models.logistic import fit_probability
 from seqgrid.plans.scratch import checkpointed, materialize
 from seqgrid.plans.shapes import attach, with_costly_columns
@@ -28,8 +29,12 @@ def first_seat_chances(games: DataFrame, is_training: Column, n_moves: int) -> D
     features = {"room": F.log(n_cells() / F.col("run_length"))}
     for seat in (0, 1):
         pieces = lines.pieces_of(opening, F.lit(seat))
-        features[f"off_center_{seat}"] = F.aggregate(pieces, F.lit(0.0), lambda total, spot: total + _off_center(column_of(spot)))
-        features[f"winning_cells_{seat}"] = F.size(lines.winning_spots(F.col("_chances"), F.lit(seat), F.lit(n_moves + 1)))
+        features[f"off_center_{seat}"] = F.aggregate(
+            pieces, F.lit(0.0), lambda total, spot: total + _off_center(column_of(spot))
+        )
+        features[f"winning_cells_{seat}"] = F.size(
+            lines.winning_spots(F.col("_chances"), F.lit(seat), F.lit(n_moves + 1))
+        )
     examples = materialize(
         with_costly_columns(finished, _chances=lines.winning_chances(opening)).select(
             *BOARD_KEY,

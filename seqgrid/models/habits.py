@@ -35,7 +35,8 @@ def with_pace(clicks: DataFrame, cuts: Cuts | None = None) -> DataFrame:
     ``is_same_cell``.
     """
     columns = [*BOARD_KEY, "seq", "player_id", "ts", "button", "r", "c"]
-    paired = in_order(clicks.select(*columns), BOARD_KEY, "seq", cuts=cuts).with_running(before=previous_row("ts", "r", "c"))
+    ordered = in_order(clicks.select(*columns), BOARD_KEY, "seq", cuts=cuts)
+    paired = ordered.with_running(before=previous_row("ts", "r", "c"))
     gap = seconds_between(F.col("before.ts"), F.col("ts"))
     return paired.rows.select(
         *columns,
@@ -86,7 +87,9 @@ def bot_chances(paced: DataFrame, players: DataFrame, min_events: int) -> DataFr
     )
     fold = F.pmod(F.xxhash64("player_id"), _FOLDS)
     labelled = accounts.where(F.col("reviewed_bot").isNotNull())
-    chances = [fit_probability(labelled.where(fold != n), list(features), "reviewed_bot", penalty=0.01) for n in range(_FOLDS)]
+    chances = [
+        fit_probability(labelled.where(fold != n), list(features), "reviewed_bot", penalty=0.01) for n in range(_FOLDS)
+    ]
     return accounts.select("player_id", "n_events", "reviewed_bot", F.array(*chances)[fold].alias("p_bot"))
 
 
@@ -109,7 +112,9 @@ def rank_suspects(reveals: DataFrame, paced: DataFrame, min_guesses: int) -> Dat
         "pause_squared": F.sum(F.col("log_gap") ** 2),
     }
     tallies = materialize(
-        reveals.join(pauses, cell, "left").groupBy("player_id", *kind).agg(*(total.alias(name) for name, total in sums.items()))
+        reveals.join(pauses, cell, "left").groupBy("player_id", *kind).agg(
+            *(total.alias(name) for name, total in sums.items())
+        )
     )
     usual_pause = F.try_divide(F.sum("pause"), F.sum("n_timed"))
     norms = tallies.groupBy(*kind).agg(
@@ -162,8 +167,11 @@ def _nearest_cluster(players: DataFrame, features: Sequence[str], k: int) -> Col
     point = [(F.col(name) - mean) / spread if spread else F.lit(0.0) for name, (mean, spread) in zip(features, scales)]
 
     # The seeding samples rows by their position, so the layout is fixed to make reruns agree.
-    arranged = players.repartition(math.ceil(n_players / _PLAYERS_PER_TASK), "player_id").sortWithinPartitions("player_id")
-    model = KMeans(k=k, seed=0, maxIter=100, tol=1e-3).fit(arranged.select(array_to_vector(F.array(*point)).alias("features")))
+    n_tasks = math.ceil(n_players / _PLAYERS_PER_TASK)
+    arranged = players.repartition(n_tasks, "player_id").sortWithinPartitions("player_id")
+    model = KMeans(k=k, seed=0, maxIter=100, tol=1e-3).fit(
+        arranged.select(array_to_vector(F.array(*point)).alias("features"))
+    )
     centers = sorted(center.round(9).tolist() for center in model.clusterCenters())
     distances = F.array(*(sum((x - at) ** 2 for x, at in zip(point, center)) for center in centers))
     return F.array_position(distances, F.array_min(distances)) - 1

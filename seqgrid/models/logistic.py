@@ -34,5 +34,7 @@ def fit_probability(
 
     training = training.coalesce(math.ceil(n_rows / _EXAMPLES_PER_TASK))
     model = LogisticRegression(weightCol="weight", regParam=penalty, tol=1e-4).fit(training)
-    intercept, *slopes = (round(float(x), _COEFFICIENT_DECIMALS) for x in (model.intercept, *model.coefficients.toArray()))
+    intercept, *slopes = (
+        round(float(x), _COEFFICIENT_DECIMALS) for x in (model.intercept, *model.coefficients.toArray())
+    )
     return 1 / (1 + F.exp(-sum((slope * value for slope, value in zip(slopes, values)), F.lit(intercept))))

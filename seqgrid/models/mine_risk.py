@@ -61,7 +61,9 @@ def _deduce(known: DataFrame) -> DataFrame:
         _safe=flat_map(F.filter("hints", lambda hint: hint.lacking == 0), lambda hint: hint.cells),
         _mines=flat_map(F.filter("hints", lambda hint: hint.lacking == F.size(hint.cells)), lambda hint: hint.cells),
     )
-    updated = with_costly_columns(settled, hints=F.transform("hints", reduced), proved_mines=F.concat("proved_mines", "_mines"))
+    updated = with_costly_columns(
+        settled, hints=F.transform("hints", reduced), proved_mines=F.concat("proved_mines", "_mines")
+    )
     return updated.drop("_safe", "_mines")
 
 

@@ -31,7 +31,9 @@ def connected_components(edges: DataFrame, keys: Sequence[str]) -> DataFrame:
         )
         roots = chosen if roots is None else _follow(roots, "root", chosen, keys)
         contracted = _follow(_follow(edges, "a", chosen, keys), "b", chosen, keys).where(F.col("a") != F.col("b"))
-        edges = materialize(contracted.select(*keys, F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+        edges = materialize(
+            contracted.select(*keys, F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+        )
         if edges.isEmpty():
             return roots
 

@@ -22,7 +22,8 @@ def bin_to_grid(df: DataFrame, keys: Sequence[str], offset: Column, width: int,
     """Fold a linear offset into rows of ``width`` cells and aggregate per cell. Negative offsets are dropped."""
     require_at_least(1, width=width)
     offset = offset.cast("long")
-    return df.where(offset >= 0).groupBy(*keys, quotient(offset, width).alias("r"), (offset % width).alias("c")).agg(*aggs)
+    r, c = quotient(offset, width).alias("r"), (offset % width).alias("c")
+    return df.where(offset >= 0).groupBy(*keys, r, c).agg(*aggs)
 
 
 def densify_grid(

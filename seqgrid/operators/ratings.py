@@ -31,7 +31,9 @@ def fit_strengths(games: DataFrame, player: str, opponent: str, score: Column, t
     """
 
     def side(own: str, other: str, points: Column) -> Column:
-        return F.struct(F.col(own).alias("player"), F.col(other).alias("opponent"), points.cast("double").alias("points"))
+        return F.struct(
+            F.col(own).alias("player"), F.col(other).alias("opponent"), points.cast("double").alias("points")
+        )
 
     pairings = materialize(
         games.select(F.inline(F.array(side(player, opponent, score), side(opponent, player, 1 - score))))
@@ -49,7 +51,9 @@ def fit_strengths(games: DataFrame, player: str, opponent: str, score: Column, t
         change = state.agg(F.max(F.abs("change"))).first()[0] or 0.0
         if change < tolerance:
             return state.groupBy(F.col("player").alias(player)).agg(
-                F.sum("n_games").alias("n_games"), F.sum("points").alias("points"), F.exp(F.max("rating")).alias("strength")
+                F.sum("n_games").alias("n_games"),
+                F.sum("points").alias("points"),
+                F.exp(F.max("rating")).alias("strength"),
             )
         if last_change:
             relaxation = _tuned_relaxation(relaxation, decay=(change / last_change) ** (2 / n_sweeps))
@@ -66,7 +70,9 @@ def _sweeps(state: DataFrame, n_sweeps: int, relaxation: float, by_join: bool) -
     rating, points, n_games = F.col("rating"), F.col("points"), F.col("n_games")
     expected = _logistic(rating - F.col("opponent_rating"))
     totals = {"gains": F.sum(points * (1 - expected)), "losses": F.sum((n_games - points) * expected)}
-    gains, losses = (F.col(name) if by_join else total.over(Window.partitionBy("player")) for name, total in totals.items())
+    gains, losses = (
+        F.col(name) if by_join else total.over(Window.partitionBy("player")) for name, total in totals.items()
+    )
     change = F.log((gains + _logistic(-rating)) / (losses + _logistic(rating)))
     turned = [
         F.col("opponent").alias("player"),

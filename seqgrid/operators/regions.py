@@ -106,7 +106,9 @@ def distance_to_sources(cells: DataFrame, keys: Sequence[str], is_source: Column
     )
 
     def search(some_tiles: DataFrame, border: DataFrame) -> DataFrame:
-        starts = tiling.assign(border, margin=1).groupBy(*tile).agg(F.collect_list(F.struct(number, "distance")).alias("_start"))
+        starts = tiling.assign(border, margin=1).groupBy(*tile).agg(
+            F.collect_list(F.struct(number, "distance")).alias("_start")
+        )
         walk = F.pandas_udf(_walk_tiles, "array<bigint>")
         found = attach(some_tiles, starts, tile).withColumn(
             "distance", walk("_cell.number", "_sources", "_start.number", "_start.distance")

@@ -33,7 +33,9 @@ def similar_sets(
     """
     if not 0 < threshold < 1 or not 0 < miss_rate < 1:
         raise ValueError(f"threshold and miss_rate must lie between 0 and 1, got {threshold} and {miss_rate}")
-    sets = materialize(df.where(F.size(items) > 0).select(*keys, F.col(set_id).alias("id"), F.col(items).alias("items")))
+    sets = materialize(
+        df.where(F.size(items) > 0).select(*keys, F.col(set_id).alias("id"), F.col(items).alias("items"))
+    )
     band_length = max(_MIN_BAND_LENGTH, math.ceil(math.log(sets.count() + 1, 1 / _UNRELATED_SIMILARITY)))
     n_bands = math.ceil(math.log(miss_rate) / math.log1p(-(threshold**band_length)))
 
@@ -55,9 +57,13 @@ def _bucket_members(sets: DataFrame, keys: Sequence[str], n_bands: int, band_len
     def buckets(hashes: pd.Series) -> pd.Series:
         return _band_hashes(hashes, n_bands, band_length)
 
-    hashed = spread(sets, ["id"]).select("id", F.transform("items", lambda item: F.xxhash64(*keys, item)).alias("hashes"))
+    hashed = spread(sets, ["id"]).select(
+        "id", F.transform("items", lambda item: F.xxhash64(*keys, item)).alias("hashes")
+    )
     sketch = F.aggregate("hashes", F.lit(0).cast("long"), flip)
-    signed = hashed.select("id", F.size("hashes").alias("size"), sketch.alias("sketch"), buckets("hashes").alias("bucket"))
+    signed = hashed.select(
+        "id", F.size("hashes").alias("size"), sketch.alias("sketch"), buckets("hashes").alias("bucket")
+    )
     return materialize(signed).withColumn("bucket", F.explode("bucket"))
 
 
@@ -73,7 +79,9 @@ def _candidate_pairs(members: DataFrame, threshold: float) -> DataFrame:
     a = spread(members.withColumn("block", F.pmod(F.xxhash64("id"), "n_blocks")), ["bucket", "block"]).alias("a")
     b = members.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1))).alias("b")
 
-    differing = F.greatest(F.abs(F.col("a.size") - F.col("b.size")), F.bit_count(F.col("a.sketch").bitwiseXOR(F.col("b.sketch"))))
+    differing = F.greatest(
+        F.abs(F.col("a.size") - F.col("b.size")), F.bit_count(F.col("a.sketch").bitwiseXOR(F.col("b.sketch")))
+    )
     total = F.col("a.size") + F.col("b.size")
     may_be_similar = (total - differing) / (total + differing) >= threshold
     pairs = a.join(b.hint("merge"), ["bucket", "block"]).where((F.col("a.id") < F.col("b.id")) & may_be_similar)

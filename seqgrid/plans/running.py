@@ -96,7 +96,9 @@ class Sequences:
 
     def with_running(self, **columns: Running) -> Sequences:
         """Add running columns. Later calls may refer to them and reuse the same shuffle."""
-        short = self._short.withColumns({name: running.over(self._keys, self._order) for name, running in columns.items()})
+        short = self._short.withColumns(
+            {name: running.over(self._keys, self._order) for name, running in columns.items()}
+        )
         return replace(self, _short=short, _long=None if self._long is None else self._across_slices(columns))
 
     def _across_slices(self, columns: dict[str, Running]) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
 from seqgrid.plans.shapes import attach
-from seqgrid.sources.files import is_complete, list_folder
+from seqgrid.sources.files import is_complete, list_folder, set_aside
 
 VERSION = "version"
 _SNAPSHOT = "_snapshots"
@@ -37,8 +37,9 @@ class CommitLog:
 
     def commit(self, version: int, rows: DataFrame) -> None:
         """Write one commit, in place of an earlier attempt at it."""
+        set_aside(self.spark, self._folder(version))
         writer = rows.select(*self.schema.names).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.mode("overwrite").parquet(self._folder(version))
+        writer.parquet(self._folder(version))
 
     def read(self, versions: Sequence[int] | None = None) -> DataFrame:
         """The rows of the given commits, or of all finished ones, each with its ``version``."""

@@ -1,7 +1,8 @@
-"""Looking at files through Hadoop, so that every file system that Spark can read works."""
+"""Access to files through Hadoop, so that every file system that Spark can read works."""
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
 from typing import NamedTuple
 
 from py4j.java_gateway import JavaObject
@@ -42,6 +43,16 @@ def set_modified(spark: SparkSession, path: str, epoch_millis: int) -> None:
     file_system.setTimes(location, epoch_millis, -1)
 
 
+def set_aside(spark: SparkSession, path: str) -> None:
+    """Make room for a new write. Whatever lies at ``path`` is kept in the hidden folder ``_replaced`` beside it."""
+    file_system, location = _locate(spark, path)
+    if file_system.exists(location):
+        stamp = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+        _, kept = _locate(spark, f"{location.getParent().toString()}/_replaced/{location.getName()}-{stamp}")
+        if not (file_system.mkdirs(kept.getParent()) and file_system.rename(location, kept)):
+            raise OSError(f"could not move {path} to {kept.toString()}")
+
+
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

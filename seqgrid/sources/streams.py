@@ -7,7 +7,7 @@ import time
 
 from pyspark.sql import DataFrame, SparkSession
 
-from seqgrid.sources.files import is_complete, is_folder, list_folder, set_modified
+from seqgrid.sources.files import is_complete, is_folder, list_folder, set_aside, set_modified
 from seqgrid.sources.schemas import SCHEMAS
 from seqgrid.sources.tables import input_path, read_table
 
@@ -16,7 +16,9 @@ DEFAULT_BACKLOG_BATCHES = 3
 _BYTES_PER_PIECE = 4 << 20
 
 
-def read_stream(spark: SparkSession, data_dir: str, table: str, work_dir: str, arrival: str = "received_at") -> DataFrame:
+def read_stream(
+    spark: SparkSession, data_dir: str, table: str, work_dir: str, arrival: str = "received_at"
+) -> DataFrame:
     """Stream an input table with its declared schema, taking what is there in a few batches.
 
     A folder of files is followed as it is, and a later run picks up the files added since. A table
@@ -35,7 +37,8 @@ def read_stream(spark: SparkSession, data_dir: str, table: str, work_dir: str, a
 def _split_by_arrival(rows: DataFrame, arrival: str, n_pieces: int, folder: str) -> str:
     spark = rows.sparkSession
     if not is_complete(spark, folder):
-        rows.repartitionByRange(n_pieces, arrival).write.mode("overwrite").parquet(folder)
+        set_aside(spark, folder)
+        rows.repartitionByRange(n_pieces, arrival).write.parquet(folder)
         # A file stream takes its files in the order of their modification times.
         for age, piece in enumerate(reversed(list_folder(spark, folder))):
             set_modified(spark, f"{folder}/{piece.name}", int(time.time() - 2 * age) * 1000)

@@ -27,7 +27,9 @@ def parse_uploads(uploads: DataFrame) -> DataFrame:
     """
     # Actions are declared as variants, which keep the difference between 7, 7.0 and "7".
     bodies = with_costly_columns(uploads, _actions=_action_list("variant"))
-    elements = bodies.where(~holds(F.size("_actions") == 0)).select("*", F.posexplode_outer("_actions").alias("pos", "_action"))
+    elements = bodies.where(~holds(F.size("_actions") == 0)).select(
+        "*", F.posexplode_outer("_actions").alias("pos", "_action")
+    )
 
     def field(name: str) -> Column:
         return F.try_variant_get("_action", f"$.{name}", "variant")
@@ -46,7 +48,8 @@ def parse_uploads(uploads: DataFrame) -> DataFrame:
     )
     is_usable = F.col("seq").isNotNull() & F.col("ts").isNotNull() & F.col("kind").isNotNull()
     status = F.col("status")
-    return typed.withColumn("status", F.when(F.col("pos").isNull(), "bad_body").when(is_usable, "ok").otherwise("bad_action")).select(
+    verdict = F.when(F.col("pos").isNull(), "bad_body").when(is_usable, "ok").otherwise("bad_action")
+    return typed.withColumn("status", verdict).select(
         *(name for name in uploads.columns if name != "body"),
         F.coalesce("pos", F.lit(-1)).cast("long").alias("pos"),
         status,

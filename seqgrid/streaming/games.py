@@ -1,4 +1,4 @@
-"""Game results and rounds of play from live logs."""
+"""Game results, rounds of play and activity from live logs."""
 
 from __future__ import annotations
 
@@ -7,12 +7,13 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from seqgrid.games.boards import BOARD_KEY, LEFT, RIGHT
+from seqgrid.functions.times import hour_start
+from seqgrid.games.boards import BOARD_KEY, LEFT, RIGHT, on_board
 from seqgrid.games.minesweeper import play_minesweeper
 from seqgrid.games.two_seat import play_two_seat
 from seqgrid.games.visits import FIRST_GAME, VISIT_KEY, number_rounds, summarize_rounds
 from seqgrid.operators.sequences import with_successor
-from seqgrid.streaming.live import STARTS_AT, LiveTable, keyed_schema, live_decisions, live_episodes
+from seqgrid.streaming.live import STARTS_AT, LiveTable, keyed_schema, live_decisions, live_episodes, live_totals
 
 
 def stream_two_seat_results(clicks: DataFrame, boards: DataFrame, folder: str) -> LiveTable:
@@ -56,6 +57,23 @@ def stream_closed_rounds(actions: DataFrame, folder: str) -> LiveTable:
     return live_episodes(actions, VISIT_KEY, F.col("seq"), "round_no", schema, replay, folder)
 
 
+def stream_hourly_activity(clicks: DataFrame, boards: DataFrame, folder: str) -> LiveTable:
+    """Keep counts of clicks, flag clicks and clicks beside the board per game and hour. Every row counts."""
+    r, c = F.col("r"), F.col("c")
+    is_off_board = r.isNull() | c.isNull() | (F.col("game").isNotNull() & ~on_board(r, c))
+    counted = {"n_events": F.lit(True), "n_flags": F.col("button") == RIGHT, "n_off_board": is_off_board}
+    counts = [F.sum(F.when(applies, F.col("count")).otherwise(0)).alias(name) for name, applies in counted.items()]
+
+    def count(batch: DataFrame) -> DataFrame:
+        # Counting per cell first leaves a stuck button only a few rows for the join.
+        per_cell = batch.groupBy(*BOARD_KEY, hour_start(F.col("ts")).alias("hour_start"), "button", r, c).count()
+        game = F.coalesce("game", F.lit("unknown")).alias("game")
+        return per_cell.join(boards, "board_id", "left").groupBy(game, "hour_start").agg(*counts)
+
+    schema = "game string, hour_start timestamp_ntz, n_events bigint, n_flags bigint, n_off_board bigint"
+    return live_totals(clicks, ["game", "hour_start"], schema, count, folder)
+
+
 def _finished_games(
     clicks: DataFrame, boards: DataFrame, play: Callable[[DataFrame, DataFrame], DataFrame], columns: str, folder: str
 ) -> LiveTable:

@@ -48,7 +48,7 @@ class LiveTable:
         return self.read()
 
 
-def result_table(stream: DataFrame, folder: str, schema: StructType, keys: Sequence[str]) -> UpsertTable:
+def result_table(stream: DataFrame, folder: str, schema: StructType | str, keys: Sequence[str]) -> UpsertTable:
     """The result table of the streaming job that lives in ``folder``."""
     return UpsertTable(stream.sparkSession, f"{folder}/result", schema, keys)
 
@@ -64,6 +64,21 @@ def live_aggregate(aggregated: DataFrame, keys: Sequence[str], folder: str) -> L
     return LiveTable(aggregated, folder, table, lambda updates, version: table.upsert(version, updates))
 
 
+def live_totals(
+    stream: DataFrame, keys: Sequence[str], schema: str, count: Callable[[DataFrame], DataFrame], folder: str
+) -> LiveTable:
+    """Maintain sums per key. ``count`` turns a batch into the amounts to add, one row per key."""
+    table = result_table(stream, folder, schema, keys)
+    sums = [F.sum(name).alias(name) for name in table.columns if name not in keys]
+
+    def apply_batch(batch: DataFrame, version: int) -> None:
+        added = count(batch).withColumn("_is_new", F.lit(True))
+        amounts = added.unionByName(table.read(before=version), allowMissingColumns=True)
+        table.upsert(version, amounts.groupBy(*keys).agg(*sums, F.some("_is_new").alias("_is_new")).where("_is_new"))
+
+    return LiveTable(stream, folder, table, apply_batch)
+
+
 def live_decisions(
     stream: DataFrame,
     keys: Sequence[str],
@@ -131,7 +146,7 @@ def _history(stream: DataFrame, folder: str) -> CommitLog:
 def _record(
     log: CommitLog, batch: DataFrame, version: int, keys: Sequence[str], position: Column
 ) -> tuple[DataFrame, DataFrame]:
-    """Add a batch to the history. Returns its keys, each with its lowest position as ``_since``, and all rows so far."""
+    """Store a batch. Returns its keys, each with its lowest position as ``_since``, and all rows so far."""
     log.commit(version, batch)
     touched = log.read([version]).groupBy(*keys).agg(F.min(position).alias("_since"))
     return touched, log.read().drop(VERSION)

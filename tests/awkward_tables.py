@@ -41,13 +41,17 @@ def awkward_tables(seed: int) -> dict[str, list[tuple]]:
         "offline_uploads": _uploads(rng),
         "saved_boards": _saves(rng),
         "grid_claims": _claims(rng),
-        "grid_masks": [(rng.randrange(6), _rarely_null(rng, rng.randint(-9, 9)), rng.randint(-9, 9), "x") for _ in range(30)],
+        "grid_masks": [
+            (rng.randrange(6), _rarely_null(rng, rng.randint(-9, 9)), rng.randint(-9, 9), "x") for _ in range(30)
+        ],
         "events": _events(rng),
     }
     devices, labels = ["phone", "Phone", None], [True, False, None]
     return {
         "board_configs": [(n, *sizes) for n, sizes in CONFIGS.items()] + [(UNUSED_CONFIG, "gravity", 2, 2, 2, 0)],
-        "players": [(n, rng.choice([" Ada", "ユキ", None]), rng.choice(devices), START, labels[n % 3]) for n in range(1, 10)],
+        "players": [
+            (n, rng.choice([" Ada", "ユキ", None]), rng.choice(devices), START, labels[n % 3]) for n in range(1, 10)
+        ],
         "boards": boards,
         **{name: _delivered(rng, rows) for name, rows in logs.items()},
     }
@@ -109,7 +113,9 @@ def _boards(rng: Random) -> tuple[list, list, list]:
     for board_id, config_id in enumerate(config_ids):
         game, height, width, _, mine_count = CONFIGS[config_id]
         mines = rng.sample(range(height * width), max(0, mine_count + rng.choice([0] * 8 + [-1, 1])))
-        draws += [(board_id, offset) for offset in mines + rng.sample([None, -1, height * width, HUGE], rng.randrange(2))]
+        draws += [
+            (board_id, offset) for offset in mines + rng.sample([None, -1, height * width, HUGE], rng.randrange(2))
+        ]
         presses = _presses(rng, game, height, width, mines, rng.choice([0, 2, 8, 20, 40, 120]))
         if board_id < 3:
             presses = _endless_presses(rng, game, height, width) + _presses(rng, game, height, width, mines, 300)
@@ -136,11 +142,15 @@ def _page_actions(rng: Random) -> list[tuple]:
             if game == "minesweeper" and mines and rng.random() < 0.3:
                 presses = [("left", *divmod(offset, 9)) for offset in range(81) if offset not in mines]
             actions += [(kind, None, r, c, None) for kind, r, c in presses]
-            kind, tab = rng.choice(["restart", "tab", "tab", "load", None]), rng.choice([*GAME_NAMES * 3, "Gravity", None])
+            kind = rng.choice(["restart", "tab", "tab", "load", None])
+            tab = rng.choice([*GAME_NAMES * 3, "Gravity", None])
             mines = rng.choice([rng.sample(range(81), 10)] * 5 + [None, [], [None, 81, -1], [4, 4, None, 90]])
             actions.append((kind, tab, None, None, mines))
             game = tab if kind == "tab" and tab in GAME_NAMES else game
-        rows += [(visit_id, seq, player, *times, *action) for (seq, *times), action in zip(_stamps(rng, len(actions)), actions)]
+        rows += [
+            (visit_id, seq, player, *times, *action)
+            for (seq, *times), action in zip(_stamps(rng, len(actions)), actions)
+        ]
     return rows
 
 
@@ -161,11 +171,27 @@ def _uploads(rng: Random) -> list[tuple]:
         return fields if rng.random() < 0.9 else rng.choice([None, 5, json.dumps(fields), [fields], {}])
 
     def body() -> str | None:
-        text = json.dumps({"note": "ü", "actions": [action() for _ in range(rng.randrange(6))]}, indent=rng.choice([None, 1]))
-        broken = [None, "", "null", "{}", '{"actions":{}}', '{"actions":"[]"}', text[:-1], f"{text} x", f"[{text}]", f"{text},{text}"]
+        text = json.dumps(
+            {"note": "ü", "actions": [action() for _ in range(rng.randrange(6))]}, indent=rng.choice([None, 1])
+        )
+        broken = [
+            None,
+            "",
+            "null",
+            "{}",
+            '{"actions":{}}',
+            '{"actions":"[]"}',
+            text[:-1],
+            f"{text} x",
+            f"[{text}]",
+            f"{text},{text}",
+        ]
         return text if rng.random() < 0.75 else rng.choice(broken)
 
-    return [(n, rng.randrange(20, 28), rng.choice(PLAYERS), START + timedelta(days=rng.randrange(3)), body()) for n in range(150)]
+    return [
+        (n, rng.randrange(20, 28), rng.choice(PLAYERS), START + timedelta(days=rng.randrange(3)), body())
+        for n in range(150)
+    ]
 
 
 def _saves(rng: Random) -> list[tuple]:
@@ -180,7 +206,15 @@ def _saves(rng: Random) -> list[tuple]:
             if game == "gravity":
                 r = max(row for row in range(height) if matrix[row][c] is None)
             matrix[r][c] = first + step % 2
-        damaged = [None, [], matrix[::-1], matrix[::-1], [None, *matrix[1:]], [[], *matrix], [[*row, 1] for row in matrix]]
+        damaged = [
+            None,
+            [],
+            matrix[::-1],
+            matrix[::-1],
+            [None, *matrix[1:]],
+            [[], *matrix],
+            [[*row, 1] for row in matrix],
+        ]
         damaged += [[[label] * width, *matrix[1:]] for label in (first, 7)]
         counters = {"steps": steps, "turn": first + steps % 2}
         counters = rng.choice([counters] * 8 + [None, {**counters, "turn": None}, {**counters, "steps": steps + 2}])
@@ -205,4 +239,6 @@ def _claims(rng: Random) -> list[tuple]:
 def _events(rng: Random) -> list[tuple]:
     types = ["signup", "signup", "view", "view", "click", "click", "click", "purchase", "error", "Click", None]
     moments = (_moment(rng) + timedelta(seconds=rng.random() * 7200) for _ in range(1200))
-    return [(rng.randrange(700), _rarely_null(rng, ts), rng.choice(PLAYERS), rng.choice(types), 1.0, "{}") for ts in moments]
+    return [
+        (rng.randrange(700), _rarely_null(rng, ts), rng.choice(PLAYERS), rng.choice(types), 1.0, "{}") for ts in moments
+    ]

@@ -21,7 +21,7 @@ def spark() -> Iterator[SparkSession]:
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "6g",
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=512m",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.ui.explainMode": "simple",
             "spark.ui.showConsoleProgress": "false",
@@ -65,7 +65,5 @@ def either_plan(request: pytest.FixtureRequest) -> None:
 
 @pytest.fixture(params=["sample", "awkward"])
 def data_dir(request: pytest.FixtureRequest) -> str:
-    """The sample tables under the plain plans, then the awkward tables under the plans for skew."""
-    if request.param == "awkward":
-        request.getfixturevalue("tiny_slices")
+    """The sample tables, then the awkward tables."""
     return request.getfixturevalue(f"{request.param}_dir")

@@ -71,9 +71,13 @@ def query(data_dir: str, sql: str) -> duckdb.DuckDBPyRelation:
 @cache
 def played_boards(data_dir: str) -> dict[int, Board]:
     """Every board that has a game, played through in plain Python."""
-    sized = "SELECT board_id, game, height, width, run_length, mine_count FROM boards JOIN board_configs USING (config_id)"
+    sized = """
+        SELECT board_id, game, height, width, run_length, mine_count FROM boards JOIN board_configs USING (config_id)
+    """
     boards = {board_id: Board(*sizes) for board_id, *sizes in query(data_dir, sized).fetchall()}
-    offsets = defaultdict(list, query(data_dir, "SELECT board_id, list(cell_offset) FROM mine_draws GROUP BY 1").fetchall())
+    offsets = defaultdict(
+        list, query(data_dir, "SELECT board_id, list(cell_offset) FROM mine_draws GROUP BY 1").fetchall()
+    )
     for board_id, board in boards.items():
         board.hide_mines(offsets[board_id])
     clicks = "SELECT DISTINCT board_id, seq, button, r, c, ts FROM cell_events ORDER BY board_id, seq"
@@ -86,7 +90,8 @@ def played_boards(data_dir: str) -> dict[int, Board]:
 def assert_same_rows(actual: DataFrame | Iterable, expected: DataFrame | Iterable) -> None:
     """Compare as multisets, with floats equal to nine decimals."""
     got, wanted = (
-        Counter(map(_comparable, rows.collect() if isinstance(rows, DataFrame) else rows)) for rows in (actual, expected)
+        Counter(map(_comparable, rows.collect() if isinstance(rows, DataFrame) else rows))
+        for rows in (actual, expected)
     )
     extra, missing = list(got - wanted), list(wanted - got)
     assert not extra and not missing, f"{len(extra)} extra: {extra[:5]}; {len(missing)} missing: {missing[:5]}"

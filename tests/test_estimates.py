@@ -90,7 +90,9 @@ def test_distinct_positions(spark, data_dir):
 
 def test_similar_saves(spark, data_dir):
     configs, pieces = dict(query(data_dir, "SELECT save_id, config_id FROM saved_boards").fetchall()), defaultdict(set)
-    for save_id, r, c, label in sorted(query(data_dir, sql_definition("explode_cells")).filter("label IS NOT NULL").fetchall()):
+    for save_id, r, c, label in sorted(
+        query(data_dir, sql_definition("explode_cells")).filter("label IS NOT NULL").fetchall()
+    ):
         pieces[save_id].add((configs[save_id], r, c, label))
     first_saves = {frozenset(position): save_id for save_id, position in reversed(pieces.items())}
     expected = all_similar_pairs({save_id: position for position, save_id in first_saves.items()}, 0.8)
@@ -101,7 +103,9 @@ def test_crowded_buckets_lose_no_pairs_when_cut_into_blocks(spark, monkeypatch):
     monkeypatch.setattr(similarity, "_SETS_PER_BLOCK", 7)
     rng = Random(0)
     sets = {n: set(range(14)) | set(rng.sample(range(14, 60), 2)) for n in range(150)}
-    df = spark.createDataFrame([(None, n, list(items)) for n, items in sets.items()], "key long, n long, items array<long>")
+    df = spark.createDataFrame(
+        [(None, n, list(items)) for n, items in sets.items()], "key long, n long, items array<long>"
+    )
     found = similar_sets(df, ["key"], "n", "items", 0.8).drop("key").collect()
     assert_nearly_all_and_no_others(found, all_similar_pairs(sets, 0.8))
 

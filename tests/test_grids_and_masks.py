@@ -21,7 +21,9 @@ def as_matrix(cells, value):
 
 
 def test_offsets_become_a_dense_grid_with_neighbor_counts(spark):
-    marked = ops.bin_to_grid(offsets(spark, 0, 6, 11, -1, 12, None), ["grid"], F.col("offset"), 4, [F.count("*").alias("n")])
+    marked = ops.bin_to_grid(
+        offsets(spark, 0, 6, 11, -1, 12, None), ["grid"], F.col("offset"), 4, [F.count("*").alias("n")]
+    )
     dense = ops.densify_grid(marked, ["grid"], 3, 4, "n", 0)
     assert as_matrix(dense, "n") == MASK
     assert as_matrix(ops.neighbor_count(dense, ["grid"], F.col("n") > 0), "n_neighbors") == NEIGHBOR_COUNTS
@@ -29,7 +31,9 @@ def test_offsets_become_a_dense_grid_with_neighbor_counts(spark):
 
 def test_a_grid_of_many_blocks_is_filled_exactly_once(spark):
     given = {(0, 0): "a", (15, 16): "b", (16, 15): "c", (32, 39): "d", (33, 0): "outside", (-1, 5): "outside"}
-    cells = spark.createDataFrame([(1, *cell, value) for cell, value in given.items()], "grid int, r int, c int, v string")
+    cells = spark.createDataFrame(
+        [(1, *cell, value) for cell, value in given.items()], "grid int, r int, c int, v string"
+    )
     expected = [(1, r, c, given.get((r, c), "-")) for r in range(33) for c in range(40)]
     assert_same_rows(ops.densify_grid(cells, ["grid"], 33, 40, "v", "-"), expected)
 
@@ -40,14 +44,17 @@ def test_explode_and_pivot_are_inverse(spark):
 
 
 def test_marks_are_reconciled_with_the_truth(spark):
-    universe, marks, truth = offsets(spark, 0, 1, 2, 6, None), offsets(spark, 0, 1, 1, None), offsets(spark, 0, 6, 11, None)
+    universe = offsets(spark, 0, 1, 2, 6, None)
+    marks, truth = offsets(spark, 0, 1, 1, None), offsets(spark, 0, 6, 11, None)
     verdicts = ops.reconcile_marks(universe, marks, truth, ["offset"]).drop("grid")
     assert_same_rows(verdicts, [(0, "confirmed"), (1, "false_mark"), (2, "clear"), (6, "missed"), (None, "clear")])
 
 
 def test_membership_keeps_the_row_count_and_null_matches_nothing(spark):
     df, mask = offsets(spark, 0, 0, 1, None), offsets(spark, 0, 0, None)
-    assert_same_rows(ops.mark_members(df, mask, ["offset"]).drop("grid"), [(0, True), (0, True), (1, False), (None, False)])
+    assert_same_rows(
+        ops.mark_members(df, mask, ["offset"]).drop("grid"), [(0, True), (0, True), (1, False), (None, False)]
+    )
     overlaid = ops.overlay_values(df, mask, ["offset"], "grid", F.lit("flag"))
     assert_same_rows(overlaid, [("flag", 0), ("flag", 0), (None, 1), (None, None)])
 

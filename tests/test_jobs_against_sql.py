@@ -6,9 +6,36 @@ from seqgrid.jobs.catalog import all_jobs
 from seqgrid.jobs.definitions import defined_jobs, sql_definition
 from tests.support import assert_same_rows, query
 
+# Jobs that only differ from one of these in what they do with the judged boards are left out.
+JOBS_WITH_PLANS_FOR_SKEW = (
+    "approx_frequent_paths",
+    "best_time_leaderboard",
+    "capped_toggle",
+    "delivery_gaps",
+    "densify_grid",
+    "exclude_blocked",
+    "first_run",
+    "grid_runs",
+    "label_regions",
+    "minesweeper_game_results",
+    "move_verdicts",
+    "open_threats",
+    "repeat_click_bursts",
+    "round_robin",
+    "session_elapsed",
+    "session_outcome",
+    "sessionize_on_change",
+    "sessionize_on_reset",
+    "stream_capped_toggle",
+    "stream_session_outcome",
+    "stream_visit_rounds",
+    "visit_round_results",
+    "visit_rounds",
+    "win_streaks",
+)
 
-@pytest.mark.parametrize("name", defined_jobs())
-def test_job_matches_its_definition(spark, data_dir, name):
+
+def assert_matches_definition(spark, data_dir, name):
     result = all_jobs()[name](spark, data_dir)
     expected = query(data_dir, sql_definition(name))
     expected_rows = expected.fetchall()
@@ -16,3 +43,13 @@ def test_job_matches_its_definition(spark, data_dir, name):
     assert expected_rows
     assert result.columns == expected.columns
     assert_same_rows(result, expected_rows)
+
+
+@pytest.mark.parametrize("name", defined_jobs())
+def test_job_matches_its_definition(spark, data_dir, name):
+    assert_matches_definition(spark, data_dir, name)
+
+
+@pytest.mark.parametrize("name", JOBS_WITH_PLANS_FOR_SKEW)
+def test_job_matches_its_definition_when_groups_are_cut(spark, awkward_dir, tiny_slices, name):
+    assert_matches_definition(spark, awkward_dir, name)

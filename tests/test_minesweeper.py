@@ -68,7 +68,8 @@ def test_openings_match_a_plain_flood_fill(spark, data_dir):
 
 def test_deduction_matches_applying_the_rules_hint_by_hint(spark, data_dir):
     boards, starts, expected = mine_boards(data_dir), {}, []
-    for board_id, *cell in query(data_dir, "SELECT board_id, r, c FROM cell_events WHERE button = 'left' ORDER BY seq").fetchall():
+    left_clicks = query(data_dir, "SELECT board_id, r, c FROM cell_events WHERE button = 'left' ORDER BY seq")
+    for board_id, *cell in left_clicks.fetchall():
         if board_id in boards and boards[board_id].has(*cell):
             starts.setdefault(board_id, tuple(cell))
     for board_id, start in starts.items():
@@ -82,14 +83,19 @@ def test_deduction_matches_applying_the_rules_hint_by_hint(spark, data_dir):
 
 
 def test_a_guess_is_a_reveal_that_the_hints_did_not_prove_safe(spark, awkward_dir):
-    cells = {(n, seq): (r, c) for n, seq, r, c in query(awkward_dir, "SELECT board_id, seq, r, c FROM cell_events").fetchall()}
+    cells = {
+        (n, seq): (r, c)
+        for n, seq, r, c in query(awkward_dir, "SELECT board_id, seq, r, c FROM cell_events").fetchall()
+    }
     expected = []
     for board_id, board in mine_boards(awkward_dir).items():
         fatal = [cells[board_id, board.end_seq]] if board.outcome == "loss" else []
         for n, cell in enumerate(board.revealed + fatal):
             shown = set(board.revealed[:n])
             proved_safe, _ = apply_rules(board, shown, found=apply_rules(board, shown, set())[1])
-            expected.append((board_id, *cell, cell not in proved_safe, len(board.neighbors(cell) & shown), cell in fatal))
+            expected.append(
+                (board_id, *cell, cell not in proved_safe, len(board.neighbors(cell) & shown), cell in fatal)
+            )
     reveals = classify_reveals(read_minesweeper_games(spark, awkward_dir))
     assert_same_rows(reveals.select("board_id", "r", "c", "is_guess", "n_hints", "is_hit"), expected)
 
@@ -105,7 +111,8 @@ def test_probabilities_match_listing_all_layouts(spark, awkward_dir):
                 if all(len(layout & board.neighbors(cell)) == board.hint(cell) for cell in board.revealed)
             ]
             expected |= {(board_id, *cell): np.mean([cell in layout for layout in layouts]) for cell in covered}
-    assert {row[:3]: row.p_mine for row in jobs.mine_probabilities(spark, awkward_dir).collect()} == pytest.approx(expected)
+    chances = {row[:3]: row.p_mine for row in jobs.mine_probabilities(spark, awkward_dir).collect()}
+    assert chances == pytest.approx(expected)
 
 
 def test_probabilities_of_large_boards_add_up_and_never_deny_the_truth(spark, sample_dir):

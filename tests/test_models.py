@@ -29,7 +29,9 @@ def test_win_probability_beats_chance_and_is_calibrated(spark, large_dir):
 
 def test_without_training_games_every_chance_is_even(spark, awkward_dir):
     boards = played_boards(awkward_dir).items()
-    expected = [(n, b.winner == 1, 0.5) for n, b in boards if b.game == "gravity" and b.outcome != "open" and b.steps > 6]
+    expected = [
+        (n, b.winner == 1, 0.5) for n, b in boards if b.game == "gravity" and b.outcome != "open" and b.steps > 6
+    ]
     assert_same_rows(models.win_probability_model(spark, awkward_dir, BEFORE_ALL_BOARDS), expected)
 
 
@@ -76,7 +78,8 @@ def test_bots_are_recognised(spark, large_dir):
 
 
 def test_an_account_s_own_label_does_not_move_its_score(spark, sample_dir):
-    paced, players = habits.with_pace(read_table(spark, sample_dir, "cell_events")), read_table(spark, sample_dir, "players")
+    paced = habits.with_pace(read_table(spark, sample_dir, "cell_events"))
+    players = read_table(spark, sample_dir, "players")
     before = habits.bot_chances(paced, players, 20).where("reviewed_bot").orderBy("player_id").first()
     is_chosen = F.col("player_id") == before.player_id
     relabelled = players.withColumn("reviewed_bot", F.col("reviewed_bot") & ~is_chosen)
@@ -86,7 +89,9 @@ def test_an_account_s_own_label_does_not_move_its_score(spark, sample_dir):
 
 def test_styles_are_tight_clusters_of_the_exact_shares(spark, sample_dir):
     sql = """
-        SELECT player_id, avg((ts - before.ts < INTERVAL 1 SECOND)::INT), avg((button IS NOT DISTINCT FROM 'right')::INT),
+        SELECT player_id,
+            avg((ts - before.ts < INTERVAL 1 SECOND)::INT),
+            avg((button IS NOT DISTINCT FROM 'right')::INT),
             avg(((r = before.r AND c = before.c) IS TRUE)::INT)
         FROM (
             SELECT *, lag({ts: ts, r: r, c: c}) OVER (PARTITION BY board_id ORDER BY seq) AS before
@@ -116,7 +121,9 @@ def test_a_player_who_sees_the_mines_ranks_first(spark, tmp_path):
         boards.append((board_id, 1, player, None, start))
         draws += [(board_id, offset) for offset in offsets]
         for seq, cell in enumerate(cells):
-            clicks.append((board_id, seq, player, start + timedelta(seconds=2 * seq + rng.random()), start, "left", *cell))
+            clicks.append(
+                (board_id, seq, player, start + timedelta(seconds=2 * seq + rng.random()), start, "left", *cell)
+            )
     configs = [(1, "minesweeper", 6, 6, 0, 8)]
     data_dir = write_tables(tmp_path, board_configs=configs, boards=boards, mine_draws=draws, cell_events=clicks)
 

@@ -92,7 +92,8 @@ def test_scratch_space_on_a_cluster_must_be_named():
     def session(conf):
         return SimpleNamespace(conf=conf, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
 
-    assert scratch_folder(session({"spark.checkpoint.dir": "hdfs:///shared/"}), "stage").startswith("hdfs:///shared/stage-")
+    configured = session({"spark.checkpoint.dir": "hdfs:///shared/"})
+    assert scratch_folder(configured, "stage").startswith("hdfs:///shared/stage-")
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch_folder(session({}), "stage")
 

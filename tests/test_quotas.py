@@ -5,7 +5,9 @@ from tests.support import assert_same_rows
 
 
 def requests(spark, items, key="a"):
-    return spark.createDataFrame([(key, seq, item) for seq, item in enumerate(items)], "key string, seq long, item string")
+    return spark.createDataFrame(
+        [(key, seq, item) for seq, item in enumerate(items)], "key string, seq long, item string"
+    )
 
 
 def toggle_one_by_one(items, cap):
@@ -23,7 +25,9 @@ def test_a_rejected_request_is_not_queued(spark):
 
 
 def test_a_cap_of_zero_rejects_everything(spark):
-    assert_same_rows(capped_toggle(requests(spark, "aa"), ["key"], "seq", "item", 0).drop("key"), toggle_one_by_one("aa", 0))
+    assert_same_rows(
+        capped_toggle(requests(spark, "aa"), ["key"], "seq", "item", 0).drop("key"), toggle_one_by_one("aa", 0)
+    )
 
 
 def test_a_long_null_key_with_stuck_buttons_and_repeats(spark, either_plan):

@@ -36,7 +36,7 @@ def test_a_walk_may_leave_a_tile_and_return(spark, tiny_slices):
     assert_same_rows(distances.drop("grid"), [(*cell, n) for n, cell in enumerate(HAIRPIN)] + [(*STRAY, None)])
 
 
-def test_distance_to_mask_matches_a_plain_search(spark, data_dir):
+def test_distance_to_mask_matches_a_plain_search(spark, data_dir, either_plan):
     grounds, sources = defaultdict(set), defaultdict(set)
     for cells, sql in ((grounds, sql_definition("first_write_wins")), (sources, "FROM grid_masks")):
         for grid, r, c, *_ in query(data_dir, sql).fetchall():

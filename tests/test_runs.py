@@ -24,12 +24,16 @@ def random_grids(rng, side, n_grids=25):
 
 
 def cell_table(spark, grids):
-    rows = [(grid, *cell, label, seq) for grid, labels in grids.items() for seq, (cell, label) in enumerate(labels.items())]
+    rows = [
+        (grid, *cell, label, seq) for grid, labels in grids.items() for seq, (cell, label) in enumerate(labels.items())
+    ]
     return spark.createDataFrame(rows, CELLS)
 
 
 def test_streaks_count_repeats_once_and_end_at_a_gap(spark):
-    df = spark.createDataFrame([(None, pos, "x") for pos in (1, 2, 2, 3, 5, 6, None)], "key long, pos long, label string")
+    df = spark.createDataFrame(
+        [(None, pos, "x") for pos in (1, 2, 2, 3, 5, 6, None)], "key long, pos long, label string"
+    )
     assert_same_rows(ops.streaks(df, ["key"], "pos", "label", 3), [(None, "x", 1, 3, 3)])
 
 

@@ -6,7 +6,9 @@ from tests.support import assert_same_rows
 
 
 def actions(spark, kinds, key="a"):
-    return spark.createDataFrame([(key, seq, kind) for seq, kind in enumerate(kinds, 1)], "key string, seq long, kind string")
+    return spark.createDataFrame(
+        [(key, seq, kind) for seq, kind in enumerate(kinds, 1)], "key string, seq long, kind string"
+    )
 
 
 def test_first_write_wins_keeps_the_whole_earliest_row(spark):
@@ -48,7 +50,9 @@ def test_exclude_blocked_follows_the_latest_change(spark):
 
 
 def test_a_block_wins_a_tie(spark):
-    changes = spark.createDataFrame([("a", 1, True), ("a", 1, False), ("a", 2, False)], "key string, seq long, blocks boolean")
+    changes = spark.createDataFrame(
+        [("a", 1, True), ("a", 1, False), ("a", 2, False)], "key string, seq long, blocks boolean"
+    )
     kept = ops.exclude_blocked(actions(spark, ["x", "y"]), changes, ["key"], "seq", F.col("blocks"))
     assert_same_rows(kept, [("a", 2, "y")])
 

@@ -31,7 +31,9 @@ def sessions(spark):
 
 
 def test_outcomes_under_a_budget(sessions):
-    outcomes = ops.session_outcome(sessions, SESSION, "seq", ~is_kind("reset"), is_kind("success"), is_kind("failure"), 3)
+    outcomes = ops.session_outcome(
+        sessions, SESSION, "seq", ~is_kind("reset"), is_kind("success"), is_kind("failure"), 3
+    )
     expected = [(0, "success", 3), (1, "failure", 1), (2, "exhausted", 3), (3, "open", 1), (4, "open", 0)]
     assert_same_rows(outcomes.drop("key"), expected)
 
@@ -51,10 +53,14 @@ def test_a_change_of_mode_opens_a_session(spark, either_plan):
     modes = Random(0).choices(["a", "b", None], weights=[8, 1, 3], k=300)
     df = spark.createDataFrame([(1, seq, mode) for seq, mode in enumerate(modes)], "key long, seq long, mode string")
     expected = [number for number, (_, stretch) in enumerate(groupby(modes)) for _ in stretch]
-    assert_same_rows(ops.sessionize_on_change(df, ["key"], "seq", "mode").select("seq", "session_no"), enumerate(expected))
+    assert_same_rows(
+        ops.sessionize_on_change(df, ["key"], "seq", "mode").select("seq", "session_no"), enumerate(expected)
+    )
 
 
 def test_coverage_counts_each_item_once(spark, either_plan):
     items = [None, *(n // 2 for n in range(200))]
-    df = spark.createDataFrame([("a", *entry) for entry in enumerate(items)] + [("b", 1, None)], "key string, seq long, item long")
+    df = spark.createDataFrame(
+        [("a", *entry) for entry in enumerate(items)] + [("b", 1, None)], "key string, seq long, item long"
+    )
     assert_same_rows(ops.coverage_completion(df, ["key"], "item", "seq", 90), [("a", 100, 179), ("b", 0, None)])

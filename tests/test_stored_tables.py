@@ -80,12 +80,19 @@ def test_a_late_click_overturns_a_result_and_only_its_board_is_rewritten(spark,
 def test_uploads_keep_their_mines_and_bad_ones_their_text(spark, tmp_path):
     # The bodies, two of them broken on purpose, are made up for this test.
     fraction, exponent = '{"seq":2.0,"t":5,"kind":"left"}', '{"seq":3,"t":5e3,"kind":"left"}'
-    bodies = [f'{{"actions":[{{"seq":1,"t":5,"kind":"restart","mines":[3,4]}},{fraction},{exponent}]}}', "{'actions':[]}"]
-    data_dir = write_tables(tmp_path / "in", offline_uploads=[(n, 9, None, WEEK_2, body) for n, body in enumerate(bodies)])
+    bodies = [
+        f'{{"actions":[{{"seq":1,"t":5,"kind":"restart","mines":[3,4]}},{fraction},{exponent}]}}',
+        "{'actions':[]}",
+    ]
+    data_dir = write_tables(
+        tmp_path / "in", offline_uploads=[(n, 9, None, WEEK_2, body) for n, body in enumerate(bodies)]
+    )
     for _ in range(2):
         uploads.upload_ingest(spark, data_dir, str(tmp_path))
 
-    actions, quarantine = (spark.read.parquet(f"{tmp_path}/uploaded_actions/lane={lane}") for lane in ("actions", "quarantine"))
+    actions, quarantine = (
+        spark.read.parquet(f"{tmp_path}/uploaded_actions/lane={lane}") for lane in ("actions", "quarantine")
+    )
     assert_same_rows(actions.select("seq", "mine_offsets", "day"), [(1, [3, 4], WEEK_2.date())])
     assert_same_rows(quarantine.select("pos", "status"), [(1, "bad_action"), (2, "bad_action"), (-1, "bad_body")])
     assert {fraction, bodies[1]} < {row.raw_text for row in quarantine.collect()}
@@ -99,6 +106,7 @@ def test_a_rerun_from_the_command_line_replaces_only_its_own_tables(spark, awkwa
         main(["run", *names, "--input", awkward_dir, "--output", str(tmp_path)])
 
     assert bystander.exists()
+    assert sorted(path.name.partition("-")[0] for path in (tmp_path / "_replaced").iterdir()) == names
     assert {path.name for path in (tmp_path / names[0]).glob("game=*")} == {"game=gravity", "game=tictactoe"}
     for name in names:
         expected = query(awkward_dir, sql_definition(name))

@@ -41,7 +41,9 @@ def test_shuffled_rows_and_a_batch_that_runs_twice(spark, tmp_path, monkeypatch,
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped by the test"):
         patch.setattr(UpsertTable, "upsert", fail_after_second)
         job(spark, str(data_dir), str(tmp_path / "out"))
-    assert_same_rows(job(spark, str(data_dir), str(tmp_path / "out")), query(str(data_dir), sql_definition(name)).fetchall())
+    assert_same_rows(
+        job(spark, str(data_dir), str(tmp_path / "out")), query(str(data_dir), sql_definition(name)).fetchall()
+    )
 
 
 def test_a_late_claim_withdraws_an_alert_and_a_new_one_raises_it_again(spark, tmp_path):

@@ -2,7 +2,8 @@ from collections import defaultdict
 from functools import cache
 
 from seqgrid.games.boards import TWO_SEAT_GAMES
-from seqgrid.games.two_seat import overlooked_wins, play_two_seat
+from seqgrid.games.page_rule import announced_step, overlooked_wins
+from seqgrid.games.two_seat import play_two_seat
 from seqgrid.jobs import two_seat as jobs
 from seqgrid.sources.boards import read_two_seat_games
 from tests.plain_games import arm, run_lengths
@@ -23,7 +24,7 @@ TRACED_GAMES = {
     "horizontal": (LARGE, "70 60 71 61 72 62 73", ("win", 1, 7)),
     "rising": (LARGE, "70 71 61 72 62 73 52 63 53 79 43", ("win", 1, 11)),
     "falling": (LARGE, "79 78 68 77 67 76 57 66 56 70 46", ("win", 1, 11)),
-    "five in a row": (LARGE, "70 60 71 61 73 63 74 64 72", ("win", 1, 9)),
+    "five in a row": (LARGE, "70 60 71 61 73 63 74 64 72 50 79 40 69 30", ("win", 1, 9)),
     "a piece does not fall or wait": (LARGE, "60 00 70", ("open", None, 1)),
     "rows do not wrap": (LARGE, "70 78 71 79 68 75 69", ("open", None, 7)),
     "no clicks": (LARGE, "", ("open", None, 0)),
@@ -52,6 +53,9 @@ def test_games_traced_by_hand(spark):
     assert_same_rows(games.select("board_id", "outcome", "winner", "steps"), expected)
     assert_same_rows(overlooked_wins(games), [("five in a row", 1, 9, 7, 2, 2, 2)])
 
+    shown = play_two_seat(clicks, boards, win_rule=announced_step).select("board_id", "outcome", "winner", "steps")
+    assert set(map(tuple, shown.collect())) - set(expected) == {("five in a row", "win", 2, 14)}
+
 
 def test_results_match_playing_click_by_click(spark, data_dir):
     games = read_two_seat_games(spark, data_dir, TWO_SEAT_GAMES).select(*jobs.RESULT_COLUMNS)
@@ -75,17 +79,42 @@ def test_missed_wins_match_trying_every_playable_cell(spark, data_dir):
     assert_same_rows(jobs.missed_wins(spark, data_dir), expected)
 
 
+def row_arms(board, pieces, move):
+    return [min(board.run_length - 1, arm(pieces, move, pieces[move], 0, dc)) for dc in (-1, 1)]
+
+
+def page_announces(board, pieces, move):
+    (left, right), full = row_arms(board, pieces, move), board.run_length - 1
+    return full in (right, left + right) or max(run_lengths(pieces, move, pieces[move])[1:]) > full
+
+
 def test_overlooked_wins_match_measuring_the_arms(spark, data_dir):
     expected = []
     for board_id, board in two_seat_boards(data_dir).items():
         if board.game == "gravity" and board.outcome == "win":
-            move, full = list(board.pieces)[-1], board.run_length - 1
-            left, right = (min(full, arm(board.pieces, move, board.winner, 0, dc)) for dc in (-1, 1))
-            if full not in (right, left + right) and max(run_lengths(board.pieces, move, board.winner)[1:]) <= full:
-                expected.append((board_id, board.winner, board.steps, *move, left, right))
+            move = list(board.pieces)[-1]
+            if not page_announces(board, board.pieces, move):
+                expected.append((board_id, board.winner, board.steps, *move, *row_arms(board, board.pieces, move)))
     assert_same_rows(jobs.overlong_run_audit(spark, data_dir), expected)
 
 
+def test_page_results_match_playing_on_after_an_overlooked_win(spark, data_dir):
+    sql = "SELECT board_id, list((seq, r, c) ORDER BY seq) FROM cell_events WHERE button = 'left' GROUP BY board_id"
+    clicks, expected = dict(query(data_dir, sql).fetchall()), []
+    for board_id, board in played_boards(data_dir).items():
+        if board.game == "gravity":
+            pieces, outcome, winner, end_seq = {}, "open", None, None
+            for seq, r, c in clicks.get(board_id, []):
+                if outcome == "open" and board.has(r, c) and board.is_playable(pieces, (r, c)):
+                    pieces[r, c] = 1 + len(pieces) % 2
+                    if page_announces(board, pieces, (r, c)):
+                        outcome, winner, end_seq = "win", pieces[r, c], seq
+                    elif len(pieces) == len(board.cells):
+                        outcome, end_seq = "draw", seq
+            expected.append((board_id, outcome, winner, len(pieces), end_seq))
+    assert_same_rows(jobs.gravity_page_results(spark, data_dir), expected)
+
+
 def test_position_values_match_plain_minimax(spark, data_dir):
     successors, results = defaultdict(set), {}
     for board in two_seat_boards(data_dir).values():
