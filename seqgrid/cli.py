@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from datetime import date
 
 from seqgrid.jobs.catalog import all_jobs, parameters, summary
+from seqgrid.plans.scratch import scratch_scope
 from seqgrid.session import build_session
 from seqgrid.sources.tables import publish
 
@@ -32,11 +33,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     options["output_dir"] = arguments.output
     for name in arguments.jobs:
         accepted = {option: value for option, value in options.items() if option in parameters(jobs[name])}
-        result = jobs[name](spark, arguments.input, **accepted)
-        if "output_dir" in accepted:
-            result.show(arguments.show, truncate=False)
-        else:
-            publish(result, arguments.output, name).show(arguments.show, truncate=False)
+        with scratch_scope(spark):
+            result = jobs[name](spark, arguments.input, **accepted)
+            stored = result if "output_dir" in accepted else publish(result, arguments.output, name)
+            stored.show(arguments.show, truncate=False)
 
 
 def _parser(job_names: Sequence[str]) -> argparse.ArgumentParser:

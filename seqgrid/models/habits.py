@@ -66,8 +66,9 @@ def play_styles(paced: DataFrame, n_styles: int, min_pairs: int) -> DataFrame:
 def bot_chances(paced: DataFrame, players: DataFrame, min_events: int) -> DataFrame:
     """Score each active account as ``p_bot``, learning from the accounts with a ``reviewed_bot`` label.
 
-    Programs click at an even pace and seldom twice on one cell. Accounts are dealt into folds, and
-    each fold is scored by a model fitted to the others, so no score has seen its own label.
+    Programs click at an even pace and seldom twice on one cell. Accounts are dealt into folds by a
+    hash of their behaviour, and each fold is scored by a model fitted to the others. So a score
+    depends neither on the account's own label nor on its id.
     """
     moving_gap = F.when(~F.col("is_same_cell"), F.col("log_gap"))
     features = {
@@ -85,7 +86,7 @@ def bot_chances(paced: DataFrame, players: DataFrame, min_events: int) -> DataFr
         .fillna(0.0, list(features))
         .join(players.select("player_id", "reviewed_bot"), "player_id")
     )
-    fold = F.pmod(F.xxhash64("player_id"), _FOLDS)
+    fold = F.pmod(F.xxhash64("n_events", "fast_share"), _FOLDS)
     labelled = accounts.where(F.col("reviewed_bot").isNotNull())
     chances = [
         fit_probability(labelled.where(fold != n), list(features), "reviewed_bot", penalty=0.01) for n in range(_FOLDS)

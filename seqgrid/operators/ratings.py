@@ -18,7 +18,7 @@ _SWEEPS_PER_STAGE = 6
 _JOINED_SWEEPS_PER_STAGE = 2
 
 
-def fit_strengths(games: DataFrame, player: str, opponent: str, score: Column, tolerance: float = 1e-8) -> DataFrame:
+def fit_strengths(games: DataFrame, player: str, opponent: str, score: Column, tolerance: float = 1e-10) -> DataFrame:
     """Rate both sides of the games so that every player's points equal the points that the ratings expect.
 
     ``score`` is what ``player`` won of a game, from 0 to 1. A player of strength ``a`` is expected to

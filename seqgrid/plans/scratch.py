@@ -7,15 +7,39 @@ import re
 import shutil
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from seqgrid.sources.files import remove_folder
+
 CHECKPOINT_DIR_SETTING = "spark.checkpoint.dir"
 
+_folders_in_scope: ContextVar[list[str]] = ContextVar("folders_in_scope")
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Name an unused folder below the session's checkpoint folder."""
-    return f"{_checkpoint_root(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+    folder = f"{_checkpoint_root(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+    _folders_in_scope.get([]).append(folder)
+    return folder
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch folders made inside the block when it ends. Results must be stored by then.
+
+    Outside such a block scratch folders stay, because a lazy result may still read them.
+    """
+    token = _folders_in_scope.set(made := [])
+    try:
+        yield
+    finally:
+        _folders_in_scope.reset(token)
+        for folder in made:
+            remove_folder(spark, folder)
 
 
 def materialize(df: DataFrame) -> DataFrame:

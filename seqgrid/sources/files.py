@@ -53,6 +53,12 @@ def set_aside(spark: SparkSession, path: str) -> None:
             raise OSError(f"could not move {path} to {kept.toString()}")
 
 
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that this run made."""
+    file_system, location = _locate(spark, path)
+    file_system.delete(location, True)
+
+
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seqgrid.functions.times import midnight, week_start
+from seqgrid.plans.scratch import scratch_scope
 from seqgrid.sources.commits import UpsertTable
 
 
@@ -36,5 +37,6 @@ def apply_weekly_loads(log: DataFrame, table: UpsertTable, changed_rows: Callabl
         if version >= resume_at:
             so_far = log.where(received < midnight(monday + timedelta(weeks=1)))
             load = Load(monday, so_far.where(received >= midnight(monday)), so_far, table.read(before=version))
-            table.upsert(version, changed_rows(load))
+            with scratch_scope(log.sparkSession):
+                table.upsert(version, changed_rows(load))
     return table.read()

@@ -25,8 +25,11 @@ def parse_uploads(uploads: DataFrame) -> DataFrame:
     ``status`` is ``ok``, ``bad_action``, or ``bad_body`` on a single row with ``pos`` -1 for a body
     that cannot be read. Only rows that are ``ok`` have fields, and only the others have ``raw_text``.
     """
-    # Actions are declared as variants, which keep the difference between 7, 7.0 and "7".
-    bodies = with_costly_columns(uploads, _actions=_action_list("variant"))
+    # Actions are declared as variants, which keep the difference between 7, 7.0 and "7". An action
+    # that names a field twice is no valid variant; its neighbours are then read one by one.
+    texts = _action_list("string")
+    one_by_one = F.transform(texts, lambda text: F.try_parse_json(text))
+    bodies = with_costly_columns(uploads, _actions=F.coalesce(_action_list("variant"), one_by_one))
     elements = bodies.where(~holds(F.size("_actions") == 0)).select(
         "*", F.posexplode_outer("_actions").alias("pos", "_action")
     )
@@ -55,7 +58,7 @@ def parse_uploads(uploads: DataFrame) -> DataFrame:
         status,
         *(F.when(status == "ok", F.col(name)).alias(name) for name in _ACTION_COLUMNS),
         F.when(status == "bad_body", F.col("body"))
-        .when(status == "bad_action", F.coalesce(F.get(_action_list("string"), "pos"), F.lit("null")))
+        .when(status == "bad_action", F.coalesce(F.get(texts, "pos"), F.lit("null")))
         .alias("raw_text"),
     )
 

@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from seqgrid.functions.scalars import holds
-from seqgrid.plans.scratch import materialize
+from seqgrid.plans.scratch import materialize, scratch_scope
 from seqgrid.plans.shapes import attach
 from seqgrid.sources.commits import VERSION, CommitLog, UpsertTable
 
@@ -36,7 +36,7 @@ class LiveTable:
     def start(self, **trigger: str | bool) -> StreamingQuery:
         """Start the stream where it last stopped. The arguments are those of ``DataStreamWriter.trigger``."""
         writer = self.stream.writeStream.outputMode("update").option("checkpointLocation", f"{self.folder}/checkpoint")
-        return (writer.trigger(**trigger) if trigger else writer).foreachBatch(self.apply_batch).start()
+        return (writer.trigger(**trigger) if trigger else writer).foreachBatch(self._run_batch).start()
 
     def read(self) -> DataFrame:
         """The result over all batches applied so far."""
@@ -47,6 +47,10 @@ class LiveTable:
         self.start(availableNow=True).awaitTermination()
         return self.read()
 
+    def _run_batch(self, batch: DataFrame, version: int) -> None:
+        with scratch_scope(self.stream.sparkSession):
+            self.apply_batch(batch, version)
+
 
 def result_table(stream: DataFrame, folder: str, schema: StructType | str, keys: Sequence[str]) -> UpsertTable:
     """The result table of the streaming job that lives in ``folder``."""

@@ -9,8 +9,9 @@ from seqgrid import operators as ops
 from seqgrid.functions.arrays import scan, shorten_repeats
 from seqgrid.jobs.catalog import all_jobs
 from seqgrid.plans.running import count_so_far, in_order, latest, latest_before, least_after, previous_row
-from seqgrid.plans.scratch import scratch_folder
+from seqgrid.plans.scratch import materialize, scratch_folder, scratch_scope
 from seqgrid.plans.slices import NO_CUTS, SLICE, SLICE_ROWS_SETTING, find_cuts
+from seqgrid.sources.files import list_folder
 from tests.support import assert_same_rows, physical_plan, settings, write_tables
 
 
@@ -98,6 +99,15 @@ def test_scratch_space_on_a_cluster_must_be_named():
         scratch_folder(session({}), "stage")
 
 
+def test_a_scope_removes_only_the_scratch_tables_made_inside_it(spark):
+    earlier = materialize(spark.range(3))
+    with scratch_scope(spark):
+        inside = materialize(earlier).inputFiles()[0]
+        assert list_folder(spark, inside)
+    assert not list_folder(spark, inside)
+    assert earlier.count() == 3
+
+
 @pytest.mark.parametrize("n", [0, 1, 64, 130])
 def test_scan_gives_every_state(spark, n):
     totals = scan(F.array_repeat(F.lit(2), n), F.lit(0), lambda total, value: total + value)

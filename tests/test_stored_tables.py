@@ -98,6 +98,13 @@ def test_uploads_keep_their_mines_and_bad_ones_their_text(spark, tmp_path):
     assert {fraction, bodies[1]} < {row.raw_text for row in quarantine.collect()}
 
 
+def test_an_action_that_names_a_field_twice_spoils_only_itself(spark, tmp_path):
+    # The body is made up for this test.
+    body = '{"actions":[{"seq":1,"seq":2,"t":5,"kind":"left"},{"seq":3,"t":5,"kind":"left"}]}'
+    actions = uploads.upload_ingest(spark, write_tables(tmp_path, offline_uploads=[(1, 9, None, WEEK_2, body)]))
+    assert_same_rows(actions.select("status", "seq"), [("bad_action", None), ("ok", 3)])
+
+
 def test_a_rerun_from_the_command_line_replaces_only_its_own_tables(spark, awkward_dir, tmp_path):
     bystander = tmp_path / "notes.txt"
     bystander.write_text("keep me")
