@@ -112,6 +112,12 @@ def spots_of_offsets(offsets: Column) -> Column:
     return F.transform(F.sort_array(F.array_distinct(usable)), lambda offset: spot_of_offset(offset))
 
 
+def on_their_boards(clicks: DataFrame, boards: DataFrame, *board_columns: str) -> DataFrame:
+    """The clicks that land on a cell of one of the boards, with any wanted columns of that board."""
+    sized = clicks.join(boards.select(*BOARD_KEY, "height", "width", *board_columns), list(BOARD_KEY))
+    return sized.where(on_board(F.col("r"), F.col("c"))).drop("height", "width")
+
+
 def with_every_cell(boards: DataFrame) -> DataFrame:
     """Expand each board into one row per cell, with ``r``, ``c`` and ``spot``."""
     return (

@@ -64,8 +64,8 @@ def winning_chances(spots: Column) -> Column:
     """When which seat could have won at once on which spot, for moves among which nobody has won.
 
     Gives structs of ``seat``, ``spot``, ``first_step`` and ``last_step``. From the first to the last
-    step the spot was playable and would have completed a line of that seat. A spot appears once
-    for every such line.
+    step the spot was playable and would have completed a line of that seat. A spot can
+    appear more than once.
     """
 
     def chance(seat: Column, line: Column, gap: Column) -> Column:
@@ -82,9 +82,13 @@ def winning_chances(spots: Column) -> Column:
         def gaps(line: Column) -> Column:
             return F.filter(line, lambda spot: ~F.array_contains(pieces, spot))
 
-        # A line that lacks one piece starts on a piece, or on the gap just before one.
+        def may_lead(spot: Column) -> Column:
+            has_follower = F.array_contains(pieces, spot + stride) | F.array_contains(pieces, spot + 2 * stride)
+            return has_follower | (F.col("run_length") < 3)
+
+        # A line that lacks one piece starts on its leading piece, or on the gap just before that.
         stride = F.coalesce(F.try_element_at(shape, F.lit(-2)), F.lit(0))
-        starts = F.array_union(pieces, F.transform(pieces, lambda spot: spot - stride))
+        starts = flat_map(F.filter(pieces, may_lead), lambda spot: F.array(spot, spot - stride))
         lines = F.transform(starts, lambda start: F.transform(shape, lambda by: start + by))
         nearly_full = F.filter(lines, lambda line: F.size(gaps(line)) == 1)
         return F.transform(nearly_full, lambda line: let(gaps(line)[0], lambda gap: chance(seat, line, gap)))

@@ -96,13 +96,6 @@ def button_presses(clicks: DataFrame, keys: Sequence[str], *more: str) -> DataFr
     return clicks.where(button.isin(LEFT, RIGHT)).select(*keys, *fields, *more)
 
 
-def flag_requests(clicks: DataFrame, boards: DataFrame) -> DataFrame:
-    """The right clicks that land on a cell of one of the boards."""
-    right_clicks = clicks.where(F.col("button") == RIGHT).select(*BOARD_KEY, "seq", "r", "c")
-    sized = right_clicks.join(boards.select(*BOARD_KEY, "height", "width"), list(BOARD_KEY))
-    return sized.where(on_board(F.col("r"), F.col("c"))).drop("height", "width")
-
-
 def flag_quotas(boards: DataFrame) -> DataFrame:
     """Each board's ``cap`` on standing flags: one per mine."""
     return boards.select(*BOARD_KEY, F.col("mine_count").alias("cap"))

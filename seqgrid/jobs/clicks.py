@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from seqgrid.functions.scalars import distinct_sketch, holds
 from seqgrid.functions.times import midnight, seconds_between, whole_units
-from seqgrid.games.boards import BOARD_KEY, LEFT, n_cells, on_board
+from seqgrid.games.boards import BOARD_KEY, LEFT, n_cells, on_their_boards
 from seqgrid.operators import grids, masks, sessions
 from seqgrid.operators.sequences import drop_repeats, tally_distinct
 from seqgrid.plans.running import in_order, latest, previous_row
@@ -143,8 +143,7 @@ def approx_frequent_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     r, c = F.col("r"), F.col("c")
     clicks = read_table(spark, data_dir, "cell_events").where(F.col("button") == LEFT).select(*BOARD_KEY, "seq", r, c)
-    boards = read_boards(spark, data_dir).select(*BOARD_KEY, "game", "height", "width")
-    inside = clicks.join(boards, "board_id").where(on_board(r, c)).drop("height", "width")
+    inside = on_their_boards(clicks, read_boards(spark, data_dir), "game")
     paths = (
         in_order(inside, BOARD_KEY, "seq", cuts=find_cuts(clicks, BOARD_KEY, "seq"))
         .with_running(second=previous_row("r", "c"))

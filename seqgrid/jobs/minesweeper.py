@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from seqgrid.functions.scalars import quotient
 from seqgrid.games import mine_logic, mine_odds, minesweeper
-from seqgrid.games.boards import BOARD_KEY, MINESWEEPER, RIGHT, n_cells, with_every_cell
+from seqgrid.games.boards import BOARD_KEY, MINESWEEPER, RIGHT, n_cells, on_their_boards, with_every_cell
 from seqgrid.operators import grids, masks, quotas, sessions
 from seqgrid.plans.slices import NO_CUTS, find_cuts
 from seqgrid.sources.boards import read_boards, read_mined_boards, read_minesweeper_games
@@ -77,10 +77,9 @@ def reconcile_marks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def capped_toggle(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decide each flag request against its board's number of mines, whatever else happened on the board."""
-    clicks = read_table(spark, data_dir, "cell_events")
+    right_clicks = read_table(spark, data_dir, "cell_events").where(F.col("button") == RIGHT)
     boards = read_boards(spark, data_dir, [MINESWEEPER])
-    cuts = find_cuts(clicks.where(F.col("button") == RIGHT), BOARD_KEY, "seq")
-    requests = minesweeper.flag_requests(clicks, boards)
+    requests, cuts = on_their_boards(right_clicks, boards), find_cuts(right_clicks, BOARD_KEY, "seq")
     return quotas.capped_toggle(requests, BOARD_KEY, "seq", ["r", "c"], minesweeper.flag_quotas(boards), cuts=cuts)
 
 

@@ -9,6 +9,7 @@ from seqgrid.games.boards import TICTACTOE, is_game
 from seqgrid.games.saves import audit_saves, judge_saves, piece_names
 from seqgrid.operators import grids, runs
 from seqgrid.operators.similarity import similar_sets
+from seqgrid.plans.shapes import with_costly_columns
 from seqgrid.sources.tables import publish, read_table
 
 MIN_SIMILARITY = 0.8
@@ -52,10 +53,9 @@ def complete_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def similar_saved_boards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find pairs of stored positions that are nearly the same. Equal positions count as their lowest save."""
-    positions = (
-        read_table(spark, data_dir, "saved_boards")
-        .groupBy("config_id", piece_names(F.col("matrix")).alias("pieces"))
-        .agg(F.min("save_id").alias("save_id"))
-    )
+    lowest_save = F.min("save_id").alias("save_id")
+    matrices = read_table(spark, data_dir, "saved_boards").groupBy("config_id", "matrix").agg(lowest_save)
+    named = with_costly_columns(matrices, pieces=piece_names(F.col("matrix")))
+    positions = named.groupBy("config_id", "pieces").agg(lowest_save)
     pairs = similar_sets(positions, ["config_id"], "save_id", "pieces", MIN_SIMILARITY)
     return pairs.select(F.col("id_a").alias("save_a"), F.col("id_b").alias("save_b"), "config_id", "similarity")

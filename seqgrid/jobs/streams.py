@@ -8,8 +8,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seqgrid.games.boards import BOARD_KEY, MINESWEEPER, TWO_SEAT_GAMES
-from seqgrid.games.minesweeper import flag_quotas, flag_requests
+from seqgrid.games.boards import BOARD_KEY, MINESWEEPER, RIGHT, TWO_SEAT_GAMES, on_their_boards
+from seqgrid.games.minesweeper import flag_quotas
 from seqgrid.jobs.claims import CELL, GRID, WINNING_RUN, valid_claims
 from seqgrid.jobs.user_events import STEP_BUDGET, USER, is_type
 from seqgrid.sources.boards import read_boards, read_mined_boards
@@ -55,8 +55,15 @@ def stream_capped_toggle(spark: SparkSession, data_dir: str, output_dir: str | N
     """Decide each flag request against its board's number of mines."""
     folder = output_path(spark, output_dir, "stream_capped_toggle")
     boards = read_boards(spark, data_dir, [MINESWEEPER])
-    requests = flag_requests(read_stream(spark, data_dir, "cell_events", folder), boards)
-    decisions = operators.stream_capped_toggle(requests, BOARD_KEY, "seq", ["r", "c"], flag_quotas(boards), folder)
+    decisions = operators.stream_capped_toggle(
+        read_stream(spark, data_dir, "cell_events", folder).where(F.col("button") == RIGHT),
+        BOARD_KEY,
+        "seq",
+        ["r", "c"],
+        flag_quotas(boards),
+        folder,
+        screen=lambda right_clicks: on_their_boards(right_clicks, boards),
+    )
     return decisions.catch_up()
 
 
@@ -96,6 +103,4 @@ def stream_idle_sessions(spark: SparkSession, data_dir: str, output_dir: str | N
 
 
 def _without_repeats(clicks: DataFrame, *columns: str) -> DataFrame:
-    """Pass each click on once. There is no watermark, because a repeat must be caught however late it comes."""
-    click = [*BOARD_KEY, "seq"]
-    return clicks.select(*click, *columns).dropDuplicates(click)
+    return operators.stream_drop_repeats(clicks.select(*BOARD_KEY, "seq", *columns))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seqgrid.operators.sequences import first_write_wins
+from seqgrid.plans.shapes import spread
 from seqgrid.sources.commits import CommitLog
 from seqgrid.sources.schemas import SCHEMAS
 from seqgrid.sources.tables import output_path, publish, read_table
@@ -47,4 +48,4 @@ def upload_merge(spark: SparkSession, data_dir: str, output_dir: str | None = No
 
 
 def _read_uploaded_actions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return parse_uploads(read_table(spark, data_dir, "offline_uploads").distinct())
+    return parse_uploads(spread(read_table(spark, data_dir, "offline_uploads").distinct(), ["upload_id"]))

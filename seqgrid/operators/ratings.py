@@ -40,14 +40,15 @@ def fit_strengths(games: DataFrame, player: str, opponent: str, score: Column, t
         .groupBy("player", "opponent")
         .agg(F.count("*").alias("n_games"), F.sum("points").alias("points"))
     )
-    most_opponents = pairings.groupBy("player").count().agg(F.max("count")).first()[0] or 0
-    by_join = most_opponents > slice_rows(games.sparkSession)
+    n_pairings, most_opponents = pairings.groupBy("player").count().agg(F.sum("count"), F.max("count")).first()
+    rows_per_task = slice_rows(games.sparkSession)
+    n_tasks, by_join = math.ceil((n_pairings or 1) / rows_per_task), (most_opponents or 0) > rows_per_task
     n_sweeps, store = (_JOINED_SWEEPS_PER_STAGE, materialize) if by_join else (_SWEEPS_PER_STAGE, checkpointed)
 
     state = pairings.withColumns({"rating": F.lit(0.0), "opponent_rating": F.lit(0.0)})
     relaxation, last_change = 1.27, None
     for _ in range(_MAX_STAGES):
-        state = store(_sweeps(state, n_sweeps, relaxation, by_join))
+        state = store(_sweeps(state.coalesce(n_tasks), n_sweeps, relaxation, by_join))
         change = state.agg(F.max(F.abs("change"))).first()[0] or 0.0
         if change < tolerance:
             return state.groupBy(F.col("player").alias(player)).agg(

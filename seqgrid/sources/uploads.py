@@ -16,7 +16,6 @@ ACTION_KINDS = ("left", "right", "load", "tab", "restart", "blur", "focus")
 # The last millisecond of the year 9999.
 _LATEST_EPOCH_MILLIS = 253_402_300_799_999
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_ACTION_COLUMNS = ("seq", "ts", "kind", "tab", "r", "c", "mine_offsets")
 
 
 def parse_uploads(uploads: DataFrame) -> DataFrame:
@@ -29,38 +28,48 @@ def parse_uploads(uploads: DataFrame) -> DataFrame:
     # that names a field twice is no valid variant; its neighbours are then read one by one.
     texts = _action_list("string")
     one_by_one = F.transform(texts, lambda text: F.try_parse_json(text))
-    bodies = with_costly_columns(uploads, _actions=F.coalesce(_action_list("variant"), one_by_one))
-    elements = bodies.where(~holds(F.size("_actions") == 0)).select(
-        "*", F.posexplode_outer("_actions").alias("pos", "_action")
+    bodies = with_costly_columns(uploads, _action=F.transform(F.coalesce(_action_list("variant"), one_by_one), _typed))
+
+    has_bad_action = F.exists("_action", lambda action: action.isNull())
+    kept = [name for name in uploads.columns if name != "body"]
+    elements = bodies.where(~holds(F.size("_action") == 0)).select(
+        *kept,
+        F.when(F.col("_action").isNull(), F.col("body")).alias("_bad_body"),
+        F.arrays_zip("_action", F.when(has_bad_action, texts).otherwise(F.array()).alias("text")).alias("_elements"),
     )
-
-    def field(name: str) -> Column:
-        return F.try_variant_get("_action", f"$.{name}", "variant")
-
-    millis, kind = _integer(field("t")), F.lower(F.trim(_string(field("kind"))))
-    typed = elements.withColumns(
-        {
-            "seq": _integer(field("seq")),
-            "ts": F.when(millis.between(0, _LATEST_EPOCH_MILLIS), from_epoch_millis(millis)),
-            "kind": F.when(kind.isin(*ACTION_KINDS), kind),
-            "tab": _string(field("tab")),
-            "r": _integer(field("r")),
-            "c": _integer(field("c")),
-            "mine_offsets": F.transform(F.try_variant_get("_action", "$.mines", "array<variant>"), _integer),
-        }
-    )
-    is_usable = F.col("seq").isNotNull() & F.col("ts").isNotNull() & F.col("kind").isNotNull()
-    status = F.col("status")
-    verdict = F.when(F.col("pos").isNull(), "bad_body").when(is_usable, "ok").otherwise("bad_action")
-    return typed.withColumn("status", verdict).select(
-        *(name for name in uploads.columns if name != "body"),
+    action, is_bad_body = F.col("_element._action"), F.col("pos").isNull()
+    raw_action = F.coalesce("_element.text", F.lit("null"))
+    return elements.select(*kept, "_bad_body", F.posexplode_outer("_elements").alias("pos", "_element")).select(
+        *kept,
         F.coalesce("pos", F.lit(-1)).cast("long").alias("pos"),
-        status,
-        *(F.when(status == "ok", F.col(name)).alias(name) for name in _ACTION_COLUMNS),
-        F.when(status == "bad_body", F.col("body"))
-        .when(status == "bad_action", F.coalesce(F.get(texts, "pos"), F.lit("null")))
-        .alias("raw_text"),
+        F.when(is_bad_body, "bad_body").when(action.isNull(), "bad_action").otherwise("ok").alias("status"),
+        "_element._action.*",
+        F.when(is_bad_body, F.col("_bad_body")).when(action.isNull(), raw_action).alias("raw_text"),
+    )
+
+
+def _typed(action: Column) -> Column:
+    """The fields of an action, or null if it lacks a usable ``seq``, time or kind."""
+
+    def field(name: str, kind: str = "variant") -> Column:
+        return F.try_variant_get(action, f"$.{name}", kind)
+
+    def moment(millis: Column) -> Column:
+        return F.when(millis.between(0, _LATEST_EPOCH_MILLIS), from_epoch_millis(millis))
+
+    def if_usable(fields: Column) -> Column:
+        return F.when(fields.seq.isNotNull() & fields.ts.isNotNull() & fields.kind.isin(*ACTION_KINDS), fields)
+
+    fields = F.struct(
+        _integer(field("seq")).alias("seq"),
+        let(_integer(field("t")), moment).alias("ts"),
+        F.lower(F.trim(_string(field("kind")))).alias("kind"),
+        _string(field("tab")).alias("tab"),
+        _integer(field("r")).alias("r"),
+        _integer(field("c")).alias("c"),
+        F.transform(field("mines", "array<variant>"), _integer).alias("mine_offsets"),
     )
+    return let(fields, if_usable)
 
 
 def _action_list(element_type: str) -> Column:

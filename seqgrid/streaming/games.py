@@ -78,8 +78,7 @@ def _finished_games(
     clicks: DataFrame, boards: DataFrame, play: Callable[[DataFrame, DataFrame], DataFrame], columns: str, folder: str
 ) -> LiveTable:
     def decide(history: DataFrame, unsettled: DataFrame) -> DataFrame:
-        games = play(history, boards.join(unsettled, list(BOARD_KEY), "left_semi"))
-        return games.where(F.col("outcome") != "open")
+        return play(history, unsettled).where(F.col("outcome") != "open")
 
-    known = clicks.join(boards.select(*BOARD_KEY), list(BOARD_KEY), "left_semi")
-    return live_decisions(known, BOARD_KEY, "seq", "end_seq", keyed_schema(clicks, BOARD_KEY, columns), decide, folder)
+    schema = keyed_schema(clicks, BOARD_KEY, columns)
+    return live_decisions(clicks, BOARD_KEY, "seq", "end_seq", schema, decide, folder, subjects=boards)

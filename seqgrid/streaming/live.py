@@ -3,6 +3,9 @@
 Logs arrive late and out of order, and a late row can overturn what was already published. An
 append-only output cannot take anything back, so each batch upserts into a keyed table instead. The
 batch id is the number of the commit, which makes a batch that runs again after a failure harmless.
+
+Adaptive execution does not reach into the stream itself. So a batch is stored first and only then
+joined with other tables, where Spark can split a hot key.
 """
 
 from __future__ import annotations
@@ -91,20 +94,23 @@ def live_decisions(
     schema: StructType,
     decide: Callable[[DataFrame, DataFrame], DataFrame],
     folder: str,
+    subjects: DataFrame | None = None,
 ) -> LiveTable:
     """Maintain at most one decision per key, which rows after the deciding one cannot change.
 
     ``decide`` takes all rows so far of some keys, and those keys, and returns a row for each key that
     is decided, with the deciding ``seq`` in ``decided_at``. It is asked only about keys that are
-    undecided or have just received a row from before their decision.
+    undecided or have just received a row from before their decision. With a static table of
+    ``subjects``, only its keys are decided and ``decide`` gets their rows.
     """
     log, table = _history(stream, folder), result_table(stream, folder, schema, keys)
 
     def apply_batch(batch: DataFrame, version: int) -> None:
         touched, history = _record(log, batch, version, keys, F.col(seq))
         decisions = table.read(before=version, only=touched.select(*keys)).select(*keys, decided_at)
-        unsettled = materialize(attach(touched, decisions, keys).where(~holds(F.col("_since") >= F.col(decided_at))))
-        decided = decide(attach(history, unsettled, keys, "left_semi"), unsettled.select(*keys))
+        unsettled = attach(touched, decisions, keys).where(~holds(F.col("_since") >= F.col(decided_at)))
+        unsettled = materialize(unsettled if subjects is None else attach(unsettled, subjects, keys, "inner"))
+        decided = decide(attach(history, unsettled, keys, "left_semi"), unsettled.drop("_since", decided_at))
         table.upsert(version, decided, retract=unsettled.where(F.col(decided_at).isNotNull()))
 
     return LiveTable(stream, folder, table, apply_batch)

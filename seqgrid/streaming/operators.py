@@ -1,12 +1,12 @@
 """Streaming forms of the sequence and grid operators.
 
-Each takes a streaming DataFrame and a folder for its checkpoint and tables, and returns a
-``LiveTable``. After every batch that table equals the batch operator's result over all rows so far.
+An operator that takes a ``folder`` keeps its checkpoint and tables there and returns a ``LiveTable``.
+After every batch that table equals the batch operator's result over all rows so far.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
@@ -20,6 +20,7 @@ from seqgrid.operators.runs import first_run
 from seqgrid.operators.sequences import first_write_wins
 from seqgrid.operators.sessions import session_outcome
 from seqgrid.plans.running import count_so_far, in_order, latest
+from seqgrid.plans.scratch import materialize
 from seqgrid.plans.shapes import attach
 from seqgrid.plans.slices import Names, as_names
 from seqgrid.sources.commits import VERSION, CommitLog
@@ -34,6 +35,17 @@ from seqgrid.streaming.live import (
 )
 
 
+def stream_drop_repeats(stream: DataFrame) -> DataFrame:
+    """Pass each distinct row on once, however late a copy comes, to an operator that keeps no Spark state.
+
+    Unlike ``dropDuplicates`` an aggregation combines a flood of copies before the shuffle. In a
+    stream ``current_timestamp`` is the recorded time of the batch, so a row is new in the one batch
+    in which its first and its last sighting agree.
+    """
+    sightings = stream.withColumn("_seen_at", F.current_timestamp()).groupBy(*stream.columns)
+    return sightings.agg((F.min("_seen_at") == F.max("_seen_at")).alias("_is_new")).where("_is_new").drop("_is_new")
+
+
 def stream_first_write_wins(stream: DataFrame, keys: Sequence[str], seq: Names, folder: str) -> LiveTable:
     """Keep the earliest whole row of each key."""
     return live_aggregate(first_write_wins(stream, keys, seq), keys, folder)
@@ -79,12 +91,19 @@ def stream_session_outcome(
 
 
 def stream_capped_toggle(
-    stream: DataFrame, keys: Sequence[str], seq: str, item: Names, cap: int | DataFrame, folder: str
+    stream: DataFrame,
+    keys: Sequence[str],
+    seq: str,
+    item: Names,
+    cap: int | DataFrame,
+    folder: str,
+    screen: Callable[[DataFrame], DataFrame] = lambda requests: requests,
 ) -> LiveTable:
     """Keep one decision per toggle request. ``cap`` is a number or a static table, as for ``capped_toggle``.
 
     The stored decisions are the state. Those before a key's earliest new request tell which items
-    were active at that point, and only those after it are made again.
+    were active at that point, and only those after it are made again. ``screen`` drops the invalid
+    requests of a batch and may join other tables to do so.
     """
     items = as_names(item)
     request = [*keys, seq, *items]
@@ -95,7 +114,7 @@ def stream_capped_toggle(
 
     def apply_batch(batch: DataFrame, version: int) -> None:
         inbox.commit(version, batch)
-        new = inbox.read([version]).drop(VERSION)
+        new = screen(inbox.read([version]).drop(VERSION))
         touched = new.groupBy(*keys).agg(F.min(seq).alias("_since"))
         stored = attach(table.read(before=version, only=touched.select(*keys)), touched, keys, "inner")
         is_settled = F.col(seq) < F.col("_since")
@@ -108,7 +127,7 @@ def stream_capped_toggle(
             .agg(F.collect_list(F.struct(*items)).alias("held"))
         )
         caps = cap if isinstance(cap, DataFrame) else touched.select(*keys, F.lit(cap).alias("cap"))
-        pending = new.union(stored.where(~is_settled).select(*request))
+        pending = materialize(new.unionByName(stored.where(~is_settled).select(*request)))
         table.upsert(version, capped_toggle(pending, keys, seq, items, attach(caps, held, keys)))
 
     return LiveTable(requests, folder, table, apply_batch)
