@@ -20,8 +20,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     parser = _parser(list(jobs))
     arguments = parser.parse_args(argv)
     if arguments.command == "list":
-        for name, job in jobs.items():
-            print(f"{name:28}{summary(job)}")
+        print("\n".join(f"{name:28}{summary(job)}" for name, job in jobs.items()))
         return
 
     options = {name: getattr(arguments, name) for name in _JOB_OPTIONS if getattr(arguments, name) is not None}

@@ -1,4 +1,8 @@
-"""Bradley-Terry strengths from the results of games between two players."""
+"""Bradley-Terry strengths from the results of games between two players.
+
+The state of the fit has one row per player and opponent, with the *rating*, the logarithm of the
+strength, of both. It never leaves the cluster.
+"""
 
 from __future__ import annotations
 
@@ -7,15 +11,18 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from seqgrid.operators.graphs import connected_components
 from seqgrid.plans.scratch import checkpointed, materialize
 from seqgrid.plans.shapes import attach
 from seqgrid.plans.slices import slice_rows
 
 _MAX_STAGES = 500
-_MAX_RELAXATION = 1.95
+_FIRST_RELAXATION, _MAX_RELAXATION = 1.33, 1.95
 _SWEEPS_PER_STAGE = 6
 # A sweep by join names its input twice, so the plan doubles with each one.
 _JOINED_SWEEPS_PER_STAGE = 2
+# Players who are linked by pairs with this many games form a circle.
+_GAMES_WITHIN_CIRCLE = 100
 
 
 def fit_strengths(games: DataFrame, player: str, opponent: str, score: Column, tolerance: float = 1e-10) -> DataFrame:
@@ -26,30 +33,26 @@ def fit_strengths(games: DataFrame, player: str, opponent: str, score: Column, t
     strength 1, which keeps the ratings finite and unique. Returns ``player``, ``n_games``, ``points``
     and ``strength``.
 
-    The ratings never leave the cluster. Each sweep updates all players at once by the iteration of
-    Newman (2023), sped up by over-relaxation, until no logarithm of a strength moves by ``tolerance``.
+    Each sweep updates all players at once by the iteration of Newman (2023), sped up by
+    over-relaxation, until no rating moves by ``tolerance``.
     """
+    pairings = materialize(_pairings(games, player, opponent, score.cast("double")))
+    per_player = pairings.groupBy("player").agg(F.count("*").alias("n"), F.max("n_games").alias("n_games"))
+    n_pairings, most_opponents, most_games = per_player.agg(F.sum("n"), F.max("n"), F.max("n_games")).fillna(0).first()
 
-    def side(own: str, other: str, points: Column) -> Column:
-        return F.struct(
-            F.col(own).alias("player"), F.col(other).alias("opponent"), points.cast("double").alias("points")
-        )
-
-    pairings = materialize(
-        games.select(F.inline(F.array(side(player, opponent, score), side(opponent, player, 1 - score))))
-        .groupBy("player", "opponent")
-        .agg(F.count("*").alias("n_games"), F.sum("points").alias("points"))
-    )
-    n_pairings, most_opponents = pairings.groupBy("player").count().agg(F.sum("count"), F.max("count")).first()
     rows_per_task = slice_rows(games.sparkSession)
-    n_tasks, by_join = math.ceil((n_pairings or 1) / rows_per_task), (most_opponents or 0) > rows_per_task
-    n_sweeps, store = (_JOINED_SWEEPS_PER_STAGE, materialize) if by_join else (_SWEEPS_PER_STAGE, checkpointed)
+    n_tasks, by_join = n_pairings // rows_per_task + 1, most_opponents > rows_per_task
+    n_sweeps = _JOINED_SWEEPS_PER_STAGE if by_join else _SWEEPS_PER_STAGE
+    store = materialize if by_join else checkpointed
+    circles = materialize(_circles(pairings)) if most_games >= _GAMES_WITHIN_CIRCLE else None
 
     state = pairings.withColumns({"rating": F.lit(0.0), "opponent_rating": F.lit(0.0)})
-    relaxation, last_change = 1.27, None
+    relaxation, last_change = _FIRST_RELAXATION, None
     for _ in range(_MAX_STAGES):
         state = store(_sweeps(state.coalesce(n_tasks), n_sweeps, relaxation, by_join))
         change = state.agg(F.max(F.abs("change"))).first()[0] or 0.0
+        if circles is not None:
+            state = materialize(_shift_circles(state, circles))
         if change < tolerance:
             return state.groupBy(F.col("player").alias(player)).agg(
                 F.sum("n_games").alias("n_games"),
@@ -59,7 +62,15 @@ def fit_strengths(games: DataFrame, player: str, opponent: str, score: Column, t
         if last_change:
             relaxation = _tuned_relaxation(relaxation, decay=(change / last_change) ** (2 / n_sweeps))
         last_change = change
-    raise RuntimeError(f"the strengths still change by {change} after {_MAX_STAGES * n_sweeps} sweeps")
+    raise RuntimeError(f"the ratings still change by {change} after {_MAX_STAGES * n_sweeps} sweeps")
+
+
+def _pairings(games: DataFrame, player: str, opponent: str, score: Column) -> DataFrame:
+    def side(own: str, other: str, points: Column) -> Column:
+        return F.struct(F.col(own).alias("player"), F.col(other).alias("opponent"), points.alias("points"))
+
+    sides = games.select(F.inline(F.array(side(player, opponent, score), side(opponent, player, 1 - score))))
+    return sides.groupBy("player", "opponent").agg(F.count("*").alias("n_games"), F.sum("points").alias("points"))
 
 
 def _sweeps(state: DataFrame, n_sweeps: int, relaxation: float, by_join: bool) -> DataFrame:
@@ -69,11 +80,13 @@ def _sweeps(state: DataFrame, n_sweeps: int, relaxation: float, by_join: bool) -
     opponents for one task, they are aggregated and joined back instead.
     """
     rating, points, n_games = F.col("rating"), F.col("points"), F.col("n_games")
-    expected = _logistic(rating - F.col("opponent_rating"))
-    totals = {"gains": F.sum(points * (1 - expected)), "losses": F.sum((n_games - points) * expected)}
-    gains, losses = (
-        F.col(name) if by_join else total.over(Window.partitionBy("player")) for name, total in totals.items()
-    )
+    lead = rating - F.col("opponent_rating")
+    gains, losses = F.sum(points * _logistic(-lead)), F.sum((n_games - points) * _logistic(lead))
+    totals = [gains.alias("gains"), losses.alias("losses")]
+    if by_join:
+        gains, losses = F.col("gains"), F.col("losses")
+    else:
+        gains, losses = (total.over(Window.partitionBy("player")) for total in (gains, losses))
     change = F.log((gains + _logistic(-rating)) / (losses + _logistic(rating)))
     turned = [
         F.col("opponent").alias("player"),
@@ -86,12 +99,46 @@ def _sweeps(state: DataFrame, n_sweeps: int, relaxation: float, by_join: bool) -
     ]
     for _ in range(n_sweeps):
         if by_join:
-            summed = state.groupBy("player").agg(*(total.alias(name) for name, total in totals.items()))
-            state = attach(state, summed, ["player"])
+            state = attach(state, state.groupBy("player").agg(*totals), ["player"])
         state = state.select(*turned)
     return state
 
 
+def _circles(pairings: DataFrame) -> DataFrame:
+    close = pairings.where(F.col("n_games") >= _GAMES_WITHIN_CIRCLE)
+    edges = close.select(F.col("player").alias("a"), F.col("opponent").alias("b"))
+    return connected_components(edges, keys=[]).toDF("player", "circle")
+
+
+def _shift_circles(state: DataFrame, circles: DataFrame) -> DataFrame:
+    """Move each circle as a whole by a Newton step.
+
+    Players who meet each other very often hold each other's ratings in place, so sweeps alone would
+    move them very slowly. Only games against outsiders, and the two extra draws, pull on a circle.
+    """
+
+    def for_both_seats(by_player: DataFrame, name: str) -> DataFrame:
+        by_opponent = by_player.select(F.col("player").alias("opponent"), F.col(name).alias(f"opponent_{name}"))
+        return attach(attach(state, by_player, ["player"]), by_opponent, ["opponent"])
+
+    members = for_both_seats(circles, "circle").where(F.col("circle").isNotNull())
+    outside_games = members.where(~F.col("circle").eqNullSafe(F.col("opponent_circle")))
+    extra_draws = (
+        members.groupBy("circle", "player")
+        .agg(F.max("rating").alias("rating"))
+        .withColumns({"opponent_rating": F.lit(0.0), "n_games": F.lit(2), "points": F.lit(1.0)})
+    )
+    lead = F.col("rating") - F.col("opponent_rating")
+    expected = F.col("n_games") * _logistic(lead)
+    surplus, slope = F.sum(F.col("points") - expected), F.sum(expected * _logistic(-lead))
+    bounded_step = (surplus / (slope + F.abs(surplus))).alias("shift")
+    shifts = outside_games.unionByName(extra_draws, allowMissingColumns=True).groupBy("circle").agg(bounded_step)
+
+    moved = for_both_seats(attach(circles, shifts, ["circle"]), "shift").fillna(0.0, ["shift", "opponent_shift"])
+    ratings = {f"{seat}rating": F.col(f"{seat}rating") + F.col(f"{seat}shift") for seat in ("", "opponent_")}
+    return moved.withColumns(ratings).select(*state.columns)
+
+
 def _tuned_relaxation(relaxation: float, decay: float) -> float:
     """The best factor by Young's formula, given by how much two sweeps shrank the change; less if it grew."""
     if decay >= 1:

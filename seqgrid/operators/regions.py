@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import heapq
 from collections.abc import Sequence
+from itertools import count
 
 import numpy as np
 import pandas as pd
@@ -20,14 +21,17 @@ from seqgrid.operators.graphs import connected_components
 from seqgrid.operators.grids import NEIGHBOR_STEPS
 from seqgrid.plans.scratch import materialize
 from seqgrid.plans.shapes import attach, ship_with_tasks, spread
+from seqgrid.plans.slices import slice_rows
 from seqgrid.plans.tiles import TILE, Tiling
 
 ship_with_tasks(__name__)
 
-# Inside a tile a cell is one number, so that its neighbours lie at fixed differences.
-_ROW_STRIDE = 1 << 20
+# Inside a tile a cell is one number, so that its neighbours lie at fixed differences. The stride
+# exceeds the side of any tile, and is odd so that the numbers spread well in a hash table.
+_ROW_STRIDE = 3**20
 _NEIGHBOR_DIFFERENCES = tuple(dr * _ROW_STRIDE + dc for dr, dc in NEIGHBOR_STEPS)
 _UNREACHED = -1
+_PASSES_BEFORE_WIDENING = 4
 
 
 def label_regions(cells: DataFrame, keys: Sequence[str], label: str, seq: str) -> DataFrame:
@@ -65,6 +69,7 @@ def label_regions(cells: DataFrame, keys: Sequence[str], label: str, seq: str) -
         .where(F.col("n_cells") > 0)
     )
 
+    # A piece goes on in the piece of the next tile that has one of its margin cells at home.
     reaching = pieces.select(*keys, F.col("first_seq").alias("a"), F.explode("_margin_cells").alias("_cell"))
     reached = pieces.select(*keys, F.col("first_seq").alias("b"), F.explode("_border_cells").alias("_cell"))
     links = attach(reaching, reached, [*keys, "_cell"], "inner").where(F.col("a") < F.col("b"))
@@ -88,56 +93,63 @@ def distance_to_sources(cells: DataFrame, keys: Sequence[str], is_source: Column
     """Give each cell its ``distance``: the fewest steps over touching cells to a source, null if there is no way.
 
     Cells must be unique. Tiles exchange the distances of their border cells until none improves,
-    and each pass searches only the tiles next to an improvement.
+    and each pass searches only the tiles next to an improvement. Grids that take many passes, as a
+    long thin path does, start again with the largest tiles that still fit a task.
     """
-    tiling = Tiling.of(cells.sparkSession)
+    ground = cells.select(*keys, "r", "c", holds(is_source).alias("_is_source")).dropna(subset=["r", "c"])
+    return _distances(ground, keys, Tiling.of(cells.sparkSession))
+
+
+def component_numbers(cell_numbers: Column, row_stride: Column) -> Column:
+    """For an array of cells, each given as ``r * row_stride + c``, the number of each cell's region, from 0."""
+    return F.pandas_udf(_flood_areas, "array<int>")(cell_numbers, row_stride)
+
+
+def _distances(ground: DataFrame, keys: Sequence[str], tiling: Tiling) -> DataFrame:
     tile, cell = [*keys, *TILE], [*keys, "r", "c"]
-    on_border = tiling.on_border(F.col("r"), F.col("c"))
-    number = _number_in_tile(tiling).alias("number")
-    ground = cells.select(*cell, holds(is_source).alias("_is_source")).dropna(subset=["r", "c"])
+    r, c, distance = F.col("r"), F.col("c"), F.col("distance")
+    number, on_border = _number_in_tile(tiling).alias("number"), tiling.on_border(r, c)
     tiles = materialize(
         spread(tiling.assign(ground, margin=1), tile)
         .groupBy(*tile)
         .agg(
-            F.collect_list(F.struct("r", "c", number)).alias("_cell"),
+            F.collect_list(F.struct(r, c, number)).alias("_cell"),
             F.collect_list(F.when(F.col("_is_source"), number)).alias("_sources"),
             F.some(on_border).alias("_has_border"),
         )
     )
+    starts = F.collect_list(F.struct(number, distance)).alias("_start")
+    walked = F.pandas_udf(_walk_tiles, "array<bigint>")("_cell.number", "_sources", "_start.number", "_start.distance")
 
     def search(some_tiles: DataFrame, border: DataFrame) -> DataFrame:
-        starts = tiling.assign(border, margin=1).groupBy(*tile).agg(
-            F.collect_list(F.struct(number, "distance")).alias("_start")
-        )
-        walk = F.pandas_udf(_walk_tiles, "array<bigint>")
-        found = attach(some_tiles, starts, tile).withColumn(
-            "distance", walk("_cell.number", "_sources", "_start.number", "_start.distance")
-        )
-        return found.select(*tile, F.inline(F.arrays_zip("_cell", "distance"))).select(*tile, "_cell.*", "distance")
+        seeded = attach(some_tiles, tiling.assign(border, margin=1).groupBy(*tile).agg(starts), tile)
+        found = seeded.withColumn("distance", walked).select(*tile, F.inline(F.arrays_zip("_cell", distance)))
+        return found.select(*tile, "_cell.*", F.nullif(distance, F.lit(_UNREACHED)).alias("distance"))
+
+    def finish(some_tiles: DataFrame, border: DataFrame) -> DataFrame:
+        return search(some_tiles, border).where(tiling.holds_cell(r, c)).select(*cell, distance)
 
     border = ground.select(*cell, F.lit(0).cast("long").alias("distance")).limit(0)
     active = tiles.where(F.col("_has_border") & (F.size("_sources") > 0))
-    while True:
-        offers = search(active, border).where(on_border & (F.col("distance") != _UNREACHED))
+    for n_passes in count(1):
+        offers = search(active, border).where(on_border & distance.isNotNull()).select(*cell, distance)
         merged = materialize(
-            offers.select(*cell, "distance")
-            .unionByName(border.withColumn("_known", F.col("distance")), allowMissingColumns=True)
+            offers.unionByName(border.withColumn("_known", distance), allowMissingColumns=True)
             .groupBy(*cell)
-            .agg(F.min("distance").alias("distance"), F.min("_known").alias("_known"))
+            .agg(F.min(distance).alias("distance"), F.min("_known").alias("_known"))
         )
-        border, improved = merged.drop("_known"), merged.where(~F.col("distance").eqNullSafe(F.col("_known")))
+        border, improved = merged.drop("_known"), merged.where(~distance.eqNullSafe(F.col("_known")))
         if improved.isEmpty():
-            break
+            return finish(tiles, border)
+        if n_passes % _PASSES_BEFORE_WIDENING == 0:
+            slow_grids = improved.select(*keys).distinct()
+            slow_ground = attach(ground, slow_grids, keys, "left_semi")
+            wider = tiling.widest_for(slow_ground, keys, slice_rows(ground.sparkSession))
+            if wider != tiling:
+                settled = finish(attach(tiles, slow_grids, keys, "left_anti"), border)
+                return settled.union(_distances(slow_ground, keys, wider))
         active = attach(tiles.where("_has_border"), tiling.assign(improved, margin=1).select(*tile), tile, "left_semi")
 
-    at_home = search(tiles, border).where(tiling.holds_cell(F.col("r"), F.col("c")))
-    return at_home.select(*cell, F.nullif("distance", F.lit(_UNREACHED)).alias("distance"))
-
-
-def component_numbers(cell_numbers: Column, row_stride: Column) -> Column:
-    """For an array of cells, each given as ``r * row_stride + c``, the number of each cell's region, from 0."""
-    return F.pandas_udf(_flood_areas, "array<int>")(cell_numbers, row_stride)
-
 
 def _number_in_tile(tiling: Tiling) -> Column:
     tile_r, tile_c = (F.col(name) * tiling.side for name in TILE)

@@ -92,7 +92,8 @@ def entry_states(events: DataFrame, groups: DataFrame, keys: Sequence[str], fold
 
 def _split(events: DataFrame, keys: Sequence[str], cuts: Cuts) -> tuple[DataFrame, DataFrame | None]:
     cuts.require(keys, events.drop(*keys).columns[0])
-    return cuts.split(events)
+    short, long = cuts.split(events)
+    return short, long.distinct() if cuts.has_floods else long
 
 
 def _pack(events: DataFrame, by: Sequence[str]) -> DataFrame:

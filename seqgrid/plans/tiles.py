@@ -6,6 +6,7 @@ so a small grid near the origin is never cut.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 TILE = ("_tile_r", "_tile_c")
 TILE_SIDE_SETTING = "spark.seqgrid.tileSide"
 DEFAULT_TILE_SIDE = 256
+_SIDES = tuple(1 << bits for bits in range(1, 31))
 
 
 @dataclass(frozen=True)
@@ -23,8 +25,8 @@ class Tiling:
     side: int
 
     def __post_init__(self) -> None:
-        if self.side < 2 or self.side.bit_count() != 1:
-            raise ValueError(f"the side of a tile must be a power of two above 1, got {self.side}")
+        if self.side not in _SIDES:
+            raise ValueError(f"the side of a tile must be a power of two from 2 to 2**30, got {self.side}")
 
     @classmethod
     def of(cls, spark: SparkSession) -> Tiling:
@@ -33,7 +35,7 @@ class Tiling:
 
     def index(self, position: Column) -> Column:
         """The number of the stretch in which a position lies."""
-        return F.shiftright(position + self.side // 2, self.side.bit_length() - 1)
+        return F.shiftright(position.cast("long") + self.side // 2, self.side.bit_length() - 1)
 
     def holds_cell(self, r: Column, c: Column) -> Column:
         """Whether a cell lies in the tile that the row's ``TILE`` columns name."""
@@ -49,3 +51,20 @@ class Tiling:
             first, last = self.index(position - margin), self.index(position + margin)
             cells = cells.withColumn(name, F.explode(F.sequence(first, last)) if margin else first)
         return cells
+
+    def widest_for(self, cells: DataFrame, keys: Sequence[str], max_cells: int) -> Tiling:
+        """The widest tiling in which no tile holds much more than ``max_cells``, or this one if there is none.
+
+        The count of each present tile goes to the wider tile around its centre.
+        """
+        side = F.col("_side")
+        wider_tile = (F.floor(F.col(name) * self.side / side + 0.5) for name in TILE)
+        counts = self.assign(cells).groupBy(*keys, *TILE).count().withColumn("_side", F.explode(F.lit(list(_SIDES))))
+        fullest = (
+            counts.where(side > self.side)
+            .groupBy(*keys, side, *wider_tile)
+            .agg(F.sum("count").alias("count"))
+            .groupBy(side)
+            .agg(F.max("count").alias("count"))
+        )
+        return Tiling(fullest.where(F.col("count") <= max_cells).agg(F.max(side)).first()[0] or self.side)

@@ -32,8 +32,11 @@ class CommitLog:
     def versions(self) -> list[int]:
         """The numbers of the finished commits, oldest first."""
         names = (entry.name for entry in list_folder(self.spark, self.path))
-        numbers = (int(name.removeprefix(f"{VERSION}=")) for name in names if name.startswith(f"{VERSION}="))
-        return sorted(number for number in numbers if is_complete(self.spark, self._folder(number)))
+        numbers = sorted(int(name.removeprefix(f"{VERSION}=")) for name in names if name.startswith(f"{VERSION}="))
+        # Commits are written in order, so only the newest can be unfinished.
+        while numbers and not is_complete(self.spark, self._folder(numbers[-1])):
+            numbers.pop()
+        return numbers
 
     def commit(self, version: int, rows: DataFrame) -> None:
         """Write one commit, in place of an earlier attempt at it."""

@@ -125,3 +125,15 @@ def test_strengths_when_one_player_meets_everybody(spark, tiny_slices):
     games = [(0, other, other % 3 / 2) for other in range(1, 60)]
     df = spark.createDataFrame(games, "a long, b long, score double")
     assert_strengths_explain(games, fit_strengths(df, "a", "b", F.col("score")).collect())
+
+
+def test_strengths_when_two_pairs_play_each_other_endlessly(spark):
+    games = [(1, 2, 1.0), (1, 2, 0.5), (2, 1, 1.0), (3, 4, 1.0)] * 5000 + [(1, 5, 1.0), (2, 5, 1.0), (5, 3, 0.5)]
+    df = spark.createDataFrame(games, "a long, b long, score double")
+    ratings = fit_strengths(df, "a", "b", F.col("score")).collect()
+    assert_strengths_explain(games, ratings)
+
+    # The games within the first pair cancel out, so its few other games must fit on their own.
+    strength = {row.a: row.strength for row in ratings}
+    expected = sum(2 * strength[n] / (strength[n] + 1) + strength[n] / (strength[n] + strength[5]) for n in (1, 2))
+    assert expected == pytest.approx(4, rel=1e-7)

@@ -36,6 +36,13 @@ def test_a_walk_may_leave_a_tile_and_return(spark, tiny_slices):
     assert_same_rows(distances.drop("grid"), [(*cell, n) for n, cell in enumerate(HAIRPIN)] + [(*STRAY, None)])
 
 
+def test_a_path_through_hundreds_of_tiles_is_walked_to_its_end(spark):
+    path = spark.range(150_000).selectExpr("'long' AS grid", "id AS r", "-id AS c", "0L AS label", "id AS seq")
+    distances = ops.distance_to_sources(path.union(hairpin_cells(spark)), ["grid"], F.col("seq") == 0)
+    summary = distances.groupBy("grid").agg(F.count("*"), F.max("distance"), F.count_if(F.expr("distance = r")))
+    assert_same_rows(summary, [("long", 150_000, 149_999, 150_000), (None, 32, 30, 1)])
+
+
 def test_distance_to_mask_matches_a_plain_search(spark, data_dir, either_plan):
     grounds, sources = defaultdict(set), defaultdict(set)
     for cells, sql in ((grounds, sql_definition("first_write_wins")), (sources, "FROM grid_masks")):
