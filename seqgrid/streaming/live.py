@@ -110,7 +110,8 @@ def live_decisions(
         decisions = table.read(before=version, only=touched.select(*keys)).select(*keys, decided_at)
         unsettled = attach(touched, decisions, keys).where(~holds(F.col("_since") >= F.col(decided_at)))
         unsettled = materialize(unsettled if subjects is None else attach(unsettled, subjects, keys, "inner"))
-        decided = decide(attach(history, unsettled, keys, "left_semi"), unsettled.drop("_since", decided_at))
+        rows = attach(_in_range_of(history, unsettled, keys[0]), unsettled, keys, "left_semi")
+        decided = decide(rows, unsettled.drop("_since", decided_at))
         table.upsert(version, decided, retract=unsettled.where(F.col(decided_at).isNotNull()))
 
     return LiveTable(stream, folder, table, apply_batch)
@@ -143,7 +144,7 @@ def live_episodes(
         intact = attach(stored, touched, keys, "inner").where(F.col(STARTS_AT) < F.col("_since"))
         last_intact = intact.groupBy(*keys).agg(F.max_by(F.struct(*schema.names), number).alias("base"))
         bases = materialize(attach(touched.select(*keys), last_intact, keys))
-        episodes = replay(from_base(history, bases, position))
+        episodes = replay(from_base(_in_range_of(history, bases, keys[0]), bases, position))
         table.upsert(version, episodes, retract=from_base(stored, bases, F.col(STARTS_AT)))
 
     return LiveTable(stream, folder, table, apply_batch, [STARTS_AT])
@@ -160,3 +161,9 @@ def _record(
     log.commit(version, batch)
     touched = log.read([version]).groupBy(*keys).agg(F.min(position).alias("_since"))
     return touched, log.read().drop(VERSION)
+
+
+def _in_range_of(history: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """Limit the history to the range of the wanted keys. Where ids rise with time, Parquet then skips old commits."""
+    lowest, highest = wanted.agg(F.min(key), F.max(key)).first()
+    return history.where(F.col(key).isNull() | F.col(key).between(F.lit(lowest), F.lit(highest)))
