@@ -54,7 +54,8 @@ def remove_boilerplate(
         .agg(F.collect_set("position").alias("removed"))
     )
 
-    marked = with_costly_columns(attach(rows, materialize(removals), ["document"]), lines=lines)
+    # The removals grow with the corpus, so they are never broadcast, however small they look.
+    marked = with_costly_columns(attach(rows, removals.hint("merge"), ["document"]), lines=lines)
     kept = F.array_except(F.sequence(F.lit(0), F.array_size("lines") - 1), "removed")
     cleaned = F.array_join(F.transform(kept, lambda position: F.get("lines", position)), "\n")
     return unpacked(
