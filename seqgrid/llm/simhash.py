@@ -97,7 +97,8 @@ def group_fingerprints(prints: DataFrame, max_distance: int = 4, task_leaves: in
     require_at_least(1, task_leaves=task_leaves)
     if not 0 <= max_distance < _BITS:
         raise ValueError(f"max_distance must lie between 0 and {_BITS - 1}, got {max_distance!r}")
-    budgets = [bit * (max_distance + 1) // _BITS for bit in range(_BITS)]
+    # Block borders are rounded down, so that the first ``j`` blocks are no shorter in any other trie.
+    budgets = [(depth * (max_distance + 1) - 1) // _BITS for depth in range(1, _BITS + 1)]
     paths = [_rotated(F.col("node"), budgets.index(block)) for block in range(max_distance + 1)]
     rows = prints.withColumn("node", F.col("fingerprint"))
     leaves = materialize(rows.select("node").distinct()).select(
