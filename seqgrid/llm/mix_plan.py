@@ -49,7 +49,8 @@ def route_tokens(
     used = dict.fromkeys(pattern_sizes, 0)
     for step in range(1, max_epochs * COST_STEPS_PER_EPOCH + 1):
         for pattern, size in pattern_sizes.items():
-            used[pattern] += network.push(pattern, size * step // COST_STEPS_PER_EPOCH - used[pattern])
+            capacity = (size * step + COST_STEPS_PER_EPOCH // 2) // COST_STEPS_PER_EPOCH
+            used[pattern] += network.push(pattern, capacity - used[pattern])
     return network.inflow
 
 
