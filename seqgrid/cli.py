@@ -3,10 +3,10 @@
 from __future__ import annotations
 
 import argparse
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 
-from seqgrid.jobs.catalog import all_jobs, parameters, summary
+from seqgrid.jobs.catalog import Job, all_jobs, parameters, summary
 from seqgrid.plans.scratch import scratch_scope
 from seqgrid.session import build_session
 from seqgrid.sources.tables import publish
@@ -16,8 +16,12 @@ _JOB_OPTIONS = ("seed", "training_ends")
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the command given by ``argv``, or by the process's arguments."""
-    jobs = all_jobs()
-    parser = _parser(list(jobs))
+    run_command("seqgrid", all_jobs(), argv)
+
+
+def run_command(program: str, jobs: Mapping[str, Job], argv: Sequence[str] | None) -> None:
+    """List the given jobs, or run some of them and store their tables."""
+    parser = _parser(program, list(jobs))
     arguments = parser.parse_args(argv)
     if arguments.command == "list":
         print("\n".join(f"{name:28}{summary(job)}" for name, job in jobs.items()))
@@ -28,7 +32,7 @@ def main(argv: Sequence[str] | None = None) -> None:
         if not any(option in parameters(jobs[name]) for name in arguments.jobs):
             parser.error(f"none of the named jobs takes --{option.replace('_', '-')}")
 
-    spark = build_session(f"seqgrid {' '.join(arguments.jobs)}")
+    spark = build_session(f"{program} {' '.join(arguments.jobs)}")
     options["output_dir"] = arguments.output
     for name in arguments.jobs:
         accepted = {option: value for option, value in options.items() if option in parameters(jobs[name])}
@@ -38,8 +42,8 @@ def main(argv: Sequence[str] | None = None) -> None:
             stored.show(arguments.show, truncate=False)
 
 
-def _parser(job_names: Sequence[str]) -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="seqgrid", description="Event-sequence and grid analytics on Spark.")
+def _parser(program: str, job_names: Sequence[str]) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog=program, description="Run jobs on Spark.")
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="list the jobs")
     run = commands.add_parser("run", help="run jobs and store their tables")

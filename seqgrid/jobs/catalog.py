@@ -6,6 +6,7 @@ import importlib
 import inspect
 import pkgutil
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -15,15 +16,16 @@ Job = Callable[..., DataFrame]
 
 
 def all_jobs() -> dict[str, Job]:
-    """Every public function in this package that takes ``spark`` and ``data_dir``."""
-    jobs = {}
-    for module_info in pkgutil.iter_modules(seqgrid.jobs.__path__, f"{seqgrid.jobs.__name__}."):
-        module = importlib.import_module(module_info.name)
-        for name, function in inspect.getmembers(module, inspect.isfunction):
-            is_own = function.__module__ == module.__name__ and not name.startswith("_")
-            if is_own and parameters(function)[:2] == ["spark", "data_dir"]:
-                jobs[name] = function
-    return dict(sorted(jobs.items()))
+    """The jobs of all modules in this package."""
+    modules = pkgutil.iter_modules(seqgrid.jobs.__path__, f"{seqgrid.jobs.__name__}.")
+    return dict(sorted(job for module in modules for job in jobs_in(importlib.import_module(module.name)).items()))
+
+
+def jobs_in(module: ModuleType) -> dict[str, Job]:
+    """Every public function of a module that takes ``spark`` and ``data_dir``."""
+    functions = inspect.getmembers(module, lambda member: inspect.getmodule(member) is module)
+    public = ((name, function) for name, function in functions if inspect.isfunction(function) and name[0] != "_")
+    return {name: function for name, function in public if parameters(function)[:2] == ["spark", "data_dir"]}
 
 
 def parameters(job: Job) -> list[str]:
