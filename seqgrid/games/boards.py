@@ -9,12 +9,13 @@ in the spare column instead of wrapping into the next row.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from seqgrid.functions.arrays import empty_array
+from seqgrid.functions.arrays import empty_array, let
 from seqgrid.functions.scalars import quotient
 
 GRAVITY = "gravity"
@@ -74,6 +75,11 @@ def spot_of_offset(offset: Column) -> Column:
     return offset + quotient(offset, F.col("width"))
 
 
+def offset_of(spot: Column) -> Column:
+    """The offset ``r * width + c`` of a spot."""
+    return spot - row_of(spot)
+
+
 def row_of(spot: Column) -> Column:
     """The row of a spot."""
     return quotient(spot, row_stride())
@@ -125,3 +131,9 @@ def with_every_cell(boards: DataFrame) -> DataFrame:
         .withColumn("c", F.explode(F.sequence(F.lit(0), F.col("width") - 1)))
         .withColumn("spot", spot_at(F.col("r"), F.col("c")))
     )
+
+
+def matrix_of(value_at: Callable[[Column], Column]) -> Column:
+    """The whole board as an array of rows, top row first, with the given value for each spot."""
+    rows, columns = (F.sequence(F.lit(0), F.col(size) - 1) for size in ("height", "width"))
+    return F.transform(rows, lambda r: F.transform(columns, lambda c: let(spot_at(r, c), value_at)))

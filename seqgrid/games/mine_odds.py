@@ -1,16 +1,21 @@
 """The chance of a mine under each covered cell, over all layouts that agree with the visible hints.
 
 Covered cells that touch the same hints are interchangeable, so Spark first groups them into
-*classes*. The layouts are then counted by a forward and a backward pass over a board's classes.
+*classes*. The layouts are then weighed by a forward and a backward pass over a board's classes.
 A state of those passes is the number of mines that each hint still lacks, and its weight is a vector
-over the number of mines placed so far. The result is exact. Its cost grows with the number of hints
-that must be kept in mind at once, which is a handful in real play.
+over the number of mines placed so far.
+
+The states are the particles of a discrete particle filter with optimal resampling (Fearnhead and
+Clifford, 2003), which bounds time and memory on any board without biasing the weights. Real play has
+far fewer states than particles, and the result is then exact.
 """
 
 from __future__ import annotations
 
 import math
-from collections import Counter, defaultdict
+from collections import defaultdict
+from itertools import accumulate, count
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -22,8 +27,15 @@ from seqgrid.plans.shapes import ship_with_tasks, with_costly_columns
 
 ship_with_tasks(__name__)
 
-_BITS_PER_HINT = 4
-_HINT_MASK = (1 << _BITS_PER_HINT) - 1
+PARTICLES = 16_384
+
+
+class _Layer(NamedTuple):
+    """The ways through one class: for each number of mines in it, the states before and after and the odds."""
+
+    index: int
+    n_states: int
+    moves: dict[int, tuple[np.ndarray, np.ndarray, np.ndarray]]
 
 
 def mine_probabilities(games: DataFrame) -> DataFrame:
@@ -61,41 +73,88 @@ def _weigh_boards(hints: pd.Series, sizes: pd.Series, shown: pd.Series, mine_cou
     return pd.Series(chances, dtype=object)
 
 
-def class_chances(hints: list[list[int]], sizes: list[int], shown: list[int], n_mines: int) -> list[float]:
+def class_chances(
+    hints: list[list[int]], sizes: list[int], shown: list[int], n_mines: int, particles: int = PARTICLES
+) -> list[float]:
     """The chance of a mine on a cell of each class. ``hints`` holds each class's indexes into ``shown``."""
-    density = (n_mines + 0.5) / (sum(sizes) + 1)
-    room = Counter(hint for touched, size in zip(hints, sizes) for hint in touched * size)
-    weights = {sum(n << _BITS_PER_HINT * hint for hint, n in enumerate(shown)): np.eye(1, n_mines + 1)[0]}
-    layers = []
-    for index in _narrow_order(hints):
-        size, shifts = sizes[index], {hint: _BITS_PER_HINT * hint for hint in hints[index]}
-        room.subtract(dict.fromkeys(shifts, size))
-        one_mine, odds = sum(1 << shift for shift in shifts.values()), _binomial(size, density)
-        moves, reached = [], defaultdict(lambda: np.zeros(n_mines + 1))
-        for state, weight in weights.items():
-            lacking = {hint: state >> shift & _HINT_MASK for hint, shift in shifts.items()}
-            fewest = max([0, *(n - room[hint] for hint, n in lacking.items())])
-            for placed in range(fewest, min(size, n_mines, *lacking.values()) + 1):
-                moves.append((state, placed, state - placed * one_mine))
-                reached[moves[-1][2]][placed:] += odds[placed] * weight[: n_mines + 1 - placed]
-        scale = sum(weight.sum() for weight in reached.values())
-        layers.append((index, weights, odds / scale, moves))
-        weights = {state: weight / scale for state, weight in reached.items()}
-
-    chances = [0.0] * len(sizes)
-    ahead = {0: np.eye(1, n_mines + 1, n_mines)[0]}
-    for index, weights, odds, moves in reversed(layers):
-        behind, mass = defaultdict(lambda: np.zeros(n_mines + 1)), np.zeros(len(odds))
-        for state, placed, following in moves:
-            if following in ahead:
-                rest = odds[placed] * ahead[following][placed:]
-                behind[state][: len(rest)] += rest
-                mass[placed] += weights[state][: len(rest)] @ rest
-        chances[index] = min(1.0, float(mass @ np.arange(len(mass)) / mass.sum() / sizes[index]))
-        ahead = behind
+    # Resampling may by chance drop every state that can be completed. More particles are then tried.
+    attempts = (_filtered_layers(hints, sizes, shown, n_mines, particles << attempt) for attempt in count())
+    layers = next(filter(None, attempts))
+
+    # Forward weights are kept only where a stretch of layers begins, and worked out again on the way back.
+    stretch, forward = math.isqrt(len(layers)), accumulate(layers, _advanced, initial=np.eye(1, n_mines + 1))
+    entries = [(first, weights) for first, weights in zip(range(len(layers)), forward) if first % stretch == 0]
+    chances, ahead = [0.0] * len(sizes), np.eye(1, n_mines + 1, n_mines)
+    while entries:
+        first, entry = entries.pop()
+        some = layers[first : first + stretch]
+        for layer, weights in reversed(list(zip(some, accumulate(some, _advanced, initial=entry)))):
+            behind, mass = np.zeros_like(weights), np.zeros(n_mines + 1)
+            for placed, (before, after, odds) in layer.moves.items():
+                rest = odds * ahead[after, placed:]
+                behind[before, : n_mines + 1 - placed] += rest
+                mass[placed] = (weights[before, : n_mines + 1 - placed] * rest).sum()
+            chances[layer.index] = min(1.0, float(mass @ np.arange(n_mines + 1) / mass.sum() / sizes[layer.index]))
+            ahead = behind
     return chances
 
 
+def _advanced(weights: np.ndarray, layer: _Layer) -> np.ndarray:
+    reached = np.zeros((layer.n_states, weights.shape[1]))
+    for placed, (before, after, odds) in layer.moves.items():
+        reached[after, placed:] += odds * weights[before, : weights.shape[1] - placed]
+    return reached
+
+
+def _filtered_layers(
+    hints: list[list[int]], sizes: list[int], shown: list[int], n_mines: int, particles: int
+) -> list[_Layer]:
+    """The moves between the states that the filter keeps, class by class, or nothing if all of them die out."""
+    rng, density = np.random.default_rng(0), (n_mines + 0.5) / (sum(sizes) + 1)
+    room = np.zeros(len(shown), int)
+    for touched, size in zip(hints, sizes):
+        room[touched] += size
+    # A state is known by a random linear hash of what its hints lack.
+    hint_keys = rng.integers(1 << 63, size=len(shown))
+    lacking, keys, mass, layers = np.array([shown], np.int8), np.zeros(1, np.int64), np.ones(1), []
+    for index in _narrow_order(hints):
+        touched, counts = hints[index], np.arange(min(sizes[index], n_mines) + 1)
+        room[touched] -= sizes[index]
+        left = lacking[:, touched] - counts[:, None, None]
+        placed, before = np.nonzero(((left >= 0) & (left <= room[touched])).all(axis=2))
+        if not len(placed):
+            return []
+        moved_keys = keys[before] - placed * hint_keys[touched].sum()
+        keys, first, after = np.unique(moved_keys, return_index=True, return_inverse=True)
+        odds = _binomial(sizes[index], density)[placed]
+        odds /= mass[before] @ odds
+        mass = np.bincount(after, mass[before] * odds)
+
+        boost = _resampling_factors(mass, particles, rng)
+        is_kept, numbers = boost > 0, np.cumsum(boost > 0, dtype=np.int32) - 1
+        moves = {}
+        for n in set(placed.tolist()):
+            own = (placed == n) & is_kept[after]
+            moves[n] = before[own].astype(np.int32), numbers[after[own]], (odds[own] * boost[after[own]])[:, None]
+        layers.append(_Layer(index, numbers[-1] + 1, moves))
+
+        keys, mass, first = keys[is_kept], (mass * boost)[is_kept], first[is_kept]
+        lacking = lacking[before[first]]
+        lacking[:, touched] = left[placed[first], before[first]]
+    return layers
+
+
+def _resampling_factors(mass: np.ndarray, particles: int, rng: np.random.Generator) -> np.ndarray:
+    """A factor for each state whose expectation is 1, and which is positive for at most ``particles`` of them."""
+    if len(mass) <= particles:
+        return np.ones(len(mass))
+    descending = np.sort(mass)[::-1]
+    thresholds = np.cumsum(descending[::-1])[::-1][:particles] / np.arange(particles, 0, -1)
+    chances = np.minimum(1, mass / thresholds[np.argmax(descending[:particles] <= thresholds)])
+    is_drawn = np.diff(np.floor(np.cumsum(chances) + rng.random()), prepend=0) > 0
+    return np.divide(1, chances, out=np.zeros(len(mass)), where=is_drawn)
+
+
 def _narrow_order(hints: list[list[int]]) -> list[int]:
     """Order the classes so that few hints are begun but unfinished at any time, which keeps the states few."""
     unvisited = defaultdict(set)

@@ -13,7 +13,7 @@ from functools import cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from seqgrid.functions.arrays import empty_array, flat_map, let, shorten_repeats
+from seqgrid.functions.arrays import empty_array, flat_map, let, scan, shorten_repeats
 from seqgrid.functions.scalars import holds, quotient
 from seqgrid.functions.times import whole_units
 from seqgrid.games.boards import (
@@ -22,6 +22,7 @@ from seqgrid.games.boards import (
     RIGHT,
     all_spots,
     count_around,
+    matrix_of,
     n_cells,
     on_board,
     row_stride,
@@ -31,7 +32,7 @@ from seqgrid.games.boards import (
     with_every_cell,
 )
 from seqgrid.operators.regions import component_numbers
-from seqgrid.plans.folds import Fold, final_states
+from seqgrid.plans.folds import Fold, entry_states, final_states
 from seqgrid.plans.shapes import spread, with_costly_columns
 from seqgrid.plans.slices import Cuts, find_cuts
 
@@ -75,6 +76,18 @@ def with_mines(boards: DataFrame, draws: DataFrame, configs: DataFrame) -> DataF
     return with_costly_columns(joined, mines=spots_of_offsets(F.col("mines")))
 
 
+def with_marks(boards: DataFrame, marks: DataFrame, configs: DataFrame) -> DataFrame:
+    """Add ``marks`` to each board: the spots of its cells that occur in the table of marks."""
+    # As in ``with_mines``, the largest configuration bounds the set that one board collects.
+    r, c = F.col("r"), F.col("c")
+    longest_side = configs.select(F.max(F.greatest("height", "width"))).scalar()
+    plausible = marks.where((r >= 0) & (c >= 0) & (F.greatest(r, c) < longest_side))
+    marked = plausible.groupBy(*BOARD_KEY).agg(F.collect_set(F.struct(r, c)).alias("marks"))
+    cells = F.filter("marks", lambda cell: on_board(cell.r, cell.c))
+    spots = F.coalesce(F.transform(cells, lambda cell: spot_at(cell.r, cell.c)), empty_array("bigint"))
+    return with_costly_columns(boards.join(marked, list(BOARD_KEY), "left"), marks=spots)
+
+
 def is_fully_dealt() -> Column:
     """Whether a board has exactly as many mines as its configuration asks for."""
     return F.size("mines") == F.col("mine_count")
@@ -118,14 +131,10 @@ def play_minesweeper(clicks: DataFrame, boards: DataFrame, cuts: Cuts | None = N
 @cache
 def sweeping() -> Fold:
     """The fold from button presses to the ``revealed`` spots, the ``flags`` and the press that was the ``end``."""
-
-    def locate(press: Column) -> Column:
-        return F.struct(press.seq.alias("seq"), spot_at(press.r, press.c).alias("spot"), press.is_left.alias("is_left"))
-
     nothing = empty_array("bigint")
     return Fold(
         initial=_field(nothing, nothing, F.lit(None).cast("struct<seq: bigint, spot: bigint>")),
-        advance=lambda field, presses: F.aggregate(F.transform(_on_board(presses), locate), field, _press),
+        advance=lambda field, presses: F.aggregate(F.transform(_valid(presses), _located), field, _press),
         thin=_presses_that_matter,
         is_final=lambda field: field.end.isNotNull(),
     )
@@ -166,20 +175,47 @@ def hint_grid(boards: DataFrame) -> DataFrame:
 
 def final_display(games: DataFrame) -> DataFrame:
     """One row per cell of a judged board with what it shows. A win flags every mine; a loss exposes them."""
-    spot, is_lost = F.col("spot"), F.col("outcome") == "loss"
-    is_revealed, is_flagged, is_mine = (
-        F.array_contains(name, spot) for name in ("revealed_spots", "flag_spots", "mines")
-    )
-    status = (
-        F.when(is_revealed, "revealed")
-        .when(is_flagged, F.when(is_lost & ~is_mine, "wrong_flag").otherwise("flag"))
-        .when((F.col("outcome") != "open") & is_mine, F.when(is_lost, "mine").otherwise("flag"))
-        .otherwise("covered")
-    )
-    hint = F.when(F.col("status") == "revealed", count_around(spot, F.col("mines")))
-    return with_every_cell(games).withColumn("status", status).select(
-        *BOARD_KEY, "r", "c", "status", hint.alias("n_neighbors")
-    )
+    spot = F.col("spot")
+    hint = F.when(F.col("status") == "revealed", count_around(spot, F.col("mines"))).alias("n_neighbors")
+    return with_every_cell(games).withColumn("status", _status(spot)).select(*BOARD_KEY, "r", "c", "status", hint)
+
+
+def display_matrix() -> Column:
+    """What a judged board shows, as rows of texts: a hint, ``flag``, ``mine``, ``wrong_flag`` or null if covered."""
+
+    def text(spot: Column, status: Column) -> Column:
+        hint = count_around(spot, F.col("mines")).cast("string")
+        return F.when(status == "revealed", hint).when(status != "covered", status)
+
+    return matrix_of(lambda spot: let(_status(spot), lambda status: text(spot, status)))
+
+
+def click_verdicts(clicks: DataFrame, boards: DataFrame, cuts: Cuts | None = None) -> DataFrame:
+    """Say of each distinct click on a board what it did or why it was ignored, with the counters after it."""
+    button = F.col("button")
+    is_left = F.when(button.isin(LEFT, RIGHT), button == LEFT).alias("is_left")
+    events = clicks.select(*BOARD_KEY, "seq", "r", "c", is_left, button)
+    slices = entry_states(events, boards, BOARD_KEY, sweeping(), cuts or find_cuts(events, BOARD_KEY, "seq"))
+
+    def judged(field: Column, verdict: Column) -> Column:
+        return F.struct(field.alias("field"), verdict.alias("verdict"))
+
+    def step(before: Column, click: Column) -> Column:
+        valid = let(_located(click), lambda press: judged(_press(before.field, press), _verdict(before.field, press)))
+        return F.when(_is_valid(click), valid).otherwise(judged(before.field, F.lit("invalid")))
+
+    def counters(after: Column) -> Column:
+        return F.struct(
+            after.verdict.alias("verdict"),
+            F.size(after.field.revealed).cast("long").alias("revealed"),
+            (F.col("mine_count") - F.size(after.field.flags)).alias("mines_left"),
+        )
+
+    effects = scan(F.col("events"), judged(F.col("state"), F.lit(None).cast("string")), step, counters)
+    each_click = F.inline(F.arrays_zip("events", F.slice(effects, 2, F.size("events")).alias("effect")))
+    rows = slices.select(*BOARD_KEY, "width", "mines", each_click).select("*", "events.*", "effect.*")
+    hint = F.when(F.col("verdict") == "revealed", count_around(spot_at(F.col("r"), F.col("c")), F.col("mines")))
+    return rows.select(*BOARD_KEY, "seq", "button", "r", "c", "verdict", hint.alias("n_neighbors"), "revealed", "mines_left")
 
 
 def layout_difficulty(boards: DataFrame) -> DataFrame:
@@ -221,7 +257,7 @@ def _timed_sweeping() -> Fold:
             return timed(field, F.coalesce(state.started_at, first_left.ts), F.coalesce(last.ts, state.stopped_at))
 
         def up_to_end(field: Column) -> Column:
-            counted = _on_board(F.filter(presses, lambda press: ~holds(press.seq > field.end.seq)))
+            counted = _valid(F.filter(presses, lambda press: ~holds(press.seq > field.end.seq)))
             return let(counted, lambda counted: with_clock(field, counted))
 
         return let(untimed.advance(state.field, presses), up_to_end)
@@ -240,8 +276,39 @@ def _is_cleared(n_revealed: Column) -> Column:
     return n_revealed == n_cells() - F.col("mine_count")
 
 
-def _on_board(presses: Column) -> Column:
-    return F.filter(presses, lambda press: on_board(press.r, press.c))
+def _is_valid(click: Column) -> Column:
+    return click.is_left.isNotNull() & on_board(click.r, click.c)
+
+
+def _valid(presses: Column) -> Column:
+    return F.filter(presses, _is_valid)
+
+
+def _located(press: Column) -> Column:
+    return F.struct(press.seq.alias("seq"), spot_at(press.r, press.c).alias("spot"), press.is_left.alias("is_left"))
+
+
+def _status(spot: Column) -> Column:
+    is_lost = F.col("outcome") == "loss"
+    is_flagged, is_mine = F.array_contains("flag_spots", spot), F.array_contains("mines", spot)
+    return (
+        F.when(F.array_contains("revealed_spots", spot), "revealed")
+        .when(is_flagged, F.when(is_lost & ~is_mine, "wrong_flag").otherwise("flag"))
+        .when((F.col("outcome") != "open") & is_mine, F.when(is_lost, "mine").otherwise("flag"))
+        .otherwise("covered")
+    )
+
+
+def _verdict(field: Column, press: Column) -> Column:
+    """The name of the branch that ``_press`` takes."""
+    return (
+        F.when(field.end.isNotNull(), "after_end")
+        .when(F.array_contains(field.revealed, press.spot), "already_revealed")
+        .when(F.array_contains(field.flags, press.spot), F.when(press.is_left, "on_flag").otherwise("flag_removed"))
+        .when(press.is_left, F.when(F.array_contains("mines", press.spot), "hit_mine").otherwise("revealed"))
+        .when(F.size(field.flags) < F.col("mine_count"), "flag_placed")
+        .otherwise("no_flags_left")
+    )
 
 
 def _press(field: Column, press: Column) -> Column:
@@ -283,4 +350,4 @@ def _presses_that_matter(presses: Column) -> Column:
     def identity(press: Column) -> Column:
         return spot_at(press.r, press.c) * 2 + press.is_left.cast("long")
 
-    return let(let(_on_board(presses), without_second_reveals), lambda kept: shorten_repeats(kept, identity))
+    return let(let(_valid(presses), without_second_reveals), lambda kept: shorten_repeats(kept, identity))

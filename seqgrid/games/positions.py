@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from seqgrid.functions.arrays import let, scan
 from seqgrid.functions.scalars import distinct_sketch, quotient
-from seqgrid.games.boards import BOARD_KEY, column_of, n_cells, row_of, spot_at
+from seqgrid.games.boards import BOARD_KEY, column_of, label_at, n_cells, offset_of, row_of, spot_at
 from seqgrid.games.two_seat import outcome_counts
 from seqgrid.plans.scratch import materialize
 from seqgrid.plans.shapes import attach, spread, with_costly_columns
@@ -71,7 +71,7 @@ def position_frequencies(games: DataFrame) -> DataFrame:
 
     Positions are counted as they are first, so the eight images are made once per distinct position.
     """
-    reached = games.select("*", F.posexplode(_position_texts()).alias("pieces", "position")).where(F.col("pieces") > 0)
+    reached = games.select("*", F.posexplode(position_texts()).alias("pieces", "position")).where(F.col("pieces") > 0)
     counted = reached.groupBy("config_id", "width", "position", "pieces").agg(*outcome_counts())
     canonical = let(F.split("position", ""), _smallest_image)
     return (
@@ -91,7 +91,7 @@ def position_values(games: DataFrame) -> DataFrame:
     node = ["config_id", "position"]
     result = F.coalesce(1 - 2 * F.col("winner"), F.lit(0)).alias("result")
     courses = games.where(F.col("outcome") != "open").select("config_id", "height", "width", "spots", result).distinct()
-    courses = with_costly_columns(spread(courses, ["spots"]), _texts=_position_texts())
+    courses = with_costly_columns(spread(courses, ["spots"]), _texts=position_texts())
     visits = materialize(
         courses.select("*", F.posexplode("_texts").alias("pieces", "position")).select(
             *node,
@@ -124,6 +124,20 @@ def position_values(games: DataFrame) -> DataFrame:
     return scored.select(*node, "n_successors", F.coalesce("score", "result").alias("score"))
 
 
+def position_texts() -> Column:
+    """The empty board and the position after each move, written row by row with the labels' digits and ``.``."""
+
+    def mark(spot: Column, index: Column) -> Column:
+        place = (offset_of(spot) + 1).cast("int")
+        return F.struct(place.alias("place"), label_at(index + 1).cast("string").alias("label"))
+
+    empty_board = F.repeat(F.lit(EMPTY_CELL), n_cells().cast("int"))
+    return let(
+        F.transform("spots", mark),
+        lambda marks: scan(marks, empty_board, lambda text, move: F.overlay(text, move.label, move.place)),
+    )
+
+
 def _score_forks(forks_by_course: DataFrame) -> DataFrame:
     """Minimax over the forks. Each pass settles at least the next number of pieces, counting down."""
     following = F.get("forks", F.col("_index") + 1).position
@@ -150,19 +164,6 @@ def _score_forks(forks_by_course: DataFrame) -> DataFrame:
     return scores
 
 
-def _position_texts() -> Column:
-    """The empty board and the position after each move, written row by row with ``0``, ``1`` and ``.``."""
-
-    def mark(spot: Column, index: Column) -> Column:
-        return F.struct((spot - row_of(spot) + 1).cast("int").alias("place"), (index % 2).cast("string").alias("label"))
-
-    empty_board = F.repeat(F.lit(EMPTY_CELL), n_cells().cast("int"))
-    return let(
-        F.transform("spots", mark),
-        lambda marks: scan(marks, empty_board, lambda text, move: F.overlay(text, move.label, move.place)),
-    )
-
-
 def _smallest_image(cells: Column) -> Column:
     """The smallest text among the eight rotations and reflections of a square board, given cell by cell."""
     size = F.col("width")

@@ -2,39 +2,54 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from seqgrid.games import minesweeper, two_seat
+from seqgrid.games import lines, minesweeper, two_seat
 from seqgrid.games.boards import BOARD_KEY, MINESWEEPER, is_game
 from seqgrid.plans.folds import Fold, final_states
 from seqgrid.plans.shapes import with_costly_columns
 from seqgrid.plans.slices import Cuts, find_cuts
 
+# The type of the state of ``playing``.
+PLAY_STATE = """struct<
+    placed: struct<spots: array<bigint>, seqs: array<bigint>>,
+    swept: struct<revealed: array<bigint>, flags: array<bigint>, end: struct<seq: bigint, spot: bigint>>
+>"""
 
-def play_any(
-    clicks: DataFrame, boards: DataFrame, keys: tuple[str, ...] = BOARD_KEY, cuts: Cuts | None = None
-) -> DataFrame:
-    """Add ``outcome``, ``winner``, ``steps`` and ``end_seq`` to boards of any game, which need ``mines``.
 
-    In minesweeper ``steps`` counts the revealed cells and there is no winning label.
+def play_any(clicks: DataFrame, boards: DataFrame, cuts: Cuts | None = None) -> DataFrame:
+    """Add the ``state`` of ``playing`` and the columns of ``with_results`` to boards, which need ``mines``.
+
+    Boards that already have a ``state`` go on from it, unless it is null.
+    """
+    presses, fold = minesweeper.button_presses(clicks, BOARD_KEY), playing()
+    cuts = cuts or find_cuts(presses, BOARD_KEY, "seq")
+    if "state" in boards.columns:
+        boards, fold = boards.withColumnRenamed("state", "_resumed"), _resuming()
+    return with_results(final_states(presses, boards, BOARD_KEY, fold, cuts).drop("_resumed"))
+
+
+def with_results(states: DataFrame, win_rule: two_seat.WinRule = lines.winning_step) -> DataFrame:
+    """From the ``state`` of ``playing``, add ``outcome``, ``winner``, ``steps`` and ``end_seq``.
+
+    In minesweeper ``steps`` counts the revealed cells and there is no winning label. The ``spots``
+    of a two-seat game are added too, and ``revealed_spots``, ``flag_spots`` and ``mines_left``.
     """
-    presses = minesweeper.button_presses(clicks, keys)
-    cuts = cuts or find_cuts(presses, keys, "seq")
-    states = final_states(presses, boards, keys, _by_game(), cuts)
     concluded = with_costly_columns(
         states,
-        _marks=F.when(~is_game(MINESWEEPER), two_seat.conclusion("state.placed")),
+        _marks=F.when(~is_game(MINESWEEPER), two_seat.conclusion("state.placed", win_rule)),
         _sweep=minesweeper.conclusion("state.swept"),
     )
     return concluded.select(
-        *boards.columns,
+        *states.columns,
         _choose(F.col("_sweep.outcome"), F.col("_marks.outcome")).alias("outcome"),
-        F.col("_marks.winner").alias("winner"),
         _choose(F.col("_sweep.revealed"), F.col("_marks.steps")).alias("steps"),
         _choose(F.col("_sweep.end_seq"), F.col("_marks.end_seq")).alias("end_seq"),
+        *("_marks.winner", "_marks.spots", "_sweep.revealed_spots", "_sweep.flag_spots", "_sweep.mines_left"),
     )
 
 
@@ -43,12 +58,8 @@ def owner_won() -> Column:
     return _choose(F.col("outcome") == "win", two_seat.first_seat_won())
 
 
-def _choose(in_minesweeper: Column, otherwise: Column) -> Column:
-    return F.when(is_game(MINESWEEPER), in_minesweeper).otherwise(otherwise)
-
-
 @cache
-def _by_game() -> Fold:
+def playing() -> Fold:
     """A fold that holds the state of both kinds of game and advances the one that the board belongs to."""
     placing, sweeping = two_seat.placing(), minesweeper.sweeping()
 
@@ -67,3 +78,12 @@ def _by_game() -> Fold:
         thin=lambda presses: _choose(sweeping.thin(presses), placing.thin(left_clicks(presses))),
         is_final=lambda state: _choose(sweeping.is_final(state.swept), placing.is_final(state.placed)),
     )
+
+
+@cache
+def _resuming() -> Fold:
+    return replace(playing(), initial=F.coalesce("_resumed", playing().initial))
+
+
+def _choose(in_minesweeper: Column, otherwise: Column) -> Column:
+    return F.when(is_game(MINESWEEPER), in_minesweeper).otherwise(otherwise)

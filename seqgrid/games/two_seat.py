@@ -1,6 +1,6 @@
 """Judging gravity and tictactoe boards from their clicks.
 
-Which clicks place a piece does not depend on who wins, so the two questions are kept apart: a fold
+Which clicks place a piece does not depend on who wins, so the two matters are kept apart: a fold
 finds the placements, and a search for the earliest complete line then cuts them at the winning move.
 """
 
@@ -15,10 +15,20 @@ from pyspark.sql import functions as F
 from seqgrid.functions.arrays import empty_array, let
 from seqgrid.functions.scalars import holds
 from seqgrid.games import lines
-from seqgrid.games.boards import BOARD_KEY, LEFT, first_label, label_at, n_cells, on_board, row_stride, spot_at
+from seqgrid.games.boards import (
+    BOARD_KEY,
+    LEFT,
+    first_label,
+    label_at,
+    matrix_of,
+    n_cells,
+    on_board,
+    row_stride,
+    spot_at,
+)
 from seqgrid.operators.sequences import drop_repeats
 from seqgrid.plans.folds import Fold, final_states
-from seqgrid.plans.shapes import with_costly_columns
+from seqgrid.plans.shapes import attach, with_costly_columns
 from seqgrid.plans.slices import Cuts, find_cuts
 
 # From the spots of all placements in order to the step that wins, or null.
@@ -104,9 +114,9 @@ def click_verdicts(clicks: DataFrame, boards: DataFrame) -> DataFrame:
     r, c, seq = F.col("r"), F.col("c"), F.col("seq")
     course = games.select(*BOARD_KEY, "config_id", "game", "height", "width", "spots", "seqs", "end_seq")
     is_valid = holds((F.col("button") == LEFT) & on_board(r, c))
+    distinct = drop_repeats(clicks.select(*BOARD_KEY, "seq", "button", "r", "c"), BOARD_KEY, "seq", cuts=cuts)
     located = (
-        drop_repeats(clicks.select(*BOARD_KEY, "seq", "button", "r", "c"), BOARD_KEY, "seq", cuts=cuts)
-        .join(course.hint("merge"), "board_id")
+        attach(distinct, course.hint("merge"), BOARD_KEY, "inner")
         .withColumn("_step", F.when(is_valid, F.array_position("spots", spot_at(r, c))))
         .withColumn("_taken_at", F.get("seqs", F.col("_step") - 1))
     )
@@ -126,12 +136,7 @@ def click_verdicts(clicks: DataFrame, boards: DataFrame) -> DataFrame:
 
 def position_matrix() -> Column:
     """The last position of a judged board as rows of labels, top row first, with null for an empty cell."""
-
-    def label_on(r: Column, c: Column) -> Column:
-        return let(F.array_position("spots", spot_at(r, c)), lambda step: F.when(step > 0, label_at(step)))
-
-    rows, columns = (F.sequence(F.lit(0), F.col(size) - 1) for size in ("height", "width"))
-    return F.transform(rows, lambda r: F.transform(columns, lambda c: label_on(r, c)))
+    return matrix_of(lambda spot: let(F.array_position("spots", spot), lambda step: F.when(step > 0, label_at(step))))
 
 
 def _moves(spots: Column, seqs: Column) -> Column:

@@ -2,19 +2,36 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seqgrid.functions.scalars import holds
-from seqgrid.games.boards import GAMES, GRAVITY, LEFT, MINESWEEPER, RIGHT, TICTACTOE, is_game, spots_of_offsets
-from seqgrid.games.results import play_any
+from seqgrid.functions.times import whole_units
+from seqgrid.games import lines, minesweeper, page_rule, two_seat
+from seqgrid.games.boards import (
+    GAMES,
+    GRAVITY,
+    LEFT,
+    MINESWEEPER,
+    RIGHT,
+    TICTACTOE,
+    is_game,
+    on_board,
+    spots_of_offsets,
+)
+from seqgrid.games.results import playing, with_results
+from seqgrid.operators.sequences import with_successor
+from seqgrid.plans.folds import summarized_states
 from seqgrid.plans.running import count_so_far, in_order, latest_before
 from seqgrid.plans.scratch import materialize
-from seqgrid.plans.shapes import with_costly_columns
+from seqgrid.plans.shapes import attach, spread, with_costly_columns
 from seqgrid.plans.slices import Cuts, find_cuts
 
 VISIT_KEY = ("visit_id",)
 ROUND_KEY = ("visit_id", "round_no")
+ROUND_RESULT = ("game", "outcome", "winner", "steps")
 
 # The game that the page opens with, and the board that it sets up for each game.
 FIRST_GAME = GRAVITY
@@ -53,37 +70,93 @@ def summarize_rounds(numbered: DataFrame) -> DataFrame:
     )
 
 
-def play_rounds(actions: DataFrame) -> DataFrame:
-    """Judge every round on a fresh board of the page's own size.
+def play_rounds(actions: DataFrame, win_rule: two_seat.WinRule = lines.winning_step) -> DataFrame:
+    """Judge every round on a fresh board of the page's own size, with the columns of ``with_results``.
 
-    The mines come from the row that opened the round. A minesweeper round without any is
-    ``unknown`` and has no ``steps``.
+    The mines come from the row that opened the round, whose ``seq`` is ``opening_seq``. A
+    minesweeper round without any is ``unknown`` and has no ``steps``. ``first_left_seq`` is the
+    first left click on the board and ``last_seq`` the round's last row.
     """
     actions = actions.select(*VISIT_KEY, "seq", "kind", "tab", "r", "c", "mine_offsets")
     cuts = find_cuts(actions, VISIT_KEY, "seq")
-    numbered = number_rounds(actions.drop("mine_offsets"), cuts)
-
-    # The list of rounds needs only the few rows that may open one, and the first other row of each visit.
-    may_open = holds(F.col("kind").isin("restart", "tab"))
-    first_others = actions.where(~may_open).groupBy(*VISIT_KEY).agg(F.min("seq").alias("seq"))
-    outline = actions.where(may_open).drop("r", "c").unionByName(first_others, allowMissingColumns=True)
-    dealt = F.first(F.when(F.col("opens_round"), F.col("mine_offsets")), ignorenulls=True)
-    rounds = number_rounds(outline, cuts).groupBy(*ROUND_KEY, "game").agg(dealt.alias("mines"))
     if cuts.needed:
-        numbered, rounds = materialize(numbered), materialize(rounds)
+        numbered = materialize(number_rounds(actions, cuts))
         cuts = find_cuts(numbered, ROUND_KEY, "seq")
-    sized = rounds.withColumns({name: _page_setting(name) for name in PAGE_BOARDS[FIRST_GAME]})
-    boards = with_costly_columns(sized, mines=spots_of_offsets(F.col("mines")))
+    else:
+        numbered = number_rounds(spread(actions, VISIT_KEY), cuts)
 
-    results = play_any(numbered.withColumnRenamed("kind", "button"), boards, ROUND_KEY, cuts)
+    kind = F.col("kind")
+    press = F.when(kind.isin(LEFT, RIGHT), F.struct("seq", "r", "c", (kind == LEFT).alias("is_left")))
+    results = with_results(summarized_states(numbered, ROUND_KEY, press, _set_up_boards, playing(), cuts), win_rule)
     is_unknown = is_game(MINESWEEPER) & (F.size("mines") == 0)
-    return results.select(
-        *ROUND_KEY,
-        "game",
-        F.when(is_unknown, "unknown").otherwise(F.col("outcome")).alias("outcome"),
-        "winner",
-        F.when(~is_unknown, F.col("steps")).alias("steps"),
+    outcome = F.when(is_unknown, "unknown").otherwise(F.col("outcome"))
+    return results.withColumns({"outcome": outcome, "steps": F.when(~is_unknown, F.col("steps"))})
+
+
+def round_displays(actions: DataFrame) -> DataFrame:
+    """The result and the last board of every round as the page showed them, under its own row test."""
+    shown = F.when(is_game(MINESWEEPER), minesweeper.display_matrix()).otherwise(
+        two_seat.position_matrix().cast("array<array<string>>")
+    )
+    display = F.when(F.col("outcome") != "unknown", shown).alias("display")
+    return play_rounds(actions, page_rule.announced_step).select(*ROUND_KEY, *ROUND_RESULT, display)
+
+
+def round_times(actions: DataFrame) -> DataFrame:
+    """The timer and the mines left at the end of every minesweeper round.
+
+    The timer starts with the first left click on the board and stops with the deciding click. In an
+    open round it runs until the next round opens, or else until the visit's last row.
+    """
+    rounds = play_rounds(actions).select(
+        *ROUND_KEY, "game", "outcome", "opening_seq", "first_left_seq", "end_seq", "last_seq", "mines_left"
+    )
+    is_known = F.col("outcome") != "unknown"
+    has_started = is_known & F.col("first_left_seq").isNotNull()
+    ends = {"start": F.col("first_left_seq"), "stop": F.coalesce("end_seq", "next.opening_seq", "last_seq")}
+    timed = with_successor(rounds, VISIT_KEY, "round_no", "next").where(is_game(MINESWEEPER))
+    stamps = actions.select(*VISIT_KEY, "seq", "ts").distinct()
+    for end, seq in ends.items():
+        row = [*VISIT_KEY, f"{end}_seq"]
+        timed = attach(timed.withColumn(f"{end}_seq", F.when(has_started, seq)), stamps.toDF(*row, f"{end}_ts"), row)
+    seconds = F.greatest(whole_units(F.col("start_ts"), F.col("stop_ts"), "second"), F.lit(0))
+    counters = {"seconds": seconds, "mines_left": F.col("mines_left")}
+    shown = (F.when(is_known, value).alias(name) for name, value in counters.items())
+    return timed.select(*ROUND_KEY, "outcome", "start_seq", "stop_seq", *shown)
+
+
+def round_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """The rounds that two results of ``play_rounds`` disagree on. Rounds are matched by the row that opened them."""
+    opening = [*VISIT_KEY, "opening_seq"]
+    old, new = (
+        rounds.select(*opening, *(F.col(name).alias(f"{side}_{name}") for name in ROUND_RESULT))
+        for side, rounds in (("old", old), ("new", new))
+    )
+    both = old.unionByName(new, allowMissingColumns=True)
+    values = both.drop(*opening).columns
+    before, after = (F.struct(*(F.col(f"{side}_{name}").alias(name) for name in ROUND_RESULT)) for side in ("old", "new"))
+    change = F.when(before.game.isNull(), "added").when(after.game.isNull(), "removed").otherwise("changed")
+    paired = both.groupBy(*opening).agg(*(F.max(name).alias(name) for name in values))
+    return paired.where(before != after).select(*opening, change.alias("change"), *values)
+
+
+def _set_up_boards(numbered: DataFrame, more: Sequence[Column]) -> DataFrame:
+    """One row per round with its board, its mines and the aggregates ``more``."""
+    sizes = {name: _page_setting(name) for name in PAGE_BOARDS[FIRST_GAME]}
+    opens, seq = F.col("opens_round"), F.col("seq")
+    is_left_on_board = (F.col("kind") == LEFT) & on_board(F.col("r"), F.col("c"))
+    rounds = (
+        numbered.withColumns(sizes)
+        .groupBy(*ROUND_KEY, "game")
+        .agg(
+            F.first(F.when(opens, F.col("mine_offsets")), ignorenulls=True).alias("mines"),
+            F.min(F.when(opens, seq)).alias("opening_seq"),
+            F.min(F.when(is_left_on_board, seq)).alias("first_left_seq"),
+            F.max(seq).alias("last_seq"),
+            *more,
+        )
     )
+    return with_costly_columns(rounds.withColumns(sizes), mines=spots_of_offsets(F.col("mines")))
 
 
 def _page_setting(name: str) -> Column:

@@ -6,19 +6,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seqgrid.functions.scalars import holds
+from seqgrid.functions.times import midnight
 from seqgrid.games.boards import BOARD_KEY, GAMES
-from seqgrid.games.results import play_any
+from seqgrid.games.results import PLAY_STATE, play_any
 from seqgrid.jobs.claims import CELL, valid_claims
+from seqgrid.plans.ranges import Wanted
 from seqgrid.plans.scratch import materialize
-from seqgrid.plans.shapes import attach
-from seqgrid.plans.slices import find_cuts
 from seqgrid.sources.boards import read_mined_boards
 from seqgrid.sources.commits import UpsertTable
 from seqgrid.sources.loads import Load, apply_weekly_loads
 from seqgrid.sources.tables import output_path, read_table
 
 OWNERS_SCHEMA = "grid_id bigint, r bigint, c bigint, seq bigint, label bigint, n_claims bigint, n_replaced bigint"
-RESULTS_SCHEMA = "board_id bigint, game string, outcome string, winner bigint, steps bigint, last_load date"
+RESULTS_SCHEMA = f"""
+    board_id bigint, game string, outcome string, winner bigint, steps bigint, last_load date,
+    first_load date, last_seq bigint, applied_seq bigint, state {PLAY_STATE}
+"""
 SLOTS_SCHEMA = """
     player_id bigint, slot_name string, save_id bigint, config_id bigint, saved_at timestamp_ntz,
     matrix array<array<bigint>>, n_saves bigint
@@ -75,16 +78,33 @@ def saved_board_upsert(spark: SparkSession, data_dir: str, output_dir: str | Non
 
 
 def results_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Keep the results of all games current, judging again only the boards that a load of clicks touches."""
-    clicks = read_table(spark, data_dir, "cell_events")
+    """Keep the results of all games current, judging only the boards that a load of clicks touches.
+
+    Such a board goes on from its stored state. Only one that receives a click from before those
+    that shaped this state is played again from its first load.
+    """
+    clicks = read_table(spark, data_dir, "cell_events").drop("player_id", "ts")
     boards = materialize(read_mined_boards(spark, data_dir, GAMES).drop("player_id", "opponent_id", "opened_at"))
-    cuts = find_cuts(clicks, BOARD_KEY, "seq")
 
     def changed_results(load: Load) -> DataFrame:
-        touched = load.rows.select(*BOARD_KEY).distinct()
-        history = attach(load.rows_so_far, touched, BOARD_KEY, "left_semi")
-        results = play_any(history, boards.join(touched, "board_id", "left_semi"), cuts=cuts)
-        return results.withColumn("last_load", F.lit(load.monday))
+        spans = load.rows.groupBy(*BOARD_KEY).agg(F.min("seq").alias("low_seq"), F.max("seq").alias("high_seq"))
+        is_overturned = holds(F.col("low_seq") < F.col("applied_seq"))
+        touched = materialize(
+            spans.join(load.stored, "board_id", "left").select(
+                *BOARD_KEY,
+                is_overturned.alias("is_overturned"),
+                F.when(~is_overturned, F.col("state")).alias("state"),
+                F.coalesce("first_load", F.lit(load.monday)).alias("first_load"),
+                F.greatest("high_seq", "last_seq").alias("last_seq"),
+            )
+        )
+        overturned, due = touched.where("is_overturned"), load.rows
+        if since := overturned.agg(F.min("first_load")).first()[0]:
+            earlier = load.earlier_rows.where(F.col("received_at") >= midnight(since))
+            due = due.union(materialize(Wanted(overturned.select(*BOARD_KEY)).pick_from(earlier)))
+        return play_any(due, boards.join(touched, "board_id")).withColumns(
+            {"last_load": F.lit(load.monday), "applied_seq": F.coalesce("end_seq", "last_seq")}
+        )
 
     table = UpsertTable(spark, output_path(spark, output_dir, "game_results"), RESULTS_SCHEMA, BOARD_KEY)
-    return apply_weekly_loads(clicks, table, changed_results)
+    return apply_weekly_loads(clicks, table, changed_results).drop("first_load", "last_seq", "applied_seq", "state")

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from seqgrid.functions.scalars import quotient
 from seqgrid.games import mine_logic, mine_odds, minesweeper
 from seqgrid.games.boards import BOARD_KEY, MINESWEEPER, RIGHT, n_cells, on_their_boards, with_every_cell
-from seqgrid.operators import grids, masks, quotas, sessions
+from seqgrid.operators import masks, quotas, sessions
 from seqgrid.plans.slices import NO_CUTS, find_cuts
-from seqgrid.sources.boards import read_boards, read_mined_boards, read_minesweeper_games
+from seqgrid.sources.boards import read_boards, read_clicks, read_mined_boards, read_minesweeper_games
 from seqgrid.sources.tables import publish, read_table
 
 RESULT_COLUMNS = ("board_id", "outcome", "revealed", "mines_left", "end_seq", "seconds")
@@ -34,6 +34,12 @@ def minesweeper_final_display(spark: SparkSession, data_dir: str, output_dir: st
     return publish(cells, output_dir, "minesweeper_final_display")
 
 
+def minesweeper_click_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell what every click did or why the page ignored it, with the hint shown and the counters afterwards."""
+    clicks, cuts = read_clicks(spark, data_dir, [MINESWEEPER])
+    return minesweeper.click_verdicts(clicks, read_mined_boards(spark, data_dir), cuts)
+
+
 def mine_hint_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Expand the drawn mine offsets into full boards with the number of mines around every cell."""
     return minesweeper.hint_grid(read_mined_boards(spark, data_dir))
@@ -67,12 +73,11 @@ def mark_members(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reconcile_marks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare right clicks with the truth: every cell is confirmed, falsely marked, missed or clear."""
-    cell = [*BOARD_KEY, "r", "c"]
-    boards = read_boards(spark, data_dir, [MINESWEEPER]).select(*BOARD_KEY, "height", "width")
     marks = read_table(spark, data_dir, "cell_events").where(F.col("button") == RIGHT)
-    verdicts = masks.mark_verdicts(marks, _mine_cells(spark, data_dir, boards), cell)
-    dense = grids.densify_grid(verdicts, BOARD_KEY, F.col("height"), F.col("width"), "verdict", masks.CLEAR, boards)
-    return dense.select(*cell, "verdict")
+    configs = read_table(spark, data_dir, "board_configs")
+    boards = minesweeper.with_marks(read_mined_boards(spark, data_dir), marks, configs)
+    verdict = masks.verdict(*(F.array_contains(spots, F.col("spot")) for spots in ("marks", "mines")))
+    return with_every_cell(boards).select(*BOARD_KEY, "r", "c", verdict.alias("verdict"))
 
 
 def capped_toggle(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,9 +8,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seqgrid.functions.times import midnight
-from seqgrid.games.boards import GRAVITY, MINESWEEPER
+from seqgrid.games.boards import BOARD_KEY, GRAVITY, MINESWEEPER
 from seqgrid.games.mine_logic import classify_reveals
-from seqgrid.games.minesweeper import is_fully_dealt, play_minesweeper
+from seqgrid.games.minesweeper import click_verdicts, play_minesweeper
 from seqgrid.models import gravity, habits
 from seqgrid.models.mine_risk import edge_risks
 from seqgrid.sources.boards import read_clicks, read_mined_boards, read_two_seat_games
@@ -18,7 +18,6 @@ from seqgrid.sources.tables import read_table
 
 TRAINING_ENDS = date(2025, 3, 24)
 MIN_CLICKS_PER_PLAYER = 20
-MIN_GUESSES_PER_PLAYER = 5
 
 
 def win_probability_model(spark: SparkSession, data_dir: str, training_ends: date = TRAINING_ENDS) -> DataFrame:
@@ -53,8 +52,10 @@ def play_style_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 def unusual_play_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank minesweeper players whose guesses and timing suggest that they can see the hidden mines."""
     clicks, cuts = read_clicks(spark, data_dir, [MINESWEEPER])
-    games = play_minesweeper(clicks, read_mined_boards(spark, data_dir).where(is_fully_dealt()), cuts)
-    suspects = habits.rank_suspects(classify_reveals(games), habits.with_pace(clicks, cuts), MIN_GUESSES_PER_PLAYER)
+    boards = read_mined_boards(spark, data_dir)
+    uncovering = click_verdicts(clicks, boards, cuts).where(F.col("verdict").isin("revealed", "hit_mine"))
+    paced = habits.with_pace(clicks, cuts).join(uncovering, [*BOARD_KEY, "seq"], "left_semi")
+    suspects = habits.rank_suspects(classify_reveals(play_minesweeper(clicks, boards, cuts)), paced)
     return suspects.join(read_table(spark, data_dir, "players").select("player_id", "handle"), "player_id", "left")
 
 

@@ -2,35 +2,85 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from seqgrid.functions.times import week_start
 from seqgrid.games.boards import BOARD_KEY, MINESWEEPER, TWO_SEAT_GAMES
 from seqgrid.games.minesweeper import play_minesweeper
 from seqgrid.games.results import owner_won
 from seqgrid.games.two_seat import first_seat_won
 from seqgrid.operators.ratings import fit_strengths
 from seqgrid.plans.running import count_so_far, in_order, previous_row
+from seqgrid.plans.scratch import materialize
 from seqgrid.plans.slices import find_cuts
 from seqgrid.sources.boards import read_all_games, read_boards, read_clicks, read_mined_boards, read_two_seat_games
 from seqgrid.sources.tables import read_table
 
 OUTCOMES = ("win", "draw", "loss", "open")
 LEADERBOARD_PLACES = 10
+ACTIVITY_LOGS = ("cell_events", "page_actions", "offline_uploads", "saved_boards", "grid_claims")
 
 
 def outcome_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise outcomes, game length and the first seat's share of wins per configuration, per game and overall."""
     outcome = F.col("outcome")
-    games = read_all_games(spark, data_dir).withColumn("first_won", first_seat_won())
-    summary = games.rollup("game", "config_id").agg(
-        F.count("*").alias("n_boards"),
-        *(F.count_if(outcome == name).alias(f"n_{name}") for name in OUTCOMES),
-        F.avg(F.when(outcome != "open", F.col("steps"))).alias("avg_steps"),
-        F.try_divide(F.count_if("first_won"), F.count("winner")).alias("first_seat_share"),
-    )
+    sums = {
+        "n_boards": F.count("*"),
+        **{f"n_{name}": F.count_if(outcome == name) for name in OUTCOMES},
+        "decided_steps": F.sum(F.when(outcome != "open", F.col("steps"))),
+        "first_seat_wins": F.count_if(first_seat_won()),
+        "seat_wins": F.count("winner"),
+    }
+    games = read_all_games(spark, data_dir)
+    per_config = materialize(games.groupBy("game", "config_id").agg(*(total.alias(name) for name, total in sums.items())))
+    totals = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in sums]
+    subtotals = per_config.groupingSets([["game", "config_id"], ["game"]], "game", "config_id").agg(*totals)
+    # Unlike a rollup, a plain aggregation gives its row even when there are no boards.
+    summary = subtotals.unionByName(per_config.agg(*totals), allowMissingColumns=True)
+
     scope = F.when(F.col("game").isNull(), "all").when(F.col("config_id").isNull(), "game").otherwise("config")
-    return summary.select(scope.alias("scope"), "*")
+    return summary.select(
+        scope.alias("scope"),
+        *("game", "config_id", "n_boards", *(f"n_{name}" for name in OUTCOMES)),
+        F.try_divide("decided_steps", F.col("n_boards") - F.col("n_open")).alias("avg_steps"),
+        F.try_divide("first_seat_wins", "seat_wins").alias("first_seat_share"),
+    )
+
+
+def player_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Follow each weekly cohort of new accounts through all logs, and count how many are active in each week.
+
+    ``n_continued`` counts those who were active in the week before as well. A cohort has a row for
+    every week from its own on in which any account is active.
+    """
+    week, cohort = F.col("week"), F.col("cohort")
+    accounts = read_table(spark, data_dir, "players").select("player_id", week_start(F.col("joined_at")).alias("cohort"))
+    sightings = (read_table(spark, data_dir, log).select("player_id", "received_at") for log in ACTIVITY_LOGS)
+    active_weeks = (
+        reduce(DataFrame.union, sightings)
+        .select("player_id", week_start(F.col("received_at")).alias("week"))
+        .distinct()
+        .groupBy("player_id")
+        .agg(F.collect_list(week).alias("weeks"))
+    )
+    counts = materialize(
+        accounts.join(active_weeks, "player_id")
+        .withColumn("week", F.explode("weeks"))
+        .groupBy(cohort, week)
+        .agg(F.count("*").alias("n_active"), F.count_if(F.array_contains("weeks", week - 7)).alias("n_continued"))
+    )
+    observed_weeks = counts.select(F.collect_set(week)).scalar()
+    cohorts = accounts.groupBy(cohort).agg(F.count("*").alias("n_players")).withColumn("week", observed_weeks)
+    return (
+        cohorts.withColumn("week", F.explode(week))
+        .where(week >= cohort)
+        .join(counts, ["cohort", "week"], "left")
+        .fillna(0, ["n_active", "n_continued"])
+        .withColumn("retention", F.col("n_active") / F.col("n_players"))
+    )
 
 
 def win_streaks(spark: SparkSession, data_dir: str) -> DataFrame:

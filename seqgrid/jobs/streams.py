@@ -18,6 +18,7 @@ from seqgrid.sources.tables import output_path
 from seqgrid.streaming import games, operators
 
 IDLE_TIME = "30 minutes"
+CLICK_KEY = (*BOARD_KEY, "seq")
 
 
 def stream_first_write_wins(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -90,17 +91,15 @@ def stream_visit_rounds(spark: SparkSession, data_dir: str, output_dir: str | No
 def stream_click_activity(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep hourly counts of clicks, flag clicks and clicks beside the board current for each game."""
     folder = output_path(spark, output_dir, "stream_click_activity")
-    clicks = _without_repeats(read_stream(spark, data_dir, "cell_events", folder), "ts", "button", "r", "c")
-    return games.stream_hourly_activity(clicks, read_boards(spark, data_dir), folder).catch_up()
+    clicks = read_stream(spark, data_dir, "cell_events", folder).drop("player_id")
+    activity = games.stream_hourly_activity(clicks, read_boards(spark, data_dir), folder)
+    return activity.without_repeats(CLICK_KEY, "received_at").catch_up()
 
 
 def stream_idle_sessions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Group each player's clicks into sittings that end after thirty idle minutes."""
     folder = output_path(spark, output_dir, "stream_idle_sessions")
     signed_in = read_stream(spark, data_dir, "cell_events", folder).where(F.col("player_id").isNotNull())
-    clicks = _without_repeats(signed_in, "player_id", "ts")
-    return operators.stream_idle_sessions(clicks, ["player_id"], "ts", IDLE_TIME, folder).catch_up()
-
-
-def _without_repeats(clicks: DataFrame, *columns: str) -> DataFrame:
-    return operators.stream_drop_repeats(clicks.select(*BOARD_KEY, "seq", *columns))
+    clicks = signed_in.select(*CLICK_KEY, "received_at", "player_id", "ts")
+    sittings = operators.stream_idle_sessions(clicks, ["player_id"], "ts", IDLE_TIME, folder)
+    return sittings.without_repeats(CLICK_KEY, "received_at").catch_up()

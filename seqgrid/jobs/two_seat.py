@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from seqgrid.games import mistakes, page_rule, positions, two_seat
+from seqgrid.games import mistakes, page_rule, positions, puzzles, two_seat
 from seqgrid.games.boards import GRAVITY, TICTACTOE, TWO_SEAT_GAMES, label_at
 from seqgrid.sources.boards import read_boards, read_clicks, read_two_seat_games
 from seqgrid.sources.tables import publish, read_table
@@ -65,6 +65,12 @@ def missed_wins(spark: SparkSession, data_dir: str) -> DataFrame:
     return mistakes.find_mistakes(read_two_seat_games(spark, data_dir, TWO_SEAT_GAMES))
 
 
+def forced_win_puzzles(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store the played positions with a forced win in two moves, their solutions and how often one was found."""
+    found = puzzles.forced_wins(read_two_seat_games(spark, data_dir, TWO_SEAT_GAMES))
+    return publish(found, output_dir, "forced_win_puzzles")
+
+
 def overlong_run_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the gravity wins that the page overlooks because the winning move made too long a row."""
     return page_rule.overlooked_wins(read_two_seat_games(spark, data_dir, [GRAVITY]))

@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from seqgrid.games.visits import ROUND_KEY, ROUND_RESULT, VISIT_KEY, play_rounds, round_changes
 from seqgrid.operators.sequences import first_write_wins
-from seqgrid.plans.shapes import spread
+from seqgrid.plans.scratch import materialize
+from seqgrid.plans.shapes import attach, spread
 from seqgrid.sources.commits import CommitLog
 from seqgrid.sources.schemas import SCHEMAS
 from seqgrid.sources.tables import output_path, publish, read_table
@@ -37,15 +39,38 @@ def upload_merge(spark: SparkSession, data_dir: str, output_dir: str | None = No
     Of several uploads of one action the earliest received wins. Each run inserts first the page
     rows and then the uploaded rows that the table lacks, so it can be stopped and repeated freely.
     """
-    target = CommitLog(spark, output_path(spark, output_dir, "page_log"), f"{SCHEMAS['page_actions']}, origin string")
+    schema = f"{SCHEMAS['page_actions']}, origin string"
+    target = CommitLog(spark, output_path(spark, output_dir, "page_log"), schema, "visit_id")
     logged = read_table(spark, data_dir, "page_actions").distinct()
-    usable = _read_uploaded_actions(spark, data_dir).where(F.col("status") == "ok")
-    uploaded = first_write_wins(usable, ACTION_KEY, ["received_at", "upload_id", "pos"])
-    for origin, rows in (("page", logged), ("upload", uploaded)):
+    for origin, rows in (("page", logged), ("upload", _read_first_uploads(spark, data_dir))):
         new = rows.join(target.read(), ACTION_KEY, "left_anti").withColumn("origin", F.lit(origin))
         target.commit(max(target.versions(), default=-1) + 1, new)
     return target.read().select(*ACTION_KEY, "origin", "player_id", "ts", "kind", "tab", "r", "c")
 
 
+def upload_round_changes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Complete visits with their uploads, and report every round that this adds, changes or removes.
+
+    The results of all rounds, changed or not, are stored as ``corrected_round_results``. Only the
+    visits that gain an action are judged a second time, without it.
+    """
+    logged = read_table(spark, data_dir, "page_actions")
+    uploaded = _read_first_uploads(spark, data_dir)
+    added = materialize(uploaded.join(logged.select(*ACTION_KEY).distinct(), ACTION_KEY, "left_anti"))
+    corrected = play_rounds(logged.unionByName(added.select(*logged.columns)))
+    stored = publish(corrected.select(*ROUND_KEY, "opening_seq", *ROUND_RESULT), output_dir, "corrected_round_results")
+
+    completed = added.select(*VISIT_KEY).distinct()
+    before = play_rounds(materialize(attach(logged, completed, VISIT_KEY, "left_semi")))
+    changes = round_changes(before, attach(stored, completed, VISIT_KEY, "left_semi"))
+    return publish(changes, output_dir, "upload_round_changes")
+
+
 def _read_uploaded_actions(spark: SparkSession, data_dir: str) -> DataFrame:
     return parse_uploads(spread(read_table(spark, data_dir, "offline_uploads").distinct(), ["upload_id"]))
+
+
+def _read_first_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each usable action from the earliest upload that holds it."""
+    usable = _read_uploaded_actions(spark, data_dir).where(F.col("status") == "ok")
+    return first_write_wins(usable, ACTION_KEY, ["received_at", "upload_id", "pos"])

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from seqgrid.functions.scalars import holds
 from seqgrid.games import visits
-from seqgrid.games.visits import VISIT_KEY
+from seqgrid.games.visits import ROUND_KEY, ROUND_RESULT, VISIT_KEY
 from seqgrid.operators import sequences, sessions
 from seqgrid.sources.tables import publish, read_table
 
@@ -23,7 +23,18 @@ def visit_rounds(spark: SparkSession, data_dir: str, output_dir: str | None = No
 def visit_round_results(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Judge every round of every visit, and store the results in one folder per game."""
     results = visits.play_rounds(read_table(spark, data_dir, "page_actions"))
-    return publish(results, output_dir, "visit_round_results", ["game"])
+    return publish(results.select(*ROUND_KEY, *ROUND_RESULT), output_dir, "visit_round_results", ["game"])
+
+
+def visit_round_displays(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store the board and the result that the page finally showed in every round of a visit."""
+    displays = visits.round_displays(read_table(spark, data_dir, "page_actions"))
+    return publish(displays, output_dir, "visit_round_displays")
+
+
+def visit_round_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the seconds on the timer and the mines left at the end of every minesweeper round of a visit."""
+    return visits.round_times(read_table(spark, data_dir, "page_actions"))
 
 
 def game_switch_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,7 +42,7 @@ def game_switch_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     results = visits.play_rounds(read_table(spark, data_dir, "page_actions"))
     next_game = F.coalesce("next.game", F.lit("exit")).alias("next_game")
     counts = (
-        sequences.with_successor(results.drop("winner", "steps"), VISIT_KEY, "round_no", "next")
+        sequences.with_successor(results.select(*ROUND_KEY, "game", "outcome"), VISIT_KEY, "round_no", "next")
         .groupBy("game", "outcome", next_game)
         .agg(F.count("*").alias("n_rounds"))
     )

@@ -94,17 +94,19 @@ def bot_chances(paced: DataFrame, players: DataFrame, min_events: int) -> DataFr
     return accounts.select("player_id", "n_events", "reviewed_bot", F.array(*chances)[fold].alias("p_bot"))
 
 
-def rank_suspects(reveals: DataFrame, paced: DataFrame, min_guesses: int) -> DataFrame:
-    """Rank players by how much their guesses look like those of someone who sees the mines.
-
-    ``reveals`` comes from ``classify_reveals``. ``luck_z`` tells how far a player's mine hits fall
-    short of what all players suffer on like guesses: in the same configuration, next to as many
-    hints. ``haste_z`` tells how much less than others the player slows down for a guess. ``score``
-    combines the two on the same standard scale, and ``rank`` counts from the highest score.
+def rank_suspects(reveals: DataFrame, paced: DataFrame) -> DataFrame:
+    """Rank all players who guessed by how much their guesses look like those of someone who sees the mines.
+
+    ``reveals`` comes from ``classify_reveals``, and ``paced`` holds the click behind each of them.
+    ``luck_z`` tells how far a player's mine hits fall short of what all players suffer on like
+    guesses: in the same configuration, with as many real mines, next to as many hints. ``haste_z``
+    tells how much less than others the player slows down for a guess. ``score`` combines the two on
+    the same standard scale, ``rank`` counts from the highest score, and ``n_guesses`` shows how much
+    evidence there is.
     """
     cell = [*BOARD_KEY, "r", "c"]
-    pauses = paced.where(F.col("button") == LEFT).groupBy(*cell).agg(F.min_by("log_gap", "seq").alias("log_gap"))
-    kind = ["config_id", "is_guess", "n_hints"]
+    timed = reveals.withColumn("n_mines", F.size("mines")).join(paced.select(*cell, "log_gap"), cell, "left")
+    kind = ["config_id", "n_mines", "is_guess", "n_hints"]
     sums = {
         "n": F.count("*"),
         "hits": F.count_if("is_hit"),
@@ -112,11 +114,7 @@ def rank_suspects(reveals: DataFrame, paced: DataFrame, min_guesses: int) -> Dat
         "pause": F.sum("log_gap"),
         "pause_squared": F.sum(F.col("log_gap") ** 2),
     }
-    tallies = materialize(
-        reveals.join(pauses, cell, "left").groupBy("player_id", *kind).agg(
-            *(total.alias(name) for name, total in sums.items())
-        )
-    )
+    tallies = materialize(timed.groupBy("player_id", *kind).agg(*(total.alias(name) for name, total in sums.items())))
     usual_pause = F.try_divide(F.sum("pause"), F.sum("n_timed"))
     norms = tallies.groupBy(*kind).agg(
         (F.sum("hits") / F.sum("n")).alias("risk"),
@@ -147,7 +145,7 @@ def rank_suspects(reveals: DataFrame, paced: DataFrame, min_guesses: int) -> Dat
             _z_score(expected_hits - F.sum("hits"), over(is_guess, n * risk * (1 - risk))).alias("luck_z"),
             _z_score(on_sure_moves - on_guesses, guess_variance + sure_variance).alias("haste_z"),
         )
-        .where(F.col("n_guesses") >= min_guesses)
+        .where(F.col("n_guesses") > 0)
         .withColumn("score", (F.col("luck_z") + _TIMING_WEIGHT * F.col("haste_z")) / math.hypot(1, _TIMING_WEIGHT))
     )
     everyone = materialize(scored).withColumns({"_all": F.lit(0), "_innocence": -F.col("score")})

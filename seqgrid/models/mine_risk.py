@@ -12,7 +12,6 @@ from seqgrid.models.logistic import fit_probability
 from seqgrid.plans.scratch import checkpointed, materialize
 from seqgrid.plans.shapes import with_costly_columns
 
-_DEDUCTION_PASSES = 3
 _FEATURES = ("proved_safe", "proved_mine", "highest_share", "lowest_share", "n_open_hints", "density")
 
 
@@ -33,10 +32,9 @@ def edge_risks(clicks: DataFrame, boards: DataFrame, is_training: Column, n_visi
         covered = F.array_except(F.filter(F.array(*spots_around(spot)), lambda other: is_real(other)), "visible")
         return _hint(count_around(spot, F.col("mines")), covered)
 
-    known = with_costly_columns(seen, hints=F.transform("visible", read_hint), proved_mines=empty_array("bigint"))
-    known = with_costly_columns(known, edge=F.array_distinct(F.flatten("hints.cells")))
-    for _ in range(_DEDUCTION_PASSES):
-        known = _deduce(known)
+    known = with_costly_columns(seen, hints=F.transform("visible", read_hint))
+    known = with_costly_columns(known, edge=F.array_distinct(F.flatten("hints.cells")), _deduced=deduce(F.col("hints")))
+    known = known.drop("hints").select("*", "_deduced.*")
 
     examples = materialize(known.select(*BOARD_KEY, "is_training", F.inline(F.transform("edge", _example))))
     patterns = checkpointed(examples.where("is_training").groupBy(*_FEATURES, "is_mine").count())
@@ -44,27 +42,38 @@ def edge_risks(clicks: DataFrame, boards: DataFrame, is_training: Column, n_visi
     return examples.where(~F.col("is_training")).select(*BOARD_KEY, "r", "c", "is_mine", risk.alias("p_mine"))
 
 
-def _hint(lacking: Column, cells: Column) -> Column:
-    """A hint as the number of mines that it still lacks among its undecided cells."""
-    return F.struct(lacking.alias("lacking"), cells.alias("cells"))
+def deduce(hints: Column) -> Column:
+    """From structs of ``lacking`` and ``cells``, the ``hints`` that deduction leaves open and the ``proved_mines``.
 
+    A pass takes the cells that one hint settles, as all safe or as all mines, out of every hint. A
+    pass that changes anything closes a hint, so one pass per hint reaches the fixed point.
+    """
 
-def _deduce(known: DataFrame) -> DataFrame:
-    """Take the cells that one hint settles, as all safe or as all mines, out of every hint."""
+    def knowledge(open_hints: Column, proved_mines: Column) -> Column:
+        return F.struct(open_hints.alias("hints"), proved_mines.alias("proved_mines"))
 
-    def reduced(hint: Column) -> Column:
-        lacking = hint.lacking - F.size(F.array_intersect(hint.cells, "_mines"))
-        return _hint(lacking, F.array_except(hint.cells, F.concat("_safe", "_mines")))
+    def is_settled(hint: Column) -> Column:
+        return (hint.lacking == 0) | (hint.lacking == F.size(hint.cells))
 
-    settled = with_costly_columns(
-        known,
-        _safe=flat_map(F.filter("hints", lambda hint: hint.lacking == 0), lambda hint: hint.cells),
-        _mines=flat_map(F.filter("hints", lambda hint: hint.lacking == F.size(hint.cells)), lambda hint: hint.cells),
-    )
-    updated = with_costly_columns(
-        settled, hints=F.transform("hints", reduced), proved_mines=F.concat("proved_mines", "_mines")
-    )
-    return updated.drop("_safe", "_mines")
+    def without(known: Column, cells: Column, mines: Column) -> Column:
+        def reduced(hint: Column) -> Column:
+            return _hint(hint.lacking - F.size(F.array_intersect(hint.cells, mines)), F.array_except(hint.cells, cells))
+
+        still_open = F.filter(known.hints, lambda hint: ~is_settled(hint))
+        return knowledge(F.transform(still_open, reduced), F.array_union(known.proved_mines, mines))
+
+    def one_pass(known: Column, _: Column) -> Column:
+        settled = F.filter(known.hints, is_settled)
+        mines = flat_map(F.filter(settled, lambda hint: hint.lacking > 0), lambda hint: hint.cells)
+        after = let(F.array(F.flatten(settled.cells), mines), lambda found: without(known, found[0], found[1]))
+        return F.when(F.exists(known.hints, is_settled), after).otherwise(known)
+
+    return F.aggregate(hints, knowledge(hints, empty_array("bigint")), one_pass)
+
+
+def _hint(lacking: Column, cells: Column) -> Column:
+    """A hint as the number of mines that it still lacks among its undecided cells."""
+    return F.struct(lacking.alias("lacking"), cells.alias("cells"))
 
 
 def _example(spot: Column) -> Column:

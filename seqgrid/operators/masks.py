@@ -43,11 +43,15 @@ def overlay_values(df: DataFrame, mask: DataFrame, on: Sequence[str], column: st
     return marked.withColumn(column, F.when(F.col("_is_masked"), value).otherwise(F.col(column))).drop("_is_masked")
 
 
+def verdict(is_marked: Column, is_true: Column) -> Column:
+    """``confirmed`` if both hold, else ``false_mark``, ``missed`` or ``clear``."""
+    return F.when(is_marked & is_true, "confirmed").when(is_marked, "false_mark").when(is_true, "missed").otherwise(CLEAR)
+
+
 def mark_verdicts(marks: DataFrame, truth: DataFrame, on: Sequence[str]) -> DataFrame:
     """One ``verdict`` per key in either table: ``confirmed`` (both), ``false_mark`` or ``missed``."""
     evidence = marks.select(*on, F.lit(True).alias("_is_mark")).union(truth.select(*on, F.lit(False))).dropna()
-    verdict = F.when(F.every("_is_mark"), "false_mark").when(F.some("_is_mark"), "confirmed").otherwise("missed")
-    return evidence.groupBy(*on).agg(verdict.alias("verdict"))
+    return evidence.groupBy(*on).agg(verdict(F.some("_is_mark"), ~F.every("_is_mark")).alias("verdict"))
 
 
 def reconcile_marks(universe: DataFrame, marks: DataFrame, truth: DataFrame, on: Sequence[str]) -> DataFrame:

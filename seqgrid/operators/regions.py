@@ -19,19 +19,19 @@ from pyspark.sql import functions as F
 from seqgrid.functions.scalars import holds
 from seqgrid.operators.graphs import connected_components
 from seqgrid.operators.grids import NEIGHBOR_STEPS
-from seqgrid.plans.scratch import materialize
+from seqgrid.plans.scratch import materialize, scratch_folder
 from seqgrid.plans.shapes import attach, ship_with_tasks, spread
 from seqgrid.plans.slices import slice_rows
-from seqgrid.plans.tiles import TILE, Tiling
+from seqgrid.plans.tiles import HOME_PATCH, PATCH, TILE, Tiling
+from seqgrid.sources.commits import CommitLog
 
 ship_with_tasks(__name__)
 
 # Inside a tile a cell is one number, so that its neighbours lie at fixed differences. The stride
-# exceeds the side of any tile, and is odd so that the numbers spread well in a hash table.
+# exceeds the side of any patch, and is odd so that the numbers spread well in a hash table.
 _ROW_STRIDE = 3**20
 _NEIGHBOR_DIFFERENCES = tuple(dr * _ROW_STRIDE + dc for dr, dc in NEIGHBOR_STEPS)
 _UNREACHED = -1
-_PASSES_BEFORE_WIDENING = 4
 
 
 def label_regions(cells: DataFrame, keys: Sequence[str], label: str, seq: str) -> DataFrame:
@@ -92,12 +92,47 @@ def label_regions(cells: DataFrame, keys: Sequence[str], label: str, seq: str) -
 def distance_to_sources(cells: DataFrame, keys: Sequence[str], is_source: Column) -> DataFrame:
     """Give each cell its ``distance``: the fewest steps over touching cells to a source, null if there is no way.
 
-    Cells must be unique. Tiles exchange the distances of their border cells until none improves,
-    and each pass searches only the tiles next to an improvement. Grids that take many passes, as a
-    long thin path does, start again with the largest tiles that still fit a task.
+    Cells must be unique. Every grid is covered with patches that are as wide as a task allows, so
+    most grids are one patch and are done in one search. The patches of the others offer distances
+    to the cells across their borders. A pass searches only the patches that got a better offer, and
+    stores only the offers that improve in turn.
     """
-    ground = cells.select(*keys, "r", "c", holds(is_source).alias("_is_source")).dropna(subset=["r", "c"])
-    return _distances(ground, keys, Tiling.of(cells.sparkSession))
+    ground = materialize(cells.select(*keys, "r", "c", holds(is_source).alias("is_source")).dropna(subset=["r", "c"]))
+    members = Tiling.of(cells.sparkSession).in_patches(ground, keys, slice_rows(cells.sparkSession))
+    patch, offered = [*keys, PATCH], [*keys, PATCH, "r", "c"]
+    distance, is_margin = F.col("distance"), F.col(HOME_PATCH) != F.col(PATCH)
+    patches = materialize(
+        spread(members, patch)
+        .groupBy(*patch)
+        .agg(
+            F.collect_list(F.struct("r", "c", "is_source", HOME_PATCH)).alias("_cell"),
+            F.some(is_margin).alias("_has_neighbors"),
+        )
+    )
+    walk = F.pandas_udf(_walk_patches, "array<bigint>")
+    walked = walk("_cell.r", "_cell.c", "_cell.is_source", "_start.r", "_start.c", "_start.distance")
+
+    def best_of(offers: DataFrame) -> DataFrame:
+        return offers.groupBy(*offered).agg(F.min(distance).alias("distance"))
+
+    def search(some_patches: DataFrame, offers: DataFrame) -> DataFrame:
+        starts = best_of(offers).groupBy(*patch).agg(F.collect_list(F.struct("r", "c", distance)).alias("_start"))
+        found = attach(some_patches, starts, patch).withColumn("distance", walked)
+        each_cell = found.select(*patch, F.inline(F.arrays_zip("_cell", distance)))
+        return each_cell.select(*patch, "_cell.*", F.nullif(distance, F.lit(_UNREACHED)).alias("distance"))
+
+    schema = members.select(*offered, F.lit(0).cast("long").alias("distance")).schema
+    accepted = CommitLog(cells.sparkSession, scratch_folder(cells.sparkSession, "offers"), schema, keys[0])
+    bordering = materialize(patches.where("_has_neighbors"))
+    active = bordering.where(F.array_contains("_cell.is_source", True))
+    for number in count():
+        known = accepted.read(before=number)
+        across = search(active, known).where(is_margin & distance.isNotNull()).withColumn(PATCH, F.col(HOME_PATCH))
+        compared = attach(best_of(across), best_of(known).withColumnRenamed("distance", "_known"), offered)
+        improved = accepted.commit(number, compared.where(~holds(F.col("_known") <= distance)))
+        if improved.isEmpty():
+            return search(patches, known).where(~is_margin).select(*keys, "r", "c", distance)
+        active = attach(bordering, improved.select(*patch).distinct(), patch, "left_semi")
 
 
 def component_numbers(cell_numbers: Column, row_stride: Column) -> Column:
@@ -105,52 +140,6 @@ def component_numbers(cell_numbers: Column, row_stride: Column) -> Column:
     return F.pandas_udf(_flood_areas, "array<int>")(cell_numbers, row_stride)
 
 
-def _distances(ground: DataFrame, keys: Sequence[str], tiling: Tiling) -> DataFrame:
-    tile, cell = [*keys, *TILE], [*keys, "r", "c"]
-    r, c, distance = F.col("r"), F.col("c"), F.col("distance")
-    number, on_border = _number_in_tile(tiling).alias("number"), tiling.on_border(r, c)
-    tiles = materialize(
-        spread(tiling.assign(ground, margin=1), tile)
-        .groupBy(*tile)
-        .agg(
-            F.collect_list(F.struct(r, c, number)).alias("_cell"),
-            F.collect_list(F.when(F.col("_is_source"), number)).alias("_sources"),
-            F.some(on_border).alias("_has_border"),
-        )
-    )
-    starts = F.collect_list(F.struct(number, distance)).alias("_start")
-    walked = F.pandas_udf(_walk_tiles, "array<bigint>")("_cell.number", "_sources", "_start.number", "_start.distance")
-
-    def search(some_tiles: DataFrame, border: DataFrame) -> DataFrame:
-        seeded = attach(some_tiles, tiling.assign(border, margin=1).groupBy(*tile).agg(starts), tile)
-        found = seeded.withColumn("distance", walked).select(*tile, F.inline(F.arrays_zip("_cell", distance)))
-        return found.select(*tile, "_cell.*", F.nullif(distance, F.lit(_UNREACHED)).alias("distance"))
-
-    def finish(some_tiles: DataFrame, border: DataFrame) -> DataFrame:
-        return search(some_tiles, border).where(tiling.holds_cell(r, c)).select(*cell, distance)
-
-    border = ground.select(*cell, F.lit(0).cast("long").alias("distance")).limit(0)
-    active = tiles.where(F.col("_has_border") & (F.size("_sources") > 0))
-    for n_passes in count(1):
-        offers = search(active, border).where(on_border & distance.isNotNull()).select(*cell, distance)
-        merged = materialize(
-            offers.unionByName(border.withColumn("_known", distance), allowMissingColumns=True)
-            .groupBy(*cell)
-            .agg(F.min(distance).alias("distance"), F.min("_known").alias("_known"))
-        )
-        border, improved = merged.drop("_known"), merged.where(~distance.eqNullSafe(F.col("_known")))
-        if improved.isEmpty():
-            return finish(tiles, border)
-        if n_passes % _PASSES_BEFORE_WIDENING == 0:
-            slow_grids = improved.select(*keys).distinct()
-            slow_ground = attach(ground, slow_grids, keys, "left_semi")
-            wider = tiling.widest_for(slow_ground, keys, slice_rows(ground.sparkSession))
-            if wider != tiling:
-                settled = finish(attach(tiles, slow_grids, keys, "left_anti"), border)
-                return settled.union(_distances(slow_ground, keys, wider))
-        active = attach(tiles.where("_has_border"), tiling.assign(improved, margin=1).select(*tile), tile, "left_semi")
-
-
 def _number_in_tile(tiling: Tiling) -> Column:
     tile_r, tile_c = (F.col(name) * tiling.side for name in TILE)
     return (F.col("r") - tile_r).cast("long") * _ROW_STRIDE + (F.col("c") - tile_c)
@@ -174,23 +163,28 @@ def _flood(cells: list[int], row_stride: int) -> list[int]:
     return [region_of[cell] for cell in cells]
 
 
-def _walk_tiles(cells: pd.Series, sources: pd.Series, starts: pd.Series, start_distances: pd.Series) -> pd.Series:
-    return pd.Series(list(map(_walk, cells, sources, starts, start_distances)), dtype=object)
+def _walk_patches(
+    r: pd.Series, c: pd.Series, is_source: pd.Series, start_r: pd.Series, start_c: pd.Series, start_distances: pd.Series
+) -> pd.Series:
+    return pd.Series(list(map(_walk, r, c, is_source, zip(start_r, start_c, start_distances))), dtype=object)
+
+
+def _walk(r: np.ndarray, c: np.ndarray, is_source: np.ndarray, starts: tuple[np.ndarray | None, ...]) -> list[int]:
+    """Shortest distances inside one patch, from its sources and from the cells that were offered a distance."""
 
+    def numbers(rows: np.ndarray, columns: np.ndarray) -> list[int]:
+        return ((rows - r.min()).astype(np.int64) * _ROW_STRIDE + (columns - c.min())).tolist()
 
-def _walk(
-    cells: np.ndarray, sources: np.ndarray, starts: np.ndarray | None, start_distances: np.ndarray | None
-) -> list[int]:
-    """Shortest distances inside one tile, from its sources and from cells whose distance is already known."""
-    queue = [(0, source) for source in sources.tolist()]
-    if starts is not None:
-        queue += zip(start_distances.tolist(), starts.tolist())
+    cells, (start_r, start_c, start_distances) = numbers(r, c), starts
+    queue = [(0, source) for source in numbers(r[is_source], c[is_source])]
+    if start_distances is not None:
+        queue += zip(start_distances.tolist(), numbers(start_r, start_c))
     heapq.heapify(queue)
-    unqueued, distances = set(cells.tolist()), {}
+    unqueued, distances = set(cells), {}
     while queue:
         distance, cell = heapq.heappop(queue)
         distances.setdefault(cell, distance)
         for neighbor in unqueued.intersection([cell + difference for difference in _NEIGHBOR_DIFFERENCES]):
             unqueued.remove(neighbor)
             heapq.heappush(queue, (distance + 1, neighbor))
-    return [distances.get(cell, _UNREACHED) for cell in cells.tolist()]
+    return [distances.get(cell, _UNREACHED) for cell in cells]

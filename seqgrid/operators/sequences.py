@@ -5,14 +5,15 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from seqgrid.functions.scalars import holds
 from seqgrid.operators.arguments import require_at_least
 from seqgrid.plans.running import count_so_far, in_order, latest
+from seqgrid.plans.scratch import materialize
 from seqgrid.plans.shapes import attach
-from seqgrid.plans.slices import Cuts, Names, as_names
+from seqgrid.plans.slices import Cuts, Names, as_names, find_cuts
 
 
 def drop_repeats(df: DataFrame, keys: Sequence[str], seq: Names, *, cuts: Cuts | None = None) -> DataFrame:
@@ -26,14 +27,14 @@ def drop_repeats(df: DataFrame, keys: Sequence[str], seq: Names, *, cuts: Cuts |
 
 def first_write_wins(df: DataFrame, keys: Sequence[str], seq: Names) -> DataFrame:
     """Keep the earliest whole row of each key. It also works on a stream in update mode."""
-    position = _position(seq)
+    position = position_of(seq)
     earliest = (F.min_by(name, position).alias(name) for name in df.columns if name not in keys)
     return df.groupBy(*keys).agg(*earliest).select(*df.columns)
 
 
 def until_terminal(df: DataFrame, keys: Sequence[str], seq: Names, is_terminal: Column) -> DataFrame:
     """Keep each key's rows up to and including its first terminal row, or all of them if it has none."""
-    position = _position(seq)
+    position = position_of(seq)
     ends = df.where(is_terminal).groupBy(*keys).agg(F.min(position).alias("_end"))
     return attach(df, ends, keys).where(F.col("_end").isNull() | (position <= F.col("_end"))).drop("_end")
 
@@ -54,14 +55,15 @@ def ordered_funnel(df: DataFrame, keys: Sequence[str], seq: str, stages: Mapping
     """
     if not stages:
         raise ValueError("a funnel needs at least one stage")
-    names = list(stages)
-    reached = [df.groupBy(*keys).agg(F.min(F.when(stages[names[0]], F.col(seq))).alias(names[0]))]
-    for before, name in zip(names, names[1:]):
-        attempts = attach(df.where(stages[name]).select(*keys, seq), reached[-1], keys, "inner")
-        reached.append(attempts.where(F.col(seq) > F.col(before)).groupBy(*keys).agg(F.min(seq).alias(name)))
-    stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), reached)
-    depth = F.count(F.coalesce(*names)).alias("depth")
-    return stacked.groupBy(*keys).agg(depth, *(F.min(name).alias(name) for name in names))
+    cuts = find_cuts(df, keys, seq)
+    dated, is_in_turn = cuts.short_rows(df), F.lit(True)
+    for number, is_stage in enumerate(stages.values()):
+        earliest = F.min(F.when(is_stage & is_in_turn, F.col(seq))).over(Window.partitionBy(*keys))
+        dated, is_in_turn = dated.withColumn(f"_stage_{number}", earliest), F.col(seq) > F.col(f"_stage_{number}")
+    reached = dated.groupBy(*keys).agg(*(F.min(f"_stage_{number}").alias(name) for number, name in enumerate(stages)))
+    if cuts.needed:
+        reached = reached.unionByName(_funnel_by_joins(cuts.long_rows(df), keys, seq, stages))
+    return reached.select(*keys, sum(F.col(name).isNotNull().cast("long") for name in stages).alias("depth"), *stages)
 
 
 def exclude_blocked(
@@ -115,6 +117,21 @@ def tally_distinct(df: DataFrame, by: Sequence[str | Column], seq: str) -> DataF
     return words.agg(F.bit_count(F.bit_or(bit)).cast("long").alias("n")).drop("_word")
 
 
-def _position(seq: Names) -> Column:
+def position_of(seq: Names) -> Column:
+    """One value that orders rows as the ``seq`` columns do."""
     names = as_names(seq)
     return F.col(names[0]) if len(names) == 1 else F.struct(*names)
+
+
+def _funnel_by_joins(df: DataFrame, keys: Sequence[str], seq: str, stages: Mapping[str, Column]) -> DataFrame:
+    """The funnel of long keys: each stage is an aggregation, so no key is gathered in one task."""
+    names = list(stages)
+    attempts = materialize(df.select(*keys, seq, F.array(*stages.values()).alias("_is_stage")))
+    is_stage = F.col("_is_stage")
+    reached = [attempts.groupBy(*keys).agg(F.min(F.when(is_stage[0], F.col(seq))).alias(names[0]))]
+    for number in range(1, len(names)):
+        tried = attach(attempts.where(is_stage[number]), reached[-1], keys, "inner")
+        in_turn = tried.where(F.col(seq) > F.col(names[number - 1]))
+        reached.append(in_turn.groupBy(*keys).agg(F.min(seq).alias(names[number])))
+    stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), reached)
+    return stacked.groupBy(*keys).agg(*(F.min(name).alias(name) for name in names))

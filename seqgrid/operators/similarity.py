@@ -10,19 +10,23 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from seqgrid.operators.arguments import require_at_least
 from seqgrid.plans.scratch import materialize
 from seqgrid.plans.shapes import attach, ship_with_tasks, spread
 
 ship_with_tasks(__name__)
 
-# Bands are made long enough that a set meets about one unrelated set, of this similarity, in each.
-_UNRELATED_SIMILARITY = 0.3
-_MIN_BAND_LENGTH = 4
 _SETS_PER_BLOCK = 1_000
 
 
 def similar_sets(
-    df: DataFrame, keys: Sequence[str], set_id: str, items: str, threshold: float, miss_rate: float = 0.005
+    df: DataFrame,
+    keys: Sequence[str],
+    set_id: str,
+    items: str,
+    threshold: float,
+    miss_rate: float = 0.005,
+    band_length: int = 8,
 ) -> DataFrame:
     """Find the pairs of sets with equal keys whose Jaccard similarity is at least ``threshold``.
 
@@ -30,13 +34,16 @@ def similar_sets(
     the keys, ``id_a`` below ``id_b``, and the exact ``similarity``. Candidates come from MinHash
     bands, so a pair right at the threshold is missed with chance ``miss_rate`` and a closer pair
     far less often. No pair below the threshold is reported.
+
+    Whether a pair is found depends on its two sets and the arguments alone. ``band_length`` is the
+    number of hashes in a band: longer bands bring fewer unrelated sets together, but more are needed.
     """
+    require_at_least(1, band_length=band_length)
     if not 0 < threshold < 1 or not 0 < miss_rate < 1:
         raise ValueError(f"threshold and miss_rate must lie between 0 and 1, got {threshold} and {miss_rate}")
     sets = materialize(
         df.where(F.size(items) > 0).select(*keys, F.col(set_id).alias("id"), F.col(items).alias("items"))
     )
-    band_length = max(_MIN_BAND_LENGTH, math.ceil(math.log(sets.count() + 1, 1 / _UNRELATED_SIMILARITY)))
     n_bands = math.ceil(math.log(miss_rate) / math.log1p(-(threshold**band_length)))
 
     pairs = _candidate_pairs(_bucket_members(sets, keys, n_bands, band_length), threshold)
@@ -75,7 +82,7 @@ def _candidate_pairs(members: DataFrame, threshold: float) -> DataFrame:
     """
     n_blocks = F.ceil(F.col("count") / _SETS_PER_BLOCK).alias("n_blocks")
     shared = members.groupBy("bucket").count().where(F.col("count") > 1).select("bucket", n_blocks)
-    members = attach(members, shared, ["bucket"], "inner")
+    members = materialize(attach(members, shared, ["bucket"], "inner"))
     a = spread(members.withColumn("block", F.pmod(F.xxhash64("id"), "n_blocks")), ["bucket", "block"]).alias("a")
     b = members.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1))).alias("b")
 

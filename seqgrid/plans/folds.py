@@ -56,25 +56,47 @@ def final_states(events: DataFrame, groups: DataFrame, keys: Sequence[str], fold
     if long is None:
         return _fold_at_once(events, groups, keys, fold)
 
-    states = _fold_at_once(short, groups.where(~cuts.is_long), keys, fold)
-    begun = _fold_at_once(long.where(F.col(SLICE) == 0).drop(SLICE), groups.where(cuts.is_long), keys, fold)
+    states = _fold_at_once(short, cuts.short_rows(groups), keys, fold)
+    begun = _fold_at_once(long.where(F.col(SLICE) == 0).drop(SLICE), cuts.long_rows(groups), keys, fold)
     begun = materialize(begun.withColumn("_is_final", fold.is_final(F.col("state"))))
     states = states.unionByName(begun.where("_is_final").drop("_is_final"))
     unsettled = begun.where(~F.col("_is_final")).drop("_is_final")
     if unsettled.isEmpty():
         return states
 
-    rest = attach(long.where(F.col(SLICE) > 0), F.broadcast(unsettled.select(*keys)), keys, "left_semi")
+    rest = attach(long.where(F.col(SLICE) > 0), unsettled.select(*keys), keys, "left_semi")
     relayed = _relay(_pack(rest, [*keys, SLICE]), unsettled, keys, fold)
     last = relayed.groupBy(*keys).agg(F.max_by("state", SLICE).alias("_last"))
     ended = attach(unsettled, last, keys).withColumn("state", F.coalesce("_last", "state"))
     return states.unionByName(ended.drop("_last"))
 
 
+def summarized_states(
+    rows: DataFrame,
+    keys: Sequence[str],
+    event: Column,
+    summarize: Callable[[DataFrame, Sequence[Column]], DataFrame],
+    fold: Fold,
+    cuts: Cuts,
+) -> DataFrame:
+    """Like ``final_states``, where a group's own columns come from the same rows as its events.
+
+    ``event`` is a struct, or null on a row that is no event. ``summarize`` aggregates rows to one
+    per key and includes the aggregates that it is given. Short groups are then read only once.
+    """
+    packed = summarize(cuts.short_rows(rows), [F.sort_array(F.collect_set(event)).alias("events")])
+    states = with_costly_columns(packed, state=fold.from_start).drop("events")
+    if not cuts.needed:
+        return states
+    long = cuts.long_rows(rows)
+    events = long.select(*keys, event.alias("_event")).dropna(subset="_event").select(*keys, "_event.*")
+    return states.unionByName(final_states(events, materialize(summarize(long, [])), keys, fold, cuts))
+
+
 def entry_states(events: DataFrame, groups: DataFrame, keys: Sequence[str], fold: Fold, cuts: Cuts) -> DataFrame:
     """One row per slice, with the group's columns, the slice's ``events`` and the ``state`` before them.
 
-    From these rows every slice can give per-event output on its own. The fold must have no final states.
+    From these rows every slice can give per-event output on its own. A final state must not change at all.
     """
     short, long = _split(events, keys, cuts)
     starts = groups.withColumn("state", fold.initial)
@@ -82,9 +104,11 @@ def entry_states(events: DataFrame, groups: DataFrame, keys: Sequence[str], fold
     if long is None:
         return whole
 
-    starts, slices = materialize(starts.where(cuts.is_long)), materialize(_pack(long, [*keys, SLICE]))
-    before = F.lag("state").over(Window.partitionBy(*keys).orderBy(SLICE))
-    entries = _relay(slices, starts, keys, fold).select(*keys, SLICE, before.alias("_entry"))
+    starts, slices = materialize(cuts.long_rows(starts)), materialize(_pack(long, [*keys, SLICE]))
+    # The relay stops at a final state, with which all later slices then begin.
+    exits = attach(slices.select(*keys, SLICE), _relay(slices, starts, keys, fold), [*keys, SLICE])
+    earlier = Window.partitionBy(*keys).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
+    entries = exits.select(*keys, SLICE, F.last("state", ignorenulls=True).over(earlier).alias("_entry"))
     entries = attach(entries, starts, keys).withColumn("state", F.coalesce("_entry", "state")).drop("_entry")
     entered = spread(attach(slices, entries, [*keys, SLICE], "inner"), [*keys, SLICE])
     return whole.unionByName(entered.drop(SLICE))

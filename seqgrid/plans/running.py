@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from seqgrid.functions.scalars import holds
-from seqgrid.plans.scratch import checkpointed
+from seqgrid.plans.scratch import materialize
 from seqgrid.plans.shapes import attach
 from seqgrid.plans.slices import SLICE, Cuts, Names, as_names, find_cuts
 
@@ -109,8 +109,7 @@ class Sequences:
             summary.append(running.over_slice(running.value, position).alias(inflow))
             carried[inflow] = replace(running, value=F.col(inflow), includes_row=False).over(self._keys, [SLICE])
             merged[name] = running.merge(running.over(partition, self._order), F.col(inflow))
-        # One row per slice is broadcast, and MAX_CUTS bounds the number of slices.
-        inflows = F.broadcast(checkpointed(self._long.groupBy(*partition).agg(*summary).withColumns(carried)))
+        inflows = materialize(self._long.groupBy(*partition).agg(*summary).withColumns(carried))
         return attach(self._long, inflows, partition).withColumns(merged).drop(*carried)
 
 

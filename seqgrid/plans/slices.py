@@ -1,31 +1,27 @@
 """Cutting very long ordered groups into slices that separate tasks can work on.
 
-A window or a collected list puts a whole group into one task. ``find_cuts`` counts the groups
-first. Short groups keep their plain plan with one shuffle; long groups are cut at sampled positions
-of their order. Cuts only decide which task handles a row: any choice of them gives the same result.
+A window or a collected list puts a whole group into one task. ``find_cuts`` looks for long groups
+in a sample first. Short groups keep their plain plan with one shuffle; long groups are cut at sampled
+positions of their order. Cuts only decide which task handles a row: any choice gives the same result.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from seqgrid.plans.scratch import checkpointed
-from seqgrid.plans.shapes import with_costly_columns
+from seqgrid.plans.scratch import materialize
 
 SLICE = "_slice"
 SLICE_ROWS_SETTING = "spark.seqgrid.sliceRows"
 DEFAULT_SLICE_ROWS = 100_000
 
-# These bound what is broadcast to tens of megabytes. Beyond them only the longest groups are cut,
-# and slices grow.
-MAX_LONG_GROUPS = 100_000
-MAX_CUTS = 1_000_000
-_SAMPLES_PER_SLICE = 8
+# Up to this many cuts, some tens of megabytes, are broadcast. More are joined through a shuffle.
+MAX_BROADCAST_CUTS = 1_000_000
+_SAMPLES_PER_SLICE = 16
 
 Names = str | Sequence[str]
 
@@ -45,15 +41,15 @@ class Cuts:
     """Which groups of a table are long, and where they are cut.
 
     Cuts found on one table also serve every table whose rows are a subset of it. Operators accept
-    them as an argument, so that the count can run on a raw log instead of a costly derived table.
+    them as an argument, so that the search can run on a raw log instead of a costly derived table.
 
-    Groups are known by a hash of their keys; a short group that shares it is merely cut as well.
-    ``has_floods`` tells that the copies of some single row would fill a slice.
+    ``points`` has a row for every long group. Groups are known by a hash of their keys; a short group
+    that shares it is merely cut as well. ``has_floods`` tells that the copies of some single row would
+    fill a slice.
     """
 
     keys: Sequence[str] = ()
     order: Sequence[str] = ()
-    long_groups: Sequence[int] = ()
     points: DataFrame | None = None
     search_depth: int = 0
     has_floods: bool = False
@@ -61,67 +57,66 @@ class Cuts:
     @property
     def needed(self) -> bool:
         """Whether any group is long."""
-        return bool(self.long_groups)
-
-    @property
-    def is_long(self) -> Column:
-        """Whether a row belongs to a long group. As a plain filter it moves below joins, down to the scan."""
-        keys = ", ".join(f"`{key}`" for key in self.keys)
-        return F.expr(f"xxhash64({keys}) IN ({', '.join(map(str, self.long_groups))})")
+        return self.points is not None
 
     def require(self, keys: Names, order: Names) -> None:
         """Raise ``ValueError`` if these cuts were found for other keys or another order."""
         if self.needed and (self.keys, self.order) != (as_names(keys), as_names(order)):
             raise ValueError(f"the cuts are for {self.keys} ordered by {self.order}, not {keys} ordered by {order}")
 
+    def short_rows(self, df: DataFrame) -> DataFrame:
+        """The rows of the short groups, from any table that has the keys."""
+        return self._join_points(df, "left_anti") if self.needed else df
+
+    def long_rows(self, df: DataFrame) -> DataFrame:
+        """The rows of the long groups, from any table that has the keys."""
+        return self._join_points(df, "left_semi") if self.needed else df.limit(0)
+
     def split(self, df: DataFrame) -> tuple[DataFrame, DataFrame | None]:
         """The rows of the short groups, and those of the long groups if there are any.
 
-        The latter get the column ``SLICE``, a number that rises from 0 along the order of their group.
+        The latter get the column ``SLICE``, a number that rises from 0 along the order of their
+        group. They are stored, because every plan for slices reads them several times.
         """
         if not self.needed:
             return df, None
-        is_own_group = F.xxhash64(*self.keys) == F.col("_group")
-        long = df.where(self.is_long).join(F.broadcast(self.points), is_own_group, "left").withColumn(SLICE, F.lit(0))
+        long = self._join_points(df, "inner").withColumn(SLICE, F.lit(0))
         # A binary search as a chain of projections stays in generated code and never copies the array.
         for bit in reversed(range(self.search_depth)):
             is_past = F.get("_points", F.col(SLICE) + ((1 << bit) - 1)) <= F.struct(*self.order)
             long = long.withColumn(SLICE, F.col(SLICE) + F.when(is_past, 1 << bit).otherwise(0))
-        # The keys are issued anew, or Spark would take an earlier shuffle by key for one by slice.
-        reissued = {name: F.col(name) for name in (*self.keys, SLICE)}
-        return df.where(~self.is_long), with_costly_columns(long.drop("_group", "_points"), **reissued)
+        return self.short_rows(df), materialize(long.drop("_group", "_points"))
+
+    def _join_points(self, df: DataFrame, how: str) -> DataFrame:
+        return df.join(self.points, F.xxhash64(*self.keys) == F.col("_group"), how)
 
 
 NO_CUTS = Cuts()
 
 
 def find_cuts(df: DataFrame, keys: Names, order: Names) -> Cuts:
-    """Count the groups of ``df`` and choose cuts for the long ones. This runs a Spark job."""
+    """Find the long groups of ``df``, however many there are, and choose their cuts. This runs a Spark job."""
     keys, order = as_names(keys), as_names(order)
     if not keys or not order:
         raise ValueError("at least one key column and one order column are needed")
     limit = slice_rows(df.sparkSession)
-    group = F.xxhash64(*keys).alias("_group")
-    longest = df.groupBy(group).count().where(F.col("count") > limit).orderBy(F.desc("count"))
-    sizes = dict(longest.limit(MAX_LONG_GROUPS).collect())
-    if not sizes:
+    per_slice = min(limit, _SAMPLES_PER_SLICE)
+    rate = per_slice / limit
+    sample = df.sample(rate, seed=0).select(F.xxhash64(*keys).alias("_group"), F.struct(*order).alias("_point"))
+    if sample.groupBy("_group").count().where(F.col("count") > per_slice).isEmpty():
         return NO_CUTS
 
-    cuts = Cuts(keys, order, sorted(sizes))
-    target = max(limit, math.ceil(2 * sum(sizes.values()) / MAX_CUTS))
-    points = checkpointed(
-        df.where(cuts.is_long)
-        .select(group, F.struct(*order).alias("_point"))
-        .sample(min(1.0, _SAMPLES_PER_SLICE / target), seed=0)
-        .withColumn("_rank", F.row_number().over(Window.partitionBy("_group").orderBy("_point")))
-        .where(F.col("_rank") % _SAMPLES_PER_SLICE == 0)
-        .limit(MAX_CUTS)
+    group = Window.partitionBy("_group")
+    n_drawn, rank = F.count("*").over(group), F.row_number().over(group.orderBy("_point"))
+    # Slices of at least the root of a group's size keep the list of its cuts no longer than a slice.
+    stride = F.greatest(F.lit(per_slice), F.ceil(F.sqrt(n_drawn * rate)))
+    points = materialize(
+        sample.withColumn("_is_cut", (n_drawn > per_slice) & (rank % stride == 0))
+        .where("_is_cut")
         .groupBy("_group")
-        .agg(F.sort_array(F.collect_set("_point")).alias("_points"), F.count("*").alias("_drawn"))
-    )
-    return replace(
-        cuts,
-        points=points.drop("_drawn"),
-        search_depth=(2 * max(sizes.values()) // target).bit_length(),
-        has_floods=not points.where(F.size("_points") < F.col("_drawn")).isEmpty(),
+        .agg(F.sort_array(F.collect_set("_point")).alias("_points"), F.count("*").alias("_n_cuts"))
     )
+    n_points = F.size("_points")
+    total, most, has_floods = points.agg(F.sum(n_points), F.max(n_points), F.some(n_points < F.col("_n_cuts"))).first()
+    points = points.drop("_n_cuts").hint("broadcast" if total <= MAX_BROADCAST_CUTS else "merge")
+    return Cuts(keys, order, points, most.bit_length(), has_floods)

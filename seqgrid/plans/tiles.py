@@ -12,10 +12,16 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from seqgrid.plans.scratch import materialize
+from seqgrid.plans.shapes import attach
+
 TILE = ("_tile_r", "_tile_c")
+PATCH, HOME_PATCH = "_patch", "_home_patch"
 TILE_SIDE_SETTING = "spark.seqgrid.tileSide"
 DEFAULT_TILE_SIDE = 256
 _SIDES = tuple(1 << bits for bits in range(1, 31))
+# Alternating bits put the origin a third of the way into its square on every level.
+_QUADTREE_SHIFT = 0x55555555
 
 
 @dataclass(frozen=True)
@@ -52,19 +58,23 @@ class Tiling:
             cells = cells.withColumn(name, F.explode(F.sequence(first, last)) if margin else first)
         return cells
 
-    def widest_for(self, cells: DataFrame, keys: Sequence[str], max_cells: int) -> Tiling:
-        """The widest tiling in which no tile holds much more than ``max_cells``, or this one if there is none.
+    def in_patches(self, cells: DataFrame, keys: Sequence[str], max_cells: int) -> DataFrame:
+        """Copy each cell to its own ``PATCH`` and to every other that it touches, with its own as ``HOME_PATCH``.
 
-        The count of each present tile goes to the wider tile around its centre.
+        A patch is the largest square of a quadtree over the tiles that holds at most ``max_cells``,
+        or else a single tile. Thin parts of a grid thus get wide patches and dense parts narrow ones.
         """
-        side = F.col("_side")
-        wider_tile = (F.floor(F.col(name) * self.side / side + 0.5) for name in TILE)
-        counts = self.assign(cells).groupBy(*keys, *TILE).count().withColumn("_side", F.explode(F.lit(list(_SIDES))))
-        fullest = (
-            counts.where(side > self.side)
-            .groupBy(*keys, side, *wider_tile)
-            .agg(F.sum("count").alias("count"))
-            .groupBy(side)
-            .agg(F.max("count").alias("count"))
-        )
-        return Tiling(fullest.where(F.col("count") <= max_cells).agg(F.max(side)).first()[0] or self.side)
+        tile, level = [*keys, *TILE], F.col("_level")
+        corner = (F.call_function("shiftright", F.col(name) + _QUADTREE_SHIFT, level).alias(name) for name in TILE)
+        levels = F.sequence(F.lit(0), F.lit((_SIDES[-1] // self.side).bit_length() - 1))
+        counts = materialize(self.assign(cells).groupBy(*tile).count())
+        squares = counts.withColumn("_level", F.explode(levels)).withColumn(PATCH, F.struct(level, *corner))
+        fitting = squares.groupBy(*keys, PATCH).agg(F.sum("count").alias("count"))
+        fitting = fitting.where((F.col("count") <= max_cells) | (F.col(PATCH)["_level"] == 0))
+        homes = attach(squares, fitting, [*keys, PATCH], "left_semi").groupBy(*tile).agg(F.max(PATCH).alias(PATCH))
+        homes = materialize(homes)
+
+        housed = attach(self.assign(cells), homes.withColumnRenamed(PATCH, HOME_PATCH), tile, "inner").drop(*TILE)
+        near_border = self.assign(housed.where(self.on_border(F.col("r"), F.col("c"))), margin=1)
+        guests = attach(near_border, homes, tile, "inner").where(F.col(PATCH) != F.col(HOME_PATCH))
+        return housed.withColumn(PATCH, F.col(HOME_PATCH)).unionByName(guests.drop(*TILE).distinct())

@@ -3,109 +3,158 @@
 A commit is the folder ``version=N`` and counts only once its write has finished. A job computes
 commit N from its input and the commits before N. Running it again therefore writes the same rows to
 the same folder, and nothing is lost or doubled.
+
+Files are sorted by key, so a read of a few keys skips most of them. Every eight commits are merged
+into one sorted run, every eight runs into a longer one, and so on. The number of places that a read
+opens thus grows only with the logarithm of the number of commits.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
-from seqgrid.plans.shapes import attach
+from seqgrid.plans.ranges import Wanted, sorted_writer
 from seqgrid.sources.files import is_complete, list_folder, set_aside
 
 VERSION = "version"
-_SNAPSHOT = "_snapshots"
+COMMITS_PER_MERGE = 8
 _RETRACTED = "is_retracted"
-COMMITS_PER_SNAPSHOT = 32
 
 
 class CommitLog:
-    """A table to which rows are only ever added."""
-
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | str) -> None:
-        self.spark, self.path = spark, path
+    """A table to which one writer only ever adds rows. ``condense`` may shorten the rows of merged commits."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType | str,
+        key: str,
+        condense: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ) -> None:
+        self.spark, self.path, self._key, self._condense = spark, path, key, condense
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-
-    def versions(self) -> list[int]:
-        """The numbers of the finished commits, oldest first."""
-        names = (entry.name for entry in list_folder(self.spark, self.path))
-        numbers = sorted(int(name.removeprefix(f"{VERSION}=")) for name in names if name.startswith(f"{VERSION}="))
-        # Commits are written in order, so only the newest can be unfinished.
-        while numbers and not is_complete(self.spark, self._folder(numbers[-1])):
-            numbers.pop()
-        return numbers
-
-    def commit(self, version: int, rows: DataFrame) -> None:
-        """Write one commit, in place of an earlier attempt at it."""
-        set_aside(self.spark, self._folder(version))
-        writer = rows.select(*self.schema.names).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.parquet(self._folder(version))
-
-    def read(self, versions: Sequence[int] | None = None) -> DataFrame:
-        """The rows of the given commits, or of all finished ones, each with its ``version``."""
-        versions = self.versions() if versions is None else versions
-        schema = StructType([*self.schema, StructField(VERSION, LongType())])
-        if not versions:
-            return self.spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema)).limit(0)
-        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*map(self._folder, versions))
-
-    def _folder(self, version: int) -> str:
+        self._versioned = StructType([*self.schema, StructField(VERSION, LongType())])
+        self._known: list[int] | None = None
+
+    def versions(self, before: int | None = None) -> list[int]:
+        """The numbers of the finished commits, oldest first. With ``before``, the folder is listed only once."""
+        if before is None or self._known is None:
+            self._known = self._begun()
+            # Commits are written in order, so only the newest can be unfinished.
+            while self._known and not is_complete(self.spark, self.folder(self._known[-1])):
+                self._known.pop()
+        return [version for version in self._known if before is None or version < before]
+
+    def folder(self, version: int) -> str:
+        """Where a commit lies."""
         return f"{self.path}/{VERSION}={version}"
 
+    def commit(self, version: int, rows: DataFrame) -> DataFrame:
+        """Write one commit, in place of an earlier attempt at it, and return its stored rows."""
+        earlier = self.versions(before=version)
+        self._merge_runs(earlier)
+        self._write(rows.select(*self.schema.names), self.folder(version))
+        self._known = [*earlier, version]
+        return self._read_parts([version], []).drop(VERSION)
+
+    def roll_back(self, first: int) -> None:
+        """Set aside the commit ``first`` and all later ones."""
+        for version in reversed(self._begun()):
+            if version >= first:
+                set_aside(self.spark, self.folder(version))
+        self._known = None
+
+    def read(self, before: int | None = None, only: Wanted | None = None) -> DataFrame:
+        """The rows of all finished commits, or of those before one, each with its ``version``."""
+        versions = self.versions(before)
+        rows = self._read_last(versions)
+        return only.pick_from(rows) if only and versions else rows
+
+    def _begun(self) -> list[int]:
+        numbers = (entry.name.partition(f"{VERSION}=")[2] for entry in list_folder(self.spark, self.path))
+        return sorted(map(int, filter(None, numbers)))
+
+    def _read_last(self, versions: Sequence[int], count: int | None = None) -> DataFrame:
+        """The last ``count`` of these commits, or all of them, from the longest merged runs that there are."""
+        singles, runs, end = [], [], len(versions)
+        while end > (0 if count is None else len(versions) - count):
+            merged = (length for length in reversed(_run_lengths(end)) if self._has_run(versions[end - 1], length))
+            length = next(merged, 1)
+            if length == 1:
+                singles.append(versions[end - 1])
+            else:
+                runs.append(self._run_folder(versions[end - 1], length))
+            end -= length
+        return self._read_parts(singles, runs)
+
+    def _read_parts(self, singles: Sequence[int], runs: Sequence[str]) -> DataFrame:
+        if singles:
+            reader = self.spark.read.schema(self._versioned).option("basePath", self.path)
+            rows = reader.parquet(*map(self.folder, singles))
+        else:
+            nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in self._versioned)
+            rows = self.spark.range(0).select(*nulls).limit(0)
+        return rows.union(self.spark.read.schema(self._versioned).parquet(*runs)) if runs else rows
+
+    def _merge_runs(self, versions: Sequence[int]) -> None:
+        for length in _run_lengths(len(versions))[-1:]:
+            if not self._has_run(versions[-1], length):
+                rows = self._condense(self._read_last(versions, length)).select(*self._versioned.names)
+                # The hash lets the rows of a hot key fall into several ranges.
+                ranged = rows.repartitionByRange(self._key, F.xxhash64(*rows.columns))
+                self._write(ranged, self._run_folder(versions[-1], length))
+
+    def _has_run(self, last: int, length: int) -> bool:
+        return is_complete(self.spark, self._run_folder(last, length))
+
+    def _run_folder(self, last: int, length: int) -> str:
+        """A run lies inside its last commit, and goes when that is replaced."""
+        return f"{self.folder(last)}/_merged/{length}"
+
+    def _write(self, rows: DataFrame, folder: str) -> None:
+        set_aside(self.spark, folder)
+        sorted_writer(rows, self._key).option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(folder)
+
 
 class UpsertTable:
-    """A keyed table whose commits hold only changed rows. The newest commit that names a key decides its row.
+    """A keyed table whose commits hold only changed rows.
 
-    Every so many commits the whole table is written as a snapshot, so a read never merges more
-    than a fixed number of commits.
+    The newest commit that names a key decides its row. With ``lowest``, it is instead the row with
+    the lowest value of that expression, so a writer need not look at what is stored.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | str, keys: Sequence[str]) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, schema: StructType | str, keys: Sequence[str], lowest: Column | None = None
+    ) -> None:
         schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         stored = StructType([*schema, StructField(_RETRACTED, BooleanType())])
         self.keys, self.columns = list(keys), schema.names
-        self._changes = CommitLog(spark, path, stored)
-        self._snapshots = CommitLog(spark, f"{path}/{_SNAPSHOT}", stored)
-
-    def versions(self) -> list[int]:
-        """The numbers of the finished commits, oldest first."""
-        return self._changes.versions()
+        self.log = CommitLog(spark, path, stored, keys[0], self._deciding_rows)
+        self._precedence = F.col(_RETRACTED).cast("long") - 2 * F.col(VERSION) if lowest is None else lowest
 
     def upsert(self, version: int, rows: DataFrame, retract: DataFrame | None = None) -> None:
         """Insert or replace ``rows``, and remove those keys of ``retract`` that ``rows`` does not have."""
-        _, unmerged = self._commits_before(version)
-        if len(unmerged) >= COMMITS_PER_SNAPSHOT:
-            self._snapshots.commit(unmerged[-1], self.read(before=version).withColumn(_RETRACTED, F.lit(False)))
         changes = rows.select(*self.columns, F.lit(False).alias(_RETRACTED))
         if retract is not None:
             gone = retract.select(*self.keys, F.lit(True).alias(_RETRACTED))
             changes = changes.unionByName(gone, allowMissingColumns=True)
-        self._changes.commit(version, changes)
-
-    def read(self, before: int | None = None, only: DataFrame | None = None) -> DataFrame:
-        """The table as it is now, or as it was before a commit.
-
-        ``only`` holds values of some key columns and limits the read to them before rows are merged.
-        """
-        snapshot, unmerged = self._commits_before(before)
-        changes = self._changes.read(unmerged)
-        if snapshot:
-            changes = changes.union(self._snapshots.read(snapshot))
-        if only is not None:
-            changes = attach(changes, only, only.columns, "left_semi")
-        recency = F.col(VERSION) * 2 - F.col(_RETRACTED).cast("long")
-        values = [name for name in (*self.columns, _RETRACTED) if name not in self.keys]
-        newest = changes.groupBy(*self.keys).agg(*(F.max_by(name, recency).alias(name) for name in values))
-        return newest.where(~F.col(_RETRACTED)).select(*self.columns)
-
-    def _commits_before(self, before: int | None) -> tuple[list[int], list[int]]:
-        """The newest usable snapshot, if there is one, and the commits that follow it."""
-
-        def usable(log: CommitLog) -> list[int]:
-            return [version for version in log.versions() if before is None or version < before]
-
-        snapshot = usable(self._snapshots)[-1:]
-        return snapshot, [version for version in usable(self._changes) if not snapshot or version > snapshot[0]]
+        self.log.commit(version, changes)
+
+    def read(self, before: int | None = None, only: Wanted | None = None) -> DataFrame:
+        """The table as it is now, or as it was before a commit. ``only`` begins with the first key column."""
+        return self._deciding_rows(self.log.read(before, only)).where(~F.col(_RETRACTED)).select(*self.columns)
+
+    def _deciding_rows(self, changes: DataFrame) -> DataFrame:
+        values = [name for name in changes.columns if name not in self.keys]
+        return changes.groupBy(*self.keys).agg(*(F.min_by(name, self._precedence).alias(name) for name in values))
+
+
+def _run_lengths(n_commits: int) -> list[int]:
+    """The lengths of the runs that end after so many commits, shortest first."""
+    powers = (COMMITS_PER_MERGE**exponent for exponent in range(1, n_commits.bit_length()))
+    return [length for length in powers if n_commits % length == 0]

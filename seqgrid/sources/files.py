@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import datetime, timezone
 from typing import NamedTuple
 
@@ -14,6 +17,7 @@ class Entry(NamedTuple):
 
     name: str
     size: int
+    modified: int
 
 
 def list_folder(spark: SparkSession, path: str) -> list[Entry]:
@@ -21,7 +25,8 @@ def list_folder(spark: SparkSession, path: str) -> list[Entry]:
     file_system, location = _locate(spark, path)
     if not file_system.exists(location):
         return []
-    entries = (Entry(status.getPath().getName(), status.getLen()) for status in file_system.listStatus(location))
+    statuses = file_system.listStatus(location)
+    entries = (Entry(status.getPath().getName(), status.getLen(), status.getModificationTime()) for status in statuses)
     return sorted(entry for entry in entries if not entry.name.startswith(("_", ".")))
 
 
@@ -31,10 +36,21 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return file_system.isDirectory(location)
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at the path."""
+    file_system, location = _locate(spark, path)
+    return file_system.exists(location)
+
+
 def is_complete(spark: SparkSession, path: str) -> bool:
     """Whether a Spark write to the folder has finished, as its ``_SUCCESS`` file tells."""
-    file_system, marker = _locate(spark, f"{path}/_SUCCESS")
-    return file_system.exists(marker)
+    return exists(spark, f"{path}/_SUCCESS")
+
+
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty file."""
+    file_system, location = _locate(spark, path)
+    file_system.createNewFile(location)
 
 
 def set_modified(spark: SparkSession, path: str, epoch_millis: int) -> None:
@@ -48,9 +64,23 @@ def set_aside(spark: SparkSession, path: str) -> None:
     file_system, location = _locate(spark, path)
     if file_system.exists(location):
         stamp = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%f")
-        _, kept = _locate(spark, f"{location.getParent().toString()}/_replaced/{location.getName()}-{stamp}")
-        if not (file_system.mkdirs(kept.getParent()) and file_system.rename(location, kept)):
-            raise OSError(f"could not move {path} to {kept.toString()}")
+        _move(spark, path, f"{location.getParent().toString()}/_replaced/{location.getName()}-{stamp}")
+
+
+@contextmanager
+def replacement_for(spark: SparkSession, path: str, draft_dir: str | None = None) -> Iterator[str]:
+    """Name a new folder to write to, which takes the place of ``path`` only if the block succeeds.
+
+    Until then readers see what was there before. The draft lies hidden beside ``path`` or in ``draft_dir``.
+    """
+    _, location = _locate(spark, path)
+    draft = f"{draft_dir or location.getParent().toString()}/_draft-{uuid.uuid4().hex}"
+    try:
+        yield draft
+        set_aside(spark, path)
+        _move(spark, draft, path)
+    finally:
+        remove_folder(spark, draft)
 
 
 def remove_folder(spark: SparkSession, path: str) -> None:
@@ -59,6 +89,12 @@ def remove_folder(spark: SparkSession, path: str) -> None:
     file_system.delete(location, True)
 
 
+def _move(spark: SparkSession, path: str, new_path: str) -> None:
+    (file_system, location), (_, new_location) = _locate(spark, path), _locate(spark, new_path)
+    if not (file_system.mkdirs(new_location.getParent()) and file_system.rename(location, new_location)):
+        raise OSError(f"could not move {path} to {new_path}")
+
+
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -5,38 +5,57 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date, timedelta
+from itertools import dropwhile
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from seqgrid.functions.times import midnight, week_start
+from seqgrid.plans.ranges import Wanted
 from seqgrid.plans.scratch import scratch_scope
 from seqgrid.sources.commits import UpsertTable
+from seqgrid.sources.files import exists, touch
 
 
 @dataclass(frozen=True)
 class Load:
-    """One calendar week of a log by ``received_at``. A repeat is in the same load as its original."""
+    """One calendar week of a log by ``received_at``. A repeat is in the same load as its original.
+
+    ``stored`` is the part of the table, as it was before this load, whose first key the load touches.
+    """
 
     monday: date
     rows: DataFrame
-    rows_so_far: DataFrame
+    earlier_rows: DataFrame
     stored: DataFrame
 
 
 def apply_weekly_loads(log: DataFrame, table: UpsertTable, changed_rows: Callable[[Load], DataFrame]) -> DataFrame:
     """Upsert ``changed_rows`` of every load that the table lacks, oldest first, and return the table.
 
-    Each load is one commit, numbered by its Monday as in 20250303. A rerun starts with the newest
-    stored load, because that week may not have been over when it was applied.
+    Each load is one commit, numbered by its Monday as in 20250303, and gets a receipt with the count
+    and the checksum of its rows. A rerun goes back to the first week whose rows are no longer those
+    of its receipt, so a delayed file is never passed over.
     """
-    received = F.col("received_at")
-    resume_at = max(table.versions(), default=0)
-    for (monday,) in sorted(log.select(week_start(received)).distinct().collect()):
-        version = monday.year * 10_000 + monday.month * 100 + monday.day
-        if version >= resume_at:
-            so_far = log.where(received < midnight(monday + timedelta(weeks=1)))
-            load = Load(monday, so_far.where(received >= midnight(monday)), so_far, table.read(before=version))
-            with scratch_scope(log.sparkSession):
-                table.upsert(version, changed_rows(load))
+    spark, received = log.sparkSession, F.col("received_at")
+
+    def receipt(week: Row) -> str:
+        return f"{table.log.folder(_version(week.monday))}/_receipt-{week.n_rows}-{week.checksum}"
+
+    checksum = F.sum(F.xxhash64(*log.columns).cast("decimal(20)"))
+    weeks = log.groupBy(week_start(received)).agg(F.count("*"), checksum).toDF("monday", "n_rows", "checksum")
+    due = list(dropwhile(lambda week: exists(spark, receipt(week)), sorted(weeks.collect())))
+    if due:
+        table.log.roll_back(_version(due[0].monday))
+    for week in due:
+        start, end, version = midnight(week.monday), midnight(week.monday + timedelta(weeks=1)), _version(week.monday)
+        rows = log.where((received >= start) & (received < end))
+        with scratch_scope(spark):
+            stored = table.read(before=version, only=Wanted(rows.select(table.keys[0]).distinct()))
+            table.upsert(version, changed_rows(Load(week.monday, rows, log.where(received < start), stored)))
+        touch(spark, receipt(week))
     return table.read()
+
+
+def _version(monday: date) -> int:
+    return monday.year * 10_000 + monday.month * 100 + monday.day

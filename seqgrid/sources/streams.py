@@ -7,13 +7,14 @@ import time
 
 from pyspark.sql import DataFrame, SparkSession
 
-from seqgrid.sources.files import is_complete, is_folder, list_folder, set_aside, set_modified
+from seqgrid.sources.files import exists, is_folder, list_folder, replacement_for, set_modified
 from seqgrid.sources.schemas import SCHEMAS
 from seqgrid.sources.tables import input_path, read_table
 
 BACKLOG_BATCHES_SETTING = "spark.seqgrid.backlogBatches"
 DEFAULT_BACKLOG_BATCHES = 3
 _BYTES_PER_PIECE = 4 << 20
+_ARRIVALS = "arrivals"
 
 
 def read_stream(
@@ -22,24 +23,37 @@ def read_stream(
     """Stream an input table with its declared schema, taking what is there in a few batches.
 
     A folder of files is followed as it is, and a later run picks up the files added since. A table
-    that is a single file is first split, once, into pieces by ``arrival`` below ``work_dir``.
+    that is a single file is split into pieces by ``arrival`` below ``work_dir``. If it has grown by
+    a later run, its new rows are added; if it has lost rows, ``ValueError`` is raised.
     """
     n_batches = int(spark.conf.get(BACKLOG_BATCHES_SETTING, str(DEFAULT_BACKLOG_BATCHES)))
-    path = input_path(data_dir, table)
+    path = newest = input_path(data_dir, table)
     if not is_folder(spark, path):
-        rows = read_table(spark, data_dir, table)
-        n_pieces = n_batches * math.ceil(list_folder(spark, path)[0].size / n_batches / _BYTES_PER_PIECE)
-        path = _split_by_arrival(rows, arrival, n_pieces, f"{work_dir}/arrivals")
-    files_per_batch = max(1, math.ceil(len(list_folder(spark, path)) / n_batches))
-    return spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch).parquet(path)
-
-
-def _split_by_arrival(rows: DataFrame, arrival: str, n_pieces: int, folder: str) -> str:
-    spark = rows.sparkSession
-    if not is_complete(spark, folder):
-        set_aside(spark, folder)
-        rows.repartitionByRange(n_pieces, arrival).write.parquet(folder)
+        newest = _stage_new_rows(read_table(spark, data_dir, table), path, arrival, n_batches, work_dir)
+        path = f"{work_dir}/{_ARRIVALS}/*"
+    files_per_batch = max(1, math.ceil(len(list_folder(spark, newest)) / n_batches))
+    # By default Spark passes over a file that is a week older than the newest one it has seen.
+    options = {"maxFilesPerTrigger": files_per_batch, "maxFileAge": "36500d"}
+    return spark.readStream.schema(SCHEMAS[table]).options(**options).parquet(path)
+
+
+def _stage_new_rows(rows: DataFrame, path: str, arrival: str, n_batches: int, work_dir: str) -> str:
+    """Give the folder with what this state of the file adds to its earlier states, writing it if need be."""
+    spark, (file,) = rows.sparkSession, list_folder(rows.sparkSession, path)
+    arrivals = f"{work_dir}/{_ARRIVALS}"
+    folder = f"{arrivals}/{file.modified}-{file.size}"
+    if exists(spark, folder):
+        return folder
+
+    if earlier := [f"{arrivals}/{entry.name}" for entry in list_folder(spark, arrivals)]:
+        staged = spark.read.schema(rows.schema).parquet(*earlier)
+        if not staged.exceptAll(rows).isEmpty():
+            raise ValueError(f"{path} has lost rows that the stream took in; start again with a new output folder")
+        rows = rows.exceptAll(staged)
+    n_pieces = n_batches * math.ceil(file.size / n_batches / _BYTES_PER_PIECE)
+    with replacement_for(spark, folder, draft_dir=work_dir) as draft:
+        rows.repartitionByRange(n_pieces, arrival).write.parquet(draft)
         # A file stream takes its files in the order of their modification times.
-        for age, piece in enumerate(reversed(list_folder(spark, folder))):
-            set_modified(spark, f"{folder}/{piece.name}", int(time.time() - 2 * age) * 1000)
+        for age, piece in enumerate(reversed(list_folder(spark, draft))):
+            set_modified(spark, f"{draft}/{piece.name}", int(time.time() - 2 * age) * 1000)
     return folder

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from seqgrid.plans.scratch import scratch_folder
-from seqgrid.sources.files import set_aside
+from seqgrid.sources.files import replacement_for
 from seqgrid.sources.schemas import SCHEMAS
 
 
@@ -29,11 +29,12 @@ def output_path(spark: SparkSession, output_dir: str | None, table: str) -> str:
 def publish(df: DataFrame, output_dir: str | None, table: str, folders_by: Sequence[str] = ()) -> DataFrame:
     """Store ``df`` as the whole content of an output table and return the stored rows.
 
-    An earlier version of the table is set aside, not deleted. With ``folders_by``, rows are
-    rebalanced first, so that a small folder gets one file and a large one is written by many tasks.
+    An earlier version stays in place until the new one is complete, and is then set aside, not
+    deleted. With ``folders_by``, rows are rebalanced first, so that a small folder gets one file and
+    a large one is written by many tasks.
     """
     path = output_path(df.sparkSession, output_dir, table)
     arranged = df.hint("rebalance", *folders_by) if folders_by else df
-    set_aside(df.sparkSession, path)
-    arranged.write.partitionBy(*folders_by).parquet(path)
+    with replacement_for(df.sparkSession, path) as draft:
+        arranged.write.partitionBy(*folders_by).parquet(draft)
     return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)

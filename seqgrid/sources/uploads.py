@@ -15,6 +15,9 @@ ACTION_KINDS = ("left", "right", "load", "tab", "restart", "blur", "focus")
 
 # The last millisecond of the year 9999.
 _LATEST_EPOCH_MILLIS = 253_402_300_799_999
+_FIELDS = ("seq", "t", "kind", "tab", "r", "c", "mines")
+# Escaped backslashes match too, so that the quote after one is left alone.
+_ESCAPED_QUOTES = r'\\(\\|"|u0022)'
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
@@ -24,11 +27,13 @@ def parse_uploads(uploads: DataFrame) -> DataFrame:
     ``status`` is ``ok``, ``bad_action``, or ``bad_body`` on a single row with ``pos`` -1 for a body
     that cannot be read. Only rows that are ``ok`` have fields, and only the others have ``raw_text``.
     """
-    # Actions are declared as variants, which keep the difference between 7, 7.0 and "7". An action
-    # that names a field twice is no valid variant; its neighbours are then read one by one.
-    texts = _action_list("string")
-    one_by_one = F.transform(texts, lambda text: F.try_parse_json(text))
-    bodies = with_costly_columns(uploads, _action=F.transform(F.coalesce(_action_list("variant"), one_by_one), _typed))
+    # Actions are declared as variants, which keep the difference between 7, 7.0 and "7". No variant
+    # may name a field twice, at any depth; in such a body only the known fields are read.
+    body = F.col("body")
+    texts = _action_list(body, "string")
+    known_fields = F.zip_with(texts, _action_list(F.regexp_replace(body, _ESCAPED_QUOTES, "_"), "string"), _known_fields)
+    actions = F.coalesce(_action_list(body, "variant"), known_fields)
+    bodies = with_costly_columns(uploads, _action=F.transform(actions, _typed))
 
     has_bad_action = F.exists("_action", lambda action: action.isNull())
     kept = [name for name in uploads.columns if name != "body"]
@@ -72,14 +77,26 @@ def _typed(action: Column) -> Column:
     return let(fields, if_usable)
 
 
-def _action_list(element_type: str) -> Column:
+def _known_fields(text: Column, without_inner_quotes: Column) -> Column:
+    """The known fields of an element as a variant, or null if it is no object or names one of them twice.
+
+    Read as text, a JSON string that holds an object looks like the object. Only a true object still
+    has quotes once those inside strings are taken out.
+    """
+    names = F.filter(F.json_object_keys(text), lambda name: name.isin(*_FIELDS))
+    is_unambiguous = let(names, lambda names: F.size(names) == F.size(F.array_distinct(names)))
+    fields = F.from_json(text, ", ".join(f"{name} variant" for name in _FIELDS), _STRICT_JSON)
+    return F.when(without_inner_quotes.contains('"') & is_unambiguous, F.to_variant_object(fields))
+
+
+def _action_list(body: Column, element_type: str) -> Column:
     """The ``actions`` array of a body that is exactly one JSON object, else null.
 
     Spark stops reading after the first JSON value and would overlook text behind it. So the body is
     read as the first of two list items, and counts only if the reader gets to the second.
     """
     seal = F.xxhash64("body")
-    sealed = F.concat(F.lit("["), "body", F.lit(',{"seal":'), seal.cast("string"), F.lit("}]"))
+    sealed = F.concat(F.lit("["), body, F.lit(',{"seal":'), seal.cast("string"), F.lit("}]"))
     return let(
         F.from_json(sealed, f"array<struct<actions: array<{element_type}>, seal: bigint>>", _STRICT_JSON),
         lambda items: F.when(F.get(items, 1).seal == seal, items[0].actions),

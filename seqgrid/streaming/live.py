@@ -6,12 +6,16 @@ batch id is the number of the commit, which makes a batch that runs again after
 
 Adaptive execution does not reach into the stream itself. So a batch is stored first and only then
 joined with other tables, where Spark can split a hot key.
+
+Nothing is kept in Spark's state store. What a stream must remember lies in tables sorted by key, of
+which a batch reads the part near its own keys.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +23,8 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from seqgrid.functions.scalars import holds
+from seqgrid.functions.times import midnight, whole_units
+from seqgrid.plans.ranges import Wanted
 from seqgrid.plans.scratch import materialize, scratch_scope
 from seqgrid.plans.shapes import attach
 from seqgrid.sources.commits import VERSION, CommitLog, UpsertTable
@@ -38,7 +44,7 @@ class LiveTable:
 
     def start(self, **trigger: str | bool) -> StreamingQuery:
         """Start the stream where it last stopped. The arguments are those of ``DataStreamWriter.trigger``."""
-        writer = self.stream.writeStream.outputMode("update").option("checkpointLocation", f"{self.folder}/checkpoint")
+        writer = self.stream.writeStream.option("checkpointLocation", f"{self.folder}/checkpoint")
         return (writer.trigger(**trigger) if trigger else writer).foreachBatch(self._run_batch).start()
 
     def read(self) -> DataFrame:
@@ -50,14 +56,36 @@ class LiveTable:
         self.start(availableNow=True).awaitTermination()
         return self.read()
 
+    def without_repeats(self, identity: Sequence[str], arrival: str) -> LiveTable:
+        """The same table with each row applied once, however late a copy of it comes.
+
+        ``identity`` tells rows apart, and copies agree on the timestamp ``arrival`` too. So a batch
+        is compared only with the identities stored for its own minutes of arrival.
+        """
+        minute = whole_units(midnight(date.min), F.col(arrival), "minute").alias("minute")
+        schema = self.stream.select(minute, *identity).schema
+        seen = CommitLog(self.stream.sparkSession, f"{self.folder}/seen", schema, "minute")
+
+        def apply_new_rows(batch: DataFrame, version: int) -> None:
+            rows = materialize(batch.distinct().select("*", minute))
+            if seen.versions(before=version):
+                known = seen.read(before=version, only=Wanted(rows.select("minute").distinct()))
+                rows = materialize(attach(rows, known.select(*identity), identity, "left_anti"))
+            seen.commit(version, rows)
+            self.apply_batch(rows.drop("minute"), version)
+
+        return replace(self, apply_batch=apply_new_rows)
+
     def _run_batch(self, batch: DataFrame, version: int) -> None:
         with scratch_scope(self.stream.sparkSession):
             self.apply_batch(batch, version)
 
 
-def result_table(stream: DataFrame, folder: str, schema: StructType | str, keys: Sequence[str]) -> UpsertTable:
+def result_table(
+    stream: DataFrame, folder: str, schema: StructType | str, keys: Sequence[str], lowest: Column | None = None
+) -> UpsertTable:
     """The result table of the streaming job that lives in ``folder``."""
-    return UpsertTable(stream.sparkSession, f"{folder}/result", schema, keys)
+    return UpsertTable(stream.sparkSession, f"{folder}/result", schema, keys, lowest)
 
 
 def keyed_schema(stream: DataFrame, columns: Sequence[str | Column], more: str) -> StructType:
@@ -65,12 +93,6 @@ def keyed_schema(stream: DataFrame, columns: Sequence[str | Column], more: str)
     return StructType([*stream.select(*columns).schema, *StructType.fromDDL(more)])
 
 
-def live_aggregate(aggregated: DataFrame, keys: Sequence[str], folder: str) -> LiveTable:
-    """Mirror a streaming aggregation, whose state Spark keeps, in a table with one row per key."""
-    table = result_table(aggregated, folder, aggregated.schema, keys)
-    return LiveTable(aggregated, folder, table, lambda updates, version: table.upsert(version, updates))
-
-
 def live_totals(
     stream: DataFrame, keys: Sequence[str], schema: str, count: Callable[[DataFrame], DataFrame], folder: str
 ) -> LiveTable:
@@ -103,14 +125,14 @@ def live_decisions(
     undecided or have just received a row from before their decision. With a static table of
     ``subjects``, only its keys are decided and ``decide`` gets their rows.
     """
-    log, table = _history(stream, folder), result_table(stream, folder, schema, keys)
+    log, table = _history(stream, keys, folder), result_table(stream, folder, schema, keys)
 
     def apply_batch(batch: DataFrame, version: int) -> None:
-        touched, history = _record(log, batch, version, keys, F.col(seq))
-        decisions = table.read(before=version, only=touched.select(*keys)).select(*keys, decided_at)
+        touched = _record(log, batch, version, keys, F.col(seq))
+        decisions = table.read(before=version, only=Wanted(touched.select(*keys))).select(*keys, decided_at)
         unsettled = attach(touched, decisions, keys).where(~holds(F.col("_since") >= F.col(decided_at)))
         unsettled = materialize(unsettled if subjects is None else attach(unsettled, subjects, keys, "inner"))
-        rows = attach(_in_range_of(history, unsettled, keys[0]), unsettled, keys, "left_semi")
+        rows = materialize(log.read(before=version + 1, only=Wanted(unsettled.select(*keys))).drop(VERSION))
         decided = decide(rows, unsettled.drop("_since", decided_at))
         table.upsert(version, decided, retract=unsettled.where(F.col(decided_at).isNotNull()))
 
@@ -133,37 +155,29 @@ def live_episodes(
     from there on, with that episode in a struct ``base`` (null when starting over), and its result
     replaces the episodes from there on. The earlier part of a long key is not worked through again.
     """
-    log, table = _history(stream, folder), result_table(stream, folder, schema, [*keys, number])
+    log, table = _history(stream, keys, folder), result_table(stream, folder, schema, [*keys, number])
 
     def from_base(df: DataFrame, bases: DataFrame, at: Column) -> DataFrame:
         return attach(df, bases, keys, "inner").where(F.col("base").isNull() | (at >= F.col("base")[STARTS_AT]))
 
     def apply_batch(batch: DataFrame, version: int) -> None:
-        touched, history = _record(log, batch, version, keys, position)
-        stored = table.read(before=version, only=touched.select(*keys))
+        touched = _record(log, batch, version, keys, position)
+        wanted = Wanted(touched.select(*keys))
+        stored = table.read(before=version, only=wanted)
         intact = attach(stored, touched, keys, "inner").where(F.col(STARTS_AT) < F.col("_since"))
         last_intact = intact.groupBy(*keys).agg(F.max_by(F.struct(*schema.names), number).alias("base"))
         bases = materialize(attach(touched.select(*keys), last_intact, keys))
-        episodes = replay(from_base(_in_range_of(history, bases, keys[0]), bases, position))
+        history = wanted.near(log.read(before=version + 1)).drop(VERSION)
+        episodes = replay(materialize(from_base(history, bases, position)))
         table.upsert(version, episodes, retract=from_base(stored, bases, F.col(STARTS_AT)))
 
     return LiveTable(stream, folder, table, apply_batch, [STARTS_AT])
 
 
-def _history(stream: DataFrame, folder: str) -> CommitLog:
-    return CommitLog(stream.sparkSession, f"{folder}/history", stream.schema)
-
-
-def _record(
-    log: CommitLog, batch: DataFrame, version: int, keys: Sequence[str], position: Column
-) -> tuple[DataFrame, DataFrame]:
-    """Store a batch. Returns its keys, each with its lowest position as ``_since``, and all rows so far."""
-    log.commit(version, batch)
-    touched = log.read([version]).groupBy(*keys).agg(F.min(position).alias("_since"))
-    return touched, log.read().drop(VERSION)
+def _history(stream: DataFrame, keys: Sequence[str], folder: str) -> CommitLog:
+    return CommitLog(stream.sparkSession, f"{folder}/history", stream.schema, keys[0])
 
 
-def _in_range_of(history: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
-    """Limit the history to the range of the wanted keys. Where ids rise with time, Parquet then skips old commits."""
-    lowest, highest = wanted.agg(F.min(key), F.max(key)).first()
-    return history.where(F.col(key).isNull() | F.col(key).between(F.lit(lowest), F.lit(highest)))
+def _record(log: CommitLog, batch: DataFrame, version: int, keys: Sequence[str], position: Column) -> DataFrame:
+    """Store a batch. Returns its keys, each with its lowest position as ``_since``."""
+    return log.commit(version, batch).groupBy(*keys).agg(F.min(position).alias("_since"))

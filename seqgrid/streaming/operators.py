@@ -17,38 +17,22 @@ from seqgrid.functions.times import interval, midnight
 from seqgrid.operators.arguments import require_at_least
 from seqgrid.operators.quotas import capped_toggle
 from seqgrid.operators.runs import first_run
-from seqgrid.operators.sequences import first_write_wins
+from seqgrid.operators.sequences import first_write_wins, position_of
 from seqgrid.operators.sessions import session_outcome
+from seqgrid.plans.ranges import Wanted
 from seqgrid.plans.running import count_so_far, in_order, latest
 from seqgrid.plans.scratch import materialize
 from seqgrid.plans.shapes import attach
 from seqgrid.plans.slices import Names, as_names
-from seqgrid.sources.commits import VERSION, CommitLog
-from seqgrid.streaming.live import (
-    STARTS_AT,
-    LiveTable,
-    keyed_schema,
-    live_aggregate,
-    live_decisions,
-    live_episodes,
-    result_table,
-)
-
-
-def stream_drop_repeats(stream: DataFrame) -> DataFrame:
-    """Pass each distinct row on once, however late a copy comes, to an operator that keeps no Spark state.
-
-    Unlike ``dropDuplicates`` an aggregation combines a flood of copies before the shuffle. In a
-    stream ``current_timestamp`` is the recorded time of the batch, so a row is new in the one batch
-    in which its first and its last sighting agree.
-    """
-    sightings = stream.withColumn("_seen_at", F.current_timestamp()).groupBy(*stream.columns)
-    return sightings.agg((F.min("_seen_at") == F.max("_seen_at")).alias("_is_new")).where("_is_new").drop("_is_new")
+from seqgrid.streaming.live import STARTS_AT, LiveTable, keyed_schema, live_decisions, live_episodes, result_table
 
 
 def stream_first_write_wins(stream: DataFrame, keys: Sequence[str], seq: Names, folder: str) -> LiveTable:
-    """Keep the earliest whole row of each key."""
-    return live_aggregate(first_write_wins(stream, keys, seq), keys, folder)
+    """Keep the earliest whole row of each key. A batch stores its own earliest rows and reads nothing."""
+    table = result_table(stream, folder, stream.schema, keys, lowest=position_of(seq))
+    return LiveTable(
+        stream, folder, table, lambda batch, version: table.upsert(version, first_write_wins(batch, keys, seq))
+    )
 
 
 def stream_first_run(stream: DataFrame, keys: Sequence[str], label: str, seq: str, k: int, folder: str) -> LiveTable:
@@ -108,15 +92,14 @@ def stream_capped_toggle(
     items = as_names(item)
     request = [*keys, seq, *items]
     requests = stream.select(*request)
-    inbox = CommitLog(stream.sparkSession, f"{folder}/requests", requests.schema)
     schema = keyed_schema(stream, request, "action string, active bigint, remaining bigint")
     table = result_table(stream, folder, schema, [*keys, seq])
 
     def apply_batch(batch: DataFrame, version: int) -> None:
-        inbox.commit(version, batch)
-        new = screen(inbox.read([version]).drop(VERSION))
+        # Storing the screened rows keeps their joins apart from the grouping, so a hot key can be split in both.
+        new = materialize(screen(materialize(batch)))
         touched = new.groupBy(*keys).agg(F.min(seq).alias("_since"))
-        stored = attach(table.read(before=version, only=touched.select(*keys)), touched, keys, "inner")
+        stored = attach(table.read(before=version, only=Wanted(touched.select(*keys))), touched, keys, "inner")
         is_settled = F.col(seq) < F.col("_since")
         held = (
             stored.where(is_settled)
@@ -143,7 +126,6 @@ def stream_idle_sessions(stream: DataFrame, keys: Sequence[str], ts: str, idle:
     gap, start, end = interval(idle), F.col("started_at"), F.col("ended_at")
     bounds = [F.col(ts).alias("started_at"), F.col(ts).alias("ended_at")]
     schema = keyed_schema(stream, [*keys, *bounds], "n_events bigint")
-    inbox = CommitLog(stream.sparkSession, f"{folder}/spans", schema)
     table = result_table(stream, folder, schema, [*keys, "started_at"])
 
     def merged(spans: DataFrame, group: Column) -> DataFrame:
@@ -152,10 +134,9 @@ def stream_idle_sessions(stream: DataFrame, keys: Sequence[str], ts: str, idle:
 
     def apply_batch(batch: DataFrame, version: int) -> None:
         instants = batch.select(*keys, *bounds, F.lit(1).alias("n_events"))
-        inbox.commit(version, merged(instants, quotient(start - midnight(date.min), gap)))
-        new = inbox.read([version]).drop(VERSION)
+        new = materialize(merged(instants, quotient(start - midnight(date.min), gap)).select(*schema.names))
         reach = new.groupBy(*keys).agg((F.min(start) - gap).alias("_from"), (F.max(end) + gap).alias("_to"))
-        stored = attach(table.read(before=version, only=reach.select(*keys)), reach, keys, "inner")
+        stored = attach(table.read(before=version, only=Wanted(reach.select(*keys))), reach, keys, "inner")
         reopened = stored.where((end >= F.col("_from")) & (start <= F.col("_to"))).select(*schema.names)
 
         along = Window.partitionBy(*keys).orderBy(start, end)

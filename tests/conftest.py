@@ -1,13 +1,15 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import cache
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import Row, SparkSession
 
-from seqgrid.plans.slices import SLICE_ROWS_SETTING
+from seqgrid.jobs.catalog import all_jobs
+from seqgrid.plans.slices import SLICE_ROWS_SETTING, slice_rows
 from seqgrid.plans.tiles import TILE_SIDE_SETTING
 from seqgrid.session import build_session
 from tests.awkward_tables import awkward_tables
@@ -49,6 +51,13 @@ def awkward_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables(seed=1))
 
 
+@pytest.fixture(scope="session")
+def job_rows(spark: SparkSession) -> Callable[[str, str], list[Row]]:
+    """Run a job on a folder of tables, only once for all tests that use the same size of slices."""
+    collect = cache(lambda name, data_dir, _: all_jobs()[name](spark, data_dir).collect())
+    return lambda name, data_dir: collect(name, data_dir, slice_rows(spark))
+
+
 @pytest.fixture
 def tiny_slices(spark: SparkSession) -> Iterator[None]:
     """Make a few dozen rows a long group and a few cells a large grid, so that the plans for skew run."""

@@ -46,6 +46,7 @@ class Board:
     width: int
     run_length: int
     mine_count: int
+    has_page_flaw: bool = False
     mines: set[Cell] = field(default_factory=set)
     outcome: str = "open"
     winner: int | None = None
@@ -89,9 +90,28 @@ class Board:
         rests = self.game != "gravity" or cell[0] == self.height - 1 or (cell[0] + 1, cell[1]) in pieces
         return cell not in pieces and rests
 
+    def status(self, cell: Cell) -> str:
+        if cell in self.revealed:
+            return "revealed"
+        if self.outcome == "loss" and (cell in self.flags) != (cell in self.mines):
+            return "mine" if cell in self.mines else "wrong_flag"
+        return "flag" if cell in self.flags or (self.outcome == "win" and cell in self.mines) else "covered"
+
+    def matrix(self, values: dict[Cell, object]) -> list[list]:
+        return [[values.get((r, c)) for c in range(self.width)] for r in range(self.height)]
+
+    def wins(self, pieces: dict[Cell, int], cell: Cell, label: int) -> bool:
+        row, *other_axes = run_lengths(pieces, cell, label)
+        if self.has_page_flaw and self.game == "gravity":
+            left, right = (min(self.run_length - 1, arm(pieces, cell, label, 0, dc)) for dc in (-1, 1))
+            row *= self.run_length - 1 in (right, left + right)
+        return max(row, *other_axes) >= self.run_length
+
     def click(self, seq: int, button: str | None, r: int | None, c: int | None, ts: datetime) -> None:
         if self.game == "minesweeper":
-            self._sweep(seq, button, (r, c), ts)
+            verdict = self._sweep(seq, button, (r, c), ts)
+            hint = self.hint((r, c)) if verdict == "revealed" else None
+            self.verdicts.append((seq, button, r, c, verdict, hint, self.steps, self.mine_count - len(self.flags)))
         else:
             verdict = self._place(seq, button, (r, c))
             move = (len(self.pieces), self.pieces[r, c]) if verdict == "accepted" else (None, None)
@@ -107,28 +127,36 @@ class Board:
         if not self.is_playable(self.pieces, cell):
             return "unsupported"
         label = self.pieces[cell] = self.first_label + len(self.pieces) % 2
-        if max(run_lengths(self.pieces, cell, label)) >= self.run_length:
+        if self.wins(self.pieces, cell, label):
             self.outcome, self.winner, self.end_seq = "win", label, seq
         elif len(self.pieces) == self.height * self.width:
             self.outcome, self.end_seq = "draw", seq
         return "accepted"
 
-    def _sweep(self, seq: int, button: str | None, cell: Cell, ts: datetime) -> None:
-        if button not in ("left", "right") or not self.has(*cell) or self.outcome != "open":
-            return
+    def _sweep(self, seq: int, button: str | None, cell: Cell, ts: datetime) -> str:
+        if button not in ("left", "right") or not self.has(*cell):
+            return "invalid"
+        if self.outcome != "open":
+            return "after_end"
         self.stopped_at = ts
+        if button == "left":
+            self.started_at = self.started_at or ts
+        if cell in self.revealed:
+            return "already_revealed"
         if button == "right":
-            if cell in self.flags:
-                self.flags.remove(cell)
-            elif cell not in self.revealed and len(self.flags) < self.mine_count:
-                self.flags.add(cell)
-            return
-        self.started_at = self.started_at or ts
-        if cell in self.flags or cell in self.revealed:
-            return
+            return self._toggle_flag(cell)
+        if cell in self.flags:
+            return "on_flag"
         if cell in self.mines:
             self.outcome, self.end_seq = "loss", seq
-            return
+            return "hit_mine"
         self.revealed.append(cell)
         if len(self.revealed) == self.height * self.width - self.mine_count:
             self.outcome, self.end_seq = "win", seq
+        return "revealed"
+
+    def _toggle_flag(self, cell: Cell) -> str:
+        if cell not in self.flags and len(self.flags) == self.mine_count:
+            return "no_flags_left"
+        self.flags ^= {cell}
+        return "flag_placed" if cell in self.flags else "flag_removed"

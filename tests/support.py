@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections import Counter, defaultdict
+import json
+from collections import Counter, defaultdict, namedtuple
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from functools import cache
@@ -17,6 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from seqgrid.sources.schemas import SCHEMAS
 from tests.plain_games import Board
 
+Task = namedtuple("Task", "rows_scanned rows_shuffled")
+
 
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
@@ -108,6 +111,29 @@ def physical_plan(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def task_log(spark: SparkSession, folder: Path) -> Iterator[list[Task]]:
+    """Write an event log for the block. Afterwards the list tells how many rows each task read."""
+    context, jvm, tasks = spark.sparkContext._jsc.sc(), spark._jvm, []
+    folder.mkdir()
+    conf = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
+    location = jvm.java.net.URI(folder.as_uri())
+    listener = jvm.org.apache.spark.scheduler.EventLoggingListener("tasks", jvm.scala.Option.empty(), location, conf)
+    listener.start()
+    context.listenerBus().waitUntilEmpty()
+    context.addSparkListener(listener)
+    try:
+        yield tasks
+    finally:
+        context.listenerBus().waitUntilEmpty()
+        context.removeSparkListener(listener)
+        listener.stop()
+    for line in (folder / "tasks").read_text().splitlines():
+        if line.startswith('{"Event":"SparkListenerTaskEnd"') and (metrics := json.loads(line).get("Task Metrics")):
+            scanned, shuffled = metrics["Input Metrics"], metrics["Shuffle Read Metrics"]
+            tasks.append(Task(scanned["Records Read"], shuffled["Total Records Read"]))
+
+
 def _comparable(value: object) -> object:
     if isinstance(value, (list, tuple)):
         return tuple(map(_comparable, value))

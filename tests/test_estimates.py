@@ -110,6 +110,17 @@ def test_crowded_buckets_lose_no_pairs_when_cut_into_blocks(spark, monkeypatch):
     assert_nearly_all_and_no_others(found, all_similar_pairs(sets, 0.8))
 
 
+def test_sets_under_other_keys_change_no_pair(spark):
+    def pairs(n_others):
+        own = spark.range(400).selectExpr("0L AS key", "id", "sequence(id div 2 * 20, id div 2 * 20 + 7 + id % 2 * 2)")
+        others = spark.range(400, 400 + n_others).selectExpr("1L", "id", "array(id)")
+        sets = own.union(others).toDF("key", "n", "items")
+        return sorted(similar_sets(sets, ["key"], "n", "items", 0.8, miss_rate=0.3).collect())
+
+    alone = pairs(0)
+    assert 100 < len(alone) < 200 and pairs(30_000) == alone
+
+
 def test_player_strengths_solve_their_equations(spark, awkward_dir):
     boards = played_boards(awkward_dir)
     seats = query(awkward_dir, "SELECT board_id, player_id, opponent_id FROM boards WHERE player_id <> opponent_id")

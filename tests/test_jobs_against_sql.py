@@ -2,7 +2,6 @@
 
 import pytest
 
-from seqgrid.jobs.catalog import all_jobs
 from seqgrid.jobs.definitions import defined_jobs, sql_definition
 from tests.support import assert_same_rows, query
 
@@ -20,6 +19,7 @@ JOBS_WITH_PLANS_FOR_SKEW = (
     "minesweeper_game_results",
     "move_verdicts",
     "open_threats",
+    "ordered_funnel",
     "repeat_click_bursts",
     "round_robin",
     "session_elapsed",
@@ -35,21 +35,21 @@ JOBS_WITH_PLANS_FOR_SKEW = (
 )
 
 
-def assert_matches_definition(spark, data_dir, name):
-    result = all_jobs()[name](spark, data_dir)
+def assert_matches_definition(job_rows, data_dir, name):
+    result = job_rows(name, data_dir)
     expected = query(data_dir, sql_definition(name))
     expected_rows = expected.fetchall()
 
     assert expected_rows
-    assert result.columns == expected.columns
     assert_same_rows(result, expected_rows)
+    assert list(result[0].asDict()) == expected.columns
 
 
 @pytest.mark.parametrize("name", defined_jobs())
-def test_job_matches_its_definition(spark, data_dir, name):
-    assert_matches_definition(spark, data_dir, name)
+def test_job_matches_its_definition(job_rows, data_dir, name):
+    assert_matches_definition(job_rows, data_dir, name)
 
 
 @pytest.mark.parametrize("name", JOBS_WITH_PLANS_FOR_SKEW)
-def test_job_matches_its_definition_when_groups_are_cut(spark, awkward_dir, tiny_slices, name):
-    assert_matches_definition(spark, awkward_dir, name)
+def test_job_matches_its_definition_when_groups_are_cut(job_rows, awkward_dir, tiny_slices, name):
+    assert_matches_definition(job_rows, awkward_dir, name)

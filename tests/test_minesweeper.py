@@ -1,3 +1,4 @@
+import tracemalloc
 from collections import Counter, defaultdict
 from itertools import combinations
 from random import Random
@@ -6,7 +7,7 @@ import numpy as np
 import pytest
 
 from seqgrid.games.mine_logic import classify_reveals
-from seqgrid.games.mine_odds import class_chances
+from seqgrid.games.mine_odds import _resampling_factors, class_chances
 from seqgrid.games.minesweeper import deal_mines
 from seqgrid.jobs import minesweeper as jobs
 from seqgrid.sources.boards import read_minesweeper_games
@@ -123,15 +124,29 @@ def test_probabilities_of_large_boards_add_up_and_never_deny_the_truth(spark, sa
     assert totals and dict(totals) == pytest.approx({board_id: boards[board_id].mine_count for board_id in totals})
 
 
-def test_chances_on_a_lattice_of_interlocking_hints_explain_every_hint():
-    rng, board = Random(0), Board("minesweeper", 11, 11, 0, 35)
+def test_a_large_lattice_of_interlocking_hints_is_weighed_accurately_in_bounded_memory():
+    rng, board = Random(0), Board("minesweeper", 30, 16, 0, 99)
     shown = [(r, c) for r, c in board.cells if r % 2 and c % 2]
     covered = [cell for cell in board.cells if cell not in shown]
     board.mines = set(rng.sample(covered, board.mine_count))
     classes = Counter(tuple(n for n, hint in enumerate(shown) if hint in board.neighbors(cell)) for cell in covered)
     problem = (list(map(list, classes)), list(classes.values()), list(map(board.hint, shown)), board.mine_count)
 
-    mines_per_class = {hints: chance * classes[hints] for hints, chance in zip(classes, class_chances(*problem))}
+    tracemalloc.start()
+    chances = class_chances(*problem)
+    _, peak_bytes = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    exact = class_chances(*problem, particles=10**9)
+    assert peak_bytes < 250e6 and chances == pytest.approx(exact, abs=0.02)
+
+    mines_per_class = {hints: chance * classes[hints] for hints, chance in zip(classes, exact)}
     assert sum(mines_per_class.values()) == pytest.approx(board.mine_count)
     for n, cell in enumerate(shown):
         assert sum(mines for hints, mines in mines_per_class.items() if n in hints) == pytest.approx(board.hint(cell))
+
+
+def test_resampling_keeps_the_heavy_states_and_the_expected_weight_of_all():
+    rng, mass = np.random.default_rng(0), np.array([50, 20, 4, 3, 2, 1]) / 80
+    factors = np.array([_resampling_factors(mass, 4, rng) for _ in range(3000)])
+    assert (np.count_nonzero(factors, axis=1) == 4).all() and (factors[:, :2] == 1).all()
+    assert factors.mean(axis=0) == pytest.approx(np.ones(6), abs=0.1)

@@ -2,13 +2,17 @@
 
 from datetime import date, datetime, timedelta
 from random import Random
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from seqgrid.games.mine_logic import classify_reveals
 from seqgrid.jobs import models
 from seqgrid.models import habits
+from seqgrid.models.mine_risk import deduce
+from seqgrid.sources.boards import read_minesweeper_games
 from seqgrid.sources.tables import read_table
 from tests.plain_games import Board
 from tests.support import area_under_roc, assert_same_rows, played_boards, query, write_tables
@@ -35,8 +39,8 @@ def test_without_training_games_every_chance_is_even(spark, awkward_dir):
     assert_same_rows(models.win_probability_model(spark, awkward_dir, BEFORE_ALL_BOARDS), expected)
 
 
-def test_next_move_is_often_right(spark, sample_dir):
-    rows = models.next_move_model(spark, sample_dir).collect()
+def test_next_move_is_often_right(job_rows, sample_dir):
+    rows = job_rows("next_move_model", sample_dir)
     assert np.mean([row.predicted_c == row.actual_c for row in rows]) >= 0.25
 
 
@@ -49,7 +53,7 @@ def test_without_training_games_the_guess_is_the_first_column_with_room(spark, a
     assert_same_rows(models.next_move_model(spark, awkward_dir, BEFORE_ALL_BOARDS), expected)
 
 
-def test_mine_risk_ranks_the_cells_next_to_the_first_ten_hints(spark, sample_dir):
+def test_mine_risk_ranks_the_cells_next_to_the_first_ten_hints(job_rows, sample_dir):
     sql = """
         SELECT board_id, list((r, c) ORDER BY seq) FROM cell_events JOIN boards USING (board_id)
         WHERE button = 'left' AND opened_at >= '2025-03-24' GROUP BY board_id
@@ -62,7 +66,7 @@ def test_mine_risk_ranks_the_cells_next_to_the_first_ten_hints(spark, sample_dir
             edge = set().union(*map(board.neighbors, visible)) - set(visible)
             expected += [(board_id, *cell, cell in board.mines) for cell in edge]
 
-    rows = models.mine_risk_model(spark, sample_dir).collect()
+    rows = job_rows("mine_risk_model", sample_dir)
     assert_same_rows((row[:4] for row in rows), expected)
     assert area_under_roc((row.is_mine, row.p_mine) for row in rows) >= 0.9
 
@@ -130,3 +134,36 @@ def test_a_player_who_sees_the_mines_ranks_first(spark, tmp_path):
     ranking = models.unusual_play_detection(spark, data_dir).orderBy("rank").collect()
     assert [row.rank for row in ranking] == list(range(1, 21))
     assert (ranking[0].player_id, ranking[0].n_hits) == (cheat, 0) and ranking[0].luck_z > 2.5
+
+
+def test_every_player_who_guessed_is_ranked_on_all_of_their_boards(spark, awkward_dir):
+    reveals = classify_reveals(read_minesweeper_games(spark, awkward_dir))
+    guesses = reveals.where("is_guess AND player_id IS NOT NULL").groupBy("player_id").count()
+    assert not reveals.where(F.size("mines") != F.col("mine_count")).isEmpty()
+    assert_same_rows(models.unusual_play_detection(spark, awkward_dir).select("player_id", "n_guesses"), guesses)
+
+
+def test_a_reveal_is_timed_by_its_own_click_and_a_single_guess_is_ranked(spark, tmp_path, monkeypatch):
+    start = datetime(2025, 3, 3)
+    presses = [("right", 0), ("left", 1), ("right", 2), ("left", 60)]
+    clicks = [(1, seq, 7, start + timedelta(seconds=at), start, button, 0, 0) for seq, (button, at) in enumerate(presses)]
+    tables = {"board_configs": [(1, "minesweeper", 2, 2, 0, 1)], "boards": [(1, 1, 7, None, start)]}
+    data_dir = write_tables(tmp_path, **tables, mine_draws=[(1, 3)], cell_events=clicks)
+    rank_suspects = Mock(wraps=habits.rank_suspects)
+    monkeypatch.setattr(habits, "rank_suspects", rank_suspects)
+
+    assert_same_rows(models.unusual_play_detection(spark, data_dir).select("rank", "player_id", "n_guesses"), [(1, 7, 1)])
+    assert_same_rows(rank_suspects.call_args.args[1].select("seq", "gap"), [(3, 58.0)])
+
+
+def test_deduction_follows_a_chain_of_hints_to_its_end(spark):
+    chain = [(1, [cell, cell + 1]) for cell in reversed(range(9))] + [(1, [0])]
+    hints = spark.createDataFrame([(chain + [(1, [20, 21])],)], "hints array<struct<lacking: long, cells: array<long>>>")
+    assert_same_rows(hints.select(deduce(F.col("hints"))), [(([(1, [20, 21])], [0, 2, 4, 6, 8]),)])
+
+
+@pytest.mark.parametrize(
+    "name", ["win_probability_model", "next_move_model", "mine_risk_model", "bot_player_model", "unusual_play_detection"]
+)
+def test_reruns_agree(spark, job_rows, sample_dir, name):
+    assert_same_rows(getattr(models, name)(spark, sample_dir), job_rows(name, sample_dir))

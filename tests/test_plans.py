@@ -3,23 +3,40 @@
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from seqgrid import operators as ops
 from seqgrid.functions.arrays import scan, shorten_repeats
 from seqgrid.jobs.catalog import all_jobs
+from seqgrid.plans import slices as slices_module
 from seqgrid.plans.running import count_so_far, in_order, latest, latest_before, least_after, previous_row
 from seqgrid.plans.scratch import materialize, scratch_folder, scratch_scope
 from seqgrid.plans.slices import NO_CUTS, SLICE, SLICE_ROWS_SETTING, find_cuts
 from seqgrid.sources.files import list_folder
 from tests.support import assert_same_rows, physical_plan, settings, write_tables
 
+ROWS_WITHOUT_INPUT = {"outcome_summary": [("all", None, None, 0, 0, 0, 0, 0, None, None)]}
+
 
 @pytest.fixture(scope="module")
 def empty_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture
+def plans_run(monkeypatch):
+    """The plans of all tables that are written during a test, scratch tables included."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def noting_the_plan(writer, path):
+        plans.append(physical_plan(writer._df))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noting_the_plan)
+    return plans
+
+
 @pytest.fixture
 def skewed(spark):
     """A third of the rows share the null key, and their positions crowd together unevenly."""
@@ -29,10 +46,45 @@ def skewed(spark):
 
 
 @pytest.mark.parametrize("name", all_jobs())
-def test_empty_tables_give_an_empty_result(spark, empty_dir, name):
+def test_empty_tables_give_an_empty_result(spark, empty_dir, plans_run, name):
     result = all_jobs()[name](spark, empty_dir)
-    assert not any(node in physical_plan(result) for node in ("CartesianProduct", "NestedLoop", "BatchEvalPython"))
-    assert result.collect() == []
+    plans = "".join([*plans_run, physical_plan(result)])
+    assert not any(node in plans for node in ("CartesianProduct", "NestedLoop", "BatchEvalPython"))
+    assert result.collect() == ROWS_WITHOUT_INPUT.get(name, [])
+
+
+@pytest.mark.parametrize(
+    ("name", "tables", "most_shuffles"),
+    [
+        ("visit_round_results", ["page_actions"], 2),
+        ("reconcile_marks", ["boards", "cell_events", "mine_draws"], 5),
+        ("densify_grid", ["boards", "cell_events"], 6),
+        ("ordered_funnel", ["events"], 1),
+    ],
+)
+def test_a_job_scans_each_large_table_once(spark, sample_dir, plans_run, name, tables, most_shuffles):
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        plans = physical_plan(all_jobs()[name](spark, sample_dir)) + "".join(plans_run)
+    assert [plans.count(f"/{table}.parquet") for table in tables] == [1] * len(tables)
+    assert plans.count("- Exchange") <= most_shuffles
+
+
+def test_every_long_group_is_cut_even_when_the_cuts_are_too_many_to_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(slices_module, "MAX_BROADCAST_CUTS", 10)
+    rows = spark.range(60_000).selectExpr("id % 2000 AS key", "id AS seq")
+    with settings(spark, {SLICE_ROWS_SETTING: "10"}):
+        short, long = find_cuts(rows, "key", "seq").split(rows)
+    assert "Broadcast" not in physical_plan(short) and short.isEmpty()
+    assert long.groupBy("key", SLICE).count().agg(F.sum("count"), F.max("count")).first() == (60_000, 10)
+
+
+def test_the_rows_of_long_groups_are_computed_once(spark, sample_dir, tiny_slices, plans_run):
+    clicks = spark.read.parquet(f"{sample_dir}/cell_events.parquet")
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        ordered = in_order(clicks, "board_id", "seq").with_running(a=latest(F.col("r"))).with_running(b=previous_row("a"))
+        plans = physical_plan(ordered.rows) + "".join(plans_run)
+    # Once for the sample, once for the short groups and once for the long ones.
+    assert plans.count("/cell_events.parquet") == 3
 
 
 def test_only_a_long_group_is_cut_and_its_slices_are_small_and_in_order(spark, skewed):

@@ -5,8 +5,10 @@ from pyspark.sql import functions as F
 from seqgrid import operators as ops
 from seqgrid.jobs.claims import distance_to_mask
 from seqgrid.jobs.definitions import sql_definition
+from seqgrid.plans.slices import SLICE_ROWS_SETTING
+from seqgrid.sources.commits import CommitLog
 from tests.plain_games import around
-from tests.support import assert_same_rows, query
+from tests.support import assert_same_rows, query, settings
 
 # A path that leaves a tile and comes back to it further down, and a cell by itself.
 HAIRPIN = [(0, c) for c in range(15)] + [(1, 15)] + [(2, c) for c in reversed(range(15))]
@@ -43,6 +45,20 @@ def test_a_path_through_hundreds_of_tiles_is_walked_to_its_end(spark):
     assert_same_rows(summary, [("long", 150_000, 149_999, 150_000), (None, 32, 30, 1)])
 
 
+def test_a_dense_area_does_not_slow_a_thin_path_and_a_pass_stores_only_improvements(spark, tiny_slices, monkeypatch):
+    dense = {(r, c) for r in range(-15, 1) for c in range(-15, 1)}
+    ground = dense | {(0, c) for c in range(250)}
+    stored, commit = [], CommitLog.commit
+    monkeypatch.setattr(CommitLog, "commit", lambda *arguments: stored.append(commit(*arguments)) or stored[-1])
+    with settings(spark, {SLICE_ROWS_SETTING: "200"}):
+        cells = spark.createDataFrame([(1, *cell) for cell in ground], "grid long, r long, c long")
+        distances = ops.distance_to_sources(cells, ["grid"], F.expr("r = 0 AND c = 0"))
+
+    assert_same_rows(distances, [(1, *cell, n) for cell, n in steps_to({(0, 0)}, ground).items()])
+    offers = [row for rows in stored for row in rows.collect()]
+    assert len(stored) <= 8 and len(offers) == len(set(offers))
+
+
 def test_distance_to_mask_matches_a_plain_search(spark, data_dir, either_plan):
     grounds, sources = defaultdict(set), defaultdict(set)
     for cells, sql in ((grounds, sql_definition("first_write_wins")), (sources, "FROM grid_masks")):

@@ -1,5 +1,6 @@
 """Commits, loads and published tables: reruns, stops and late data."""
 
+import json
 from datetime import date, datetime
 from pathlib import Path
 
@@ -9,16 +10,20 @@ from seqgrid.cli import main
 from seqgrid.jobs import loads, uploads
 from seqgrid.jobs.catalog import all_jobs
 from seqgrid.jobs.definitions import sql_definition
+from seqgrid.plans.ranges import Wanted
 from seqgrid.sources import commits
 from seqgrid.sources.commits import UpsertTable
-from tests.support import assert_same_rows, query, write_tables
+from seqgrid.sources.tables import publish
+from tests.awkward_tables import awkward_tables
+from tests.plain_jobs import EXPECTED, monday
+from tests.support import arrow_schema, assert_same_rows, query, task_log, write_tables
 
 PAIRS = "key string, value long"
 WEEK_1, WEEK_2 = datetime(2025, 3, 9, 23, 59, 59), datetime(2025, 3, 10)
 
 
 def test_the_newest_finished_commit_decides(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(commits, "COMMITS_PER_SNAPSHOT", 2)
+    monkeypatch.setattr(commits, "COMMITS_PER_MERGE", 2)
     table = UpsertTable(spark, str(tmp_path), PAIRS, ["key"])
 
     def rows(*pairs):
@@ -31,14 +36,48 @@ def test_the_newest_finished_commit_decides(spark, tmp_path, monkeypatch):
     table.upsert(3, rows(("a", 99)))
     (tmp_path / "version=3" / "_SUCCESS").unlink()
 
-    assert (tmp_path / "_snapshots" / "version=1").exists()
+    assert (tmp_path / "version=1" / "_merged" / "2").exists()
     assert_same_rows(table.read(), [("a", None), ("b", 3)])
     assert_same_rows(table.read(before=1), [("a", 1), ("b", 1), (None, 1)])
     table.upsert(3, rows(("c", 4)))
     assert_same_rows(table.read(), [("a", None), ("b", 3), ("c", 4)])
+    table.upsert(4, rows((None, 5)))
+    assert_same_rows(table.read(only=Wanted(rows(("b", 0), (None, 0)).select("key"))), [("b", 3), (None, 5)])
+    assert {Path(file).parent.name for file in table.read().inputFiles()} == {"4", "version=4"}
 
 
-@pytest.mark.parametrize("name", ["claims_merge", "saved_board_upsert", "upload_merge"])
+def test_a_read_of_a_few_keys_skips_the_pages_between_them(spark, tmp_path):
+    log = commits.CommitLog(spark, str(tmp_path / "log"), "id long", "id")
+    log.commit(0, spark.range(0, 200_000, 1, 1).selectExpr("id * 7919 % 200000 AS id"))
+    keys = [(3,), (100_000,), (100_002,), (199_999,), (2**62,)]
+    with task_log(spark, tmp_path / "events") as tasks:
+        assert_same_rows(log.read(only=Wanted(spark.createDataFrame(keys, "id long"))).select("id"), keys[:-1])
+    assert 0 < sum(task.rows_scanned for task in tasks) <= 5_000
+
+
+@pytest.mark.parametrize(
+    ("name", "log"),
+    [("claims_merge", "grid_claims"), ("saved_board_upsert", "saved_boards"), ("results_upsert", "cell_events")],
+)
+def test_rows_that_come_after_their_week_was_loaded_are_taken_in(spark, awkward_dir, tmp_path, name, log):
+    tables, received = awkward_tables(seed=1), arrow_schema(log).names.index("received_at")
+    punctual = [row for n, row in enumerate(tables[log]) if n % 2 or monday(row[received]) != date(2025, 3, 24)]
+    job, output = all_jobs()[name], tmp_path / "out"
+    job(spark, write_tables(tmp_path / "in", **tables | {log: punctual}), str(output))
+
+    assert_same_rows(job(spark, awkward_dir, str(output)), EXPECTED[name](awkward_dir))
+    assert min(path.name for path in output.glob("*/_replaced/*")).startswith("version=20250324")
+
+
+def test_a_failed_rerun_leaves_the_published_table_in_place(spark, tmp_path):
+    publish(spark.range(3), str(tmp_path), "numbers")
+    with pytest.raises(Exception, match="stopped by the test"):
+        publish(spark.range(9).where("assert_true(id < 8, 'stopped by the test') IS NULL"), str(tmp_path), "numbers")
+    assert spark.read.parquet(str(tmp_path / "numbers")).count() == 3
+    assert [path.name for path in tmp_path.iterdir()] == ["numbers"]
+
+
+@pytest.mark.parametrize("name", ["claims_merge", "saved_board_upsert", "results_upsert", "upload_merge"])
 def test_a_merge_resumes_after_a_half_written_commit(spark, awkward_dir, tmp_path, monkeypatch, name):
     commit = commits.CommitLog.commit
 
@@ -105,6 +144,28 @@ def test_an_action_that_names_a_field_twice_spoils_only_itself(spark, tmp_path):
     assert_same_rows(actions.select("status", "seq"), [("bad_action", None), ("ok", 3)])
 
 
+def test_unknown_fields_may_repeat_and_a_string_is_never_an_action(spark, tmp_path):
+    # The bodies are made up for this test.
+    def action(seq, more=""):
+        return f'{{"seq":{seq},"t":5,"kind":"left","r":{seq}{more}}}'
+
+    as_string = json.dumps(action(9))
+    elements = [
+        action(1, ',"x":1,"x":2,"c":1.0'),
+        action(2, ',"x":{"y":1,"y":2},"tab":"a\\\\","c":"1"'),
+        as_string,
+        as_string.replace('\\"', "\\u0022"),
+        "null",
+        action(3, ',"c":4'),
+    ]
+    data_dir = write_tables(tmp_path, offline_uploads=[(1, 9, None, WEEK_2, f'{{"actions":[{",".join(elements)}]}}')])
+
+    usable = [(1, None, 1, None), (2, "a\\", 2, None), (3, None, 3, 4)]
+    ingested = uploads.upload_ingest(spark, data_dir).select("status", "seq", "tab", "r", "c")
+    assert_same_rows(ingested, [("ok", *row) for row in usable] + [("bad_action", *[None] * 4)] * 3)
+    assert_same_rows(uploads.upload_merge(spark, data_dir).select("seq", "tab", "r", "c"), usable)
+
+
 def test_a_rerun_from_the_command_line_replaces_only_its_own_tables(spark, awkward_dir, tmp_path):
     bystander = tmp_path / "notes.txt"
     bystander.write_text("keep me")

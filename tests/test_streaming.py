@@ -1,17 +1,23 @@
 """Streams give the batch result whatever the order of arrival, and across stops."""
 
+from datetime import timedelta
+
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from seqgrid.jobs import streams
 from seqgrid.jobs.catalog import all_jobs
 from seqgrid.jobs.definitions import sql_definition
-from seqgrid.sources.commits import UpsertTable
+from seqgrid.sources.commits import CommitLog, UpsertTable
+from seqgrid.streaming.live import live_decisions
 from tests.awkward_tables import START, awkward_tables
-from tests.support import assert_same_rows, query, write_rows
+from tests.support import assert_same_rows, query, task_log, write_rows, write_tables
 
 STREAMED_TABLES = {
     "stream_first_write_wins": "grid_claims",
+    "stream_first_run": "grid_claims",
     "stream_session_outcome": "events",
     "stream_capped_toggle": "cell_events",
     "stream_mark_game_results": "cell_events",
@@ -55,3 +61,51 @@ def test_a_late_claim_withdraws_an_alert_and_a_new_one_raises_it_again(spark, tm
     assert_same_rows(alerts_after(0, (10, 0, 0), (11, 1, 0), (12, 2, 0), (13, 3, 0)), [(1, 0, 13, 0, 3)])
     assert_same_rows(alerts_after(1, (5, 0, 1)), [])
     assert_same_rows(alerts_after(2, (14, 4, 0), (10, 0, 0)), [(1, 0, 14, 0, 4)])
+
+
+def test_a_single_file_that_grows_is_followed_and_one_that_shrinks_is_refused(spark, tmp_path):
+    claims = [(1, seq, 0, c, 0, None, START) for seq, c in [(5, 0), (6, 1), (7, 2), (1, 0), (8, 3), (9, 4)]]
+
+    def owners(n_claims):
+        data_dir = write_tables(tmp_path / "in", grid_claims=claims[:n_claims])
+        return streams.stream_first_write_wins(spark, data_dir, str(tmp_path / "out")).select("c", "seq")
+
+    assert_same_rows(owners(3), [(0, 5), (1, 6), (2, 7)])
+    assert_same_rows(owners(6), [(0, 1), (1, 6), (2, 7), (3, 8), (4, 9)])
+    with pytest.raises(ValueError, match="lost rows"):
+        owners(5)
+
+
+def test_a_small_batch_reads_no_more_after_thirty_large_ones_than_after_three(spark, tmp_path):
+    def large_batch(version):
+        return spark.range(0, 10_000, 1, 1).selectExpr(f"id * 100 + {version} AS key", f"{version}L AS seq")
+
+    def decide(history, _):
+        return history.groupBy("key").agg(F.max("seq").alias("decided_at")).where("decided_at = 999")
+
+    small_batch = spark.range(0, 10**6, 400_000, 1).selectExpr("id AS key", "999L AS seq")
+    schema = StructType.fromDDL("key long, decided_at long")
+    history, rows_read = CommitLog(spark, str(tmp_path / "history"), small_batch.schema, "key"), []
+    for version in range(33):
+        if version not in (3, 32):
+            history.commit(version, large_batch(version))
+            continue
+        history.commit(version, small_batch)
+        live = live_decisions(small_batch, ["key"], "seq", "decided_at", schema, decide, str(tmp_path))
+        with task_log(spark, tmp_path / f"events-{version}") as tasks:
+            live.apply_batch(small_batch.withColumn("key", F.col("key") + version), version)
+        rows_read.append(sum(task.rows_scanned for task in tasks))
+
+    assert live.read().count() == 6
+    assert 0 < rows_read[1] <= rows_read[0] < 10_000
+
+
+def test_a_repeat_counts_once_however_late_and_no_state_store_grows(spark, tmp_path):
+    data_dir = tmp_path / "in"
+    clicks = [(1, seq, 7, START + timedelta(minutes=seq), START + timedelta(days=seq), "left", 0, 0) for seq in range(3)]
+    for n, batch in enumerate([clicks[:1] * 2, clicks[1:], clicks]):
+        write_rows(data_dir / "cell_events.parquet" / f"{n}.parquet", "cell_events", batch)
+    sittings = streams.stream_idle_sessions(spark, str(data_dir), str(tmp_path / "out"))
+
+    assert_same_rows(sittings, [(7, START, START + timedelta(minutes=2), 3)])
+    assert not list(tmp_path.glob("out/*/checkpoint/state"))
