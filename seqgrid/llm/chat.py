@@ -162,7 +162,7 @@ def format_conversations(
 
     Turns are ordered by ``turn`` with nulls last, then by role and text. A null role or text counts
     as empty, every repeated row is a turn, and the rows with a null ``conv_id`` are one conversation.
-    Other columns are ignored.
+    Other columns are ignored, and an empty table gives no rows.
     """
     require_at_least(1, part_chars=part_chars)
     rows = turns.select(

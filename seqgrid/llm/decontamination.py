@@ -58,7 +58,9 @@ def find_contamination(
     threshold is missed with a probability below ``miss_rate``, and none below it is reported.
 
     An item with fewer words than a shingle is looked for as a whole phrase. Null texts and texts
-    without words match nothing. Equal results of repeated rows are given once, and ids may be null.
+    without words match nothing. Texts of any length are searched whole. Equal results of repeated
+    rows are given once, and ids may be null. Other columns are ignored. If either table is empty,
+    so is the result.
     """
     require_at_least(1, shingle_words=shingle_words)
     if not (0 < threshold <= 1 and 0 < miss_rate < 1):
@@ -89,6 +91,7 @@ def drop_contaminated(
     """The rows of ``docs`` in which ``find_contamination`` finds no item.
 
     Each row is judged by its own text, even if its id is null or shared with a contaminated row.
+    Clean repeated rows all stay, and all columns pass through unchanged, whatever their names.
     """
     rows = packed(docs, identity=F.struct(F.col(id_column).alias("id"), F.xxhash64(text)), text=F.col(text))
     contaminated = find_contamination(rows, items, id_column="identity", **search).select("identity")

@@ -55,8 +55,10 @@ def embedding_groups(
 
     A vector that is null, empty or zero, or holds a null or non-finite number, links with nothing,
     and neither do vectors of different lengths. Repeated rows are all returned and link with each
-    other. A null id is the lowest only in a group that has no other. ``block_values``, the numbers
-    in one block of vectors, and ``grid_dimensions`` affect only the cost.
+    other. A null id is the lowest only in a group that has no other. Other columns are ignored, and
+    an empty table gives no rows.
+
+    ``block_values``, the numbers in one block of vectors, and ``grid_dimensions`` affect only the cost.
     """
     require_at_least(1, grid_dimensions=grid_dimensions, block_values=block_values)
     if not -1 <= threshold <= 1:
@@ -108,7 +110,8 @@ def _grid_order(distinct: DataFrame, epsilon: float, n_axes: int, block_values:
         for own_length in np.unique(lengths):
             units = _unit_rows(vectors.filter(lengths == own_length))
             points[lengths == own_length] = units[:, :length] @ axes.value[:own_length]
-        return pa.ListArray.from_arrays(np.arange(0, points.size + 1, n_axes), points.ravel())
+        # Without their last digits the points sort alike on any processor that repeats a lost task.
+        return pa.ListArray.from_arrays(np.arange(0, points.size + 1, n_axes), points.round(9).ravel())
 
     cell = F.transform("point", lambda coordinate: F.floor(coordinate / epsilon))
     placed = with_costly_columns(distinct, point=project("vector")).withColumn("cell", cell)

@@ -22,7 +22,7 @@ from seqgrid.llm.simhash import simhash_groups
 from seqgrid.llm.tables import is_held_out, read_corpus_table
 from seqgrid.plans.scratch import materialize
 from seqgrid.plans.shapes import attach
-from seqgrid.sources.tables import output_path
+from seqgrid.sources.tables import output_path, publish
 
 N_SHARDS = 24
 QUALITY_THRESHOLD = 0.3
@@ -141,13 +141,13 @@ def shard_assignments(spark: SparkSession, data_dir: str, output_dir: str | None
 
     Equal texts share a shard unless they would overfill it. ``law`` names what is balanced.
     ``grown_shard`` is null, because the shard under another count follows from the stored map and
-    not from the id. That map is kept below ``output_dir``, where a later run edits it.
+    not from the id. The result and that map are stored below ``output_dir``, where a later run edits it.
     """
-    records = read_corpus_table(spark, data_dir, "documents").select(
-        "doc_id", record_bytes("text").alias("size"), F.crc32("text").alias("text_crc32"), F.xxhash64("text").alias("key")
-    )
+    measures = {"size": record_bytes("text"), "text_crc32": F.crc32("text"), "text_hash": F.xxhash64("text")}
+    docs = read_corpus_table(spark, data_dir, "documents")
+    records = materialize(docs.withColumns(measures).select("doc_id", *measures))
     map_folder = output_path(spark, output_dir, "slot_map")
-    return assign_shards(materialize(records), N_SHARDS, map_folder, size=F.col("size"), group=["key"]).select(
+    assigned = assign_shards(records, N_SHARDS, map_folder, size=F.col("size"), group=["text_hash"]).select(
         "doc_id",
         "size",
         "text_crc32",
@@ -158,6 +158,7 @@ def shard_assignments(spark: SparkSession, data_dir: str, output_dir: str | None
         "virtual_slot",
         "map_version",
     )
+    return publish(assigned, output_dir, "shard_assignments")
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

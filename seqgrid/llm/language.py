@@ -85,7 +85,8 @@ def identify_languages(
     raise the log likelihood by ``penalty * log(1 + words)``.
 
     A null text, a text without letters and any text under a model without languages give ``und``,
-    a score of 0 and no shares. Other columns are kept, unless they have the name of a result.
+    a score of 0 and no shares. Repeated rows get equal results, and an empty table gives no rows.
+    Other columns are kept, unless they have the name of a result.
     """
     require_at_least(1, iterations=iterations)
     shared_model = docs.sparkSession.sparkContext.broadcast(tuple(model))
@@ -106,7 +107,11 @@ def identify_languages(
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel, *, text: str = "text", min_score: float = 0.4) -> DataFrame:
-    """The unchanged rows for which ``identify_languages`` names a language with at least ``min_score``."""
+    """The rows for which ``identify_languages`` names a language with at least ``min_score``.
+
+    The default lets an even mixture of two languages pass. Repeated rows all stay or all go, and all
+    columns pass through unchanged, whatever their names.
+    """
     judged = identify_languages(packed(docs, text=F.col(text)), model)
     return unpacked(judged.where((F.size("lang_shares") > 0) & (F.col("score") >= min_score)))
 

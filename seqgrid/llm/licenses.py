@@ -79,8 +79,9 @@ def scan_licenses(
     ``license`` and ``text`` and defaults to ``known_licenses``. If several licences share a wording,
     all are listed and the first is the ``text_license``.
 
-    A null text counts as empty and matches nothing. Rows with the same id, null included, and the
-    same digest are one document. Other columns are ignored.
+    A null text counts as empty and matches nothing, and texts of any length are scanned whole. Rows
+    with the same id, null included, and the same digest are one document. Other columns are ignored,
+    and an empty table gives no rows.
     """
     wordings = (known_licenses(docs.sparkSession) if known is None else known).select("license", "text")
     wordings = with_costly_columns(wordings, text=_respelled(_unwrapped(_bare_lines(F.col("text")))))

@@ -37,8 +37,9 @@ def remove_boilerplate(
     and so does a line that only one site repeats, however often. Rows without a site count as one site.
 
     Every row is returned, also if it is repeated or its id is null. A null text stays null and has
-    no lines; a text that is all boilerplate becomes empty. Other columns are kept, unless they have
-    the name of a result.
+    no lines, an empty text is one blank line, and a text that is all boilerplate becomes empty. Texts
+    of any length are read whole. Other columns are kept, unless they have the name of a result. An
+    empty table gives no rows.
     """
     rows = packed(docs, document=F.xxhash64(id_column, text), site=F.xxhash64(site))
     lines = _lines(F.col(ROW)[text])

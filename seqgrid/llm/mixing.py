@@ -80,9 +80,11 @@ def mix_sources(
     ``seed`` and the ``identity`` columns; repeated rows count each and are taken together.
 
     A null source is a source of its own, and one without a weight gets nothing. A row with a null
-    or empty array is never taken, and a null or negative size counts as 0. An empty table gives an
-    empty mix. The flow is solved in memory, so more than ``max_patterns`` different sets of sources
-    raise ``ValueError``; that bound also covers everything that is broadcast.
+    or empty array is never taken, and a null or negative size counts as 0. No document is cut,
+    however long. Columns of any name pass through, and an empty table gives an empty mix.
+
+    The flow is solved in memory, so more than ``max_patterns`` different sets of sources raise
+    ``ValueError``. That bound also covers everything that is broadcast.
     """
     require_at_least(1, max_epochs=max_epochs, max_patterns=max_patterns)
     rows = packed(

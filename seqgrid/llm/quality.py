@@ -98,8 +98,8 @@ def train_quality_model(
 def score_quality(docs: DataFrame, weights: np.ndarray, *, text: str = "text") -> DataFrame:
     """Add ``score``, the probability of label 1, to every row from its whole text alone.
 
-    A null text or one without words gets the score of the intercept. Other columns are kept, and
-    one named ``score`` is replaced.
+    A null text or one without words gets the score of the intercept. Repeated rows get equal scores,
+    and an empty table gives no rows. Other columns are kept, and one named ``score`` is replaced.
     """
     shared_weights = docs.sparkSession.sparkContext.broadcast(weights)
 

@@ -58,7 +58,8 @@ def assign_shards(
         record=F.xxhash64(*identity),
         group=F.xxhash64(*(group or identity)),
     )
-    slot_map = _updated_map(materialize(rows.select("size", "record", "group")), map_folder, n_shards, n_slots, tolerance)
+    measured = materialize(rows.select("size", "record", "group"))
+    slot_map = _updated_map(measured, map_folder, n_shards, n_slots, tolerance)
     shards = F.expr(f"array({', '.join(map(str, slot_map.shards))})")
     placed = rows.withColumn("slot", _slot(slot_map)).withColumn("shard", F.get(shards, "slot"))
     return unpacked(

@@ -65,7 +65,9 @@ def simhash_groups(
 
     Texts are linked if their fingerprints differ in at most ``max_distance`` bits, and a group is
     all that links connect. Null and empty texts have fingerprint 0 and are linked like any other.
-    Repeated rows are all returned. A null id is the lowest only in a group that has no other.
+    Texts of any length are read whole, and a tied vote leaves a bit unset. Repeated rows are all
+    returned. A null id is the lowest only in a group that has no other. Other columns are ignored,
+    and an empty table gives no rows.
     """
     prints = docs.select(F.col(id_column).alias("id"), simhash(F.col(text), shingle_words).alias("fingerprint"))
     return group_fingerprints(materialize(prints), max_distance).withColumnRenamed("id", id_column)
@@ -77,6 +79,7 @@ def drop_near_duplicates(
     """Keep exactly one whole row of each group of ``simhash_groups``, the one with the lowest id.
 
     That holds for repeated rows and for repeated or null ids too: a hash of the text breaks ties.
+    All columns pass through unchanged, whatever their names.
     """
     rows = packed(docs, id=F.col(id_column), checksum=F.xxhash64(text))
     prints = rows.select("id", "checksum", simhash(F.col(ROW)[text], shingle_words).alias("fingerprint"))
@@ -213,6 +216,7 @@ def _close_leaves(paths: np.ndarray, tops: np.ndarray, budgets: Sequence[int]) -
             ]
         )
         start_a, end_a, start_b, end_b, errors = children
-        children = children[:, (start_a < end_a) & (start_b < end_b) & (start_a <= start_b) & (errors <= budgets[depth])]
+        is_pair = (start_a < end_a) & (start_b < end_b) & (start_a <= start_b)
+        children = children[:, is_pair & (errors <= budgets[depth])]
         for first in range(0, children.shape[1], _PAIRS_AT_ONCE):
             pending.append((depth + 1, children[:, first : first + _PAIRS_AT_ONCE]))

@@ -12,7 +12,12 @@ from seqgrid.operators.arguments import require_at_least
 from seqgrid.sources.files import is_complete, list_folder, set_aside
 
 _SCHEMA = pa.schema(
-    {"version": pa.int32(), "n_shards": pa.int32(), "shards": pa.list_(pa.int32()), "split_groups": pa.list_(pa.int64())}
+    {
+        "version": pa.int32(),
+        "n_shards": pa.int32(),
+        "shards": pa.list_(pa.int32()),
+        "split_groups": pa.list_(pa.int64()),
+    }
 )
 
 

@@ -36,7 +36,7 @@ def leaky_corpus():
             " ".join([*words[:middle], "edited", *words[middle + 1 :]]),
             " ".join([*words[:middle], prose(rng, 3000), *words[middle:]]),
         ]
-        docs += [f"{prose(rng, rng.randrange(400))} “{passage}” {prose(rng, rng.randrange(400))}" for passage in passages]
+        docs += [f"{prose(rng, rng.randrange(400))} “{passage}” {prose(rng, 200)}" for passage in passages]
     docs.append(f"{prose(rng, 100_000)} {items[0]}. {items[3]}")
     return list(enumerate(docs)), list(enumerate(items))
 

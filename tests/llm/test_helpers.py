@@ -47,8 +47,8 @@ def test_ngram_hashes_are_equal_exactly_where_the_words_are(texts, length):
 
 
 def test_a_word_hashes_alike_in_every_chunk():
-    alone, later = (Characters(texts).words(fold_alphanumeric).hashes[-1] for texts in (["word"], ["x" * 999, "a Word!"]))
-    assert alone == later
+    alone, later = (Characters(texts).words(fold_alphanumeric) for texts in (["word"], ["x" * 999, "a Word!"]))
+    assert alone.hashes[-1] == later.hashes[-1]
 
 
 @given(st.lists(st.tuples(st.integers(0, 19), st.integers(0, 19))))

@@ -37,7 +37,9 @@ def test_job_matches_its_sql(spark, sample_dir, job, sql):
     assert_same_rows(job(spark, sample_dir), expected)
 
 
-@pytest.mark.parametrize(("module", "job"), [(licenses, jobs.document_licenses), (line_dedup, jobs.without_boilerplate)])
+@pytest.mark.parametrize(
+    ("module", "job"), [(licenses, jobs.document_licenses), (line_dedup, jobs.without_boilerplate)]
+)
 def test_job_needs_no_python_on_the_executors(spark, sample_dir, monkeypatch, module, job):
     steps = []
     monkeypatch.setattr(module, "materialize", lambda step: steps.append(step) or materialize(step))

@@ -3,6 +3,7 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from seqgrid.llm.language import identify_languages, keep_identified, train_language_model
 from tests.llm.corpora import SYLLABLES, frame, prose, with_clashing
@@ -46,10 +47,9 @@ def test_odd_rows(spark, model):
     docs = with_clashing(frame(spark, [*without_letters, unknown_script, *known]), "row", "mixture", "score")
     found = identify_languages(docs, model)
 
-    assert_same_rows(
-        [(row.doc_id, row.row, row.lang_pred, round(row.score, 2)) for row in found.collect()],
-        [*((n, "theirs", "und", 0.0) for n in (1, 2, 3)), (4, "theirs", "aa", 0.33), *[(None, "theirs", "bb", 1.0)] * 2],
-    )
+    expected = [(1, "und", 0.0), (2, "und", 0.0), (3, "und", 0.0), (4, "aa", 0.33), *[(None, "bb", 1.0)] * 2]
+    judged = found.select("doc_id", "lang_pred", F.round("score", 2), "row")
+    assert_same_rows(judged, [(*row, "theirs") for row in expected])
     assert_same_rows(keep_identified(docs, model), [(*row, *["theirs"] * 3) for row in known])
 
 

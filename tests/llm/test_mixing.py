@@ -99,5 +99,5 @@ def test_too_many_patterns_are_refused(spark):
 
 
 def test_words_are_counted_between_ascii_white_space(spark):
-    docs = frame(spark, enumerate([None, "", " \n", "a b\vc ", "word " * 200_000]))
+    docs = frame(spark, enumerate([None, "", " \n", "a\xa0b\vc ", "word " * 200_000]))
     assert_same_rows(docs.select("doc_id", word_count("text")), enumerate([0, 0, 0, 2, 200_000]))

@@ -7,7 +7,8 @@ import pytest
 
 import corpus_pipeline
 from seqgrid.plans.scratch import materialize
-from tests.llm.corpora import SYLLABLES, prose, write_corpus
+from tests.llm.corpora import SCHEMAS, SYLLABLES, frame, prose, with_clashing, write_corpus
+from tests.support import assert_same_rows
 
 
 def test_every_stage_does_its_work_and_spares_clean_documents(spark, tmp_path, monkeypatch):
@@ -34,5 +35,33 @@ def test_every_stage_does_its_work_and_spares_clean_documents(spark, tmp_path, m
     assert sorted(row[:5] for row in sharded) == mixed and {row.shard for row in sharded} == set(range(24))
 
 
+@pytest.mark.parametrize(
+    ("stage", "kept"),
+    [
+        ("language_id", [0, 1, 1, 2, 5]),
+        ("simhash_near_dedup", [0, 1, 2, 3, 5]),
+        ("decontamination", [0, 1, 1, 3, 4, 5]),
+        ("source_mixing", [0] * 3 + [1] * 6 + [2, 3, 4] * 3 + [5]),
+        ("sharding", [0, 1, 1, 2, 3, 4, 5]),
+    ],
+)
+def test_every_stage_takes_odd_rows_and_clashing_columns(spark, tmp_path, stage, kept):
+    rng = random.Random(1)
+    rows = [
+        (None, prose(rng, 40), None, None, None),
+        (1, prose(rng, 40), "aa", "small", 0),
+        (2, prose(rng, 40), "aa", "small", 0),
+        (3, None, "aa", "small", None),
+        (4, "", None, "small", 0),
+        (5, prose(rng, 200_000), "aa", "large", 0),
+    ]
+    clashing = ["row", "id", "size", "score", "fingerprint", "count", "pattern", "slot", "offset"]
+    docs = with_clashing(frame(spark, [*rows, rows[1]], SCHEMAS["documents"]), *clashing)
+    result = dict(corpus_pipeline.STAGES)[stage](spark, docs, write_corpus(tmp_path, benchmark=[(0, rows[2][1])]))
+
+    assert result.columns[: len(docs.columns)] == docs.columns
+    assert_same_rows(result.select(*docs.columns), [(*rows[n], *["theirs"] * len(clashing)) for n in kept])
+
+
 def test_an_empty_corpus_stays_empty(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(tmp_path)).collect() == []

@@ -6,7 +6,6 @@ from collections import Counter, defaultdict
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
-from pyspark.sql import functions as F
 
 from seqgrid.llm.sharding import assign_shards, record_bytes, write_shards
 from seqgrid.llm.slot_map import SlotMap

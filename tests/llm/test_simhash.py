@@ -21,7 +21,8 @@ def plain_fingerprint(text):
 
 def plain_groups(prints, max_distance):
     pairs = combinations(range(len(prints)), 2)
-    return lowest_reachable(len(prints), [(a, b) for a, b in pairs if (prints[a] ^ prints[b]).bit_count() <= max_distance])
+    links = [(a, b) for a, b in pairs if (prints[a] ^ prints[b]).bit_count() <= max_distance]
+    return lowest_reachable(len(prints), links)
 
 
 def signed(bits):
@@ -52,7 +53,8 @@ def test_errors_at_the_borders_of_the_blocks_lose_no_link(spark):
     for places in combinations(borders, 4):
         prints += [bits := rng.getrandbits(64), bits ^ sum(1 << 63 - place for place in places)]
     rows = frame(spark, enumerate(map(signed, prints)), "id bigint, fingerprint bigint")
-    assert_same_rows(group_fingerprints(rows).select("id", "component_id"), [(n, n - n % 2) for n in range(len(prints))])
+    groups = group_fingerprints(rows).select("id", "component_id")
+    assert_same_rows(groups, [(n, n - n % 2) for n in range(len(prints))])
 
 
 def test_a_cluster_too_large_for_a_task_loses_no_link(spark):
@@ -66,7 +68,8 @@ def test_a_cluster_too_large_for_a_task_loses_no_link(spark):
 
 def test_fingerprints_and_groups_of_odd_texts(spark):
     long = prose(random.Random(2), 70_000)
-    texts = [long, f"{long} more", None, "", " \t\n", "One", "oNE", "É", "é", "a b c", "a\vb\fc", "a b c", "a b c d e"]
+    texts = [long, f"{long} more", None, "", " \t\n", "One", "oNE", "É", "é"]
+    texts += ["a b c", "a\vb\fc", "a\xa0b c", "a b c d e"]
     rows = [*enumerate(texts), (5, "One")]
     prints = list(map(plain_fingerprint, texts))
     groups = plain_groups(prints, 4)
@@ -78,9 +81,10 @@ def test_fingerprints_and_groups_of_odd_texts(spark):
 
 def test_exactly_one_row_of_each_group_stays(spark):
     a, b, c, d = (prose(random.Random(seed), 50) for seed in range(4))
-    rows = [(None, a), (7, a), (3, a), (3, a), (3, a.upper()), (3, b), (None, c), (None, c), (9, d), (8, None), (10, "")]
+    rows = [(None, a), (7, a), (3, a), (3, a), (3, a.upper()), (3, b), (None, c), (None, c)]
+    rows += [(9, d), (8, None), (10, "")]
     kept = drop_near_duplicates(with_clashing(frame(spark, rows), "row", "id", "count", "checksum"))
 
     assert kept.columns == ["doc_id", "text", "row", "id", "count", "checksum"]
     found = [(row.doc_id, row.text and row.text.lower(), row.id) for row in kept.collect()]
-    assert_same_rows(found, [(doc_id, text, "theirs") for doc_id, text in [(3, a), (3, b), (None, c), (9, d), (8, None)]])
+    assert_same_rows(found, [(*row, "theirs") for row in [(3, a), (3, b), (None, c), (9, d), (8, None)]])
