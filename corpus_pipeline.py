@@ -2,6 +2,9 @@
 
 Every stage reads all that the one before it kept. Its result is stored as Parquet below
 ``spark.checkpoint.dir``, so the loss of an executor never repeats an earlier stage.
+
+Every stage reads texts whole, turns an empty table into an empty one, accepts nulls in any column
+and passes further columns on unchanged. Only the last adds columns, in place of any of their names.
 """
 
 from __future__ import annotations
@@ -20,27 +23,27 @@ from seqgrid.plans.scratch import materialize, scratch_folder
 
 
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents whose language cannot be told."""
+    """Drop the documents whose language cannot be told, among them null texts and texts without letters."""
     return keep_identified(docs, train_language_model(docs.where(~is_held_out())))
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near duplicates."""
+    """Keep one row, of the lowest id, of each group of near duplicates. Null and empty texts are one group."""
     return drop_near_duplicates(docs, shingle_words=4, max_distance=4)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a benchmark item."""
+    """Drop the documents that hold a benchmark item. Null and empty texts hold none."""
     return drop_contaminated(docs, read_corpus_table(spark, sf_dir, "benchmark"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out and repeat documents until the sources have their target weights."""
+    """Leave out and repeat documents until the sources, null being one, have their target weights."""
     return mix_sources(docs, source_weights, sources=F.array("source"), size=word_count("text")).documents()
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every document its shard and its position there."""
+    """Give every row, repeated or not, its shard and a position of its own there."""
     return assign_shards(docs, N_SHARDS, scratch_folder(spark, "slot_map"), size=record_bytes("text"))
 
 
