@@ -16,6 +16,11 @@ def quotient(dividend: Column, divisor: Column | int) -> Column:
     return F.call_function("div", dividend, F.lit(divisor))
 
 
+def single_bit(number: Column) -> Column:
+    """A 64-bit word in which only the bit named by the number's lowest six bits is set."""
+    return F.call_function("shiftleft", F.lit(1).cast("long"), number.bitwiseAND(63).cast("int"))
+
+
 def share(predicate: Column) -> Column:
     """Aggregate: the share of a group's rows for which the predicate is true."""
     return F.count_if(predicate) / F.count("*")

@@ -215,7 +215,9 @@ def click_verdicts(clicks: DataFrame, boards: DataFrame, cuts: Cuts | None = Non
     each_click = F.inline(F.arrays_zip("events", F.slice(effects, 2, F.size("events")).alias("effect")))
     rows = slices.select(*BOARD_KEY, "width", "mines", each_click).select("*", "events.*", "effect.*")
     hint = F.when(F.col("verdict") == "revealed", count_around(spot_at(F.col("r"), F.col("c")), F.col("mines")))
-    return rows.select(*BOARD_KEY, "seq", "button", "r", "c", "verdict", hint.alias("n_neighbors"), "revealed", "mines_left")
+    return rows.select(
+        *BOARD_KEY, "seq", "button", "r", "c", "verdict", hint.alias("n_neighbors"), "revealed", "mines_left"
+    )
 
 
 def layout_difficulty(boards: DataFrame) -> DataFrame:

@@ -127,17 +127,13 @@ def round_times(actions: DataFrame) -> DataFrame:
 
 def round_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     """The rounds that two results of ``play_rounds`` disagree on. Rounds are matched by the row that opened them."""
-    opening = [*VISIT_KEY, "opening_seq"]
-    old, new = (
-        rounds.select(*opening, *(F.col(name).alias(f"{side}_{name}") for name in ROUND_RESULT))
-        for side, rounds in (("old", old), ("new", new))
-    )
+    opening, sides = [*VISIT_KEY, "opening_seq"], ("old", "new")
+    old, new = (rounds.select(*opening, F.struct(*ROUND_RESULT).alias(side)) for side, rounds in zip(sides, (old, new)))
     both = old.unionByName(new, allowMissingColumns=True)
-    values = both.drop(*opening).columns
-    before, after = (F.struct(*(F.col(f"{side}_{name}").alias(name) for name in ROUND_RESULT)) for side in ("old", "new"))
-    change = F.when(before.game.isNull(), "added").when(after.game.isNull(), "removed").otherwise("changed")
-    paired = both.groupBy(*opening).agg(*(F.max(name).alias(name) for name in values))
-    return paired.where(before != after).select(*opening, change.alias("change"), *values)
+    paired = both.groupBy(*opening).agg(*(F.max(side).alias(side) for side in sides))
+    change = F.when(F.col("old").isNull(), "added").when(F.col("new").isNull(), "removed").otherwise("changed")
+    values = (F.col(side)[name].alias(f"{side}_{name}") for side in sides for name in ROUND_RESULT)
+    return paired.where(~F.col("old").eqNullSafe(F.col("new"))).select(*opening, change.alias("change"), *values)
 
 
 def _set_up_boards(numbered: DataFrame, more: Sequence[Column]) -> DataFrame:

@@ -34,8 +34,8 @@ def outcome_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         "first_seat_wins": F.count_if(first_seat_won()),
         "seat_wins": F.count("winner"),
     }
-    games = read_all_games(spark, data_dir)
-    per_config = materialize(games.groupBy("game", "config_id").agg(*(total.alias(name) for name, total in sums.items())))
+    games = read_all_games(spark, data_dir).groupBy("game", "config_id")
+    per_config = materialize(games.agg(*(total.alias(name) for name, total in sums.items())))
     totals = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in sums]
     subtotals = per_config.groupingSets([["game", "config_id"], ["game"]], "game", "config_id").agg(*totals)
     # Unlike a rollup, a plain aggregation gives its row even when there are no boards.
@@ -57,7 +57,7 @@ def player_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     every week from its own on in which any account is active.
     """
     week, cohort = F.col("week"), F.col("cohort")
-    accounts = read_table(spark, data_dir, "players").select("player_id", week_start(F.col("joined_at")).alias("cohort"))
+    accounts = read_table(spark, data_dir, "players").withColumn("cohort", week_start(F.col("joined_at")))
     sightings = (read_table(spark, data_dir, log).select("player_id", "received_at") for log in ACTIVITY_LOGS)
     active_weeks = (
         reduce(DataFrame.union, sightings)

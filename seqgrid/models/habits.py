@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from seqgrid.functions.scalars import holds, share
 from seqgrid.functions.times import seconds_between
-from seqgrid.games.boards import BOARD_KEY, LEFT, RIGHT
+from seqgrid.games.boards import BOARD_KEY, RIGHT
 from seqgrid.models.logistic import fit_probability
 from seqgrid.plans.running import count_so_far, in_order, previous_row
 from seqgrid.plans.scratch import materialize

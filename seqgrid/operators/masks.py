@@ -45,7 +45,8 @@ def overlay_values(df: DataFrame, mask: DataFrame, on: Sequence[str], column: st
 
 def verdict(is_marked: Column, is_true: Column) -> Column:
     """``confirmed`` if both hold, else ``false_mark``, ``missed`` or ``clear``."""
-    return F.when(is_marked & is_true, "confirmed").when(is_marked, "false_mark").when(is_true, "missed").otherwise(CLEAR)
+    of_mark = F.when(is_true, "confirmed").otherwise("false_mark")
+    return F.when(is_marked, of_mark).when(is_true, "missed").otherwise(CLEAR)
 
 
 def mark_verdicts(marks: DataFrame, truth: DataFrame, on: Sequence[str]) -> DataFrame:

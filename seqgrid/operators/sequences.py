@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from seqgrid.functions.scalars import holds
+from seqgrid.functions.scalars import holds, single_bit
 from seqgrid.operators.arguments import require_at_least
 from seqgrid.plans.running import count_so_far, in_order, latest
 from seqgrid.plans.scratch import materialize
@@ -112,9 +112,8 @@ def tally_distinct(df: DataFrame, by: Sequence[str | Column], seq: str) -> DataF
     word shared by 64 consecutive numbers, so a log shrinks before the shuffle instead of passing
     through it row by row, as it would in ``distinct``.
     """
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.col(seq).bitwiseAND(63).cast("int"))
     words = df.groupBy(*by, F.shiftright(seq, 6).alias("_word"))
-    return words.agg(F.bit_count(F.bit_or(bit)).cast("long").alias("n")).drop("_word")
+    return words.agg(F.bit_count(F.bit_or(single_bit(F.col(seq)))).cast("long").alias("n")).drop("_word")
 
 
 def position_of(seq: Names) -> Column:

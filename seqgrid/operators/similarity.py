@@ -7,9 +7,10 @@ from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from seqgrid.functions.scalars import single_bit
 from seqgrid.operators.arguments import require_at_least
 from seqgrid.plans.scratch import materialize
 from seqgrid.plans.shapes import attach, ship_with_tasks, spread
@@ -57,9 +58,6 @@ def similar_sets(
 def _bucket_members(sets: DataFrame, keys: Sequence[str], n_bands: int, band_length: int) -> DataFrame:
     """One row per set and band, with the set's ``size`` and a 64-bit ``sketch`` in which each item flips one bit."""
 
-    def flip(sketch: Column, item: Column) -> Column:
-        return sketch.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), item.bitwiseAND(63).cast("int")))
-
     @F.pandas_udf("array<bigint>")
     def buckets(hashes: pd.Series) -> pd.Series:
         return _band_hashes(hashes, n_bands, band_length)
@@ -67,7 +65,7 @@ def _bucket_members(sets: DataFrame, keys: Sequence[str], n_bands: int, band_len
     hashed = spread(sets, ["id"]).select(
         "id", F.transform("items", lambda item: F.xxhash64(*keys, item)).alias("hashes")
     )
-    sketch = F.aggregate("hashes", F.lit(0).cast("long"), flip)
+    sketch = F.aggregate("hashes", F.lit(0).cast("long"), lambda bits, item: bits.bitwiseXOR(single_bit(item)))
     signed = hashed.select(
         "id", F.size("hashes").alias("size"), sketch.alias("sketch"), buckets("hashes").alias("bucket")
     )

@@ -9,10 +9,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from seqgrid.functions.scalars import single_bit
 from seqgrid.plans.scratch import materialize
 
 SLICE = "_slice"
@@ -21,6 +23,7 @@ DEFAULT_SLICE_ROWS = 100_000
 
 # Up to this many cuts, some tens of megabytes, are broadcast. More are joined through a shuffle.
 MAX_BROADCAST_CUTS = 1_000_000
+_MAX_FILTER_WORDS = 1 << 14
 _SAMPLES_PER_SLICE = 16
 
 Names = str | Sequence[str]
@@ -43,14 +46,15 @@ class Cuts:
     Cuts found on one table also serve every table whose rows are a subset of it. Operators accept
     them as an argument, so that the search can run on a raw log instead of a costly derived table.
 
-    ``points`` has a row for every long group. Groups are known by a hash of their keys; a short group
-    that shares it is merely cut as well. ``has_floods`` tells that the copies of some single row would
-    fill a slice.
+    ``points`` has a row for every long group. ``is_long`` asks a small Bloom filter of them. As a
+    plain predicate it moves below joins, down to the scan; a short group that it takes for long merely
+    becomes a single slice. ``has_floods`` tells that the copies of some single row would fill a slice.
     """
 
     keys: Sequence[str] = ()
     order: Sequence[str] = ()
     points: DataFrame | None = None
+    is_long: Column | None = None
     search_depth: int = 0
     has_floods: bool = False
 
@@ -66,11 +70,11 @@ class Cuts:
 
     def short_rows(self, df: DataFrame) -> DataFrame:
         """The rows of the short groups, from any table that has the keys."""
-        return self._join_points(df, "left_anti") if self.needed else df
+        return df.where(~self.is_long) if self.needed else df
 
     def long_rows(self, df: DataFrame) -> DataFrame:
         """The rows of the long groups, from any table that has the keys."""
-        return self._join_points(df, "left_semi") if self.needed else df.limit(0)
+        return df.where(self.is_long) if self.needed else df.limit(0)
 
     def split(self, df: DataFrame) -> tuple[DataFrame, DataFrame | None]:
         """The rows of the short groups, and those of the long groups if there are any.
@@ -80,16 +84,14 @@ class Cuts:
         """
         if not self.needed:
             return df, None
-        long = self._join_points(df, "inner").withColumn(SLICE, F.lit(0))
+        is_own_group = F.xxhash64(*self.keys) == F.col("_group")
+        long = self.long_rows(df).join(self.points, is_own_group, "left").withColumn(SLICE, F.lit(0))
         # A binary search as a chain of projections stays in generated code and never copies the array.
         for bit in reversed(range(self.search_depth)):
             is_past = F.get("_points", F.col(SLICE) + ((1 << bit) - 1)) <= F.struct(*self.order)
             long = long.withColumn(SLICE, F.col(SLICE) + F.when(is_past, 1 << bit).otherwise(0))
         return self.short_rows(df), materialize(long.drop("_group", "_points"))
 
-    def _join_points(self, df: DataFrame, how: str) -> DataFrame:
-        return df.join(self.points, F.xxhash64(*self.keys) == F.col("_group"), how)
-
 
 NO_CUTS = Cuts()
 
@@ -117,6 +119,24 @@ def find_cuts(df: DataFrame, keys: Names, order: Names) -> Cuts:
         .agg(F.sort_array(F.collect_set("_point")).alias("_points"), F.count("*").alias("_n_cuts"))
     )
     n_points = F.size("_points")
-    total, most, has_floods = points.agg(F.sum(n_points), F.max(n_points), F.some(n_points < F.col("_n_cuts"))).first()
-    points = points.drop("_n_cuts").hint("broadcast" if total <= MAX_BROADCAST_CUTS else "merge")
-    return Cuts(keys, order, points, most.bit_length(), has_floods)
+    figures = F.count("*"), F.sum(n_points), F.max(n_points), F.some(n_points < F.col("_n_cuts"))
+    n_groups, total, most, has_floods = points.agg(*figures).first()
+    if not n_groups:
+        return NO_CUTS
+    joinable = points.drop("_n_cuts").hint("broadcast" if total <= MAX_BROADCAST_CUTS else "merge")
+    return Cuts(keys, order, joinable, _bloom_test(points, n_groups, keys), most.bit_length(), has_floods)
+
+
+def _bloom_test(points: DataFrame, n_groups: int, keys: Sequence[str]) -> Column:
+    """A predicate that holds for every group in ``points`` and hardly any other. A group sets four bits of one word."""
+    n_words = min(_MAX_FILTER_WORDS, 4 * n_groups)
+
+    def place(group: Column) -> tuple[Column, Column]:
+        bits = (single_bit(F.shiftright(group, 6 * n)) for n in range(4))
+        return F.pmod(F.shiftright(group, 24), F.lit(n_words)).cast("int"), reduce(lambda a, b: a.bitwiseOR(b), bits)
+
+    word, bits = place(F.col("_group"))
+    words = dict(points.groupBy(word).agg(F.bit_or(bits)).collect())
+    bloom = F.expr(f"array({', '.join(f'{words.get(index, 0)}L' for index in range(n_words))})")
+    word, bits = place(F.xxhash64(*keys))
+    return F.get(bloom, word).bitwiseAND(bits) == bits

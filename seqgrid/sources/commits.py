@@ -129,7 +129,12 @@ class UpsertTable:
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: StructType | str, keys: Sequence[str], lowest: Column | None = None
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType | str,
+        keys: Sequence[str],
+        lowest: Column | None = None,
     ) -> None:
         schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         stored = StructType([*schema, StructField(_RETRACTED, BooleanType())])

@@ -31,8 +31,8 @@ def parse_uploads(uploads: DataFrame) -> DataFrame:
     # may name a field twice, at any depth; in such a body only the known fields are read.
     body = F.col("body")
     texts = _action_list(body, "string")
-    known_fields = F.zip_with(texts, _action_list(F.regexp_replace(body, _ESCAPED_QUOTES, "_"), "string"), _known_fields)
-    actions = F.coalesce(_action_list(body, "variant"), known_fields)
+    without_inner_quotes = _action_list(F.regexp_replace(body, _ESCAPED_QUOTES, "_"), "string")
+    actions = F.coalesce(_action_list(body, "variant"), F.zip_with(texts, without_inner_quotes, _known_fields))
     bodies = with_costly_columns(uploads, _action=F.transform(actions, _typed))
 
     has_bad_action = F.exists("_action", lambda action: action.isNull())

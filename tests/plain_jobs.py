@@ -19,7 +19,7 @@ from tests.support import played_boards
 PAGE_SIZES = {"gravity": (8, 10, 4, 0), "tictactoe": (3, 3, 3, 0), "minesweeper": (9, 9, 0, 10)}
 KINDS = ("left", "right", "load", "tab", "restart", "blur", "focus")
 TWO_SEAT, MINESWEEPER = ("gravity", "tictactoe"), ("minesweeper",)
-EPOCH = datetime(1970, 1, 1)
+EPOCH, SECOND = datetime(1970, 1, 1), timedelta(seconds=1)
 
 Round = namedtuple("Round", "visit_id number opener rows board")
 
@@ -144,8 +144,9 @@ def merged_log(data_dir):
 
 
 def claims_by_cell(data_dir):
-    claims = (row for row in distinct(data_dir, "grid_claims", "grid_id", "seq") if None not in (row.r, row.c, row.label))
-    return grouped(claims, lambda claim: (claim.grid_id, claim.r, claim.c))
+    claims = distinct(data_dir, "grid_claims", "grid_id", "seq")
+    valid = (claim for claim in claims if None not in (claim.r, claim.c, claim.label))
+    return grouped(valid, lambda claim: (claim.grid_id, claim.r, claim.c))
 
 
 def saved_pieces(save):
@@ -373,7 +374,7 @@ def visit_round_times(data_dir):
     for (visit_id, number, _, rows, board), following in page_rounds(data_dir):
         start = next((row for row in rows if row.kind == "left" and board.has(row.r, row.c)), None)
         stop = next((row for row in rows if row.seq == board.end_seq), following.opener if following else rows[-1])
-        timer = (start.seq, stop.seq, max(0, (stop.ts - start.ts) // timedelta(seconds=1))) if start else (None, None, 0)
+        timer = (start.seq, stop.seq, max(0, (stop.ts - start.ts) // SECOND)) if start else (None, None, 0)
         shown = (*timer, board.mine_count - len(board.flags)) if board.mines else [None] * 4
         if board.game == "minesweeper":
             yield visit_id, number, round_result(board)[1], *shown
@@ -390,7 +391,8 @@ def game_switch_matrix(data_dir):
 def upload_ingest(data_dir):
     for upload, pos, action in uploaded_actions(data_dir):
         status = "ok" if action else "bad_body" if pos < 0 else "bad_action"
-        yield upload.upload_id, pos, upload.visit_id, status, *map((action or {}).get, ("seq", "ts", "kind", "tab", "r", "c"))
+        fields = map((action or {}).get, ("seq", "ts", "kind", "tab", "r", "c"))
+        yield upload.upload_id, pos, upload.visit_id, status, *fields
 
 
 @expected
@@ -441,7 +443,7 @@ def repeat_click_bursts(data_dir):
     chains = []
     for click in distinct(data_dir, "cell_events", "board_id", "seq"):
         is_same = chains and press(click) == press(chains[-1][-1]) and None not in press(click)
-        if is_same and timedelta(0) <= click.ts - chains[-1][-1].ts <= timedelta(seconds=1):
+        if is_same and timedelta(0) <= click.ts - chains[-1][-1].ts <= SECOND:
             chains[-1].append(click)
         else:
             chains.append([click])
@@ -530,8 +532,9 @@ def stream_mark_game_results(data_dir):
 
 @expected
 def stream_minesweeper_results(data_dir):
-    finished = ((row, board) for row, board in games(data_dir, MINESWEEPER) if board.outcome != "open")
-    return [(row.board_id, b.outcome, b.steps, b.mine_count - len(b.flags), b.end_seq, b.seconds) for row, b in finished]
+    for row, b in games(data_dir, MINESWEEPER):
+        if b.outcome != "open":
+            yield row.board_id, b.outcome, b.steps, b.mine_count - len(b.flags), b.end_seq, b.seconds
 
 
 @expected
@@ -557,8 +560,8 @@ def stream_session_outcome(data_dir):
             else:
                 sessions[-1].append(kind)
         for number, kinds in enumerate(sessions):
-            deciding = [(endings.get(kind, "exhausted"), n) for n, kind in enumerate(kinds, 1) if kind in endings or n == 3]
-            yield from ((user, number, *decision) for decision in deciding[:1])
+            deciding = [(kind, n) for n, kind in enumerate(kinds, 1) if kind in endings or n == 3]
+            yield from ((user, number, endings.get(kind, "exhausted"), n) for kind, n in deciding[:1])
 
 
 @expected

@@ -146,24 +146,26 @@ def test_every_player_who_guessed_is_ranked_on_all_of_their_boards(spark, awkwar
 def test_a_reveal_is_timed_by_its_own_click_and_a_single_guess_is_ranked(spark, tmp_path, monkeypatch):
     start = datetime(2025, 3, 3)
     presses = [("right", 0), ("left", 1), ("right", 2), ("left", 60)]
-    clicks = [(1, seq, 7, start + timedelta(seconds=at), start, button, 0, 0) for seq, (button, at) in enumerate(presses)]
+    clicks = [(1, n, 7, start + timedelta(seconds=at), start, button, 0, 0) for n, (button, at) in enumerate(presses)]
     tables = {"board_configs": [(1, "minesweeper", 2, 2, 0, 1)], "boards": [(1, 1, 7, None, start)]}
     data_dir = write_tables(tmp_path, **tables, mine_draws=[(1, 3)], cell_events=clicks)
     rank_suspects = Mock(wraps=habits.rank_suspects)
     monkeypatch.setattr(habits, "rank_suspects", rank_suspects)
 
-    assert_same_rows(models.unusual_play_detection(spark, data_dir).select("rank", "player_id", "n_guesses"), [(1, 7, 1)])
+    ranking = models.unusual_play_detection(spark, data_dir)
+    assert_same_rows(ranking.select("rank", "player_id", "n_guesses"), [(1, 7, 1)])
     assert_same_rows(rank_suspects.call_args.args[1].select("seq", "gap"), [(3, 58.0)])
 
 
 def test_deduction_follows_a_chain_of_hints_to_its_end(spark):
-    chain = [(1, [cell, cell + 1]) for cell in reversed(range(9))] + [(1, [0])]
-    hints = spark.createDataFrame([(chain + [(1, [20, 21])],)], "hints array<struct<lacking: long, cells: array<long>>>")
+    chain = [(1, [cell, cell + 1]) for cell in reversed(range(9))] + [(1, [0]), (1, [20, 21])]
+    hints = spark.createDataFrame([(chain,)], "hints array<struct<lacking: long, cells: array<long>>>")
     assert_same_rows(hints.select(deduce(F.col("hints"))), [(([(1, [20, 21])], [0, 2, 4, 6, 8]),)])
 
 
 @pytest.mark.parametrize(
-    "name", ["win_probability_model", "next_move_model", "mine_risk_model", "bot_player_model", "unusual_play_detection"]
+    "name",
+    ["win_probability_model", "next_move_model", "mine_risk_model", "bot_player_model", "unusual_play_detection"],
 )
 def test_reruns_agree(spark, job_rows, sample_dir, name):
     assert_same_rows(getattr(models, name)(spark, sample_dir), job_rows(name, sample_dir))

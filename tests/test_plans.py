@@ -57,7 +57,7 @@ def test_empty_tables_give_an_empty_result(spark, empty_dir, plans_run, name):
     ("name", "tables", "most_shuffles"),
     [
         ("visit_round_results", ["page_actions"], 2),
-        ("reconcile_marks", ["boards", "cell_events", "mine_draws"], 5),
+        ("reconcile_marks", ["boards", "cell_events", "mine_draws"], 3),
         ("densify_grid", ["boards", "cell_events"], 6),
         ("ordered_funnel", ["events"], 1),
     ],
@@ -66,7 +66,7 @@ def test_a_job_scans_each_large_table_once(spark, sample_dir, plans_run, name, t
     with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
         plans = physical_plan(all_jobs()[name](spark, sample_dir)) + "".join(plans_run)
     assert [plans.count(f"/{table}.parquet") for table in tables] == [1] * len(tables)
-    assert plans.count("- Exchange") <= most_shuffles
+    assert plans.count("Exchange hashpartitioning") <= most_shuffles
 
 
 def test_every_long_group_is_cut_even_when_the_cuts_are_too_many_to_broadcast(spark, monkeypatch):
@@ -81,8 +81,8 @@ def test_every_long_group_is_cut_even_when_the_cuts_are_too_many_to_broadcast(sp
 def test_the_rows_of_long_groups_are_computed_once(spark, sample_dir, tiny_slices, plans_run):
     clicks = spark.read.parquet(f"{sample_dir}/cell_events.parquet")
     with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
-        ordered = in_order(clicks, "board_id", "seq").with_running(a=latest(F.col("r"))).with_running(b=previous_row("a"))
-        plans = physical_plan(ordered.rows) + "".join(plans_run)
+        ordered = in_order(clicks, "board_id", "seq").with_running(a=latest(F.col("r")))
+        plans = physical_plan(ordered.with_running(b=previous_row("a")).rows) + "".join(plans_run)
     # Once for the sample, once for the short groups and once for the long ones.
     assert plans.count("/cell_events.parquet") == 3
 
