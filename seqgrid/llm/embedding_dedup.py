@@ -171,7 +171,7 @@ def _join_blocks(rows: pa.Table, threshold: float) -> pa.Table:
     rows = rows.sort_by("node")
     node, block, copies = (rows[name].to_numpy() for name in ("node", "block", "copies"))
     units = _unit_rows(rows["vector"])
-    first, second = range(np.count_nonzero(block == block[0])), range(np.searchsorted(block, block[-1]), len(block))
+    first, second = (range(*np.searchsorted(block, rows[side][0].as_py() + np.arange(2))) for side in "ab")
 
     n_near, roots = np.zeros(len(node), np.int64), np.arange(len(node))
     for a, b in _close_tiles(_matrix(rows["point"]), first, second, _epsilon(threshold)):
@@ -189,7 +189,7 @@ def _join_blocks(rows: pa.Table, threshold: float) -> pa.Table:
 def _close_tiles(points: np.ndarray, first: range, second: range, epsilon: float) -> Iterator[tuple[slice, slice]]:
     """Halve two intervals of ``points`` recursively, and yield the small pairs that may hold links."""
     box = cache(partial(_bounding_box, points))
-    pending = [(first, second)]
+    pending = [(first, second)] if first and second else []
     while pending:
         a, b = pending.pop()
         (low_a, high_a), (low_b, high_b) = box(a), box(b)
