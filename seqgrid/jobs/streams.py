@@ -12,6 +12,7 @@ from seqgrid.games.boards import BOARD_KEY, MINESWEEPER, RIGHT, TWO_SEAT_GAMES,
 from seqgrid.games.minesweeper import flag_quotas
 from seqgrid.jobs.claims import CELL, GRID, WINNING_RUN, valid_claims
 from seqgrid.jobs.user_events import STEP_BUDGET, USER, is_type
+from seqgrid.plans.ranges import Wanted
 from seqgrid.sources.boards import read_boards, read_mined_boards
 from seqgrid.sources.streams import read_stream
 from seqgrid.sources.tables import output_path
@@ -63,7 +64,7 @@ def stream_capped_toggle(spark: SparkSession, data_dir: str, output_dir: str | N
         ["r", "c"],
         flag_quotas(boards),
         folder,
-        screen=lambda right_clicks: on_their_boards(right_clicks, boards),
+        screen=lambda clicks: on_their_boards(clicks, Wanted(clicks.select(*BOARD_KEY)).near(boards)),
     )
     return decisions.catch_up()
 

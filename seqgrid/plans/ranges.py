@@ -22,7 +22,7 @@ def sorted_writer(df: DataFrame, key: str) -> DataFrameWriter:
 
 
 class Wanted:
-    """Some distinct values of key columns, to be looked up in tables that are sorted by the first of them."""
+    """Some values of key columns, to be looked up in tables that are sorted by the first of them."""
 
     def __init__(self, keys: DataFrame) -> None:
         self._keys = keys
@@ -33,7 +33,7 @@ class Wanted:
 
     def pick_from(self, stored: DataFrame) -> DataFrame:
         """Exactly the rows with one of the keys."""
-        return attach(self.near(stored), self._keys, self._keys.columns, "left_semi")
+        return attach(self.near(stored), self._keys.distinct(), self._keys.columns, "left_semi")
 
     @cached_property
     def _in_range(self) -> Column:

@@ -51,7 +51,7 @@ def apply_weekly_loads(log: DataFrame, table: UpsertTable, changed_rows: Callabl
         start, end, version = midnight(week.monday), midnight(week.monday + timedelta(weeks=1)), _version(week.monday)
         rows = log.where((received >= start) & (received < end))
         with scratch_scope(spark):
-            stored = table.read(before=version, only=Wanted(rows.select(table.keys[0]).distinct()))
+            stored = table.read(before=version, only=Wanted(rows.select(table.keys[0])))
             table.upsert(version, changed_rows(Load(week.monday, rows, log.where(received < start), stored)))
         touch(spark, receipt(week))
     return table.read()

@@ -13,6 +13,7 @@ from seqgrid.games.minesweeper import play_minesweeper
 from seqgrid.games.two_seat import play_two_seat
 from seqgrid.games.visits import FIRST_GAME, VISIT_KEY, number_rounds, summarize_rounds
 from seqgrid.operators.sequences import with_successor
+from seqgrid.plans.ranges import Wanted
 from seqgrid.streaming.live import STARTS_AT, LiveTable, keyed_schema, live_decisions, live_episodes, live_totals
 
 
@@ -68,7 +69,8 @@ def stream_hourly_activity(clicks: DataFrame, boards: DataFrame, folder: str) ->
         # Counting per cell first leaves a stuck button only a few rows for the join.
         per_cell = batch.groupBy(*BOARD_KEY, hour_start(F.col("ts")).alias("hour_start"), "button", r, c).count()
         game = F.coalesce("game", F.lit("unknown")).alias("game")
-        return per_cell.join(boards, "board_id", "left").groupBy(game, "hour_start").agg(*counts)
+        nearby_boards = Wanted(batch.select(*BOARD_KEY)).near(boards)
+        return per_cell.join(nearby_boards, "board_id", "left").groupBy(game, "hour_start").agg(*counts)
 
     schema = "game string, hour_start timestamp_ntz, n_events bigint, n_flags bigint, n_off_board bigint"
     return live_totals(clicks, ["game", "hour_start"], schema, count, folder)

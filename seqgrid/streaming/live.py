@@ -69,7 +69,7 @@ class LiveTable:
         def apply_new_rows(batch: DataFrame, version: int) -> None:
             rows = materialize(batch.distinct().select("*", minute))
             if seen.versions(before=version):
-                known = seen.read(before=version, only=Wanted(rows.select("minute").distinct()))
+                known = seen.read(before=version, only=Wanted(rows.select("minute")))
                 rows = materialize(attach(rows, known.select(*identity), identity, "left_anti"))
             seen.commit(version, rows)
             self.apply_batch(rows.drop("minute"), version)
@@ -128,11 +128,14 @@ def live_decisions(
     log, table = _history(stream, keys, folder), result_table(stream, folder, schema, keys)
 
     def apply_batch(batch: DataFrame, version: int) -> None:
-        touched = _record(log, batch, version, keys, F.col(seq))
-        decisions = table.read(before=version, only=Wanted(touched.select(*keys))).select(*keys, decided_at)
+        touched, wanted = _record(log, batch, version, keys, F.col(seq))
+        decisions = table.read(before=version, only=wanted).select(*keys, decided_at)
         unsettled = attach(touched, decisions, keys).where(~holds(F.col("_since") >= F.col(decided_at)))
-        unsettled = materialize(unsettled if subjects is None else attach(unsettled, subjects, keys, "inner"))
-        rows = materialize(log.read(before=version + 1, only=Wanted(unsettled.select(*keys))).drop(VERSION))
+        if subjects is not None:
+            unsettled = attach(unsettled, wanted.near(subjects), keys, "inner")
+        unsettled = materialize(unsettled)
+        history = wanted.near(log.read(before=version + 1)).drop(VERSION)
+        rows = materialize(attach(history, unsettled, keys, "left_semi"))
         decided = decide(rows, unsettled.drop("_since", decided_at))
         table.upsert(version, decided, retract=unsettled.where(F.col(decided_at).isNotNull()))
 
@@ -161,8 +164,7 @@ def live_episodes(
         return attach(df, bases, keys, "inner").where(F.col("base").isNull() | (at >= F.col("base")[STARTS_AT]))
 
     def apply_batch(batch: DataFrame, version: int) -> None:
-        touched = _record(log, batch, version, keys, position)
-        wanted = Wanted(touched.select(*keys))
+        touched, wanted = _record(log, batch, version, keys, position)
         stored = table.read(before=version, only=wanted)
         intact = attach(stored, touched, keys, "inner").where(F.col(STARTS_AT) < F.col("_since"))
         last_intact = intact.groupBy(*keys).agg(F.max_by(F.struct(*schema.names), number).alias("base"))
@@ -178,6 +180,9 @@ def _history(stream: DataFrame, keys: Sequence[str], folder: str) -> CommitLog:
     return CommitLog(stream.sparkSession, f"{folder}/history", stream.schema, keys[0])
 
 
-def _record(log: CommitLog, batch: DataFrame, version: int, keys: Sequence[str], position: Column) -> DataFrame:
-    """Store a batch. Returns its keys, each with its lowest position as ``_since``."""
-    return log.commit(version, batch).groupBy(*keys).agg(F.min(position).alias("_since"))
+def _record(
+    log: CommitLog, batch: DataFrame, version: int, keys: Sequence[str], position: Column
+) -> tuple[DataFrame, Wanted]:
+    """Store a batch. Returns its keys, each with its lowest position as ``_since``, and the same keys for lookups."""
+    stored = log.commit(version, batch)
+    return stored.groupBy(*keys).agg(F.min(position).alias("_since")), Wanted(stored.select(*keys))

@@ -98,8 +98,8 @@ def stream_capped_toggle(
     def apply_batch(batch: DataFrame, version: int) -> None:
         # Storing the screened rows keeps their joins apart from the grouping, so a hot key can be split in both.
         new = materialize(screen(materialize(batch)))
-        touched = new.groupBy(*keys).agg(F.min(seq).alias("_since"))
-        stored = attach(table.read(before=version, only=Wanted(touched.select(*keys))), touched, keys, "inner")
+        touched, wanted = new.groupBy(*keys).agg(F.min(seq).alias("_since")), Wanted(new.select(*keys))
+        stored = attach(table.read(before=version, only=wanted), touched, keys, "inner")
         is_settled = F.col(seq) < F.col("_since")
         held = (
             stored.where(is_settled)
@@ -109,7 +109,7 @@ def stream_capped_toggle(
             .groupBy(*keys)
             .agg(F.collect_list(F.struct(*items)).alias("held"))
         )
-        caps = cap if isinstance(cap, DataFrame) else touched.select(*keys, F.lit(cap).alias("cap"))
+        caps = wanted.near(cap) if isinstance(cap, DataFrame) else touched.select(*keys, F.lit(cap).alias("cap"))
         pending = materialize(new.unionByName(stored.where(~is_settled).select(*request)))
         table.upsert(version, capped_toggle(pending, keys, seq, items, attach(caps, held, keys)))
 
@@ -136,7 +136,7 @@ def stream_idle_sessions(stream: DataFrame, keys: Sequence[str], ts: str, idle:
         instants = batch.select(*keys, *bounds, F.lit(1).alias("n_events"))
         new = materialize(merged(instants, quotient(start - midnight(date.min), gap)).select(*schema.names))
         reach = new.groupBy(*keys).agg((F.min(start) - gap).alias("_from"), (F.max(end) + gap).alias("_to"))
-        stored = attach(table.read(before=version, only=Wanted(reach.select(*keys))), reach, keys, "inner")
+        stored = attach(table.read(before=version, only=Wanted(new.select(*keys))), reach, keys, "inner")
         reopened = stored.where((end >= F.col("_from")) & (start <= F.col("_to"))).select(*schema.names)
 
         along = Window.partitionBy(*keys).orderBy(start, end)
