@@ -45,7 +45,7 @@ def embedding_groups(
     id_column: str = "vec_id",
     vector: str = "embedding",
     grid_dimensions: int = 8,
-    block_values: int = 1 << 19,
+    block_values: int = 1 << 22,
 ) -> DataFrame:
     """One row per input row with its id, ``n_links``, ``component_id`` and ``kept``.
 
@@ -58,7 +58,7 @@ def embedding_groups(
     other. A null id is the lowest only in a group that has no other. Other columns are ignored, and
     an empty table gives no rows.
 
-    ``block_values``, the numbers in one block of vectors, and ``grid_dimensions`` affect only the cost.
+    ``block_values``, the most numbers in a block of vectors, and ``grid_dimensions`` affect only the cost.
     """
     require_at_least(1, grid_dimensions=grid_dimensions, block_values=block_values)
     if not -1 <= threshold <= 1:
@@ -116,7 +116,9 @@ def _grid_order(distinct: DataFrame, epsilon: float, n_axes: int, block_values:
     cell = F.transform("point", lambda coordinate: F.floor(coordinate / epsilon))
     placed = with_costly_columns(distinct, point=project("vector")).withColumn("cell", cell)
     sequence, n_vectors = ranked(placed, ["cell", "point"])
-    block_rows = max(1, block_values // length)
+    # Each vector is shuffled once per block near its own, so blocks are as large as keeps all tasks busy.
+    n_tasks = int(distinct.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    block_rows = max(1, min(block_values // length, math.ceil(n_vectors / math.isqrt(2 * n_tasks))))
     blocked = sequence.withColumn("block", F.expr(f"rank div {block_rows}")).withColumnRenamed("rank", "node")
     return blocked.drop("cell"), math.ceil(n_vectors / block_rows)
 
