@@ -15,7 +15,7 @@ from seqgrid.sources import commits
 from seqgrid.sources.commits import UpsertTable
 from seqgrid.sources.tables import publish
 from tests.awkward_tables import awkward_tables
-from tests.plain_jobs import EXPECTED, monday
+from tests.plain_jobs import EXPECTED, grouped, monday
 from tests.support import arrow_schema, assert_same_rows, query, task_log, write_tables
 
 PAIRS = "key string, value long"
@@ -59,14 +59,16 @@ def test_a_read_of_a_few_keys_skips_the_pages_between_them(spark, tmp_path):
     ("name", "log"),
     [("claims_merge", "grid_claims"), ("saved_board_upsert", "saved_boards"), ("results_upsert", "cell_events")],
 )
-def test_rows_that_come_after_their_week_was_loaded_are_taken_in(spark, awkward_dir, tmp_path, name, log):
+def test_rows_that_come_after_a_later_week_was_loaded_are_taken_in(spark, tmp_path, name, log):
     tables, received = awkward_tables(seed=1), arrow_schema(log).names.index("received_at")
-    punctual = [row for n, row in enumerate(tables[log]) if n % 2 or monday(row[received]) != date(2025, 3, 24)]
+    weeks = grouped(tables[log], lambda row: monday(row[received]))
+    first, second, third = (weeks[date(2025, 3, day)] for day in (3, 10, 17))
     job, output = all_jobs()[name], tmp_path / "out"
-    job(spark, write_tables(tmp_path / "in", **tables | {log: punctual}), str(output))
+    job(spark, write_tables(tmp_path / "early", **tables | {log: first + second[::2] + third}), str(output))
 
-    assert_same_rows(job(spark, awkward_dir, str(output)), EXPECTED[name](awkward_dir))
-    assert min(path.name for path in output.glob("*/_replaced/*")).startswith("version=20250324")
+    complete_dir = write_tables(tmp_path / "complete", **tables | {log: first + second + third})
+    assert_same_rows(job(spark, complete_dir, str(output)), EXPECTED[name](complete_dir))
+    assert min(path.name for path in output.glob("*/_replaced/*")).startswith("version=20250310")
 
 
 def test_a_failed_rerun_leaves_the_published_table_in_place(spark, tmp_path):
