@@ -58,7 +58,7 @@ def test_empty_tables_give_an_empty_result(spark, empty_dir, plans_run, name):
     [
         ("visit_round_results", ["page_actions"], 2),
         ("reconcile_marks", ["boards", "cell_events", "mine_draws"], 3),
-        ("densify_grid", ["boards", "cell_events"], 6),
+        ("densify_grid", ["boards", "cell_events"], 4),
         ("ordered_funnel", ["events"], 1),
     ],
 )
