@@ -53,7 +53,7 @@ class ChatTemplate:
 
     ``markers`` gives the opening and closing string of each known role. A turn of any other role is
     written with the three ``other_role`` strings around its role and its text. Escaping writes the
-    first character of a control string as a numeric reference such as ``&#60;``, so an escaped
+    first character of a control string as a numeric entity such as ``&#60;``, so an escaped
     message holds nothing that a tokenizer would take for a special token.
     """
 
@@ -63,10 +63,10 @@ class ChatTemplate:
         controls = sorted({begin, *other_role, *(marker for pair in markers.values() for marker in pair)}, reverse=True)
         if "" in controls or len({begin, other_role[0], *self._role_of}) < len(markers) + 2:
             raise ValueError("markers must not be empty, and every role needs an opening marker of its own")
-        self._character_of = {_character_reference(start): start for start in ["&", *(c[0] for c in controls)]}
+        self._character_of = {_entity_for(start): start for start in ["&", *(c[0] for c in controls)]}
         self._control = re.compile(f"({'|'.join(map(re.escape, controls))})")
-        self._reference = re.compile("|".join(self._character_of))
-        self._conflict = re.compile(f"(?={self._control.pattern}|{self._reference.pattern}).", re.DOTALL)
+        self._entity = re.compile("|".join(self._character_of))
+        self._conflict = re.compile(f"(?={self._control.pattern}|{self._entity.pattern}).", re.DOTALL)
 
     def render(self, turns: Sequence[Turn], *, begins: bool = True) -> Rendering:
         """Format turns so that ``parse`` recovers exactly them. Without ``begins`` they continue a conversation."""
@@ -102,11 +102,11 @@ class ChatTemplate:
 
     def escape(self, text: str) -> str:
         """Defuse every control string in a message, and whatever looks as if it had been escaped."""
-        return self._conflict.sub(lambda match: _character_reference(match[0]), text)
+        return self._conflict.sub(lambda match: _entity_for(match[0]), text)
 
     def unescape(self, text: str) -> str:
         """The inverse of ``escape``."""
-        return self._reference.sub(lambda match: self._character_of[match[0]], text)
+        return self._entity.sub(lambda match: self._character_of[match[0]], text)
 
     def _choices_to_escape(self, turns: Sequence[Turn]) -> Iterator[Collection[int]]:
         """No turn, then those that fail the round trip on their own, then all."""
@@ -133,7 +133,7 @@ class ChatTemplate:
         return Rendering("".join(pieces), spans, len(escaped))
 
 
-def _character_reference(character: str) -> str:
+def _entity_for(character: str) -> str:
     return f"&#{ord(character)};"
 
 
