@@ -90,7 +90,8 @@ def position_values(games: DataFrame) -> DataFrame:
     """
     node = ["config_id", "position"]
     result = F.coalesce(1 - 2 * F.col("winner"), F.lit(0)).alias("result")
-    courses = games.where(F.col("outcome") != "open").select("config_id", "height", "width", "spots", result).distinct()
+    finished = games.where(F.col("outcome") != "open")
+    courses = finished.select("config_id", "game", "height", "width", "spots", result).distinct()
     courses = with_costly_columns(spread(courses, ["spots"]), _texts=position_texts())
     visits = materialize(
         courses.select("*", F.posexplode("_texts").alias("pieces", "position")).select(

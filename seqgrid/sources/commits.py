@@ -98,7 +98,7 @@ class CommitLog:
             rows = reader.parquet(*map(self.folder, singles))
         else:
             nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in self._versioned)
-            rows = self.spark.range(0).select(*nulls).limit(0)
+            rows = self.spark.range(1).select(*nulls).limit(0)
         return rows.union(self.spark.read.schema(self._versioned).parquet(*runs)) if runs else rows
 
     def _merge_runs(self, versions: Sequence[int]) -> None:
