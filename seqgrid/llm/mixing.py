@@ -4,9 +4,8 @@ A document may belong to several sources, and each time that it is taken it coun
 Documents are aggregated by their membership pattern, and a minimum-cost flow routes the patterns'
 tokens to the sources' quotas with as little repetition as possible.
 
-Each pattern's documents are then read in a seeded order, epoch after epoch, and that sequence is cut
-into one stretch per source. A cut is an epoch and a hash value, so the choice is applied to every
-row where it lies: texts are never shuffled.
+Each pattern's documents are then put in a seeded order, which is cut into one stretch per source.
+The choice is applied to every row where it lies: texts are never shuffled.
 """
 
 from __future__ import annotations
@@ -20,8 +19,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seqgrid.llm.columns import packed, unpacked
+from seqgrid.llm.mix_cuts import place_cuts, taken_for
 from seqgrid.llm.mix_plan import Pattern, Source, capped_targets, in_name_order, route_tokens
-from seqgrid.llm.ordering import with_offsets
+from seqgrid.llm.tables import small_table
 from seqgrid.operators.arguments import require_at_least
 from seqgrid.plans.scratch import materialize
 from seqgrid.plans.shapes import with_costly_columns
@@ -30,9 +30,6 @@ from seqgrid.plans.shapes import with_costly_columns
 Weights = Mapping[Source, float] | Callable[[Sequence[Source]], Mapping[Source, float]]
 
 _QUOTAS = pa.schema({"source": pa.string(), "source_size": pa.int64(), "target": pa.float64(), "routed": pa.int64()})
-_STRETCHES = pa.schema(
-    {"pattern": pa.list_(pa.string()), "source": pa.string(), "epoch": pa.int64(), "end": pa.int64()}
-)
 
 
 @dataclass(frozen=True)
@@ -69,6 +66,7 @@ def mix_sources(
     identity: Sequence[str] = ("doc_id",),
     total_share: float = 1.0,
     max_epochs: int = 3,
+    tolerance: float = 0.002,
     seed: int = 0,
     max_patterns: int = 100_000,
 ) -> Mix:
@@ -76,8 +74,9 @@ def mix_sources(
 
     ``sources`` is the array of a document's sources and ``size`` its tokens. The targets divide
     ``total_share`` of all tokens by weight, and no document is taken more than ``max_epochs`` times.
-    A stretch misses its length by at most half a document at either end. The choice depends only on
-    ``seed`` and the ``identity`` columns; repeated rows count each and are taken together.
+    Either end of a stretch comes within ``tolerance`` of its length if there are documents short
+    enough, and always within half a document. The order depends only on ``seed`` and the
+    ``identity`` columns; repeated rows count each and are taken together, like one document.
 
     A null source is a source of its own, and one without a weight gets nothing. A row with a null
     or empty array is never taken, and a null or negative size counts as 0. No document is cut,
@@ -101,10 +100,10 @@ def mix_sources(
     targets = capped_targets(sizes, by_source, total_share * sum(pattern_sizes.values()), max_epochs)
     flow = route_tokens(pattern_sizes, {source: round(target) for source, target in targets.items()}, max_epochs)
 
-    cuts = _cuts(measured, _table(docs.sparkSession, _stretches(flow, pattern_sizes), _STRETCHES))
-    chosen = with_costly_columns(rows.join(F.broadcast(cuts), "pattern", "left"), taken_for=_taken_for(max_epochs))
+    cuts = place_cuts(measured, flow, pattern_sizes, tolerance)
+    chosen = with_costly_columns(rows.join(F.broadcast(cuts), "pattern", "left"), taken_for=taken_for(max_epochs))
     quotas = [(source, sizes[source], targets[source], sum(flow[source].values())) for source in sizes]
-    return Mix(_table(docs.sparkSession, quotas, _QUOTAS), chosen)
+    return Mix(small_table(docs.sparkSession, quotas, _QUOTAS), chosen)
 
 
 def _pattern_sizes(measured: DataFrame, max_patterns: int) -> dict[Pattern, int]:
@@ -119,40 +118,3 @@ def _source_sizes(pattern_sizes: Mapping[Pattern, int]) -> dict[Source, int]:
     for pattern, size in pattern_sizes.items():
         sizes.update(dict.fromkeys(pattern, size))
     return {source: sizes[source] for source in in_name_order(sizes)}
-
-
-def _stretches(flow: Mapping[Source, Mapping[Pattern, int]], pattern_sizes: Mapping[Pattern, int]) -> list[tuple]:
-    """For each arc of the flow, the epoch in which its stretch ends and the token of that epoch at which it does."""
-    stretches, ends = [], Counter()
-    for source, inflow in flow.items():
-        ends.update(inflow)
-        stretches += [(pattern, source, *divmod(ends[pattern], pattern_sizes[pattern])) for pattern in inflow]
-    return stretches
-
-
-def _cuts(measured: DataFrame, stretches: DataFrame) -> DataFrame:
-    """Per pattern, the epoch and the last draw of each stretch. A document lies where its middle does."""
-    units = measured.groupBy("pattern", "draw").agg(F.sum("size").alias("size"))
-    is_inside = F.col("offset") + F.col("size") / 2 < F.col("end")
-    return materialize(
-        with_offsets(units, "pattern", "draw", F.col("size"))
-        .join(F.broadcast(stretches), "pattern")
-        .groupBy(*stretches.columns)
-        .agg(F.max(F.when(is_inside, F.col("draw"))).alias("last_draw"))
-        .groupBy("pattern")
-        .agg(F.sort_array(F.collect_list(F.struct("epoch", "end", "last_draw", "source"))).alias("cuts"))
-    )
-
-
-def _taken_for(max_epochs: int) -> Column:
-    def stretch_in(epoch: Column) -> Column:
-        def ends_later(cut: Column) -> Column:
-            return (epoch < cut.epoch) | ((epoch == cut.epoch) & (F.col("draw") <= cut.last_draw))
-
-        return F.get(F.filter("cuts", ends_later), 0)
-
-    return F.array_compact(F.transform(F.sequence(F.lit(0), F.lit(max_epochs - 1)), stretch_in)).source
-
-
-def _table(spark: SparkSession, rows: Sequence[tuple], schema: pa.Schema) -> DataFrame:
-    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema))

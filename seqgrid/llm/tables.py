@@ -1,7 +1,10 @@
-"""The stored corpus tables."""
+"""The stored corpus tables, and small tables made in memory."""
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,6 +25,11 @@ def read_corpus_table(spark: SparkSession, data_dir: str, table: str) -> DataFra
     return spark.read.parquet(input_path(data_dir, table))
 
 
+def small_table(spark: SparkSession, rows: Iterable[tuple], schema: pa.Schema) -> DataFrame:
+    """A table of the given rows that Spark reads without starting Python workers."""
+    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema))
+
+
 def is_held_out(id_column: str = "doc_id") -> Column:
     """Whether a document is in the fifth from which no model learns. One without an id is."""
     return F.coalesce(F.crc32(F.col(id_column).cast("string")) % _FOLDS == 0, F.lit(True))

@@ -78,6 +78,32 @@ def test_overlapping_sources_reach_their_targets_with_few_repeats(spark):
     assert sorted(mixed(docs, seed=2).decisions().collect()) != sorted(decisions)
 
 
+@pytest.mark.parametrize("seed", [0, 1])
+def test_short_documents_make_up_for_a_long_one_at_the_cut(spark, seed):
+    rng = random.Random(0)
+    weights = {f"source {n}": 3 + n for n in range(8)}
+    sizes = [*[4000] * 6, *(rng.randint(1, 100) for _ in range(500))]
+    docs = frame(spark, [(n, [source], size) for n, (source, size) in enumerate(product(weights, sizes))], MEMBERS)
+
+    def errors(tolerance):
+        mix = mix_sources(docs, weights, sources=F.col("sources"), size=F.col("tokens"), tolerance=tolerance, seed=seed)
+        taken = dict(mix.decisions().groupBy(F.col("sources")[0]).sum("taken").collect())
+        return [abs(taken[quota.source] / quota.routed - 1) for quota in mix.quotas.collect()]
+
+    rough, fine = errors(tolerance=1), errors(tolerance=0.002)
+    assert sum(error > 0.02 for error in rough) >= 2
+    assert sum(error <= 0.002 for error in fine) >= 7
+    assert all(after <= before for before, after in zip(rough, fine))
+
+
+def test_a_long_document_is_taken_only_where_the_short_ones_do_not_suffice(spark):
+    sizes = {**{f"rich {n}": [1900, *[250] * 4] for n in range(12)}, **{f"poor {n}": [1000, 100] for n in range(12)}}
+    members = [(source, size) for source, own in sizes.items() for size in own]
+    docs = frame(spark, [(n, [source], size) for n, (source, size) in enumerate(members)], MEMBERS)
+    mix = mix_sources(docs, dict.fromkeys(sizes, 1), sources=F.col("sources"), size=F.col("tokens"), total_share=0.5)
+    assert dict(mix.decisions().groupBy(F.col("sources")[0]).sum("taken").collect()) == dict.fromkeys(sizes, 1000)
+
+
 def test_odd_rows(spark):
     rows = [(1, [None], 5), (1, [None], 5), (None, ["a"], 90), (2, None, 7), (3, [], 7), (4, ["b"], 30)]
     docs = frame(spark, [*rows, (5, ["b"], None), (6, ["b"], -4)], MEMBERS)
