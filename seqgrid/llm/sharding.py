@@ -10,10 +10,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import replace
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from seqgrid.llm.columns import packed, unpacked
+from seqgrid.llm.columns import ROW, packed, unpacked
 from seqgrid.llm.ordering import with_offsets
 from seqgrid.llm.slot_map import SlotMap
 from seqgrid.plans.scratch import materialize
@@ -28,6 +29,16 @@ def record_bytes(text: str) -> Column:
     return F.coalesce(F.octet_length(text), F.lit(0)).cast("long") + RECORD_OVERHEAD_BYTES
 
 
+def file_address(table: DataFrame) -> Column | None:
+    """The file and row number of each row of a Parquet table as it was read, or None for any other source."""
+    try:
+        file = table.metadataColumn("_metadata")
+        has_row_numbers = "row_index" in table.select(file).schema[0].dataType.names
+    except AnalysisException:
+        return None
+    return F.struct(file.file_path, file.row_index) if has_row_numbers else None
+
+
 def assign_shards(
     docs: DataFrame,
     n_shards: int,
@@ -36,6 +47,7 @@ def assign_shards(
     size: Column,
     identity: Sequence[str] = ("doc_id",),
     group: Sequence[str] = (),
+    address: Column | None = None,
     n_slots: int = 4096,
     tolerance: float = 0.005,
 ) -> DataFrame:
@@ -49,21 +61,36 @@ def assign_shards(
     one; such a group is spread by ``identity``. ``position`` counts a shard's rows from 0 without
     gaps, in the order of a hash of ``identity``.
 
-    Nulls hash like any value, and a null or negative size counts as 0. Repeated rows are all kept,
-    next to each other. An empty table still gets a map. Columns with the name of a result are replaced.
+    Rows that repeat an identity are all kept. They are numbered and each is placed as a record of
+    its own, so copies lie apart, however many there are. That takes one more write of all rows,
+    unless ``address`` tells them apart and is the same at every reading, as ``file_address`` is.
+
+    Nulls hash like any value, and a null or negative size counts as 0. No row is cut, however
+    long. An empty table still gets a map. Columns with the name of a result are replaced.
     """
     rows = packed(
         docs,
         size=F.greatest(size.cast("long"), F.lit(0)),
         record=F.xxhash64(*identity),
         group=F.xxhash64(*(group or identity)),
+        address=F.lit(0) if address is None else F.xxhash64(address),
     )
-    measured = materialize(rows.select("size", "record", "group"))
+    measured = materialize(rows.drop(ROW))
+    if has_copies := _repeats(measured, "record"):
+        if address is None or _repeats(measured, "record", "address"):
+            rows = materialize(rows.withColumn("address", F.xxhash64(F.monotonically_increasing_id())))
+            measured = rows.drop(ROW)
+        measured = materialize(_copies_as_records(measured, is_grouped=bool(group)))
+
     slot_map = _updated_map(measured, map_folder, n_shards, n_slots, tolerance)
-    shards = F.expr(f"array({', '.join(map(str, slot_map.shards))})")
-    placed = rows.withColumn("slot", _slot(slot_map)).withColumn("shard", F.get(shards, "slot"))
+    if has_copies:
+        # The places grow with the corpus, so they are never broadcast.
+        places = _placed(measured, slot_map).hint("shuffle_hash")
+        placed = rows.select(ROW, F.col("record").alias("original"), "address").join(places, ["original", "address"])
+    else:
+        placed = _placed(rows, slot_map)
     return unpacked(
-        with_offsets(placed, "shard", "record", F.lit(1)),
+        placed,
         virtual_slot=F.col("slot"),
         shard=F.col("shard"),
         position=F.col("offset"),
@@ -79,6 +106,28 @@ def write_shards(assigned: DataFrame, path: str) -> None:
     assigned.orderBy("shard", "position").write.partitionBy("shard").parquet(path)
 
 
+def _repeats(rows: DataFrame, *columns: str) -> bool:
+    return not rows.groupBy(*columns).count().where(F.col("count") > 1).isEmpty()
+
+
+def _copies_as_records(measured: DataFrame, is_grouped: bool) -> DataFrame:
+    """Hash the number of every further copy into its ``record``. The first keeps the ``original`` one."""
+    record = F.when(F.col("offset") == 0, F.col("record")).otherwise(F.xxhash64("record", "offset"))
+    return with_offsets(measured, "record", "address", F.lit(1)).select(
+        F.col("record").alias("original"),
+        "address",
+        "size",
+        record.alias("record"),
+        "group" if is_grouped else record.alias("group"),
+    )
+
+
+def _placed(rows: DataFrame, slot_map: SlotMap) -> DataFrame:
+    shards = F.expr(f"array({', '.join(map(str, slot_map.shards))})")
+    slotted = rows.withColumn("slot", _slot(slot_map)).withColumn("shard", F.get(shards, "slot"))
+    return with_offsets(slotted, "shard", "record", F.lit(1))
+
+
 def _slot(slot_map: SlotMap) -> Column:
     key = F.when(F.col("group").isin(slot_map.split_groups), F.col("record")).otherwise(F.col("group"))
     return F.pmod(key, F.lit(len(slot_map.shards))).cast("int")

@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
 
-from seqgrid.llm.sharding import assign_shards, record_bytes, write_shards
+from seqgrid.llm.sharding import assign_shards, file_address, record_bytes, write_shards
 from seqgrid.llm.slot_map import SlotMap
 from tests.llm.corpora import frame, with_clashing
 from tests.support import assert_same_rows
@@ -86,6 +86,32 @@ def test_shards_balance_although_one_text_is_a_third_of_all(spark, tmp_path):
     assert positions == list(range(sum(row.shard == 3 for row in rows)))
 
 
+def test_copies_are_scattered_alike_however_they_are_told_apart(spark, tmp_path):
+    ids = spark.range(6000).selectExpr("if(id % 3 = 0, NULL, id div 3) AS doc_id")
+    docs = ids.selectExpr("doc_id", "repeat('x', 20 + nvl(doc_id, 0) % 7) AS text")
+    docs.write.parquet(str(tmp_path / "docs"))
+    docs.groupBy(*docs.columns).count().write.parquet(str(tmp_path / "counted"))
+    stored = spark.read.parquet(str(tmp_path / "docs"))
+    expanded = spark.read.parquet(str(tmp_path / "counted")).selectExpr("*", "explode(sequence(1, count))")
+
+    def assigned(docs):
+        return assign_shards(docs, 6, str(tmp_path / "map"), size=record_bytes("text"), address=file_address(docs))
+
+    from_files = assigned(stored)
+    rows, homes = from_files.collect(), defaultdict(set)
+    for row in rows:
+        homes[row.doc_id].add(row.shard)
+    assert_same_rows([row[:2] for row in rows], docs.collect())
+    assert_balanced([(row.shard, len(row.text) + 8) for row in rows], 6, 0.005)
+    assert_positions_are_gapless(rows)
+    assert len(homes.pop(None)) == 6 and sum(len(shards) == 2 for shards in homes.values()) > 0.75 * len(homes)
+    assert set(stored.inputFiles()) <= set(from_files.inputFiles())
+
+    assert file_address(docs) is None
+    assert_same_rows(assigned(docs), rows)
+    assert_same_rows(assigned(expanded.select(*docs.columns)), rows)
+
+
 def test_odd_rows(spark, tmp_path):
     rows = [(1, "é"), (1, "é"), (None, ""), (None, None), (2, "x" * 2_000_000)]
     docs = with_clashing(frame(spark, rows), "size", "slot", "offset", "group", "Shard")
