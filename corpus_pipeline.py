@@ -16,7 +16,7 @@ from seqgrid.llm.decontamination import drop_contaminated
 from seqgrid.llm.jobs import N_SHARDS, source_weights
 from seqgrid.llm.language import keep_identified, train_language_model
 from seqgrid.llm.mixing import mix_sources, word_count
-from seqgrid.llm.sharding import assign_shards, record_bytes
+from seqgrid.llm.sharding import assign_shards, file_address, record_bytes
 from seqgrid.llm.simhash import drop_near_duplicates
 from seqgrid.llm.tables import is_held_out, read_corpus_table
 from seqgrid.plans.scratch import materialize, scratch_folder
@@ -43,8 +43,15 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every row, repeated or not, its shard and a position of its own there."""
-    return assign_shards(docs, N_SHARDS, scratch_folder(spark, "slot_map"), size=record_bytes("text"))
+    """Give every row its shard and a position of its own there. The copies that mixing made are scattered."""
+    return assign_shards(
+        docs,
+        N_SHARDS,
+        scratch_folder(spark, "slot_map"),
+        size=record_bytes("text"),
+        identity=["doc_id", "text"],
+        address=file_address(docs),
+    )
 
 
 STAGES = [
