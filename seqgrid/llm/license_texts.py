@@ -1,7 +1,7 @@
 """Licence texts and notices that are known out of the box, by SPDX identifier.
 
-The wordings are those published by the licences' stewards. Add longer or rarer ones by passing a
-table of your own to ``scan_licenses``.
+The wordings are those published by the licences' stewards. Add rarer ones by passing a table of your
+own to ``scan_licenses``, for example one from ``read_license_folder``.
 """
 
 from __future__ import annotations
@@ -109,6 +109,41 @@ _TEXTS = {
     "MPL-2.0": MOZILLA_HEADER,
 }
 
+# The ``digest`` that ``scan_licenses`` gives the published texts of long licences, with and without an appendix.
+_LONG_TEXT_DIGESTS = {
+    "Apache-2.0": [
+        "e5973be2bfbeb124ea99d765ba259a425d123f4b33b3acb078ceb3a802d757fa",
+        "f60f8d2e92e99fe178d9276783a2fd857f8a3f6edf37446a099e0483cebce6d2",
+    ],
+    "Artistic-1.0-Perl": ["e1fa9a11cce5cc6214496f02833af373a6b77897fa3287b804c2488f505d058c"],
+    "CC0-1.0": ["adb25dc8d6e34f9bcaa2b17100b978782d6f5df74fee9c6f0c335bb8d43c4fdf"],
+    "GFDL-1.2-only": ["a52ade75e42029c853f718f5ffdc321c3101f428e723035dd126c8c1248ca8f9"],
+    "GFDL-1.3-only": ["45858bdb704677188cab58efff17aad91bb01b805d8084b20f2dadf451fa4103"],
+    "GPL-1.0-only": [
+        "841e66f7614bf678ee540fc193654edc5fe67379e7645340d6e08b56e246b926",
+        "b22d0014afa3d8206ec00cbd7a0f9e8e23f9791a5f46503216030214cb375911",
+    ],
+    "GPL-2.0-only": [
+        "3f4f55ef8c3c9732171ec35fe19de593a34a9657aabe4e69a32242e85e18b370",
+        "5fc8d1eb79e6808272a01e6e9ae6b8d734050881e58db56a51c96db3926d9367",
+    ],
+    "GPL-3.0-only": [
+        "577fbeaa5dac15b3d2f639357a087558475ef8b565b6461cbecbcf96d1d8c8e0",
+        "641b2023c60a052ec3762c30d16f4e5f507e697afdb8891519fab474289672d6",
+    ],
+    "LGPL-2.0-only": [
+        "8e47f47c0d29da672548a42b493f9daa7feda94b5e786242cf6886d175bd5674",
+        "9c605ac1baafe7fecfa5992647a430501a3e1d758205af8d28443f7b487d6cd4",
+    ],
+    "LGPL-2.1-only": [
+        "0ee3efb78dfadae0e3b326d8c0d94336441c1fe32fbd6fbdbc4e4e87750bb6d9",
+        "c3eb20dce867ac44c490f1c9e22a60be1d3e3d7a14e446559b536ed01e99edce",
+    ],
+    "LGPL-3.0-only": ["a998df015deafedebb3ccb9677c0a7656a455b5b9aac95fb4356cdc13ef54d98"],
+    "MPL-1.1": ["b73c5d5a9d3901e2b35f1f580d690f4c65a814695df9d38d30010d1d5c7273a7"],
+    "MPL-2.0": ["8634c42508452655a2ebcde0805ce2f94498dba6c0d3d4c998a10575633b395d"],
+}
+
 # The names by which titles and notices call a licence.
 _NAMES = {
     "0BSD": ["BSD Zero Clause License"],
@@ -142,6 +177,11 @@ def full_texts() -> Iterator[tuple[str, str]]:
         yield from ((identifier, f"{title}\n{text}") for title in ["", *titles])
 
 
+def long_text_digests() -> Iterator[tuple[str, str]]:
+    """The identifier of each long licence with each digest of its text."""
+    return ((identifier, digest) for identifier, digests in _LONG_TEXT_DIGESTS.items() for digest in digests)
+
+
 def names() -> Iterator[tuple[str, str]]:
     """Each identifier with each of its names."""
     return ((identifier, name) for identifier, own_names in _NAMES.items() for name in own_names)

@@ -56,17 +56,26 @@ _PUNCTUATION = r"[^\p{L}\p{N}\n]++"
 # Stems of which nearly every licence text holds one. No respelling can bring them about.
 _CUES = ("licen", "under", "right", "warrant")
 _MAX_BROADCAST_DIGESTS = 500_000
+# What follows this line only explains how to apply a licence, and many copies leave it out.
+_APPENDIX = r"(?s)(?<=END OF TERMS AND CONDITIONS).*"
 
 
 def known_licenses(spark: SparkSession) -> DataFrame:
     """The built-in wordings as rows of ``license`` and ``text``: full texts, file headers and one-line notices."""
+    notices = F.transform(F.lit(license_texts.notice_openings()), lambda opening: F.concat(opening, "text"))
+    one_liners = _named(spark, license_texts.names()).withColumn("text", F.explode(notices))
+    return one_liners.union(_named(spark, license_texts.full_texts()))
 
-    def table(rows: Iterable[tuple[str, str]]) -> DataFrame:
-        structs = (F.struct(F.lit(name).alias("license"), F.lit(text).alias("text")) for name, text in rows)
-        return spark.range(0, 1, numPartitions=1).select(F.inline(F.array(*structs)))
 
-    notices = F.transform(F.lit(license_texts.notice_openings()), lambda opening: F.concat(opening, "text"))
-    return table(license_texts.names()).withColumn("text", F.explode(notices)).union(table(license_texts.full_texts()))
+def read_license_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows of ``license`` and ``text`` from files named ``<license>`` or ``<license>.txt``, as in the SPDX list.
+
+    A text with an appendix gives a second row without it.
+    """
+    return spark.read.text(folder, wholetext=True).select(
+        F.regexp_replace("_metadata.file_name", r"\.txt$", "").alias("license"),
+        F.explode(F.array_distinct(F.array("value", F.regexp_replace("value", _APPENDIX, "")))).alias("text"),
+    )
 
 
 def scan_licenses(
@@ -74,10 +83,12 @@ def scan_licenses(
 ) -> DataFrame:
     """One row per document with its id, canonical ``digest``, ``text_license`` and ``licenses``.
 
-    ``text_license`` names the licence that the entire text is, or is null. ``licenses`` lists in
-    order all that the text, one of its paragraphs or one of its lines is. ``known`` has the columns
-    ``license`` and ``text`` and defaults to ``known_licenses``. If several licences share a wording,
-    all are listed and the first is the ``text_license``.
+    ``text_license`` names the licence that the entire text is, or is null. ``licenses`` lists that
+    one, since a licence only quotes the notices in it, or else in order all that a paragraph or a
+    line is. If several licences share a wording, all are listed and the first is the ``text_license``.
+
+    ``known`` has the columns ``license`` and ``text`` and defaults to ``known_licenses``. The long
+    licences, such as the GPL, are always known, by their digests.
 
     A null text counts as empty and matches nothing, and texts of any length are scanned whole. Rows
     with the same id, null included, and the same digest are one document. Other columns are ignored,
@@ -88,6 +99,7 @@ def scan_licenses(
     catalog = materialize(
         wordings.where(F.col("license").isNotNull() & (F.col("text") != ""))
         .select("license", _digest(F.col("text")).alias("passage"), _has_cue(F.col("text")).alias("has_cue"))
+        .union(_named(docs.sparkSession, license_texts.long_text_digests()).withColumn("has_cue", F.lit(True)))
         .distinct()
     )
     n_digests, all_have_cues = catalog.agg(F.count("*"), F.bool_and("has_cue")).first()
@@ -101,19 +113,25 @@ def scan_licenses(
 
     texts = with_costly_columns(docs.select(id_column, text).toDF("id", "lines"), lines=_bare_lines(F.col("lines")))
     texts = with_costly_columns(texts, whole=_unwrapped(F.col("lines")))
+    of_whole = F.collect_set(F.when(F.col("passage") == F.col("digest"), F.col("license")))
     return (
         with_costly_columns(texts, digest=_digest(_respelled(F.col("whole"))))
         .select("id", "digest", F.explode(digests).alias("passage"))
         .join(catalog.hint("broadcast" if n_digests <= _MAX_BROADCAST_DIGESTS else "shuffle_hash"), "passage", "left")
         .groupBy("id", "digest")
         .agg(
-            F.array_min(F.collect_set(F.when(F.col("passage") == F.col("digest"), F.col("license")))),
-            F.sort_array(F.collect_set("license")),
+            F.array_min(of_whole),
+            F.sort_array(F.when(F.size(of_whole) > 0, of_whole).otherwise(F.collect_set("license"))),
         )
         .toDF(id_column, "digest", "text_license", "licenses")
     )
 
 
+def _named(spark: SparkSession, rows: Iterable[tuple[str, str]]) -> DataFrame:
+    structs = (F.struct(F.lit(name).alias("license"), F.lit(text).alias("text")) for name, text in rows)
+    return spark.range(0, 1, numPartitions=1).select(F.inline(F.array(*structs)))
+
+
 def _bare_lines(text: Column) -> Column:
     """Only the lower-case letters, digits and line feeds, without copyright lines and list numbers."""
     lowered = F.replace(F.lower(F.concat_ws("", F.lit("\n"), text)), F.lit("&"), F.lit("and"))

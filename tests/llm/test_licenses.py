@@ -2,13 +2,34 @@
 
 import hashlib
 import textwrap
+from pathlib import Path
+
+import pytest
 
 from seqgrid.llm import licenses
 from seqgrid.llm.license_texts import APACHE_HEADER, BSD_THREE_CLAUSE, BSD_TWO_CLAUSE, ISC, MIT
-from seqgrid.llm.licenses import known_licenses, scan_licenses
+from seqgrid.llm.licenses import known_licenses, read_license_folder, scan_licenses
 from tests.llm.corpora import frame, with_clashing
 from tests.support import assert_same_rows, physical_plan
 
+# Where Debian and its relatives keep the published licence texts, and the licence in each file.
+SYSTEM_FOLDER = Path("/usr/share/common-licenses")
+SYSTEM_FILES = {
+    "Apache-2.0": "Apache-2.0",
+    "Artistic": "Artistic-1.0-Perl",
+    "CC0-1.0": "CC0-1.0",
+    "GFDL-1.2": "GFDL-1.2-only",
+    "GFDL-1.3": "GFDL-1.3-only",
+    "GPL-1": "GPL-1.0-only",
+    "GPL-2": "GPL-2.0-only",
+    "GPL-3": "GPL-3.0-only",
+    "LGPL-2": "LGPL-2.0-only",
+    "LGPL-2.1": "LGPL-2.1-only",
+    "LGPL-3": "LGPL-3.0-only",
+    "MPL-1.1": "MPL-1.1",
+    "MPL-2.0": "MPL-2.0",
+}
+
 
 def test_every_known_wording_is_its_own_licence_and_no_other(spark):
     known = known_licenses(spark)
@@ -41,6 +62,32 @@ def test_guises_match_and_edits_do_not(spark):
     assert "BroadcastHashJoin" in physical_plan(found)
 
 
+@pytest.mark.skipif(not SYSTEM_FOLDER.is_dir(), reason="the system holds no published licence texts")
+def test_long_licences_are_known_by_their_digests(spark):
+    published = {name: (SYSTEM_FOLDER / file).read_text() for file, name in SYSTEM_FILES.items()}
+    apache, gpl = published["Apache-2.0"], published["GPL-3.0-only"]
+    cases = [
+        *published.items(),
+        ("Apache-2.0", apache.partition("APPENDIX")[0]),
+        ("Apache-2.0", apache.replace("[yyyy] [name of copyright owner]", "2031 Nobody")),
+        ("GPL-3.0-only", textwrap.indent(gpl.replace("License", "Licence").upper(), "# ")),
+        (None, gpl.replace("free", "costly")),
+        (None, f"{apache}\nNo commercial use is allowed."),
+    ]
+    found = scan_licenses(frame(spark, [(n, text) for n, (_, text) in enumerate(cases)]))
+    assert_same_rows(found.select("doc_id", "text_license"), [(n, name) for n, (name, _) in enumerate(cases)])
+    assert all(row.licenses == [row.text_license] for row in found.dropna().collect())
+
+
+def test_a_folder_of_texts_is_a_catalog(spark, tmp_path):
+    terms = "Share and enjoy.\n\nEND OF TERMS AND CONDITIONS"
+    (tmp_path / "Joy-1.0.txt").write_text(f"{terms}\n\nAttach this text.")
+    (tmp_path / "Gloom-2.1").write_text("Keep it to yourself.")
+    docs = frame(spark, enumerate([terms, f"{terms}: attach this text", "KEEP IT TO YOURSELF", "Share and enjoy."]))
+    found = scan_licenses(docs, read_license_folder(spark, str(tmp_path)))
+    assert_same_rows(found.select("doc_id", "text_license"), enumerate(["Joy-1.0", "Joy-1.0", "Gloom-2.1", None]))
+
+
 def test_a_large_catalog_of_ones_own_and_odd_rows(spark, monkeypatch):
     monkeypatch.setattr(licenses, "_MAX_BROADCAST_DIGESTS", 1)
     wordings = [("B", "Do as you favour."), ("A", "do as you favor"), ("Blank", "..."), ("Null", None), (None, "x")]
