@@ -10,6 +10,11 @@ shingles is contained to a share ``t``, each of its MinHash values equals that o
 ``b`` shingles with a probability of at least ``t * n / (n + b)``. That holds however long the
 document is and wherever the shingles stand, and it fixes the length of the signatures.
 
+Many items share a stock phrase, such as "which of the following is true", and so do many documents.
+Its MinHash values would pair them all. An item is therefore signed without its most widely shared
+shingles, up to half of them, and ``t`` is lowered to the share of the rest that a document at the
+threshold must still hold.
+
 The corpus is read once. A Bloom filter of bounded size lets only the documents that may share a
 value with an item go on to the join, whose candidates are then verified on the words themselves.
 """
@@ -18,11 +23,10 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator, Mapping, Sequence
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seqgrid.llm.batches import text_chunks
@@ -35,6 +39,11 @@ from seqgrid.plans.shapes import attach, ship_with_tasks, with_costly_columns
 ship_with_tasks(__name__)
 
 _BLOCK_TO_ITEM_RATIO = 4
+# A shingle that this many items share is part of a stock phrase.
+_STOCK_PHRASE_ITEMS = 8
+# Leaving stock phrases out of a signature lowers the threshold to no less than this share of it.
+_LEAST_THRESHOLD_SHARE = 0.75
+_ITEMS_PER_VERIFICATION = 1024
 _FILTER_PROBES = 6
 _FILTER_BITS_PER_KEY = 128
 # The filter never exceeds 32 MB. With more keys than suit that size, more documents reach the join.
@@ -65,20 +74,16 @@ def find_contamination(
     require_at_least(1, shingle_words=shingle_words)
     if not (0 < threshold <= 1 and 0 < miss_rate < 1):
         raise ValueError("threshold must lie in (0, 1] and miss_rate in (0, 1)")
-    n_hashes = math.ceil(math.log(miss_rate) / math.log1p(-threshold / (1 + _BLOCK_TO_ITEM_RATIO)))
+    signed_share = max(0.5, (1 - threshold) / (1 - threshold * _LEAST_THRESHOLD_SHARE))
+    signed_threshold = 1 - (1 - threshold) / signed_share
+    n_hashes = math.ceil(math.log(miss_rate) / math.log1p(-signed_threshold / (1 + _BLOCK_TO_ITEM_RATIO)))
     multipliers = scramble(np.arange(1, n_hashes + 1, dtype=np.uint64)) | np.uint64(1)
 
-    signed = materialize(_signed_items(items, shingle_words, multipliers))
+    shingled = materialize(_shingled_items(items, shingle_words))
+    signed = materialize(_signed_items(_without_stock_phrases(shingled, signed_share), multipliers))
     suspects = materialize(_suspects(docs.select(id_column, text).toDF("id", "text"), signed, multipliers))
-    candidates = (
-        suspects.select("suspect", F.explode("keys").alias("key"))
-        .join(signed.select("item", F.explode("keys").alias("key")), "key")
-        .select("suspect", "item")
-        .distinct()
-    )
-    pairs = candidates.join(signed.select("item", "item_id", "item_text", "width"), "item").join(suspects, "suspect")
     return (
-        with_costly_columns(pairs, containment=_containment(F.col("item_text"), F.col("text"), F.col("width")))
+        _with_containment(_candidates(suspects, signed), suspects)
         .where(F.col("containment") >= threshold)
         .select(F.col("id").alias(id_column), "item_id", "containment")
         .distinct()
@@ -98,30 +103,54 @@ def drop_contaminated(
     return unpacked(attach(rows.drop("text"), materialize(contaminated), ["identity"], "left_anti"))
 
 
-def _signed_items(items: DataFrame, shingle_words: int, multipliers: np.ndarray) -> DataFrame:
-    """Give each item its partition, a shingle ``width`` and a ``block`` length, and its signature ``keys``."""
+def _shingled_items(items: DataFrame, shingle_words: int) -> DataFrame:
+    """Number each ``item`` that has words, and give it the hashes of its distinct ``shingles`` of ``width`` words."""
 
-    def sign(text: str) -> dict | None:
+    def shingle(text: str) -> dict:
         words = Characters([text]).words(fold_alphanumeric)
-        if not (width := min(shingle_words, len(words.hashes))):
-            return None
-        shingles = np.unique(words.ngrams(width).hashes)
-        block = _BLOCK_TO_ITEM_RATIO << (len(shingles).bit_length() - 1)
-        keys = _keys(_signatures(shingles, [0], multipliers), block)
-        return {"width": width, "block": block, "keys": keys.view(np.int64)}
+        width = min(shingle_words, len(words.hashes))
+        return {"width": width, "shingles": np.unique(words.ngrams(width).hashes).view(np.int64) if width else []}
 
-    @F.arrow_udf("width int, block int, keys array<bigint>")
-    def signatures(texts: pa.Array) -> pa.Array:
-        fields = pa.struct({"width": pa.int32(), "block": pa.int32(), "keys": pa.list_(pa.int64())})
-        return pa.array([sign(text.as_py() or "") for text in texts], fields)
+    @F.arrow_udf("width int, shingles array<bigint>")
+    def shingle_sets(texts: pa.Array) -> pa.Array:
+        fields = pa.struct({"width": pa.int32(), "shingles": pa.list_(pa.int64())})
+        return pa.array([shingle(text.as_py() or "") for text in texts], fields)
 
     return (
-        with_costly_columns(items.select("item_id", F.col("text").alias("item_text")), signed=signatures("item_text"))
-        .where(F.col("signed.width").isNotNull())
-        .select(F.monotonically_increasing_id().alias("item"), "item_id", "item_text", "signed.*")
+        with_costly_columns(items.select("item_id", F.col("text").alias("item_text")), own=shingle_sets("item_text"))
+        .where(F.col("own.width") > 0)
+        .select(F.monotonically_increasing_id().alias("item"), "item_id", "item_text", "own.*")
     )
 
 
+def _without_stock_phrases(shingled: DataFrame, least_share: float) -> DataFrame:
+    """Take from each item's ``shingles`` the ones that most items have, as long as ``least_share`` of them stay."""
+    occurrences = shingled.select("item", F.explode("shingles").alias("shingle"))
+    shared = occurrences.groupBy("shingle").count().where(F.col("count") >= _STOCK_PHRASE_ITEMS)
+    commonest_first = F.sort_array(F.collect_list(F.struct("count", "shingle")), asc=False).shingle
+    stock = attach(occurrences, shared, ["shingle"], "inner").groupBy("item").agg(commonest_first.alias("stock"))
+    spared = F.slice("stock", 1, (F.size("shingles") * (1 - least_share)).cast("int"))
+    rest = F.coalesce(F.array_except("shingles", spared), "shingles")
+    return shingled.join(materialize(stock), "item", "left").withColumn("shingles", rest).drop("stock")
+
+
+def _signed_items(shingled: DataFrame, multipliers: np.ndarray) -> DataFrame:
+    """Give each item the ``block`` length of its size partition and its signature ``keys``."""
+
+    def sign(shingles: np.ndarray) -> dict:
+        block = _BLOCK_TO_ITEM_RATIO << (len(shingles).bit_length() - 1)
+        keys = _keys(_signatures(shingles.view(np.uint64), [0], multipliers), block)
+        return {"block": block, "keys": keys.view(np.int64)}
+
+    @F.arrow_udf("block int, keys array<bigint>")
+    def signatures(shingle_sets: pa.Array) -> pa.Array:
+        fields = pa.struct({"block": pa.int32(), "keys": pa.list_(pa.int64())})
+        return pa.array([sign(shingles.values.to_numpy()) for shingles in shingle_sets], fields)
+
+    signed = with_costly_columns(shingled, signature=signatures("shingles"))
+    return signed.select("item", "item_id", "item_text", "width", "signature.*")
+
+
 def _suspects(docs: DataFrame, signed: DataFrame, multipliers: np.ndarray) -> DataFrame:
     """The documents with those of their signature ``keys`` that an item may have too, if there are any."""
     sizes = signed.groupBy("width").agg(F.sort_array(F.collect_set("block")), F.count("*")).collect()
@@ -198,19 +227,42 @@ def _bloom_filter(signed: DataFrame, address_bits: int) -> np.ndarray:
     return bloom
 
 
-def _containment(item_text: Column, doc_text: Column, width: Column) -> Column:
-    @F.arrow_udf("double")
-    def shares(items: pa.Array, docs: pa.Array, widths: pa.Array) -> pa.Array:
-        # The join delivers the candidates of one document together.
-        doc_shingles = lru_cache(maxsize=2)(_shingle_set)
+def _candidates(suspects: DataFrame, signed: DataFrame) -> DataFrame:
+    """Each ``suspect`` beside every item with which it shares a signature key."""
+    return (
+        suspects.select("suspect", F.explode("keys").alias("key"))
+        .join(signed.select("item", F.explode("keys").alias("key")), "key")
+        .select("suspect", "item")
+        .distinct()
+        .join(signed.select("item", "item_id", "item_text", "width"), "item")
+    )
+
+
+def _with_containment(candidates: DataFrame, suspects: DataFrame) -> DataFrame:
+    """The ``id``, ``item_id`` and exact ``containment`` of every candidate.
+
+    A page may hold a whole benchmark, so its text meets the items in bundles and is not copied for each.
+    """
 
-        def share(item: pa.Scalar, doc: pa.Scalar, width: int) -> float:
-            wanted = _shingle_set(item.as_py(), width)
-            return len(wanted & doc_shingles(doc.as_py(), width)) / len(wanted)
+    def shares(items: list[str], text: str, width: int) -> list[float]:
+        present = _shingle_set(text, width)
+        return [len(wanted & present) / len(wanted) for wanted in (_shingle_set(item, width) for item in items)]
 
-        return pa.array(map(share, items, docs, widths.to_pylist()), pa.float64())
+    @F.arrow_udf("array<double>")
+    def containments(bundles: pa.Array, texts: pa.Array, widths: pa.Array) -> pa.Array:
+        rows = zip(bundles, texts, widths)
+        return pa.array([shares(*(value.as_py() for value in row)) for row in rows], pa.list_(pa.float64()))
 
-    return shares(item_text, doc_text, width)
+    bundled = (
+        candidates.groupBy("suspect", "width", F.expr(f"item div {_ITEMS_PER_VERIFICATION}").alias("bundle"))
+        .agg(F.collect_list(F.struct("item_id", "item_text")).alias("items"))
+        .join(suspects, "suspect")
+    )
+    return (
+        with_costly_columns(bundled, containment=containments("items.item_text", "text", "width"))
+        .select("id", F.inline(F.arrays_zip("items", "containment")))
+        .select("id", "items.item_id", "containment")
+    )
 
 
 def _shingle_set(text: str, width: int) -> set[tuple[str, ...]]:

@@ -56,6 +56,47 @@ def test_a_filter_too_small_for_the_benchmark_changes_no_result(spark, monkeypat
     assert_same_rows(found, plain_contamination(docs, items))
 
 
+def test_a_stock_phrase_pairs_no_documents_with_items_and_hides_no_leak(spark, monkeypatch):
+    rng = random.Random(0)
+    phrase = prose(rng, 24)
+    items = list(enumerate(f"{phrase} {prose(rng, 20)}" for _ in range(200)))
+    # Each leak is at the threshold, and all that it lacks lies outside the phrase.
+    leaks = [f"{prose(rng, 100)} {' '.join(text.split()[:-8])} end" for _, text in items[:50]]
+    docs = list(enumerate([*leaks, *(f"{prose(rng, 50)} {phrase} end" for _ in range(300))]))
+
+    searches, search = [], decontamination._candidates
+    monkeypatch.setattr(decontamination, "_candidates", lambda *sides: searches.append(sides) or search(*sides))
+    found = find_contamination(frame(spark, docs), frame(spark, items, SCHEMAS["benchmark"]))
+    assert_same_rows(found, [(n, n, 0.8) for n in range(50)])
+    assert search(*searches[0]).count() < 100
+
+
+def test_items_that_are_nearly_all_stock_phrase_are_still_found(spark):
+    rng = random.Random(0)
+    phrase = prose(rng, 40)
+    items = list(enumerate(f"{phrase} {prose(rng, n_words)}" for n_words in range(20)))
+    docs = [(0, f"{prose(rng, 500)} {phrase} end"), (1, prose(rng, 500))]
+    expected = list(plain_contamination(docs, items))
+    assert len(expected) == 10
+    assert_same_rows(find_contamination(frame(spark, docs), frame(spark, items, SCHEMAS["benchmark"])), expected)
+
+
+def test_a_page_with_a_whole_benchmark_is_not_verified_item_by_item(spark, monkeypatch):
+    rng = random.Random(0)
+    items = [prose(rng, 30) for _ in range(3000)]
+    page = "\n".join(items)
+    inputs, evaluate = {}, decontamination.with_costly_columns
+
+    def recorded(rows, **columns):
+        inputs.update(dict.fromkeys(columns, rows))
+        return evaluate(rows, **columns)
+
+    monkeypatch.setattr(decontamination, "with_costly_columns", recorded)
+    found = find_contamination(frame(spark, [(7, page)]), frame(spark, enumerate(items), SCHEMAS["benchmark"]))
+    assert_same_rows(found, [(7, n, 1.0) for n in range(len(items))])
+    assert inputs["containment"].count() < len(items) / 20
+
+
 def test_odd_documents_and_items(spark):
     leak = "one two three four five six"
     items = frame(spark, [(1, leak), (1, leak), (None, "Short phrase"), (3, None), (4, "?!")], SCHEMAS["benchmark"])
