@@ -23,6 +23,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator, Mapping, Sequence
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -31,7 +32,7 @@ from pyspark.sql import functions as F
 
 from seqgrid.llm.batches import text_chunks
 from seqgrid.llm.columns import packed, unpacked
-from seqgrid.llm.tokens import GOLDEN_RATIO, Characters, Tokens, fold_alphanumeric, scramble
+from seqgrid.llm.tokens import GOLDEN_RATIO, Tokens, fold_alphanumeric, scramble, words_of
 from seqgrid.operators.arguments import require_at_least
 from seqgrid.plans.scratch import materialize
 from seqgrid.plans.shapes import attach, ship_with_tasks, with_costly_columns
@@ -107,7 +108,7 @@ def _shingled_items(items: DataFrame, shingle_words: int) -> DataFrame:
     """Number each ``item`` that has words, and give it the hashes of its distinct ``shingles`` of ``width`` words."""
 
     def shingle(text: str) -> dict:
-        words = Characters([text]).words(fold_alphanumeric)
+        words = words_of([text], fold_alphanumeric)
         width = min(shingle_words, len(words.hashes))
         return {"width": width, "shingles": np.unique(words.ngrams(width).hashes).view(np.int64) if width else []}
 
@@ -161,7 +162,7 @@ def _suspects(docs: DataFrame, signed: DataFrame, multipliers: np.ndarray) -> Da
 
     def sift(texts: list[str]) -> list[set[int]]:
         found: list[set[int]] = [set() for _ in texts]
-        for keys, owners in _block_keys(Characters(texts).words(fold_alphanumeric), partitions, multipliers):
+        for keys, owners in _block_keys(words_of(texts, fold_alphanumeric), partitions, multipliers):
             for probe in range(_FILTER_PROBES):
                 bit = _filter_bits(keys, probe, address_bits)
                 passed = np.flatnonzero((bloom.value[bit >> 6] >> (bit & 63)) & 1)
@@ -245,8 +246,9 @@ def _with_containment(candidates: DataFrame, suspects: DataFrame) -> DataFrame:
     """
 
     def shares(items: list[str], text: str, width: int) -> list[float]:
-        present = _shingle_set(text, width)
-        return [len(wanted & present) / len(wanted) for wanted in (_shingle_set(item, width) for item in items)]
+        wanted = [set(_shingles(item, width)) for item in items]
+        present = set().union(*wanted).intersection(_shingles(text, width))
+        return [len(own & present) / len(own) for own in wanted]
 
     @F.arrow_udf("array<double>")
     def containments(bundles: pa.Array, texts: pa.Array, widths: pa.Array) -> pa.Array:
@@ -265,6 +267,6 @@ def _with_containment(candidates: DataFrame, suspects: DataFrame) -> DataFrame:
     )
 
 
-def _shingle_set(text: str, width: int) -> set[tuple[str, ...]]:
+def _shingles(text: str, width: int) -> Iterator[tuple[str, ...]]:
     words = text.translate({ord(character): fold_alphanumeric(character) for character in set(text)}).split()
-    return set(zip(*(words[skip:] for skip in range(width))))
+    return zip(*(islice(words, skip, None) for skip in range(width)))

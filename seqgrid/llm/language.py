@@ -9,6 +9,7 @@ likelihood after a penalty per language is chosen, much as by Lui, Lau and Baldw
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 
 from seqgrid.llm.batches import text_chunks
 from seqgrid.llm.columns import ROW, packed, unpacked
-from seqgrid.llm.tokens import GOLDEN_RATIO, Characters
+from seqgrid.llm.tokens import GOLDEN_RATIO, Characters, in_pieces
 from seqgrid.operators.arguments import require_at_least
 from seqgrid.plans.shapes import ship_with_tasks, with_costly_columns
 
@@ -58,8 +59,9 @@ def train_language_model(
         counts = np.zeros((len(names), 1 << _BUCKET_BITS), np.int64)
         for batch in batches:
             for name, own_counts in zip(names, counts):
-                for texts in text_chunks(batch["text"].filter(pc.equal(batch["lang"], name))):
-                    buckets = np.concatenate(_ngram_buckets(texts)[0])
+                chunks = text_chunks(batch["text"].filter(pc.equal(batch["lang"], name)))
+                for piece in chain.from_iterable(map(in_pieces, chunks)):
+                    buckets = np.concatenate(_ngram_buckets(piece)[0])
                     own_counts += np.bincount(buckets, minlength=len(own_counts))
         cells = np.flatnonzero(counts)
         yield pa.record_batch({"cell": cells, "n": counts.ravel()[cells]})
@@ -120,9 +122,8 @@ def _fold_letter(character: str) -> str:
     return character.lower()[0] if character.isalpha() else " "
 
 
-def _ngram_buckets(texts: Sequence[str]) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
+def _ngram_buckets(characters: Characters) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
     """The hashed 1-, 2- and 3-gram at every letter, the letter at which each word starts, and that word's text."""
-    characters = Characters(texts)
     codes = characters.folded(_fold_letter)
     letters = np.flatnonzero(codes)
     before = codes[letters - 1]
@@ -134,17 +135,24 @@ def _ngram_buckets(texts: Sequence[str]) -> tuple[list[np.ndarray], np.ndarray,
     return buckets, word_starts, characters.owners(letters[word_starts])
 
 
-def _infer(texts: Sequence[str], model: LanguageModel, penalty: float, iterations: int) -> list[tuple]:
-    """The score and the shares of each text."""
-    results: list[tuple] = [(0.0, [])] * len(texts)
-    buckets, word_starts, owners = _ngram_buckets(texts)
-    if not (len(owners) and model.languages):
-        return results
+def _word_odds(characters: Characters, model: LanguageModel) -> tuple[np.ndarray, np.ndarray]:
+    """Each word's likelihoods relative to its best, in a row per language, and the text of each word."""
+    buckets, word_starts, owners = _ngram_buckets(characters)
     # The n-grams of the three lengths describe the same letters, so they are averaged.
     word_logs = np.stack(
         [np.add.reduceat(sum(map(table.take, buckets)), word_starts) for table in model.log_probabilities]
     ) / len(buckets)
-    odds = np.exp(np.maximum(word_logs - word_logs.max(axis=0), np.log(_LEAST_WORD_ODDS)))
+    return np.exp(np.maximum(word_logs - word_logs.max(axis=0), np.log(_LEAST_WORD_ODDS))), owners
+
+
+def _infer(texts: Sequence[str], model: LanguageModel, penalty: float, iterations: int) -> list[tuple]:
+    """The score and the shares of each text."""
+    results: list[tuple] = [(0.0, [])] * len(texts)
+    if not model.languages:
+        return results
+    odds, owners = map(np.hstack, zip(*(_word_odds(piece, model) for piece in in_pieces(texts))))
+    if not len(owners):
+        return results
     with_words, n_words = np.unique(owners, return_counts=True)
     alone = _sum_by_text(np.log(odds), n_words)
     shares = _select_languages(odds, n_words, alone, penalty * np.log1p(n_words), iterations)

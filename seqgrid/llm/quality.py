@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -17,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seqgrid.llm.batches import text_chunks
-from seqgrid.llm.tokens import Characters, Tokens, word_hashes
+from seqgrid.llm.tokens import Characters, Tokens, in_pieces, word_hashes
 from seqgrid.operators.arguments import require_at_least
 from seqgrid.plans.scratch import materialize
 from seqgrid.plans.shapes import ship_with_tasks, spread
@@ -138,23 +139,30 @@ def _sparse_rows(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray, np.ndarr
     A value is the root of the feature's share of the text's n-grams, so every row has length one
     apart from its intercept.
     """
-    characters = Characters(texts)
-    words = characters.words(_fold_word)
-    classes = characters.folded(_fold_shape)
-    shapes = Tokens(~word_hashes(classes[np.append(True, classes[1:] != classes[:-1])]), words.owners)
+    words, shapes = map(Tokens.joined, zip(*map(_words_and_shapes, in_pieces(texts))))
     is_repeat = (words.hashes[1:] == words.hashes[:-1]) & (words.owners[1:] == words.owners[:-1])
     shapes.hashes[1:][is_repeat] = _REPEATED_WORD
 
-    hashes, owners = map(np.concatenate, zip(*map(words.ngrams, (1, 2)), *map(shapes.ngrams, (1, 2, 3))))
-    features = np.maximum((hashes >> np.uint64(64 - FEATURE_BITS)).view(np.int64), _INTERCEPT + 1)
+    ngrams = chain(map(words.ngrams, (1, 2)), map(shapes.ngrams, (1, 2, 3)))
     intercepts = np.arange(len(texts)) << FEATURE_BITS | _INTERCEPT
-    entries, counts = np.unique(np.concatenate([intercepts, owners << FEATURE_BITS | features]), return_counts=True)
+    entries, counts = np.unique(np.concatenate([intercepts, *map(_entries, ngrams)]), return_counts=True)
     starts = np.searchsorted(entries, intercepts)
     values = np.sqrt(counts / np.maximum(np.add.reduceat(counts, starts) - 1, 1)[entries >> FEATURE_BITS])
     values[starts] = 1
     return starts, entries & ((1 << FEATURE_BITS) - 1), values
 
 
+def _words_and_shapes(characters: Characters) -> tuple[Tokens, Tokens]:
+    words, classes = characters.words(_fold_word), characters.folded(_fold_shape)
+    return words, Tokens(~word_hashes(classes[np.append(True, classes[1:] != classes[:-1])]), words.owners)
+
+
+def _entries(ngrams: Tokens) -> np.ndarray:
+    """The text and the feature of each n-gram in one number."""
+    features = np.maximum((ngrams.hashes >> np.uint64(64 - FEATURE_BITS)).view(np.int64), _INTERCEPT + 1)
+    return ngrams.owners << FEATURE_BITS | features
+
+
 def _fold_word(character: str) -> str:
     return " " if character.isspace() else character.lower()[0]
 

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import re
 import unicodedata
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -16,7 +17,10 @@ ship_with_tasks(__name__)
 GOLDEN_RATIO = 0x9E3779B97F4A7C15
 _MIXERS = (0xBF58476D1CE4E5B9, 0x94D049BB133111EB)
 
-# Maps a character to the one that stands for it, and to a space if it separates words.
+_PIECE_CHARS = 1 << 17
+_WHITE_SPACE = re.compile(r"\s")
+
+# Maps a character to the one that stands for it, and to a space if it separates words, as white space must.
 Fold = Callable[[str], str]
 
 
@@ -26,6 +30,11 @@ class Tokens(NamedTuple):
     hashes: np.ndarray
     owners: np.ndarray
 
+    @classmethod
+    def joined(cls, parts: Iterable[Tokens]) -> Tokens:
+        """The tokens of all parts, one after the other."""
+        return cls(*map(np.concatenate, zip(*parts)))
+
     def ngrams(self, length: int) -> Tokens:
         """Every run of ``length`` consecutive tokens of one text."""
         count = max(0, len(self.hashes) - length + 1)
@@ -39,7 +48,8 @@ class Tokens(NamedTuple):
 class Characters:
     """The code points of several texts in one array, with a space before and after each text."""
 
-    def __init__(self, texts: Sequence[str]) -> None:
+    def __init__(self, texts: Sequence[str], first_owner: int = 0) -> None:
+        self._first_owner = first_owner
         joined = " ".join(["", *texts, ""])
         self._points = np.frombuffer(joined.encode("utf-32-le"), np.uint32).astype(np.intp)
         self._alphabet = np.flatnonzero(np.bincount(self._points))
@@ -54,7 +64,7 @@ class Characters:
     def owners(self, positions: np.ndarray) -> np.ndarray:
         """The index of the text at each of the ascending positions."""
         counts = np.diff(np.searchsorted(positions, self._bounds))
-        return np.repeat(np.arange(len(counts)), counts)
+        return np.repeat(self._first_owner + np.arange(len(counts)), counts)
 
     def words(self, fold: Fold) -> Tokens:
         """The words of all texts."""
@@ -62,6 +72,23 @@ class Characters:
         return Tokens(word_hashes(codes), self.owners(_word_starts(codes)))
 
 
+def in_pieces(texts: Sequence[str]) -> Iterator[Characters]:
+    """All characters of the texts, with long texts cut between words, because a character takes many bytes here."""
+    piece, first_owner = [], 0
+    for owner, text in enumerate(texts):
+        start = 0
+        while cut := _WHITE_SPACE.search(text, start + _PIECE_CHARS):
+            yield Characters([*piece, text[start : cut.start()]], first_owner)
+            piece, first_owner, start = [], owner, cut.end()
+        piece.append(text[start:])
+    yield Characters(piece, first_owner)
+
+
+def words_of(texts: Sequence[str], fold: Fold) -> Tokens:
+    """The words of whole texts of any length."""
+    return Tokens.joined(piece.words(fold) for piece in in_pieces(texts))
+
+
 def word_hashes(codes: np.ndarray) -> np.ndarray:
     """A polynomial hash of each run of non-zero codes."""
     starts = _word_starts(codes)
