@@ -1,30 +1,42 @@
 """Bradley-Terry strengths from the results of games between two players.
 
-The state of the fit has one row per player and opponent, with the *rating*, the logarithm of the
-strength, of both. It never leaves the cluster.
+The state of the fit has one row per player, who is known by a number, the *node*. A *rating* is the
+logarithm of a strength, a *surplus* is points won less points expected, and a *slope* is how fast a
+surplus falls as the rating rises. Only a few totals ever leave the cluster.
 """
 
 from __future__ import annotations
 
-import math
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from seqgrid.operators.graphs import connected_components
-from seqgrid.plans.scratch import checkpointed, materialize
+from seqgrid.plans.scratch import materialize
 from seqgrid.plans.shapes import attach
 from seqgrid.plans.slices import slice_rows
 
-_MAX_STAGES = 500
-_FIRST_RELAXATION, _MAX_RELAXATION = 1.33, 1.95
-_SWEEPS_PER_STAGE = 6
-# A sweep by join names its input twice, so the plan doubles with each one.
-_JOINED_SWEEPS_PER_STAGE = 2
+_MAX_STEPS = 100
+_MAX_PASSES_PER_STEP = 500
+# A step leaves at most this share of the surpluses that it set out to remove.
+_LEFT_BY_STEP = 0.1
+# A step that moves no rating further than this always makes the results likelier.
+_SAFE_MOVE = 0.5
 # Players who are linked by pairs with this many games form a circle.
 _GAMES_WITHIN_CIRCLE = 100
 
 
+@dataclass(frozen=True)
+class _Fit:
+    """How well some ratings explain the games. ``gap`` is the furthest that a rating still wants to move."""
+
+    links: DataFrame
+    nodes: DataFrame
+    log_likelihood: float
+    gap: float
+
+
 def fit_strengths(games: DataFrame, player: str, opponent: str, score: Column, tolerance: float = 1e-10) -> DataFrame:
     """Rate both sides of the games so that every player's points equal the points that the ratings expect.
 
@@ -33,36 +45,25 @@ def fit_strengths(games: DataFrame, player: str, opponent: str, score: Column, t
     strength 1, which keeps the ratings finite and unique. Returns ``player``, ``n_games``, ``points``
     and ``strength``.
 
-    Each sweep updates all players at once by the iteration of Newman (2023), sped up by
-    over-relaxation, until no rating moves by ``tolerance``.
+    Newton steps, each found by conjugate gradients, move all players at once until no rating wants to
+    move by ``tolerance``. The pairs of players are shuffled only for these few steps, not for every pass.
     """
     pairings = materialize(_pairings(games, player, opponent, score.cast("double")))
-    per_player = pairings.groupBy("player").agg(F.count("*").alias("n"), F.max("n_games").alias("n_games"))
-    n_pairings, most_opponents, most_games = per_player.agg(F.sum("n"), F.max("n"), F.max("n_games")).fillna(0).first()
-
     rows_per_task = slice_rows(games.sparkSession)
-    n_tasks, by_join = n_pairings // rows_per_task + 1, most_opponents > rows_per_task
-    n_sweeps = _JOINED_SWEEPS_PER_STAGE if by_join else _SWEEPS_PER_STAGE
-    store = materialize if by_join else checkpointed
-    circles = materialize(_circles(pairings)) if most_games >= _GAMES_WITHIN_CIRCLE else None
-
-    state = pairings.withColumns({"rating": F.lit(0.0), "opponent_rating": F.lit(0.0)})
-    relaxation, last_change = _FIRST_RELAXATION, None
-    for _ in range(_MAX_STAGES):
-        state = store(_sweeps(state.coalesce(n_tasks), n_sweeps, relaxation, by_join))
-        change = state.agg(F.max(F.abs("change"))).first()[0] or 0.0
-        if circles is not None:
-            state = materialize(_shift_circles(state, circles))
-        if change < tolerance:
-            return state.groupBy(F.col("player").alias(player)).agg(
-                F.sum("n_games").alias("n_games"),
-                F.sum("points").alias("points"),
-                F.exp(F.max("rating")).alias("strength"),
-            )
-        if last_change:
-            relaxation = _tuned_relaxation(relaxation, decay=(change / last_change) ** (2 / n_sweeps))
-        last_change = change
-    raise RuntimeError(f"the ratings still change by {change} after {_MAX_STAGES * n_sweeps} sweeps")
+    records = pairings.groupBy("player").agg(
+        F.sum("n_games").alias("n_games"),
+        F.sum("points").alias("points"),
+        F.ceil(F.count("*") / rows_per_task).alias("n_slices"),
+    )
+    players = materialize(records.withColumns({"node": F.monotonically_increasing_id(), "rating": F.lit(0.0)}))
+    n_pairings, most_games = pairings.agg(F.count("*"), F.max("n_games")).fillna(0).first()
+    if most_games >= _GAMES_WITHIN_CIRCLE:
+        players = materialize(attach(players, _circles(pairings), ["player"]))
+    if n_pairings:
+        # A join would shuffle a single partition again.
+        n_tasks = max(2, games.sparkSession.sparkContext.defaultParallelism, n_pairings // rows_per_task + 1)
+        players = _settle(pairings, players, tolerance, n_tasks)
+    return players.select(F.col("player").alias(player), "n_games", "points", F.exp("rating").alias("strength"))
 
 
 def _pairings(games: DataFrame, player: str, opponent: str, score: Column) -> DataFrame:
@@ -73,80 +74,143 @@ def _pairings(games: DataFrame, player: str, opponent: str, score: Column) -> Da
     return sides.groupBy("player", "opponent").agg(F.count("*").alias("n_games"), F.sum("points").alias("points"))
 
 
-def _sweeps(state: DataFrame, n_sweeps: int, relaxation: float, by_join: bool) -> DataFrame:
-    """Each sweep updates a row's player, then turns the row around so that it takes the rating to the opponent.
-
-    The totals per player come from a window, which needs one shuffle. If a player has too many
-    opponents for one task, they are aggregated and joined back instead.
-    """
-    rating, points, n_games = F.col("rating"), F.col("points"), F.col("n_games")
-    lead = rating - F.col("opponent_rating")
-    gains, losses = F.sum(points * _logistic(-lead)), F.sum((n_games - points) * _logistic(lead))
-    totals = [gains.alias("gains"), losses.alias("losses")]
-    if by_join:
-        gains, losses = F.col("gains"), F.col("losses")
-    else:
-        gains, losses = (total.over(Window.partitionBy("player")) for total in (gains, losses))
-    change = F.log((gains + _logistic(-rating)) / (losses + _logistic(rating)))
-    turned = [
-        F.col("opponent").alias("player"),
-        F.col("player").alias("opponent"),
-        n_games,
-        (n_games - points).alias("points"),
-        F.col("opponent_rating").alias("rating"),
-        (rating + relaxation * change).alias("opponent_rating"),
-        change.alias("change"),
-    ]
-    for _ in range(n_sweeps):
-        if by_join:
-            state = attach(state, state.groupBy("player").agg(*totals), ["player"])
-        state = state.select(*turned)
-    return state
-
-
 def _circles(pairings: DataFrame) -> DataFrame:
     close = pairings.where(F.col("n_games") >= _GAMES_WITHIN_CIRCLE)
     edges = close.select(F.col("player").alias("a"), F.col("opponent").alias("b"))
     return connected_components(edges, keys=[]).toDF("player", "circle")
 
 
-def _shift_circles(state: DataFrame, circles: DataFrame) -> DataFrame:
-    """Move each circle as a whole by a Newton step.
+def _settle(pairings: DataFrame, players: DataFrame, tolerance: float, n_tasks: int) -> DataFrame:
+    """Take steps until the ratings fit. The nearer they are, the more precisely a step is worked out."""
+    fit = _assess(pairings, players)
+    for _ in range(_MAX_STEPS):
+        if fit.gap < tolerance:
+            return players
+        precision = max(min(_LEFT_BY_STEP, fit.gap), _LEFT_BY_STEP * tolerance / fit.gap)
+        players, fit = _take_step(pairings, players, _newton_moves(fit, precision, n_tasks), fit)
+    raise RuntimeError(f"the ratings still change by {fit.gap} after {_MAX_STEPS} steps")
+
+
+def _assess(pairings: DataFrame, players: DataFrame) -> _Fit:
+    """Find the surplus and slope of every pairing and every player under the players' present ratings."""
+    circle = ["circle"] if "circle" in players.columns else []
+    seats = players.select("player", "node", "rating", "n_slices", *circle).hint("merge")
+    opponents = seats.toDF("opponent", *(f"opponent_{name}" for name in seats.columns[1:]))
+    rated = attach(attach(pairings, seats, ["player"]), opponents, ["opponent"])
+    links = materialize(
+        rated.select(
+            *("node", "opponent_node"),
+            F.pmod(F.xxhash64("node"), "opponent_n_slices").alias("slice"),
+            *_terms(F.col("n_games"), F.col("points"), F.col("rating") - F.col("opponent_rating")),
+            *([(F.col("circle") == F.col("opponent_circle")).alias("is_within")] if circle else []),
+        )
+    )
+    extra_draws = players.select("node", "n_slices", *circle, *_terms(F.lit(2), F.lit(1.0), F.col("rating")))
+    totals = [F.sum(name).alias(name) for name in ("n_slices", "surplus", "slope", "log_likelihood")]
+    if circle:
+        outer_slope = F.when(F.col("is_within"), 0.0).otherwise(F.col("slope"))
+        totals += [F.max("circle").alias("circle"), F.sum(outer_slope).alias("outer_slope")]
+    nodes, (log_likelihood, gap) = _with_corrections(
+        links.unionByName(extra_draws, allowMissingColumns=True).groupBy("node").agg(*totals),
+        ["surplus"],
+        ["sum(log_likelihood)", "max(abs(for_surplus))"],
+    )
+    return _Fit(links, nodes.drop("log_likelihood"), log_likelihood, gap)
 
-    Players who meet each other very often hold each other's ratings in place, so sweeps alone would
-    move them very slowly. Only games against outsiders, and the two extra draws, pull on a circle.
+
+def _terms(n_games: Column, points: Column, lead: Column) -> list[Column]:
+    """What the games against one opponent, who is rated lower by ``lead``, add to a player's totals."""
+    winning, losing = _logistic(lead), _logistic(-lead)
+    return [
+        (points * losing - (n_games - points) * winning).alias("surplus"),
+        (n_games * winning * losing).alias("slope"),
+        (points * (F.least(lead, F.lit(0.0)) - F.log1p(F.exp(-F.abs(lead))))).alias("log_likelihood"),
+    ]
+
+
+def _newton_moves(fit: _Fit, precision: float, n_tasks: int) -> DataFrame:
+    """The ``move`` of each node that would leave only ``precision`` of the surpluses if all slopes held.
+
+    The links stay where they are, cached by opponent, while the passes of conjugate gradients run over them.
+    """
+    links = fit.links.select("node", "opponent_node", "slice", "slope")
+    links = links.repartition(n_tasks, "opponent_node", "slice").persist()
+    products = "surplus * for_surplus", "direction * effect", "effect * for_surplus", "effect * for_effect"
+    figures = [f"sum({product})" for product in products]
+    fixed = [name for name in fit.nodes.columns if name not in ("surplus", "for_surplus")]
+    state, goal = fit.nodes.selectExpr(*fixed, "surplus", "for_surplus AS direction", "0D AS move"), None
+    try:
+        # Spark relies on the partitioning of a cache only once it is filled.
+        links.count()
+        for _ in range(_MAX_PASSES_PER_STEP):
+            probed = _with_effect(state, links).coalesce(n_tasks)
+            state, (misfit, curvature, overlap, effect_size) = _with_corrections(probed, ["surplus", "effect"], figures)
+            goal, length = goal or misfit * precision**2, misfit / curvature
+            misfit_left = misfit - 2 * length * overlap + length**2 * effect_size
+            state = state.selectExpr(
+                *fixed,
+                f"surplus - {length}D * effect AS surplus",
+                f"for_surplus - {length}D * for_effect + {misfit_left / misfit}D * direction AS direction",
+                f"move + {length}D * direction AS move",
+            )
+            if misfit_left <= goal:
+                break
+    finally:
+        links.unpersist()
+    return state.select("node", "move")
+
+
+def _with_effect(state: DataFrame, links: DataFrame) -> DataFrame:
+    """Add ``effect``: how fast each surplus falls as all ratings move along their ``direction``.
+
+    The links to a player with too many opponents for one task lie in slices, each of which gets the direction.
     """
+    directions = state.selectExpr("node AS opponent_node", "explode(sequence(0, n_slices - 1)) AS slice", "direction")
+    met = links.join(directions.hint("shuffle_hash"), ["opponent_node", "slice"])
+    own = state.selectExpr("*", "slope * direction AS effect")
+    shares = own.unionByName(met.selectExpr("node", "-slope * direction AS effect"), allowMissingColumns=True)
+    kept = (F.expr(f"max({name}) AS {name}") for name in state.columns if name != "node")
+    return shares.groupBy("node").agg(*kept, F.expr("sum(effect) AS effect"))
+
 
-    def for_both_seats(by_player: DataFrame, name: str) -> DataFrame:
-        by_opponent = by_player.select(F.col("player").alias("opponent"), F.col(name).alias(f"opponent_{name}"))
-        return attach(attach(state, by_player, ["player"]), by_opponent, ["opponent"])
+def _with_corrections(nodes: DataFrame, names: list[str], figures: list[str]) -> tuple[DataFrame, list[float]]:
+    """Store ``nodes`` like ``_store``, adding ``for_<name>``: roughly the move that is worth a column's points.
 
-    members = for_both_seats(circles, "circle").where(F.col("circle").isNotNull())
-    outside_games = members.where(~F.col("circle").eqNullSafe(F.col("opponent_circle")))
-    extra_draws = (
-        members.groupBy("circle", "player")
-        .agg(F.max("rating").alias("rating"))
-        .withColumns({"opponent_rating": F.lit(0.0), "n_games": F.lit(2), "points": F.lit(1.0)})
+    Players who meet each other very often hold each other's ratings in place, so each circle also moves
+    as a whole. Only games against outsiders, and the two extra draws, pull on a circle.
+    """
+    alone = [f"{name} / slope AS for_{name}" for name in names]
+    if "circle" not in nodes.columns:
+        stored, values = _store(nodes.selectExpr("*", *alone), figures, *(f"for_{name}" for name in names))
+        return stored.selectExpr("*", *alone), values
+    nodes = materialize(nodes)
+    members, others = nodes.where("circle IS NOT NULL"), nodes.where("circle IS NULL")
+    shifts = (F.expr(f"sum({name}) / sum(outer_slope) AS {name}_shift") for name in names)
+    together = attach(members, members.groupBy("circle").agg(*shifts), ["circle"]).selectExpr(
+        *nodes.columns, *(f"{name} / slope + {name}_shift AS for_{name}" for name in names)
     )
-    lead = F.col("rating") - F.col("opponent_rating")
-    expected = F.col("n_games") * _logistic(lead)
-    surplus, slope = F.sum(F.col("points") - expected), F.sum(expected * _logistic(-lead))
-    bounded_step = (surplus / (slope + F.abs(surplus))).alias("shift")
-    shifts = outside_games.unionByName(extra_draws, allowMissingColumns=True).groupBy("circle").agg(bounded_step)
-
-    moved = for_both_seats(attach(circles, shifts, ["circle"]), "shift").fillna(0.0, ["shift", "opponent_shift"])
-    ratings = {f"{seat}rating": F.col(f"{seat}rating") + F.col(f"{seat}shift") for seat in ("", "opponent_")}
-    return moved.withColumns(ratings).select(*state.columns)
-
-
-def _tuned_relaxation(relaxation: float, decay: float) -> float:
-    """The best factor by Young's formula, given by how much two sweeps shrank the change; less if it grew."""
-    if decay >= 1:
-        return (1 + relaxation) / 2
-    if decay <= (relaxation - 1) ** 0.6:
-        return relaxation
-    radius_squared = (decay + relaxation - 1) ** 2 / (decay * relaxation**2)
-    return min(_MAX_RELAXATION, 2 / (1 + math.sqrt(max(0.0, 1 - radius_squared))))
+    return _store(together.unionByName(others.selectExpr("*", *alone)), figures)
+
+
+def _take_step(pairings: DataFrame, players: DataFrame, moves: DataFrame, fit: _Fit) -> tuple[DataFrame, _Fit]:
+    """Move the ratings, by half as much for as long as that makes the results less likely."""
+    moving, share = players.join(moves.hint("merge"), "node"), 1.0
+    while True:
+        shifted = moving.withColumn("rating", F.col("rating") + share * F.col("move"))
+        moved, (furthest,) = _store(shifted, ["max(abs(move))"], "move")
+        after = _assess(pairings, moved)
+        if not (share * furthest > _SAFE_MOVE and after.log_likelihood < fit.log_likelihood):
+            return moved, after
+        share /= 2
+
+
+def _store(df: DataFrame, figures: list[str], *left_out: str) -> tuple[DataFrame, list[float]]:
+    """Materialize ``df`` without the columns ``left_out``, and compute the aggregates ``figures`` on the way."""
+    observation, named = Observation(), {f"figure_{n}": figure for n, figure in enumerate(figures)}
+    observed = df.observe(observation, *(F.expr(f"{figure} AS {name}") for name, figure in named.items()))
+    stored = materialize(observed.drop(*left_out))
+    values = observation.get
+    return stored, [values[name] for name in named]
 
 
 def _logistic(x: Column) -> Column:

@@ -15,7 +15,8 @@ from seqgrid.jobs.players import player_strength
 from seqgrid.jobs.saves import similar_saved_boards
 from seqgrid.jobs.two_seat import approx_distinct_positions
 from seqgrid.operators import fit_strengths, similar_sets, similarity
-from tests.support import played_boards, query
+from seqgrid.plans.slices import SLICE_ROWS_SETTING
+from tests.support import played_boards, query, settings, task_log
 
 
 def close_count(true_count):
@@ -148,3 +149,14 @@ def test_strengths_when_two_pairs_play_each_other_endlessly(spark):
     strength = {row.a: row.strength for row in ratings}
     expected = sum(2 * strength[n] / (strength[n] + 1) + strength[n] / (strength[n] + strength[5]) for n in (1, 2))
     assert expected == pytest.approx(4, rel=1e-7)
+
+
+def test_fitting_strengths_does_not_shuffle_the_pairings_in_every_pass(spark, tmp_path):
+    rng = Random(0)
+    games = [(a, b, rng.choice([0.0, 0.5, 1.0])) for a, b in combinations(range(80), 2)]
+    df = spark.createDataFrame(games, "a long, b long, score double")
+    with settings(spark, {SLICE_ROWS_SETTING: "2000"}), task_log(spark, tmp_path / "events") as tasks:
+        ratings = fit_strengths(df, "a", "b", F.col("score")).collect()
+    assert_strengths_explain(games, ratings)
+    n_pairings = 2 * len(games)
+    assert 0 < sum(task.rows_shuffled for task in tasks) < 40 * n_pairings
