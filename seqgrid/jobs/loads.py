results_upsert: let each load read only its own week

Symptom: Each weekly load scanned the whole click log up to six times, so rows read grew with the number of weeks times the size of the log.
Evidence: 3.2 million clicks in five weeks took 93,544,969 rows read; a filter on timestamp_ntz skips nothing in Parquet, and every lookup derived the load's keys again.
Fix: The checksum scan also yields each load's keys, one more scan stores the due weeks in scratch folders, and the start of a replay is observed during a write; claims_merge and saved_board_upsert share the loader (their cost was not measured).
Effect: at 1 GB of input CPU 1069 -> 832 s, shuffle 0.61 -> 0.59 GB, spill 0.00 -> 0.00 GB, read 6.72 -> 1.24 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 2947 -> 2563 s, shuffle 5.24 -> 5.66 GB, spill 0.00 -> 0.00 GB, read 42.36 -> 7.00 GB, longest task 5 -> 7 s, peak JVM execution memory of a task 218 -> 218 MB; with hot keys, at 1 GB of input CPU 950 -> 896 s, shuffle 0.61 -> 0.59 GB, spill 0.00 -> 0.00 GB, read 6.71 -> 1.24 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from seqgrid.functions.scalars import holds
-from seqgrid.functions.times import midnight
 from seqgrid.games.boards import BOARD_KEY, GAMES
 from seqgrid.games.results import PLAY_STATE, play_any
 from seqgrid.jobs.claims import CELL, valid_claims
@@ -87,24 +86,25 @@ def results_upsert(spark: SparkSession, data_dir: str, output_dir: str | None =
     boards = materialize(read_mined_boards(spark, data_dir, GAMES).drop("player_id", "opponent_id", "opened_at"))
 
     def changed_results(load: Load) -> DataFrame:
-        spans = load.rows.groupBy(*BOARD_KEY).agg(F.min("seq").alias("low_seq"), F.max("seq").alias("high_seq"))
         is_overturned = holds(F.col("low_seq") < F.col("applied_seq"))
-        touched = materialize(
-            spans.join(load.stored, "board_id", "left").select(
-                *BOARD_KEY,
-                is_overturned.alias("is_overturned"),
-                F.when(~is_overturned, F.col("state")).alias("state"),
-                F.coalesce("first_load", F.lit(load.monday)).alias("first_load"),
-                F.greatest("high_seq", "last_seq").alias("last_seq"),
-            )
+        touched = load.keys.join(load.stored, "board_id", "left").select(
+            *BOARD_KEY,
+            is_overturned.alias("is_overturned"),
+            F.when(~is_overturned, F.col("state")).alias("state"),
+            F.coalesce("first_load", F.lit(load.monday)).alias("first_load"),
+            F.greatest("high_seq", "last_seq").alias("last_seq"),
         )
+        replay, earliest = Observation(), F.min(F.when(F.col("is_overturned"), F.col("first_load")))
+        touched = materialize(touched.observe(replay, earliest.alias("since")))
         overturned, due = touched.where("is_overturned"), load.rows
-        if since := overturned.agg(F.min("first_load")).first()[0]:
-            earlier = load.earlier_rows.where(F.col("received_at") >= midnight(since))
+        if since := replay.get["since"]:
+            earlier = load.earlier_rows(since)
             due = due.union(materialize(Wanted(overturned.select(*BOARD_KEY)).pick_from(earlier)))
         return play_any(due, boards.join(touched, "board_id")).withColumns(
             {"last_load": F.lit(load.monday), "applied_seq": F.coalesce("end_seq", "last_seq")}
         )
 
     table = UpsertTable(spark, output_path(spark, output_dir, "game_results"), RESULTS_SCHEMA, BOARD_KEY)
-    return apply_weekly_loads(clicks, table, changed_results).drop("first_load", "last_seq", "applied_seq", "state")
+    span = F.min("seq").alias("low_seq"), F.max("seq").alias("high_seq")
+    results = apply_weekly_loads(clicks, table, changed_results, per_key=span)
+    return results.drop("first_load", "last_seq", "applied_seq", "state")

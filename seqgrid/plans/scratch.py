@@ -17,6 +17,9 @@ from seqgrid.sources.files import remove_folder
 
 CHECKPOINT_DIR_SETTING = "spark.checkpoint.dir"
 
+_OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
+_MAX_OPEN_FILES = 16
+
 _folders_in_scope: ContextVar[list[str]] = ContextVar("folders_in_scope")
 
 
@@ -53,6 +56,21 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def materialize_by(df: DataFrame, column: str) -> DataFrame:
+    """Like ``materialize``, with a folder for each value of ``column``, so that a filter on it skips the others.
+
+    A task writes to several folders at once. It sorts its rows only if they belong to very many.
+    """
+    spark = df.sparkSession
+    path, before = scratch_folder(spark, "stage"), spark.conf.get(_OPEN_FILES_SETTING)
+    spark.conf.set(_OPEN_FILES_SETTING, _MAX_OPEN_FILES)
+    try:
+        df.write.partitionBy(column).parquet(path)
+    finally:
+        spark.conf.set(_OPEN_FILES_SETTING, before)
+    return spark.read.schema(df.schema).parquet(path).select(*df.columns)
+
+
 def checkpointed(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into a reliable checkpoint, which is quicker to write than a table.
 

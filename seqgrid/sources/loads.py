@@ -2,58 +2,80 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date, timedelta
+from functools import partial
 from itertools import dropwhile
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from seqgrid.functions.times import midnight, week_start
 from seqgrid.plans.ranges import Wanted
-from seqgrid.plans.scratch import scratch_scope
+from seqgrid.plans.scratch import materialize_by, scratch_scope
 from seqgrid.sources.commits import UpsertTable
 from seqgrid.sources.files import exists, touch
 
+_WEEK = "load_monday"
+
 
 @dataclass(frozen=True)
 class Load:
-    """One calendar week of a log by ``received_at``. A repeat is in the same load as its original.
+    """One calendar week of a log by ``received_at``, without that column. A repeat is in the load of its original.
 
-    ``stored`` is the part of the table, as it was before this load, whose first key the load touches.
+    ``keys`` has a row for each value of the table's first key that the load touches, and ``stored``
+    is that part of the table as it was before this load. ``earlier_rows`` gives the rows of the loads
+    before this one, from a given Monday on.
     """
 
     monday: date
     rows: DataFrame
-    earlier_rows: DataFrame
+    earlier_rows: Callable[[date], DataFrame]
+    keys: DataFrame
     stored: DataFrame
 
 
-def apply_weekly_loads(log: DataFrame, table: UpsertTable, changed_rows: Callable[[Load], DataFrame]) -> DataFrame:
+def apply_weekly_loads(
+    log: DataFrame, table: UpsertTable, changed_rows: Callable[[Load], DataFrame], per_key: Sequence[Column] = ()
+) -> DataFrame:
     """Upsert ``changed_rows`` of every load that the table lacks, oldest first, and return the table.
 
     Each load is one commit, numbered by its Monday as in 20250303, and gets a receipt with the count
     and the checksum of its rows. A rerun goes back to the first week whose rows are no longer those
     of its receipt, so a delayed file is never passed over.
+
+    The scan for the checksums also finds each load's ``keys``, with the aggregates ``per_key``. A filter
+    on a ``timestamp_ntz`` skips nothing in Parquet, so a second scan stores the due loads week by week.
     """
-    spark, received = log.sparkSession, F.col("received_at")
+    spark, received, key = log.sparkSession, F.col("received_at"), table.keys[0]
+    dated = log.withColumn(_WEEK, week_start(received))
 
     def receipt(week: Row) -> str:
         return f"{table.log.folder(_version(week.monday))}/_receipt-{week.n_rows}-{week.checksum}"
 
-    checksum = F.sum(F.xxhash64(*log.columns).cast("decimal(20)"))
-    weeks = log.groupBy(week_start(received)).agg(F.count("*"), checksum).toDF("monday", "n_rows", "checksum")
-    due = list(dropwhile(lambda week: exists(spark, receipt(week)), sorted(weeks.collect())))
-    if due:
+    def rows_between(start: date, end: date) -> DataFrame:
+        source = pending if start >= due[0].monday else dated
+        return source.where((F.col(_WEEK) >= start) & (F.col(_WEEK) < end)).drop(_WEEK, "received_at")
+
+    with scratch_scope(spark):
+        checksum = F.sum(F.xxhash64(*log.columns).cast("decimal(20)")).alias("checksum")
+        totals = materialize_by(dated.groupBy(_WEEK, key).agg(F.count("*").alias("n_rows"), checksum, *per_key), _WEEK)
+        weeks = totals.groupBy(_WEEK).sum("n_rows", "checksum").toDF("monday", "n_rows", "checksum")
+        due = list(dropwhile(lambda week: exists(spark, receipt(week)), sorted(weeks.collect())))
+        if not due:
+            return table.read()
+
+        pending = materialize_by(dated.where(received >= midnight(due[0].monday)).drop("received_at"), _WEEK)
         table.log.roll_back(_version(due[0].monday))
-    for week in due:
-        start, end, version = midnight(week.monday), midnight(week.monday + timedelta(weeks=1)), _version(week.monday)
-        rows = log.where((received >= start) & (received < end))
-        with scratch_scope(spark):
-            stored = table.read(before=version, only=Wanted(rows.select(table.keys[0])))
-            table.upsert(version, changed_rows(Load(week.monday, rows, log.where(received < start), stored)))
-        touch(spark, receipt(week))
+        for week in due:
+            monday, version = week.monday, _version(week.monday)
+            rows, earlier_rows = rows_between(monday, monday + timedelta(weeks=1)), partial(rows_between, end=monday)
+            keys = totals.where(F.col(_WEEK) == monday).drop(_WEEK, "n_rows", "checksum")
+            with scratch_scope(spark):
+                stored = table.read(before=version, only=Wanted(keys.select(key)))
+                table.upsert(version, changed_rows(Load(monday, rows, earlier_rows, keys, stored)))
+            touch(spark, receipt(week))
     return table.read()
 
 

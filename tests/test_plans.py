@@ -11,7 +11,7 @@ from seqgrid.functions.arrays import scan, shorten_repeats
 from seqgrid.jobs.catalog import all_jobs
 from seqgrid.plans import slices as slices_module
 from seqgrid.plans.running import count_so_far, in_order, latest, latest_before, least_after, previous_row
-from seqgrid.plans.scratch import materialize, scratch_folder, scratch_scope
+from seqgrid.plans.scratch import materialize, materialize_by, scratch_folder, scratch_scope
 from seqgrid.plans.slices import NO_CUTS, SLICE, SLICE_ROWS_SETTING, find_cuts
 from seqgrid.sources.files import list_folder
 from tests.support import assert_same_rows, physical_plan, settings, write_tables
@@ -160,6 +160,13 @@ def test_a_scope_removes_only_the_scratch_tables_made_inside_it(spark):
     assert earlier.count() == 3
 
 
+def test_a_scratch_table_in_many_folders_keeps_its_rows_and_the_session_settings(spark):
+    rows, before = spark.range(0, 100, 1, 1).selectExpr("nullif(id % 40, 0) AS part", "id"), spark.conf.getAll
+    with settings(spark, {"spark.sql.maxConcurrentOutputFileWriters": "3"}):
+        assert_same_rows(materialize_by(rows, "part"), rows)
+        assert spark.conf.getAll == before | {"spark.sql.maxConcurrentOutputFileWriters": "3"}
+
+
 @pytest.mark.parametrize("n", [0, 1, 64, 130])
 def test_scan_gives_every_state(spark, n):
     totals = scan(F.array_repeat(F.lit(2), n), F.lit(0), lambda total, value: total + value)

@@ -1,7 +1,7 @@
 """Commits, loads and published tables: reruns, stops and late data."""
 
 import json
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from pathlib import Path
 
 import pytest
@@ -118,6 +118,40 @@ def test_a_late_click_overturns_a_result_and_only_its_board_is_rewritten(spark,
     assert spark.read.parquet(str(tmp_path / "out/game_results/version=20250310")).count() == 1
 
 
+def test_a_load_reads_only_its_own_week_of_the_log(spark, tmp_path):
+    boards = [(week, 1, None, None, WEEK_1) for week in range(3)]
+    clicks = [
+        (week, seq, None, WEEK_1, WEEK_1 + timedelta(weeks=week), "left", 0, 0)
+        for seq in range(1000)
+        for week in range(3)
+    ]
+    configs = [(1, "tictactoe", 3, 3, 3, 0)]
+    data_dir = write_tables(tmp_path / "in", board_configs=configs, boards=boards, cell_events=clicks)
+
+    for run, most_passes in (("first", 4), ("second", 1)):
+        with task_log(spark, tmp_path / run) as tasks:
+            results = loads.results_upsert(spark, data_dir, str(tmp_path / "out"))
+        assert 0 < sum(task.rows_scanned for task in tasks) // len(clicks) <= most_passes
+        assert_same_rows(results, EXPECTED["results_upsert"](data_dir))
+
+
+def test_a_replay_takes_odd_clicks_from_stored_and_from_due_loads(spark, tmp_path):
+    def click(week, seq, r, c, button="left", board_id=1):
+        return board_id, seq, None, WEEK_1, WEEK_1 + timedelta(weeks=week), button, r, c
+
+    def run(cell_events):
+        boards, configs = [(n, 1, None, None, WEEK_1) for n in (1, 2, 3)], [(1, "tictactoe", 3, 3, 3, 0)]
+        data_dir = write_tables(tmp_path / "in", board_configs=configs, boards=boards, cell_events=cell_events)
+        return loads.results_upsert(spark, data_dir, str(tmp_path / "out")).drop("game")
+
+    first = [click(0, 10, 0, 0), click(0, 10, 0, 0), click(0, 11, 1, 0), click(0, 1, 0, 0, board_id=None)]
+    second = [click(1, 12, 0, 1), click(1, 13, None, 1), click(1, 14, 1, 1), click(1, 15, 0, 2)]
+    strays = [click(3, 1, 0, 0, None, board_id) for board_id in (None, 2, 99)]
+    assert_same_rows(run(first), [(1, "open", None, 2, date(2025, 3, 3))])
+    results = run([*first, *second, *strays, click(3, 5, 2, 2)])
+    assert_same_rows(results, [(1, "win", 1, 6, date(2025, 3, 24)), (2, "open", None, 0, date(2025, 3, 24))])
+
+
 def test_uploads_keep_their_mines_and_bad_ones_their_text(spark, tmp_path):
     # The bodies, two of them broken on purpose, are made up for this test.
     fraction, exponent = '{"seq":2.0,"t":5,"kind":"left"}', '{"seq":3,"t":5e3,"kind":"left"}'
