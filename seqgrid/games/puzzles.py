forced_win_puzzles: shuffle only the positions that are puzzles

Symptom: The job wrote and read 92 MB of shuffle for 49 MB of input.
Evidence: All candidate positions were shuffled twice before being solved (853,665 rows in 28 MB, then 746,759 in 27 MB), though only 52,428 are puzzles.
Fix: Solve positions where their games are judged and count only the puzzles; to keep that cheap, the solver finds nearly full lines once per position instead of once per move and solves a repeated position once per batch.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1820 -> 1093 s, shuffle 0.93 -> 0.41 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.19 GB, longest task 12 -> 15 s, peak JVM execution memory of a task 177 -> 177 MB; at 6 GB of input CPU 7823 -> 3996 s, shuffle 5.32 -> 2.37 GB, spill 0.00 -> 0.00 GB, read 1.12 -> 1.13 GB, longest task 41 -> 30 s, peak JVM execution memory of a task 302 -> 239 MB; with hot keys, at 1 GB of input CPU 1876 -> 916 s, shuffle 0.93 -> 0.41 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.19 GB, longest task 14 -> 11 s, peak JVM execution memory of a task 177 -> 177 MB.

@@ -2,9 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from itertools import accumulate
-from operator import and_
+from collections.abc import Iterable, Iterator
+from functools import cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -12,7 +11,7 @@ from pyspark.sql import functions as F
 
 from seqgrid.games.boards import GRAVITY, is_game, label_at, offset_of
 from seqgrid.games.positions import EMPTY_CELL, position_texts
-from seqgrid.plans.shapes import ship_with_tasks, spread, with_costly_columns
+from seqgrid.plans.shapes import ship_with_tasks, with_costly_columns
 
 ship_with_tasks(__name__)
 
@@ -24,39 +23,35 @@ def forced_wins(games: DataFrame) -> DataFrame:
     next. ``solutions`` holds their offsets. ``n_boards`` counts the boards on which a move was made
     from the position, and ``n_solved`` those on which it was a solution.
 
-    Boards are counted by position first, so each position is solved once however often it arose.
+    Positions are solved in the partitions of ``games``, so only those that are puzzles are shuffled.
     """
     index = F.col("_index")
     position = ["config_id", "game", "width", "run_length", "position", "label"]
     # A mover with fewer pieces than this cannot complete a line in two moves.
     has_enough_pieces = index >= 2 * (F.col("run_length") - 2)
-    replies = (
+    played = (
         games.select("*", F.posexplode(position_texts()).alias("_index", "position"))
         .where(has_enough_pieces & (index < F.col("steps")))
         .withColumns({"label": label_at(index + 1), "move": offset_of(F.get("spots", index))})
-        .groupBy(*position, "move")
-        .agg(F.count("*").alias("n"))
-    )
-    positions = (
-        spread(replies, ["position"])
-        .groupBy(*position)
-        .agg(F.sum("n").alias("n_boards"), F.collect_list(F.struct("move", "n")).alias("played"))
+        .select(*position, "move")
     )
 
     solve = F.arrow_udf(_solve_positions, "array<bigint>")
     solutions = solve("position", F.col("label").cast("string"), "width", "run_length", is_game(GRAVITY))
-    found = F.filter("played", lambda played: F.array_contains("solutions", played.move))
-    n_solved = F.aggregate(found.n, F.lit(0).cast("long"), lambda total, n: total + n)
+    is_solved = F.array_contains("solutions", F.col("move"))
     return (
-        with_costly_columns(positions, solutions=solutions)
+        with_costly_columns(played, solutions=solutions)
         .where(F.size("solutions") > 0)
-        .select("config_id", "position", "label", "solutions", "n_boards", n_solved.alias("n_solved"))
+        .groupBy(*position, "solutions")
+        .agg(F.count("*").alias("n_boards"), F.count_if(is_solved).alias("n_solved"))
+        .select("config_id", "position", "label", "solutions", "n_boards", "n_solved")
     )
 
 
 def _solve_positions(texts: pa.Array, movers: pa.Array, widths: pa.Array, runs: pa.Array, stacks: pa.Array) -> pa.Array:
+    """Solve each position of a batch, once however often it occurs there."""
     columns = (column.to_pylist() for column in (texts, movers, widths, runs, stacks))
-    return pa.array(map(_solutions, *columns), pa.list_(pa.int64()))
+    return pa.array(map(cache(_solutions), *columns), pa.list_(pa.int64()))
 
 
 def _solutions(text: str, mover: str, width: int, run_length: int, is_stacked: bool) -> list[int]:
@@ -70,29 +65,39 @@ def _solutions(text: str, mover: str, width: int, run_length: int, is_stacked: b
     def playable(empty: int) -> int:
         return empty & ~(empty >> stride) if is_stacked else empty
 
-    def completing(pieces: int) -> int:
-        spots = 0
+    def gaps(pieces: int) -> Iterator[int]:
+        """The empty cells of each line that holds nothing but these pieces and lacks one or two."""
         for step in (1, stride - 1, stride, stride + 1):
-            before = accumulate((pieces << n * step for n in range(1, run_length)), and_, initial=-1)
-            after = accumulate((pieces >> n * step for n in range(1, run_length)), and_, initial=-1)
-            for one_arm, other_arm in zip(before, reversed(list(after))):
-                spots |= one_arm & other_arm
-        return spots
+            # The spots on which a line starts that so far lacks no piece, one piece or two.
+            full, one_short, two_short = -1, 0, 0
+            shape = 0
+            for n in range(run_length):
+                held, free = pieces >> n * step, empty >> n * step
+                two_short = (two_short & held) | (one_short & free)
+                one_short = (one_short & held) | (full & free)
+                full &= held
+                shape |= 1 << n * step
+            for start in _single_bits(one_short | two_short):
+                yield (start * shape) & empty
 
     def forces_win(move: int) -> bool:
-        replies = playable(empty ^ move)
-        if not replies or replies & their_wins:
+        replies, wins = playable(empty ^ move), _completing(own_gaps, move)
+        if not (replies and wins and all(playable(empty ^ move ^ reply) & wins for reply in _single_bits(replies))):
             return False
-        wins = completing(own | move)
-        return all(playable(empty ^ move ^ reply) & wins for reply in _single_bits(replies))
+        return not replies & _completing(gaps(theirs))
 
-    if playable(empty) & completing(own):
+    own_gaps = list(gaps(own))
+    if not own_gaps or playable(empty) & _completing(own_gaps):
         return []
-    their_wins = completing(theirs)
     spots = (move.bit_length() - 1 for move in _single_bits(playable(empty)) if forces_win(move))
     return [spot - spot // stride for spot in spots]
 
 
+def _completing(gaps: Iterable[int], move: int = 0) -> int:
+    """The cells that close a gap on their own, once the same seat has made ``move``."""
+    return sum({rest for gap in gaps if (rest := gap & ~move).bit_count() == 1})
+
+
 def _single_bits(bits: int) -> Iterator[int]:
     while bits:
         yield bits & -bits

@@ -1,15 +1,18 @@
 from collections import defaultdict
 from functools import cache
+from itertools import permutations
 
 from seqgrid.games.boards import TWO_SEAT_GAMES
 from seqgrid.games.page_rule import announced_step, overlooked_wins
+from seqgrid.games.puzzles import forced_wins
 from seqgrid.games.two_seat import play_two_seat
 from seqgrid.jobs import two_seat as jobs
 from seqgrid.sources.boards import read_two_seat_games
 from tests.plain_games import arm, run_lengths
-from tests.support import assert_same_rows, played_boards, query
+from tests.support import assert_same_rows, played_boards, query, task_log
 
 SMALL, LARGE = ("tictactoe", 3, 3, 3), ("gravity", 8, 10, 4)
+JUDGED = "config_id long, game string, height long, width long, run_length long, spots array<long>, steps long"
 
 # Each pair of digits is a click on that row and column. The result is outcome, winner and steps.
 TRACED_GAMES = {
@@ -79,6 +82,31 @@ def test_missed_wins_match_trying_every_playable_cell(spark, data_dir):
     assert_same_rows(jobs.missed_wins(spark, data_dir), expected)
 
 
+def test_only_positions_that_are_puzzles_are_shuffled(spark, tmp_path):
+    courses = permutations([0, 1, 2, 4, 5, 6, 8, 9, 10], 5)
+    games = spark.createDataFrame([(1, *SMALL, list(spots), 5) for spots in courses], JUDGED)
+    with task_log(spark, tmp_path / "events") as tasks:
+        puzzles = forced_wins(games.coalesce(2)).collect()
+    assert 0 < sum(task.rows_shuffled for task in tasks) <= 2 * len(puzzles)
+
+
+def test_puzzles_count_repeated_games_and_pass_over_odd_ones(spark):
+    found, missed = [0, 1, 5, 10, 4], [5, 10, 0, 1, 9]
+    games = [
+        *[(1, *SMALL, found, 5)] * 2,
+        (1, *SMALL, missed, 5),
+        (None, *SMALL, missed, 5),
+        (1, *SMALL, found[:4], 4),
+        (1, *SMALL, [], 0),
+        (1, *SMALL, None, None),
+        (2, "tictactoe", 1, 1, 1, [0], 1),
+        (3, "gravity", 4, 1, 2, [6, 4, 2, 0], 4),
+        (4, "gravity", 1, 3, 2, [1], 1),
+    ]
+    expected = [(1, "01..0...1", 0, [3, 6], 3, 2), (None, "01..0...1", 0, [3, 6], 1, 0), (4, "...", 1, [1], 1, 1)]
+    assert_same_rows(forced_wins(spark.createDataFrame(games, JUDGED)), expected)
+
+
 def row_arms(board, pieces, move):
     return [min(board.run_length - 1, arm(pieces, move, pieces[move], 0, dc)) for dc in (-1, 1)]
 
